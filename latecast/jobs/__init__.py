@@ -1 +1 @@
-"""Batch jobs that take input and output locations; the command line runs these."""
+"""Jobs that take input and output locations; the command line runs these."""

@@ -9,15 +9,15 @@ from latecast.errors import UnhealthyServiceError
 from latecast.jobs.ingest import read_order_lines
 from latecast.operators import dashboard, drift, health
 from latecast.schemas import RISK_WINDOW_LOG, STREAM_PREDICTIONS
-from latecast.sources.tables import read_table, write_reports, write_table
+from latecast.sources.tables import Location, read_table, write_reports, write_table
 
 logger = logging.getLogger(__name__)
 
 
 def report_health(
     spark: SparkSession,
-    predictions: str,
-    window_log: str,
+    predictions: Location,
+    window_log: Location,
     output: str,
     as_of: datetime | None = None,
     fail_on_empty_log: bool = True,
@@ -46,13 +46,13 @@ def report_health(
     return report
 
 
-def refresh_dashboard(spark: SparkSession, window_log: str, output: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, window_log: Location, output: str) -> DataFrame:
     """Publish the rows of the three dashboard panels."""
     return write_table(dashboard.panels(read_table(spark, window_log, RISK_WINDOW_LOG)), output)
 
 
 def report_drift(
-    spark: SparkSession, predictions: str, order_lines: str, output: str
+    spark: SparkSession, predictions: Location, order_lines: str, output: str
 ) -> dict[str, DataFrame]:
     """Report the categories and numbers in scored traffic that the order history has not shown."""
     scored = read_table(spark, predictions, STREAM_PREDICTIONS)

@@ -6,10 +6,10 @@ from latecast.jobs.ingest import read_order_lines
 from latecast.ml import scoring
 from latecast.ml.store import load_model
 from latecast.schemas import SCORING_REQUESTS, STREAM_PREDICTIONS
-from latecast.sources.tables import read_table, write_table
+from latecast.sources.tables import Location, read_table, write_table
 
 
-def score_requests(spark: SparkSession, requests: str, model_folder: str, output: str) -> DataFrame:
+def score_requests(spark: SparkSession, requests: Location, model_folder: str, output: str) -> DataFrame:
     """Check planners' requests against the form's limits, score them and recommend a handling."""
     model = load_model(spark, model_folder).pipeline
     entered = read_table(spark, requests, SCORING_REQUESTS)
@@ -17,7 +17,7 @@ def score_requests(spark: SparkSession, requests: str, model_folder: str, output
 
 
 def compare_shipping_modes(
-    spark: SparkSession, requests: str, order_lines: str, model_folder: str, output: str
+    spark: SparkSession, requests: Location, order_lines: str, model_folder: str, output: str
 ) -> DataFrame:
     """Score every request under each shipping mode with its usual promise, and mark the safest."""
     model = load_model(spark, model_folder).pipeline
@@ -27,7 +27,7 @@ def compare_shipping_modes(
 
 
 def rescore_predictions(
-    spark: SparkSession, predictions: str, model_folder: str, output: str
+    spark: SparkSession, predictions: Location, model_folder: str, output: str
 ) -> DataFrame:
     """Score all stored events again, writing the new scores beside the old ones in a new table."""
     model = load_model(spark, model_folder).pipeline

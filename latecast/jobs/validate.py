@@ -20,7 +20,7 @@ from latecast.operators.predictions import latest
 from latecast.schemas import DELIVERY_OUTCOMES, ORDER_EVENTS, STREAM_PREDICTIONS
 from latecast.session import concurrently
 from latecast.sources.event_json import event_payload
-from latecast.sources.tables import read_table, stream_table, write_reports, write_table
+from latecast.sources.tables import Location, read_table, stream_table, write_reports, write_table
 from latecast.streaming.live import LiveTables, score_messages
 from latecast.streaming.runner import StreamRun
 
@@ -52,8 +52,8 @@ def _write_validation_reports(
 
 def validate_predictions(
     spark: SparkSession,
-    predictions: str,
-    outcomes: str,
+    predictions: Location,
+    outcomes: Location,
     output: str,
     outcomes_format: str = "parquet",
 ) -> dict[str, DataFrame]:
