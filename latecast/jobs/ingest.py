@@ -1,13 +1,16 @@
 """Getting order CSV exports into tables."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latecast.operators.sales import sales_by_market
 from latecast.schemas import ORDER_LINES
-from latecast.session import cached
+from latecast.session import concurrently
 from latecast.sources import order_csv
+from latecast.sources.export_files import read_export_lines
 from latecast.sources.order_table import OrderTable
 from latecast.sources.tables import CATALOG_PREFIX, read_table, write_table
 
@@ -27,9 +30,14 @@ def read_order_lines(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, ORDER_LINES)
 
 
-def quarantine_rejects(records: DataFrame, output: str) -> DataFrame:
-    """Publish the faulty ones among checked records, with their raw text, in ``output/quarantine``."""
-    quarantine = write_table(order_csv.rejected(records), f"{output}/quarantine")
+def summarize_sales(spark: SparkSession, exports: str, output: str) -> DataFrame:
+    """Write mean sales and order counts per market, reading the CSV files as plain text."""
+    return write_table(sales_by_market(read_export_lines(spark, exports)), output)
+
+
+def quarantine_rejects(export_lines: DataFrame, output: str) -> DataFrame:
+    """Publish the records that cannot be loaded, with their raw text, in ``output/quarantine``."""
+    quarantine = write_table(order_csv.rejected(export_lines), f"{output}/quarantine")
     if n_rejected := quarantine.count():
         logger.warning("Rejected %d records; see %s/quarantine.", n_rejected, output)
     return quarantine
@@ -40,18 +48,19 @@ def load_exports(spark: SparkSession, exports: str, output: str) -> LoadedExport
 
     The tables are ``output/order_lines`` and ``output/quarantine``. Repeated records all stay.
     """
-    lines = order_csv.read_export_lines(spark, exports)
-    with cached(order_csv.check_records(lines)) as records:
-        quarantine = quarantine_rejects(records, output)
-        order_lines = write_table(order_csv.accepted(records), f"{output}/order_lines")
-    return LoadedExports(order_lines, quarantine)
+    lines = read_export_lines(spark, exports)
+    writes = [
+        partial(write_table, order_csv.accepted(lines), f"{output}/order_lines"),
+        partial(quarantine_rejects, lines, output),
+    ]
+    return LoadedExports(*concurrently(spark, writes))
 
 
 def upsert_export_lines(table: OrderTable, export_lines: DataFrame) -> None:
-    """Upsert the good records among raw export lines, and quarantine the others beside the table."""
-    with cached(order_csv.check_records(export_lines)) as records:
-        quarantine_rejects(records, table.folder)
-        table.upsert(order_csv.accepted(records, "exported_at", "line_id", "file_name AS source_file"))
+    """Upsert the good records among raw export lines; the others are kept beside the table."""
+    records = order_csv.accepted(export_lines, "exported_at", "line_id", "file_name AS source_file")
+    quarantine = partial(quarantine_rejects, export_lines, table.folder)
+    concurrently(table.spark, [partial(table.upsert, records), quarantine])
 
 
 def merge_exports(
@@ -64,7 +73,7 @@ def merge_exports(
     target = OrderTable(spark, table)
     if history is not None and not target.exists():
         target.create(read_order_lines(spark, history))
-    upsert_export_lines(target, order_csv.read_export_lines(spark, exports))
+    upsert_export_lines(target, read_export_lines(spark, exports))
     if compact:
         target.compact()
     return target.read()

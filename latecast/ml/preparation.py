@@ -4,7 +4,8 @@ Missing numbers get the median. Categories are indexed by frequency, with one ex
 and unseen values, and one-hot encoded if there are few. All slots are scaled to unit variance.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,13 +18,14 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from latecast.errors import UntrainableDataError
-from latecast.operators.encoding import ONE_HOT_LIMIT, category_counts, encoding_plan
-from latecast.operators.statistics import approximate_medians
+from latecast.operators.encoding import ONE_HOT_LIMIT
+from latecast.operators.frames import figures_per_column
+from latecast.operators.statistics import approximate_medians, estimated_distinct
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from latecast.session import concurrently
+from latecast.session import cached, concurrently
 
 # A model carries its vocabularies to every task, so their total size is checked.
 MAX_CATEGORY_VALUES = 1_000_000
@@ -33,6 +35,11 @@ _VALUE_PREFIX = "="
 # Prepared columns are named <feature>__<kind of slot>.
 _SEPARATOR = "__"
 
+# The columns that stay beside the vectors, where the lines have them.
+_TRAINING_COLUMNS = ("label", "weight", "fold")
+# Declaring both classes saves a pass over the labels and keeps a one-class model two-sided.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -55,10 +62,22 @@ class Slot(NamedTuple):
     category_value: str | None
 
 
-def _prepared(feature: str, kind: str) -> str:
+class _Indexing(NamedTuple):
+    """The fitted indexer, and which of its features get one-hot slots and which a single one."""
+
+    indexer: StringIndexerModel | None = None
+    one_hot: Sequence[str] = ()
+    index_only: Sequence[str] = ()
+
+
+def _column(feature: str, kind: str) -> str:
     return f"{feature}{_SEPARATOR}{kind}"
 
 
+def _columns(features: Iterable[str], kind: str) -> list[str]:
+    return [_column(feature, kind) for feature in features]
+
+
 def _finite(column: str) -> str:
     return f"if(abs(double({column})) < double('inf'), double({column}), NULL)"
 
@@ -72,63 +91,92 @@ def _learn_medians(lines: DataFrame, features: FeatureSet) -> dict[str, float]:
     return {row.feature: row.median or 0.0 for row in rows}
 
 
-def _choose_encodings(lines: DataFrame, features: FeatureSet) -> dict[str, str]:
-    """'one_hot' or 'index' for each categorical feature; one without any value is left out."""
+def _as_text(features: Iterable[str]) -> list[str]:
+    return [f"'{_VALUE_PREFIX}' || string({name}) AS {_column(name, 'text')}" for name in features]
+
+
+def _learn_indexes(lines: DataFrame, features: FeatureSet) -> _Indexing:
+    """Index the categorical features and choose their encoding; one without values is left out."""
     if not features.categoricals:
-        return {}
-    counts = category_counts(lines, features.categoricals)
-    plan = {row.feature: row for row in encoding_plan(counts, features.one_hot_limit).collect()}
-    if sum(row.n_distinct for row in plan.values()) > MAX_CATEGORY_VALUES:
+        return _Indexing()
+    figures = figures_per_column(
+        lines,
+        features.categoricals,
+        "feature",
+        n_values=estimated_distinct("{column}"),
+        has_value="count({column}) > 0",
+        has_null="count({column}) < count(*)",
+    )
+    present = {row.feature: row for row in figures.collect() if row.has_value}
+    if not present:
+        return _Indexing()
+    if sum(row.n_values for row in present.values()) > MAX_CATEGORY_VALUES:
         raise UntrainableDataError(
             f"The categorical features have over {MAX_CATEGORY_VALUES:,} distinct values."
         )
-    return {name: plan[name].encoding for name in features.categoricals if plan[name].width > 0}
+    indexer = StringIndexer(
+        inputCols=_columns(present, "text"),
+        outputCols=_columns(present, "index"),
+        handleInvalid="keep",
+    ).fit(lines.selectExpr(*_as_text(present)))
+    one_hot = [
+        feature
+        for feature, labels in zip(present, indexer.labelsArray, strict=True)
+        if len(labels) + present[feature].has_null <= features.one_hot_limit
+    ]
+    return _Indexing(indexer, one_hot, [feature for feature in present if feature not in one_hot])
 
 
 def _cleaner(medians: Mapping[str, float], categoricals: Iterable[str]) -> SQLTransformer:
     """Fill in the medians for null, NaN and infinite numbers, and turn categories into text."""
     numbers = [
-        f"coalesce({_finite(name)}, {median!r}D) AS {_prepared(name, 'numeric')}"
+        f"coalesce({_finite(name)}, {median!r}D) AS {_column(name, 'numeric')}"
         for name, median in medians.items()
     ]
-    texts = [
-        f"'{_VALUE_PREFIX}' || string({name}) AS {_prepared(name, 'text')}" for name in categoricals
-    ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(numbers + texts)} FROM __THIS__")
-
+    added = ", ".join(numbers + _as_text(categoricals))
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
-def fit_preparation(lines: DataFrame, features: FeatureSet) -> PipelineModel:
-    """Learn medians, indexes and scales from ``lines``; the result adds the column ``features``.
 
-    Each step covers all its columns in one pass. Scaling also drops the slot metadata, which makes
-    the forest treat an index as an ordered number however many values it has.
-    """
-    medians, encodings = concurrently(
+def _fit_encoding(lines: DataFrame, features: FeatureSet) -> PipelineModel:
+    """The stages up to the vector ``unscaled``. Each covers all its columns at once."""
+    medians, (indexer, one_hot, index_only) = concurrently(
         lines.sparkSession,
-        [lambda: _learn_medians(lines, features), lambda: _choose_encodings(lines, features)],
+        [lambda: _learn_medians(lines, features), lambda: _learn_indexes(lines, features)],
     )
-    one_hot = [feature for feature, encoding in encodings.items() if encoding == "one_hot"]
-    index_only = [feature for feature in encodings if feature not in one_hot]
-
-    def columns(names: Iterable[str], kind: str) -> list[str]:
-        return [_prepared(name, kind) for name in names]
-
-    stages = [_cleaner(medians, encodings)]
-    if encodings:
-        texts, indexes = columns(encodings, "text"), columns(encodings, "index")
-        stages.append(StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"))
+    stages = [_cleaner(medians, [*one_hot, *index_only])]
+    if indexer is not None:
+        stages.append(indexer)
+    vectors = _columns(one_hot, "one_hot")
     if one_hot:
         # Dropping the last category drops exactly the extra index: null and unseen are all zeros.
-        indexes, vectors = columns(one_hot, "index"), columns(one_hot, "one_hot")
+        indexes = _columns(one_hot, "index")
         stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True))
-    slots = columns(one_hot, "one_hot") + columns(index_only, "index") + columns(medians, "numeric")
+    slots = vectors + _columns(index_only, "index") + _columns(medians, "numeric")
     stages.append(VectorAssembler(inputCols=slots, outputCol="unscaled"))
-    stages.append(StandardScaler(inputCol="unscaled", outputCol="features", withMean=False))
     return Pipeline(stages=stages).fit(lines)
 
 
+@contextmanager
+def prepared(
+    lines: DataFrame, features: FeatureSet, learn_from: Column | str = "true"
+) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """Fit the preparation; yields it and the ``features`` vectors of all lines, cached meanwhile.
+
+    Medians, indexes and scales are learned only from the lines that meet ``learn_from``. Scaling
+    also drops the slot metadata, which makes the forest treat an index as an ordered number
+    however many values it has.
+    """
+    encoding = _fit_encoding(lines.filter(learn_from), features)
+    kept = [column for column in _TRAINING_COLUMNS if column in lines.columns]
+    with cached(encoding.transform(lines).select("unscaled", *kept)) as unscaled:
+        scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False)
+        scaling = scaler.fit(unscaled.filter(learn_from))
+        vectors = scaling.transform(unscaled).drop("unscaled").withMetadata("label", _TWO_CLASSES)
+        yield PipelineModel([*encoding.stages, scaling]), vectors
+
+
 def vector_slots(model: PipelineModel) -> list[Slot]:
-    """The meaning of each vector slot in order, read from the stages of a fitted or loaded model."""
+    """The meaning of each vector slot in order, as told by the stages of a fitted model."""
     labels: dict[str, list[str]] = {}
     slots = []
     for stage in model.stages:
@@ -138,7 +186,7 @@ def vector_slots(model: PipelineModel) -> list[Slot]:
             for column in stage.getInputCols():
                 feature, kind = column.rsplit(_SEPARATOR, 1)
                 if kind == "one_hot":
-                    values = labels[_prepared(feature, "index")]
+                    values = labels[_column(feature, "index")]
                     slots += [Slot(feature, kind, v.removeprefix(_VALUE_PREFIX)) for v in values]
                 else:
                     slots.append(Slot(feature, kind, None))

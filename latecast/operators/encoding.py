@@ -1,7 +1,7 @@
 """Feature preparation as tables: what imputation, indexing, encoding and scaling learn and do.
 
-These operators make every step of the model's preparation inspectable. They work for vocabularies
-of any size, and the model learns its own medians and indexes from the same counts.
+These operators make every step of the model's preparation inspectable. They use exact medians and
+work for vocabularies of any size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +18,7 @@ from latecast.operators.frames import (
 from latecast.operators.ordering import lower_medians, with_rank
 from latecast.operators.statistics import approximate_medians
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SAFE_FEATURES
+from latecast.session import checkpointed, concurrently
 
 # A categorical feature is one-hot encoded up to this many distinct values, null counting as one.
 ONE_HOT_LIMIT = 50
@@ -34,7 +35,9 @@ def imputed(features: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> D
     return counted.fillna({name: value for name, value in medians.items() if value is not None})
 
 
-def category_counts(features: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def category_counts(
+    features: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES
+) -> DataFrame:
     """Lines per feature and value as text. Each feature has a row for null, even with no lines."""
     values = long_format(features, columns, "feature", "category_value", "string")
     return (
@@ -99,49 +102,50 @@ def _categorical_slots(index: DataFrame) -> DataFrame:
 
 
 def _numeric_slots(features: DataFrame) -> DataFrame:
-    """Numeric slots. The spread after filling follows from that of the present values."""
-    histogram = (
-        long_format(features, NUMERIC_FEATURES, "feature", "value", "double")
-        .filter(F.isnotnull("value"))
-        .groupBy("feature", "value")
-        .count()
-    )
-    present = figures_per_column(
-        features,
-        NUMERIC_FEATURES,
-        "feature",
-        n_all="count(*)",
-        n="count({column})",
-        mean="avg({column})",
-        variance="var_pop({column})",
-        varies="min({column}) < max({column})",
-    )
-    squared_deviations = "n * (variance + (n_all - n) / n_all * pow(median - mean, 2))"
-    medians = lower_medians(histogram, "feature", "value", "count")
-    return present.join(medians, "feature", "left").selectExpr(
-        "feature",
-        "'numeric' AS kind",
-        "median AS fill",
-        f"if(varies, sqrt({squared_deviations} / (n_all - 1)), 0D) AS stddev",
+    """Numeric slots, from one scan that counts the lines per distinct value.
+
+    The spread is summed around the median, where the filled-in lines add nothing.
+    """
+    values = long_format(features, NUMERIC_FEATURES, "feature", "value", "double")
+    histogram = checkpointed(values.groupBy("feature", "value").count())
+    medians = lower_medians(histogram.filter(F.isnotnull("value")), "feature", "value", "count")
+    deviation = F.col("value") - F.col("median")
+    return (
+        padded_with(histogram, "feature", NUMERIC_FEATURES)
+        # There is one median per feature.
+        .join(F.broadcast(medians), "feature", "left")
+        .groupBy("feature")
+        .agg(
+            F.max("median").alias("fill"),
+            F.sum("count").alias("n_all"),
+            F.sum(deviation * F.col("count")).alias("total"),
+            F.sum(deviation * deviation * F.col("count")).alias("squares"),
+        )
+        .withColumns({"kind": F.lit("numeric"), "stddev": _stddev_from_sums("total", "squares")})
     )
 
 
-def _slots(features: DataFrame, index: DataFrame) -> DataFrame:
-    """The slots with their ``stddev`` and the ``fill`` that stands in for a missing value."""
-    slots = _categorical_slots(index).unionByName(_numeric_slots(features), allowMissingColumns=True)
+def _index_and_slots(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The category index, and the slots with their ``stddev`` and the ``fill`` for null."""
+    index, numeric = concurrently(
+        features.sparkSession,
+        [lambda: category_index(category_counts(features)), lambda: _numeric_slots(features)],
+    )
+    slots = _categorical_slots(index).unionByName(numeric, allowMissingColumns=True)
     # The window holds one row per slot, at most ONE_HOT_LIMIT for a feature.
     vector_order = Window.orderBy(
         F.array_position(F.lit(list(SLOT_KINDS)), F.col("kind")),
         F.array_position(F.lit(list(SAFE_FEATURES)), F.col("feature")),
         "value_index",
     )
-    slot = F.row_number().over(vector_order) - 1
-    return slots.select(slot.alias("slot"), "feature", "kind", "category_value", "stddev", "fill")
+    slot = (F.row_number().over(vector_order) - 1).alias("slot")
+    return index, slots.select(slot, "feature", "kind", "category_value", "stddev", "fill")
 
 
 def slot_scales(features: DataFrame) -> DataFrame:
     """Every slot of the feature vector by name, with the standard deviation that scales it."""
-    return _slots(features, category_index(category_counts(features))).drop("fill")
+    _, slots = _index_and_slots(features)
+    return slots.drop("fill")
 
 
 def _vector_entry(feature: str, slots: Sequence[Row]) -> tuple[Column, Column]:
@@ -172,8 +176,8 @@ def scaled_vectors(features: DataFrame) -> DataFrame:
 
     Slots are divided by their standard deviation and not centred, which keeps the vector sparse.
     """
-    index = category_index(category_counts(features))
-    slots = sorted(_slots(features, index).collect())
+    index, slot_table = _index_and_slots(features)
+    slots = sorted(slot_table.collect())
     by_feature: dict[str, list[Row]] = {}
     for slot in slots:
         by_feature.setdefault(slot.feature, []).append(slot)

@@ -11,6 +11,10 @@ from latecast.schemas import Schema, ddl
 # Narrow lookup tables up to this many rows, some tens of megabytes, may be broadcast.
 BROADCAST_ROW_LIMIT = 500_000
 
+# In stored bytes: the least that is worth a task, and enough per core for a scan to use them all.
+SMALLEST_TASK_BYTES = 128 * 1024
+BUSY_CORE_BYTES = 32 * 1024 * 1024
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few constant rows. Going through Arrow keeps them in the plan and starts no workers."""
@@ -86,6 +90,19 @@ def grand_total(frame: DataFrame, column: str) -> Column:
     return frame.select(F.sum(column)).scalar()
 
 
+def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
+    """Share the rows of a small input among the cores, ahead of costly work on each row.
+
+    A Parquet row group is read by a single task, so a few files can leave most cores idle. An input
+    that is large enough to keep them busy is not shuffled. ``key`` must be unique.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, estimated_bytes // SMALLEST_TASK_BYTES)
+    worth_spreading = tasks > 1 and estimated_bytes < cores * BUSY_CORE_BYTES
+    return frame.repartition(tasks, key) if worth_spreading else frame
+
+
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Mark a counted lookup table for broadcast if it is small; a larger one is shuffled."""
     return F.broadcast(lookup) if n_rows <= BROADCAST_ROW_LIMIT else lookup

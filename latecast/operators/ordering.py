@@ -4,7 +4,7 @@ A window over a whole group puts that group in a single task. Here the rows are
 balanced, ordered slices; windows then run within a slice, and over one summary row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,26 +70,33 @@ def lower_medians(histogram: DataFrame, group: str, value: str, count: str) -> D
     )
 
 
-def roc_auc(frame: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    frame: DataFrame,
+    score: str,
+    label: str,
+    groups: Sequence[str] = (),
+    also_count: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Exact area under the ROC curve per group, with ``n_late`` and ``n_on_time``.
 
     The area is the share of late/on-time pairs in which the late row scores higher, ties counting
     half; it is null if a class is absent. Pairs are counted from running totals over the distinct
-    scores and never formed. Rows whose label is neither 0 nor 1 count for nothing.
+    scores and never formed. Rows whose label is neither 0 nor 1 count for nothing. The rows that
+    meet each condition in ``also_count`` are counted in the same pass.
     """
+    counted = {"n_late": F.col(label) == 1, "n_on_time": F.col(label) == 0, **(also_count or {})}
     late, on_time = F.col("n_late").cast("double"), F.col("n_on_time")
 
     def combine(blocks: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """Merge ordered blocks: late rows also beat all on-time rows of the blocks before."""
         wins = F.col("wins") + late * _sum_before("n_on_time", keys, [order])
-        totals = (sum_or_zero(name).alias(name) for name in ("n_late", "n_on_time", "wins"))
+        totals = (sum_or_zero(name).alias(name) for name in (*counted, "wins"))
         return blocks.withColumn("wins", wins).groupBy(*keys).agg(*totals)
 
     per_score = frame.groupBy(*groups, score).agg(
-        F.count_if(F.col(label) == 1).alias("n_late"),
-        F.count_if(F.col(label) == 0).alias("n_on_time"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items())
     )
     ties = _sliced(per_score, [*groups, score]).withColumn("wins", late * on_time / 2)
     per_group = combine(combine(ties, [*groups, _SLICE], score), groups, _SLICE)
     auc = F.try_divide("wins", late * on_time)
-    return per_group.select(*groups, "n_late", "n_on_time", auc.alias("auc"))
+    return per_group.select(*groups, *counted, auc.alias("auc"))

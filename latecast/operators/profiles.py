@@ -1,17 +1,16 @@
 """Exploratory reports on the order history, as rows of ``(section, item, figure)``."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.functions.risk import is_labelled
 from latecast.operators import statistics
+from latecast.operators.correlation import correlations
 from latecast.operators.features import with_derived_columns
-from latecast.operators.frames import nans_as_nulls
-from latecast.operators.lateness import category_late_rates, class_balance
+from latecast.operators.frames import long_format, nans_as_nulls
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ORDER_LINES, SAFE_FEATURES
 
 # The reports list this many of the columns with the most missing values.
@@ -43,65 +42,74 @@ def numeric_summary(lines: DataFrame) -> DataFrame:
     return statistics.describe(with_derived_columns(lines), columns)
 
 
-def _with_valid_label(lines: DataFrame) -> DataFrame:
-    label = F.when(is_labelled("label"), F.col("label"))
-    return with_derived_columns(lines).withColumn("label", label)
+def _with_outcome(lines: DataFrame) -> DataFrame:
+    """The derived columns and ``is_late``: the label where it is 0 or 1, else null."""
+    is_late = F.when(is_labelled("label"), F.col("label"))
+    return with_derived_columns(lines).withColumn("is_late", is_late)
 
 
 def correlation_matrix(lines: DataFrame) -> DataFrame:
     """The correlations of the numeric features with each other and with the label."""
-    pairs = list(combinations((*NUMERIC_FEATURES, "label"), 2))
-    return statistics.correlations(_with_valid_label(lines), pairs)
+    numbers = _with_outcome(lines).selectExpr(*NUMERIC_FEATURES, "is_late AS label")
+    return correlations(numbers, list(combinations(numbers.columns, 2)))
 
 
-def _section(frame: DataFrame, section: Column, item: Column, figure: str) -> DataFrame:
-    return frame.select(
-        section.alias("section"),
-        item.cast("string").alias("item"),
-        F.col(figure).cast("double").alias("figure"),
-    )
+def _null_counts(columns: Iterable[str]) -> dict[str, str]:
+    return {column: f"count(*) - count({column})" for column in columns}
 
 
-def _nulls_section(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    top = statistics.missing_counts(frame, columns).filter(F.col("position") <= TOP_MISSING_COLUMNS)
-    return _section(top, F.lit("nulls"), F.col("column_name"), "n_missing")
+def _overall_sections(lines: DataFrame, **sections: Mapping[str, str]) -> DataFrame:
+    """Sections whose items are SQL aggregates, all from one pass; 'nulls' keeps only its top."""
+    rows = ", ".join(
+        f"struct('{section}' AS section, '{item}' AS item, double({aggregate}) AS figure)"
+        for section, items in sections.items()
+        for item, aggregate in items.items()
+    )
+    figures = lines.selectExpr(f"array({rows}) AS figures").selectExpr("inline(figures)")
+    place = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("figure"), "item"))
+    listed = (F.col("section") != "nulls") | (place <= TOP_MISSING_COLUMNS)
+    return figures.withColumn("listed", listed).filter("listed").drop("listed")
 
 
-def _class_balance_section(lines: DataFrame) -> DataFrame:
-    return _section(class_balance(lines), F.lit("class_balance"), F.col("label"), "n_lines")
+def _grouped_sections(lines: DataFrame, *rated_columns: str) -> DataFrame:
+    """The 'class_balance', and a section of late rates per value for each rated column."""
+    sections = ["class_balance", *rated_columns]
+    named = lines.withColumnRenamed("label", "class_balance")
+    figure = F.expr("if(section = 'class_balance', count(*), avg(is_late)) AS figure")
+    values = long_format(named, sections, "section", "item", "string", keep=["is_late"])
+    return values.groupBy("section", "item").agg(figure)
 
 
 def training_profile(lines: DataFrame) -> DataFrame:
     """What to know before modelling: size, class balance, nulls, correlations and late rates."""
-    with_label = statistics.correlations(
-        _with_valid_label(lines), [(feature, "label") for feature in NUMERIC_FEATURES]
+    derived = _with_outcome(lines)
+    nulls = _null_counts(["label", *SAFE_FEATURES])
+    with_label = correlations(derived, [(name, "is_late") for name in NUMERIC_FEATURES]).selectExpr(
+        "'label_correlation' AS section", "variable_a AS item", "correlation AS figure"
+    )
+    return (
+        _overall_sections(derived, rows={"all": "count(*)"}, nulls=nulls)
+        .unionByName(with_label)
+        .unionByName(_grouped_sections(derived, "shipping_mode", "order_region"))
     )
-    rates = category_late_rates(lines, ("shipping_mode", "order_region"))
-    sections = [
-        _section(lines.groupBy().count(), F.lit("rows"), F.lit("all"), "count"),
-        _class_balance_section(lines),
-        _nulls_section(with_derived_columns(lines), ("label", *SAFE_FEATURES)),
-        _section(with_label, F.lit("label_correlation"), F.col("variable_a"), "correlation"),
-        _section(rates, F.col("feature"), F.col("category_value"), "late_rate"),
-    ]
-    return reduce(DataFrame.unionByName, sections)
 
 
 def outcome_profile(lines: DataFrame) -> DataFrame:
     """The full table with its outcomes: nulls, class balance, shipping delay and profit."""
-    derived = with_derived_columns(lines)
-    delay = derived.select(F.avg("shipping_delay_days").alias("mean"))
-    correlation = statistics.correlations(derived, [("shipping_delay_days", "discount_ratio")])
-    profit = (
-        statistics.describe(derived, ["order_profit"])
-        .withColumnsRenamed({"n_values": "count", "min_value": "min", "max_value": "max"})
-        .unpivot("measure", ["count", "mean", "stddev", "min", "max"], "item", "figure")
+    derived = _with_outcome(lines)
+    overall = _overall_sections(
+        derived,
+        nulls=_null_counts(ORDER_LINES),
+        delay={"mean": "avg(shipping_delay_days)"},
+        order_profit={
+            "count": "count(order_profit)",
+            "mean": "avg(order_profit)",
+            "stddev": statistics.stddev("order_profit"),
+            "min": "min(order_profit)",
+            "max": "max(order_profit)",
+        },
+    )
+    with_discount = correlations(derived, [("shipping_delay_days", "discount_ratio")]).selectExpr(
+        "'delay' AS section", "'discount_correlation' AS item", "correlation AS figure"
     )
-    sections = [
-        _nulls_section(derived, list(ORDER_LINES)),
-        _class_balance_section(lines),
-        _section(delay, F.lit("delay"), F.lit("mean"), "mean"),
-        _section(correlation, F.lit("delay"), F.lit("discount_correlation"), "correlation"),
-        _section(profit, F.col("measure"), F.col("item"), "figure"),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    return overall.unionByName(with_discount).unionByName(_grouped_sections(derived))

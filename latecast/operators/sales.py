@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.sources.order_csv import split_records, typed_field
+from latecast.sources.order_csv import as_number, text_records
 
 
 def sales_by_market(export_lines: DataFrame) -> DataFrame:
     """Mean sales and number of order ids per market. Sales that are no number are ignored."""
+    sales = F.expr(as_number("sales_amount", "double"))
     return (
-        split_records(export_lines)
-        .filter(F.isnotnull("fields"))
-        .groupBy("fields.market")
-        .agg(
-            F.avg(typed_field("sales_amount")).alias("avg_sales"),
-            F.count("fields.order_id").alias("n_orders"),
-        )
+        text_records(export_lines)
+        .groupBy("market")
+        .agg(F.avg(sales).alias("avg_sales"), F.count("order_id").alias("n_orders"))
     )

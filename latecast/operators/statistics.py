@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latecast.operators.frames import figures_per_column, padded_with
+from latecast.operators.frames import figures_per_column
 
 # Sketches of 2^14 registers have a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
@@ -30,6 +30,18 @@ def missing_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("position", F.row_number().over(most_first))
 
 
+def stddev(column: str) -> str:
+    """An SQL aggregate: the sample standard deviation, null for fewer than two values."""
+    # Merging partial results can leave a constant column with a deviation just above 0.
+    return f"if(count({column}) > 1 AND min({column}) = max({column}), 0D, stddev({column}))"
+
+
+def estimated_distinct(column: str) -> str:
+    """An SQL aggregate: about how many distinct values there are, null counting as one."""
+    # The sketch skips nulls and empty text; hashing first makes both count as values.
+    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), {SKETCH_PRECISION}))"
+
+
 def describe(frame: DataFrame, columns: Sequence[str], name: str = "measure") -> DataFrame:
     """Count, mean, sample standard deviation and range of each column."""
     return figures_per_column(
@@ -38,8 +50,7 @@ def describe(frame: DataFrame, columns: Sequence[str], name: str = "measure") ->
         name,
         n_values="count({column})",
         mean="avg({column})",
-        # Merging partial results can leave a constant column with a deviation just above 0.
-        stddev="if(count({column}) > 1 AND min({column}) = max({column}), 0D, stddev({column}))",
+        stddev=stddev("{column}"),
         min_value="double(min({column}))",
         max_value="double(max({column}))",
     )
@@ -59,39 +70,10 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimated distinct values per column, shuffling only one small sketch per task and column."""
-    # The sketch skips nulls and empty text; hashing first makes both count as values.
-    sketch = f"hll_sketch_agg(xxhash64({{column}}), {SKETCH_PRECISION})"
     return figures_per_column(
         frame,
         columns,
         "column_name",
         n_present="count({column})",
-        approx_distinct=f"hll_sketch_estimate({sketch})",
-    )
-
-
-def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's coefficient for each pair of columns, over the rows that have both.
-
-    It is null for fewer than two rows, or if either column is constant on them.
-    """
-    points = ", ".join(
-        f"struct({number} AS pair, double({a}) AS x, double({b}) AS y)"
-        for number, (a, b) in enumerate(pairs)
-    )
-    complete = frame.selectExpr(f"inline(array({points}))").filter("x IS NOT NULL AND y IS NOT NULL")
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    within_range = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs, strict=True))
-    return (
-        padded_with(complete, "pair", range(len(pairs)))
-        .groupBy("pair")
-        .agg(F.count("x").alias("n_lines"), F.when(both_vary, within_range).alias("correlation"))
-        .select(
-            F.get(firsts, "pair").alias("variable_a"),
-            F.get(seconds, "pair").alias("variable_b"),
-            "n_lines",
-            "correlation",
-        )
+        approx_distinct=estimated_distinct("{column}"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.jobs import ingest
 from latecast.operators import sales
 from latecast.session import work_folder
-from latecast.sources.order_csv import check_records
+from latecast.sources.export_files import with_field_order
 from latecast.sources.order_table import OrderTable
 from latecast.sources.tables import load
 from latecast.streaming.replay import even_cuts, stretches
@@ -13,22 +13,25 @@ from latecast.streaming.replay import even_cuts, stretches
 MERGE_RUNS = 2
 
 
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_field_order(load(spark, data_dir, "order_export_lines"))
+
+
 def sales_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sales and order count per market, straight from the untyped CSV text."""
-    return sales.sales_by_market(load(spark, data_dir, "order_export_lines"))
+    return sales.sales_by_market(_export_lines(spark, data_dir))
 
 
 def export_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that cannot be loaded, with its place and fault, for the exporter to repair."""
-    records = check_records(load(spark, data_dir, "order_export_lines"))
-    return ingest.quarantine_rejects(records, work_folder(spark, "rejects"))
+    return ingest.quarantine_rejects(_export_lines(spark, data_dir), work_folder(spark, "rejects"))
 
 
 def order_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order history after upserting the earlier exports and, in a second run, the later ones."""
+    """The order history after upserting the earlier exports and then, in a new run, the rest."""
     table = OrderTable(spark, work_folder(spark, "orders"))
     table.create(load(spark, data_dir, "order_lines"))
-    exports = load(spark, data_dir, "order_export_lines")
-    for files in stretches(exports, "exported_at", even_cuts(exports, "exported_at", MERGE_RUNS)):
+    cuts = even_cuts(load(spark, data_dir, "order_export_lines"), "exported_at", MERGE_RUNS)
+    for files in stretches(_export_lines(spark, data_dir), "exported_at", cuts):
         ingest.upsert_export_lines(table, files)
     return table.read()

@@ -1,17 +1,15 @@
-"""JSON order events: strict parsing of message payloads, and rendering order lines as events.
+"""JSON order events: parsing message payloads, and rendering order lines as events.
 
-Left to itself, Spark's JSON parser ignores whatever follows the first object, cannot tell a missing
-field from a wrongly typed one, and hands ``"2"`` and ``2`` over as the same text. Two small edits
-of the payload make a single parse exact: every string value gets a leading mark, and the payload is
-put into an array before a closing object that must come out as the second and last element.
+Nearly every payload is one flat, well-typed object, which ``from_json`` reads with the declared
+schema. Only the others take the slower, exact way of ``strict_json`` to find what is wrong.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions import measures
+from latecast.functions import measures, strict_json
 from latecast.functions.times import iso_text, parse_iso_time, time_features
 from latecast.operators.frames import with_column_once
 from latecast.schemas import EVENT_FIELDS, ddl
@@ -19,32 +17,22 @@ from latecast.schemas import EVENT_FIELDS, ddl
 # Senders give the discount ratio to this many decimals.
 SENT_RATIO_DECIMALS = 4
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# No JSON number, literal, array or object starts with this letter.
-_STRING_MARK = "s"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_UP_TO_NEXT_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
-# It lacks the mark, so no payload can produce this value.
-_END = "end"
+def _with_typed_object(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add ``typed``: the fields of a payload that is one flat object without any fault, else null."""
+    options = strict_json.STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_fault"}
+    parsed = F.from_json("payload", ddl({**types, "_fault": "string"}), options)
+    # If the first closing brace ends the text, nothing can follow the object.
+    is_flat = F.expr("startswith(payload, '{') AND instr(payload, '}') = length(payload)")
+    attempted = with_column_once(messages, "typed", F.when(is_flat, parsed))
+    return attempted.withColumn("typed", F.expr("if(typed._fault IS NULL, typed, NULL)"))
 
 
-def _marked(payload: str) -> Column:
-    return F.regexp_replace(payload, f'{_UP_TO_NEXT_VALUE}({_STRING_BODY}")', f"$1{_STRING_MARK}$2")
-
-
-def _unmarked(value: Column) -> Column:
-    """A parsed value as text: a string's content, or the JSON text of anything else."""
-    nested = F.regexp_replace(value, f'{_UP_TO_NEXT_VALUE}{_STRING_MARK}({_STRING_BODY}")', "$1$2")
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(nested)
-
-
-def _with_object(messages: DataFrame, object_type: str) -> DataFrame:
-    """Add ``json``: the payload's marked values, or null unless it is exactly one JSON object."""
-    enclosed = F.concat(F.lit("["), _marked("payload"), F.lit(f',{{"event_ts":"{_END}"}}]'))
-    elements = F.from_json(enclosed, f"array<{object_type}>", _STRICT_JSON)
-    only_object = F.expr(f"if(size(json) = 2 AND json[1].event_ts = '{_END}', json[0], NULL)")
-    return with_column_once(messages, "json", elements).withColumn("json", only_object)
+def _with_marked_object(messages: DataFrame, payload: Column, object_type: str) -> DataFrame:
+    """Add ``marked``: the payload's marked values, or null unless it is exactly one JSON object."""
+    elements = strict_json.marked_elements(payload, object_type, "event_ts")
+    parsed = with_column_once(messages, "marked", elements)
+    return parsed.withColumn("marked", strict_json.only_object(F.col("marked"), "event_ts"))
 
 
 def parse_events(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -61,23 +49,28 @@ def parse_events(messages: DataFrame, columns: Sequence[str] | None = None) -> D
         for key, column, kind in EVENT_FIELDS
         if columns is None or column in (*columns, "event_ts")
     ]
-    typed, type_errors = {}, ["false"]
+    types = {key: kind for key, _, kind in fields}
+    parsed = _with_marked_object(
+        _with_typed_object(messages, types),
+        payload=F.expr("if(typed IS NULL, payload, NULL)"),
+        object_type=f"struct<{ddl(dict.fromkeys(types, 'string'))}>",
+    )
+    values, type_errors = {}, ["false"]
     for key, column, kind in fields:
-        value = f"json.`{key}`"
+        typed, marked = f"typed.`{key}`", f"marked.`{key}`"
         if kind == "string":
-            typed[column] = _unmarked(F.expr(value))
+            values[column] = F.coalesce(typed, strict_json.value_text(F.col(marked)))
         else:
-            typed[column] = F.expr(f"try_cast({value} AS {kind})")
-            type_errors.append(f"{value} IS NOT NULL AND {column} IS NULL")
+            values[column] = F.expr(f"coalesce({typed}, try_cast({marked} AS {kind}))")
+            type_errors.append(f"{marked} IS NOT NULL AND {column} IS NULL")
     reason = (
-        F.when(F.isnull("json"), "malformed")
-        .when(F.isnull("json.event_ts"), "missing_time")
+        F.when(F.isnull("typed") & F.isnull("marked"), "malformed")
+        .when(F.isnull("event_ts"), "missing_time")
         .when(F.isnull("event_time"), "bad_time")
     )
-    parsed = _with_object(messages, f"struct<{ddl((key, 'string') for key, _, _ in fields)}>")
-    timed = with_column_once(parsed.withColumns(typed), "event_time", parse_iso_time("event_ts"))
+    timed = with_column_once(parsed.withColumns(values), "event_time", parse_iso_time("event_ts"))
     verdicts = {"has_type_error": F.expr(" OR ".join(type_errors)), "reason": reason}
-    return timed.withColumns(time_features("event_time") | verdicts).drop("json")
+    return timed.withColumns(time_features("event_time") | verdicts).drop("typed", "marked")
 
 
 def usable(events: DataFrame) -> DataFrame:
@@ -94,22 +87,13 @@ def unusable(events: DataFrame) -> DataFrame:
 def payload_keys(messages: DataFrame) -> DataFrame:
     """One row per message and top-level ``json_key``, with the ``json_type`` of its last value."""
     last_of_each_key = """
-        if(size(array_distinct(map_keys(json))) = size(json),
-           map_entries(json),
-           filter(reverse(map_entries(json)),
-                  (entry, i) -> array_position(reverse(map_keys(json)), entry.key) = i + 1))"""
-    value = F.col("value")
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(F.btrim(value, F.lit("-0123456789")) == "", "integer")
-        .otherwise("float")
-    )
+        if(size(array_distinct(map_keys(marked))) = size(marked),
+           map_entries(marked),
+           filter(reverse(map_entries(marked)),
+                  (entry, i) -> array_position(reverse(map_keys(marked)), entry.key) = i + 1))"""
+    json_type = strict_json.value_type(F.col("value"))
     return (
-        _with_object(messages, "map<string, string>")
+        _with_marked_object(messages, F.col("payload"), "map<string, string>")
         .selectExpr(*messages.columns, f"inline({last_of_each_key})")
         .select(*messages.columns, F.col("key").alias("json_key"), json_type.alias("json_type"))
     )

@@ -1,160 +1,107 @@
-"""Order CSV exports: from Latin-1 files to raw lines, and from raw lines to checked records.
+"""From the raw lines of order CSV exports, as ``export_files`` gives them, to checked records.
 
-Files are first read as numbered lines, the layout of the ``order_export_lines`` table, so that a
-rejected record keeps its exact text and place. Parsing is the same for files and for that table.
+Spark's CSV parser forgives unclosed quotes and takes ' 2', '2d' and 'NaN' for numbers. So one
+pattern first clears the plainly good records, and only the rest are examined field by field.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.times import from_instant
-from latecast.operators.frames import broadcast_if_small, with_column_once
-from latecast.schemas import EXPORT_FIELDS, ORDER_EXPORT_LINES, ORDER_LINES, ddl
-from latecast.session import checkpointed
-from latecast.sources.tables import require_table
+from latecast.operators.frames import with_column_once
+from latecast.schemas import EXPORT_FIELDS, ORDER_LINES, ddl
 
-ENCODING = "ISO-8859-1"
 HEADER_START = "Type,"
 KEY_COLUMNS = ("order_id", "order_item_id")
 REJECT_COLUMNS = ("line_id", "file_name", "line_no", "line_text", "reason", "bad_column")
 
-_COLUMNS = [column for _, column, _ in EXPORT_FIELDS]
+_FILE_SCHEMA = {column: kind for _, column, kind in EXPORT_FIELDS}
+_TEXT_SCHEMA = dict.fromkeys(_FILE_SCHEMA, "string")
+# The parser allocates room for maxColumns values on every line.
+_CSV_OPTIONS = {"escape": '"', "maxColumns": str(2 * len(EXPORT_FIELDS))}
 
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
+# Possessive quantifiers keep a match linear and off the stack, however long a field is.
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _PLAIN_FIELD = r'[^,"]++(?:"[^,"]*+"[^,"]*+)*+'
 _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})?+"
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}+\z"
 
-_INTEGER = r"[+-]?\d+"
-_NUMBER_PATTERNS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "double": rf"{_INTEGER}(\.\d+)?([eE]{_INTEGER})?",
-}
+_INTEGER = r"[+-]?\d++"
+_DOUBLE = rf"{_INTEGER}(?:\.\d++)?+(?:[eE]{_INTEGER})?+"
+_NUMBERS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DOUBLE}
+# Numbers with too few digits to overflow their type.
+_SHORT_NUMBERS = {"int": r"[+-]?\d{1,9}+", "bigint": r"[+-]?\d{1,18}+", "double": _DOUBLE}
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in and below ``folder``; ``exported_at`` is a file's last change.
+def _good_field(column: str, kind: str) -> str:
+    if kind == "string":
+        return _FIELD
+    return _SHORT_NUMBERS[kind] if column in KEY_COLUMNS else f"(?:{_SHORT_NUMBERS[kind]})?+"
 
-    A large file is still read in parallel blocks. A first pass counts each block's lines, which
-    tells every block the number of its first line.
-    """
-    require_table(spark, folder)
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    decoded = F.decode(F.col("value").cast("binary"), ENCODING)
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_name",
-        from_instant(F.col("_metadata.file_modification_time")).alias("exported_at"),
-        # Scans of the same files cut them alike, so both passes give a line the same position.
-        F.monotonically_increasing_id().alias("position"),
-        F.rtrim(decoded, F.lit("\r")).alias("line_text"),
-    )
-    block = ["file_path", "file_block_start"]
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy(block[0]).orderBy(block[1]))
-    shifts = checkpointed(
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .select(*block, (lines_so_far - F.col("last_position")).alias("shift"))
-    )
-    line_no = F.col("position") + F.col("shift")
-    # The id depends on file name and line number alone, so it is the same in every run.
-    line_id = F.shiftleft(F.crc32(F.col("file_name").cast("binary")), 31) + line_no
-    return (
-        lines.join(broadcast_if_small(shifts, shifts.count()), block)
-        .withColumns({"line_id": line_id, "line_no": line_no.cast("int")})
-        .select(*ORDER_EXPORT_LINES)
-    )
-
-
-def header_columns(header: str) -> Column:
-    """The column names that a header line stands for, ignoring blanks and case; null if unknown."""
-    pairs = ", ".join(f"'{name.lower()}', '{column}'" for name, column, _ in EXPORT_FIELDS)
-    return F.expr(f"transform(split({header}, ','), name -> map({pairs})[lower(trim(name))])")
-
-
-def _is_header() -> Column:
-    return F.col("line_text").startswith(HEADER_START)
-
-
-def _in_header_order(records: DataFrame, lines: DataFrame) -> DataFrame:
-    """Reassign the fields of files whose header lists the known columns in another order."""
-    declared = "array(" + ", ".join(f"'{column}'" for column in _COLUMNS) + ")"
-    layouts = (
-        lines.filter((F.col("line_no") == 1) & _is_header())
-        .select("file_name", header_columns("line_text").alias("layout"))
-        .filter(f"layout != {declared} AND sort_array(layout) = sort_array({declared})")
-    )
-    n_reordered = layouts.count()
-    if n_reordered == 0:
-        return records
-    per_file = layouts.groupBy("file_name").agg(F.min("layout").alias("layout"))
-    by_name = ", ".join(
-        f"element_at(by_position, int(array_position(layout, '{column}'))) AS {column}"
-        for column in _COLUMNS
-    )
-    return (
-        records.join(broadcast_if_small(per_file, n_reordered), "file_name", "left")
-        .withColumn("by_position", F.array("fields.*"))
-        .withColumn(
-            "fields", F.expr(f"if(layout IS NULL OR fields IS NULL, fields, struct({by_name}))")
-        )
-        .select(*records.columns)
-    )
-
-
-def split_records(lines: DataFrame) -> DataFrame:
-    """Skip headers and empty lines, and add ``fields``: all fields as text, empty ones null.
-
-    ``fields`` is null if a quote does not close or the number of fields is wrong.
-    """
-    records = lines.filter((F.col("line_text") != "") & ~_is_header())
-    as_text = F.from_csv("line_text", ddl(dict.fromkeys(_COLUMNS, "string")), {"escape": '"'})
-    fields = F.when(F.col("line_text").rlike(_WHOLE_RECORD), as_text)
-    return _in_header_order(with_column_once(records, "fields", fields), lines)
 
+_GOOD_RECORD = r"\A" + ",".join(_good_field(*field) for field in _FILE_SCHEMA.items()) + r"\z"
 
-def typed_field(column: str) -> Column:
-    """A field of a split record in its column's type; null if it is no number of that type.
 
-    The pattern comes first because a cast alone also takes ' 2', '2d', 'NaN' and the like.
-    """
-    text, kind = f"fields.{column}", ORDER_LINES[column]
-    if kind == "string":
-        return F.expr(text)
-    return F.expr(f"try_cast(if({text} RLIKE r'\\A{_NUMBER_PATTERNS[kind]}\\z', {text}, NULL) AS {kind})")
+def _records(lines: DataFrame) -> DataFrame:
+    """Skip headers and empty lines, and add ``record``: the text with its fields as declared."""
+    text = F.col("line_text")
+    as_found = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    as_declared = F.transform("field_order", lambda place: F.element_at(as_found, place))
+    can_reorder = F.isnotnull("field_order") & text.rlike(_WHOLE_RECORD)
+    record = F.when(can_reorder, F.array_join(as_declared, ",")).otherwise(text)
+    return lines.filter((text != "") & ~text.startswith(HEADER_START)).withColumn("record", record)
+
+
+def _with_fields(records: DataFrame, wanted: Column, schema: Mapping[str, str]) -> DataFrame:
+    """Add ``fields``, in which empty ones are null, to the ``wanted`` records."""
+    fields = F.when(wanted, F.from_csv("record", ddl(schema), _CSV_OPTIONS))
+    return with_column_once(records, "fields", fields)
+
+
+def text_records(lines: DataFrame) -> DataFrame:
+    """The records whose quotes close and that have the right number of fields, all as text."""
+    split = _with_fields(_records(lines), F.col("record").rlike(_WHOLE_RECORD), _TEXT_SCHEMA)
+    return split.filter(F.isnotnull("fields")).select("fields.*")
+
+
+def as_number(text: str, kind: str) -> str:
+    """SQL that reads the column ``text`` as a number of the given type; null if it is none."""
+    return f"try_cast(if({text} RLIKE r'\\A{_NUMBERS[kind]}\\z', {text}, NULL) AS {kind})"
+
+
+def _with_fault(records: DataFrame) -> DataFrame:
+    """Add ``fault``, null for a good record: a ``reason`` and the first ``bad_column`` to have it."""
+
+    def fault_if(condition: str, reason: str, column: str | None = None) -> str:
+        bad_column = f"'{column}'" if column else "string(NULL)"
+        return f"WHEN {condition} THEN struct('{reason}' AS reason, {bad_column} AS bad_column)"
+
+    faults = [fault_if("fields IS NULL", "bad_shape")]
+    faults += [fault_if(f"fields.{key} IS NULL", "missing_key", key) for key in KEY_COLUMNS]
+    for column, kind in _FILE_SCHEMA.items():
+        if kind != "string":
+            text = f"fields.{column}"
+            unreadable = f"{text} IS NOT NULL AND {as_number(text, kind)} IS NULL"
+            faults.append(fault_if(unreadable, "bad_number", column))
+
+    screened = with_column_once(records, "cleared", F.col("record").rlike(_GOOD_RECORD))
+    to_examine = ~F.col("cleared") & F.col("record").rlike(_WHOLE_RECORD)
+    fault = F.expr(f"CASE WHEN cleared THEN NULL {' '.join(faults)} END")
+    return with_column_once(_with_fields(screened, to_examine, _TEXT_SCHEMA), "fault", fault)
+
+
+def accepted(lines: DataFrame, *extra: str) -> DataFrame:
+    """The good records as typed order lines, with any ``extra`` columns of their raw line."""
+    good = _with_fault(_records(lines)).filter(F.isnull("fault"))
+    typed = _with_fields(good, F.lit(True), _FILE_SCHEMA)
+    return typed.selectExpr(*(f"fields.{column}" for column in ORDER_LINES), *extra)
 
 
-def check_records(lines: DataFrame) -> DataFrame:
-    """Every record with its typed columns and, if it cannot be loaded, its first fault.
+def rejected(lines: DataFrame) -> DataFrame:
+    """The other records with their place, raw text and first fault.
 
-    ``reason`` is 'bad_shape', 'missing_key' or 'bad_number', and null for a good record.
-    ``bad_column`` names the first field that has the fault.
+    ``reason`` is 'bad_shape', 'missing_key' or 'bad_number'; ``bad_column`` names the field.
     """
-    missing_key = " ".join(f"WHEN fields.{key} IS NULL THEN '{key}'" for key in KEY_COLUMNS)
-    bad_number = " ".join(
-        f"WHEN fields.{column} IS NOT NULL AND {column} IS NULL THEN '{column}'"
-        for _, column, kind in EXPORT_FIELDS
-        if kind != "string"
-    )
-    bad_column = F.expr(f"CASE WHEN fields IS NULL THEN NULL {missing_key} {bad_number} END")
-    reason = (
-        F.when(F.isnull("fields"), "bad_shape")
-        .when(F.expr(f"CASE {missing_key} END IS NOT NULL"), "missing_key")
-        .when(F.isnotnull("bad_column"), "bad_number")
-    )
-    typed = split_records(lines).withColumns({column: typed_field(column) for column in _COLUMNS})
-    checked = with_column_once(typed, "bad_column", bad_column)
-    return checked.withColumn("reason", reason).drop("fields")
-
-
-def accepted(records: DataFrame, *extra: str) -> DataFrame:
-    """The good checked records as order lines, with any ``extra`` columns of their raw line."""
-    return records.filter(F.isnull("reason")).selectExpr(*ORDER_LINES, *extra)
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """The faulty checked records with their place, raw text and fault."""
-    return records.filter(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+    faulty = _with_fault(_records(lines)).filter(F.isnotnull("fault"))
+    return faulty.select("*", "fault.*").select(*REJECT_COLUMNS)

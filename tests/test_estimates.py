@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from latecast.operators import encoding, statistics
+from latecast.operators.correlation import correlations
 from latecast.operators.features import safe_features
 from latecast.operators.profiles import CARDINALITY_COLUMNS
 from latecast.plans import monitoring, preparation, profiling
@@ -86,7 +87,7 @@ def test_correlation_is_accurate_far_from_zero_and_null_for_a_constant(spark):
         "1e9 + id % 2 AS far", "id % 4 AS near", "0.1D AS constant", "if(id % 2 = 0, id, NULL) AS gaps"
     )
     pairs = [("far", "near"), ("near", "constant"), ("far", "gaps")]
-    found = by_key(statistics.correlations(points, pairs), "variable_b")
+    found = by_key(correlations(points, pairs), "variable_b")
     assert found["near"].correlation == pytest.approx(1 / math.sqrt(5), rel=1e-6)
     assert found["constant"][2:] == (30_000, None)
     assert found["gaps"][2:] == (15_000, None)

@@ -10,6 +10,7 @@ from latecast.errors import MissingInputError
 from latecast.jobs import ingest
 from latecast.schemas import EXPORT_FIELDS, ORDER_EXPORT_LINES, ORDER_LINES
 from latecast.sources import order_csv
+from latecast.sources.export_files import read_export_lines, with_field_order
 from latecast.sources.order_table import OrderTable
 from tests.samples import HEADER, csv_record, export_file, order_line
 from tests.support import assert_same_rows, by_key, frame, write_parquet
@@ -58,7 +59,7 @@ def test_each_fault_is_named(spark):
         for text in ("N/A", "$45.00", "129,90", "NaN", "Infinity", "1d", "0x10", "1e", "5 ")
     }
     lines = export_file("a.csv", datetime(2025, 1, 1), 0, [HEADER, *expected, whole])
-    records = order_csv.check_records(frame(spark, ORDER_EXPORT_LINES, lines))
+    records = with_field_order(frame(spark, ORDER_EXPORT_LINES, lines))
     rejects = order_csv.rejected(records).collect()
     assert {row.line_text: (row.reason, row.bad_column) for row in rejects} == expected
     assert order_csv.accepted(records).count() == 1
@@ -70,7 +71,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         _write_csv(tmp_path / name, [f"line {number}" for number in range(1, size + 1)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        lines = order_csv.read_export_lines(spark, str(tmp_path))
+        lines = read_export_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 10
         rows = by_key(lines, "line_id").values()
     finally:
@@ -93,7 +94,7 @@ def test_fields_are_assigned_by_the_header_of_their_file(spark, tmp_path):
 
 def _export(spark, day: int, *lines: dict):
     rows = export_file(f"{day}.csv", datetime(2025, 1, day), 100 - day * 10, list(map(csv_record, lines)))
-    return frame(spark, ORDER_EXPORT_LINES, rows)
+    return with_field_order(frame(spark, ORDER_EXPORT_LINES, rows))
 
 
 def _merged(table: OrderTable) -> list:
