@@ -5,6 +5,8 @@ that table's columns and ``field_order``, which is null unless the header of the
 known fields in another order than the declared one.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def field_order(header: Column) -> Column:
 
     Null, which means the declared order, also stands for a line that does not name all fields.
     """
-    names = F.split(F.lower(F.trim(header)), " *, *")
+    names = F.split(F.translate(F.trim(header), ascii_uppercase, ascii_lowercase), " *, *")
     declared = F.split(F.lit(",".join(name.lower() for name, _, _ in EXPORT_FIELDS)), ",")
     reordered = (names != declared) & (F.sort_array(names) == F.sort_array(declared))
     places = F.transform(declared, lambda name: F.array_position(names, name).cast("int"))
@@ -44,38 +46,41 @@ def with_field_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("field_order", F.lit(None).cast("array<int>"))
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in and below ``folder``; ``exported_at`` is a file's last change.
-
-    A large file is still read in parallel blocks. A first pass, which decodes only the first block
-    of each file, finds the headers and tells every block the number of its first line.
-    """
-    require_table(spark, folder)
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded lines with their file and block. Within a block, ``position`` counts up by one."""
+    # The text reader hands the bytes over unchanged, whatever their encoding.
     content = F.expr(r"substr(binary(value), 1, octet_length(value) - int(endswith(value, '\r')))")
-    lines = text.select(
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         *(f"_metadata.{column}" for column in (*_BLOCK, "file_name")),
         from_instant(F.col("_metadata.file_modification_time")).alias("exported_at"),
-        # Scans of the same files cut them alike, so both passes give a line the same position.
         F.monotonically_increasing_id().alias("position"),
-        "value",
+        F.decode(content, ENCODING).alias("line_text"),
     )
-    line_text = F.decode(content, ENCODING)
-    in_first_block = F.col("file_block_start") == 0
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in and below ``folder``; ``exported_at`` is a file's last change.
+
+    A large file is still read in parallel blocks. One summary row per block then gives the header
+    of its file and the number of its first line.
+    """
+    require_table(spark, folder)
+    # How a scan cuts files into blocks depends on the executors at hand, so there is only one scan.
+    lines = checkpointed(_scan(spark, folder))
     blocks = lines.groupBy(*_BLOCK).agg(
         F.count("*").alias("n_lines"),
         F.max("position").alias("last_position"),
-        F.min_by(F.when(in_first_block, line_text), "position").alias("header"),
+        F.min_by("line_text", "position").alias("first_line"),
     )
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     shift = F.sum("n_lines").over(so_far) - F.col("last_position")
-    order = F.first(field_order(F.col("header"))).over(so_far)
+    order = F.first(field_order(F.col("first_line"))).over(so_far)
     layout = checkpointed(blocks.select(*_BLOCK, shift.alias("shift"), order.alias("field_order")))
     line_no = F.col("position") + F.col("shift")
     # The id depends on file name and line number alone, so it is the same in every run.
     line_id = F.shiftleft(F.crc32(F.col("file_name").cast("binary")), 31) + line_no
     return (
         lines.join(broadcast_if_small(layout, layout.count()), _BLOCK)
-        .withColumns({"line_id": line_id, "line_no": line_no.cast("int"), "line_text": line_text})
+        .withColumns({"line_id": line_id, "line_no": line_no.cast("int")})
         .select(*ORDER_EXPORT_LINES, "field_order")
     )
