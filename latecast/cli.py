@@ -23,6 +23,7 @@ from latecast.streaming.runner import StreamRun
 COMMANDS: Mapping[str, Callable] = {
     "load-exports": ingest.load_exports,
     "merge-exports": ingest.merge_exports,
+    "sales": ingest.summarize_sales,
     "profile": explore.profile_training_data,
     "profile-outcomes": explore.profile_outcomes,
     "audit-discounts": explore.audit_discount_rates,
@@ -54,6 +55,34 @@ COMMANDS: Mapping[str, Callable] = {
     "query": run_query,
 }
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "as_of": "the ISO time to check; now by default",
+    "compact": "fold all changes into a new base afterwards",
+    "cross_validate": "measure the forest on three folds before refitting it",
+    "cutoff": "the ISO time from which orders are replayed and not learned from",
+    "data_dir": "folder with one <table>.parquet per table",
+    "exports": "folder of order CSV files",
+    "fail_on_empty_log": "end with an error if the aggregate log is empty",
+    "features": "the columns to use; the 17 known at order time by default",
+    "history": "order lines to start a new table from",
+    "json_lines": "the source holds text files with one JSON event per line",
+    "lateness": "how long a window waits for late events, e.g. '10 minutes'",
+    "model_folder": "folder of the saved model and its versions",
+    "name": "name of the query",
+    "order_lines": "table of order lines",
+    "outcomes": "table of delivery outcomes",
+    "outcomes_format": "parquet, json or csv",
+    "output": "where to write the result",
+    "predictions": "table of stored predictions",
+    "requests": "table of orders to score",
+    "sample_fraction": "share of the training lines to use, for quick experiments",
+    "source": "folder that messages arrive in",
+    "table": "folder of the order table to upsert into",
+    "tune": "compare four forest sizes and keep the best",
+    "window_log": "the aggregate log of the live job",
+}
+
 DATABASE_PREFIX = "database:"
 
 # Printed rows end up in scheduler logs, so personal data and raw records are left out.
@@ -74,6 +103,13 @@ def parse_utc_time(text: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
+def parse_setting(text: str) -> tuple[str, str]:
+    """A Spark setting written as ``key=value``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+# How an option is read, by the type of its parameter; any other is plain text.
 _OPTION_SETTINGS = {
     bool: {"action": argparse.BooleanOptionalAction},
     float: {"type": float},
@@ -85,6 +121,7 @@ _OPTION_SETTINGS = {
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """One option for each parameter of ``job`` after the session."""
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         if parameter.annotation is StreamRun:
@@ -96,16 +133,21 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
+                help=OPTION_HELP[parameter.name],
                 **_OPTION_SETTINGS.get(parameter.annotation, {}),
             )
+    command.add_argument(
+        "--conf", action="append", type=parse_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("latecast", description="Late-delivery risk jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
@@ -125,13 +167,13 @@ def _show(result: DataFrame | Mapping | tuple | None) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if the job has reported a problem."""
     options = vars(build_parser().parse_args(argv))
-    job = options.pop("job")
+    job, settings = options.pop("job"), dict(options.pop("conf") or ())
     if "checkpoint" in options:
         options["run"] = StreamRun(*map(options.pop, ("checkpoint", "interval", "progress_log")))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("latecast").setLevel(logging.INFO)
     try:
-        _show(job(get_session(f"latecast {job.__name__}"), **options))
+        _show(job(get_session(f"latecast {job.__name__}", settings), **options))
     except LatecastError as error:
         print(f"latecast: {error}", file=sys.stderr)
         return 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def nan_as_null(value: str | Column) -> Column:
-    """A double with NaN turned into null. Spark ranks NaN above every number, which fools guards."""
+    """A double with NaN as null. Spark ranks NaN above every number, which fools comparisons."""
     return F.nanvl(value, F.expr("CAST(NULL AS DOUBLE)"))
 
 

@@ -9,7 +9,9 @@ from latecast.schemas import SCORING_REQUESTS, STREAM_PREDICTIONS
 from latecast.sources.tables import Location, read_table, write_table
 
 
-def score_requests(spark: SparkSession, requests: Location, model_folder: str, output: str) -> DataFrame:
+def score_requests(
+    spark: SparkSession, requests: Location, model_folder: str, output: str
+) -> DataFrame:
     """Check planners' requests against the form's limits, score them and recommend a handling."""
     model = load_model(spark, model_folder).pipeline
     entered = read_table(spark, requests, SCORING_REQUESTS)

@@ -103,6 +103,8 @@ def publish_closed_windows(
     windows.publish_closed_windows(scored, output, run, lateness)
 
 
-def maintain_window_states(spark: SparkSession, window_log: str, output: str, run: StreamRun) -> None:
+def maintain_window_states(
+    spark: SparkSession, window_log: str, output: str, run: StreamRun
+) -> None:
     """Keep one current row per window and market from the aggregate log."""
     serving.maintain_window_states(stream_table(spark, window_log, RISK_WINDOW_LOG), output, run)

@@ -15,7 +15,7 @@ from latecast.ml.store import save_model
 from latecast.ml.training import standard_model
 from latecast.operators import audits, metrics, validation
 from latecast.operators.features import labelled, split_by_order_time
-from latecast.operators.frames import with_column_once
+from latecast.operators.frames import spread_if_small, with_column_once
 from latecast.operators.predictions import latest
 from latecast.schemas import DELIVERY_OUTCOMES, ORDER_EVENTS, STREAM_PREDICTIONS
 from latecast.session import concurrently
@@ -69,7 +69,8 @@ def validate_predictions(
 
 def _write_replay(lines: DataFrame, output: str, outcomes_format: str) -> Replay:
     """Store labelled, dated lines as events at their order time, and their outcomes apart."""
-    timed = with_column_once(labelled(lines), "order_time", parse_order_time("order_date"))
+    known = spread_if_small(labelled(lines), "order_item_id")
+    timed = with_column_once(known, "order_time", parse_order_time("order_date"))
     dated = timed.filter(F.isnotnull("order_time"))
     messages = dated.select(
         F.col("order_item_id").alias("message_id"),
@@ -77,7 +78,9 @@ def _write_replay(lines: DataFrame, output: str, outcomes_format: str) -> Replay
         "order_item_id",
         event_payload(F.col("order_time")).alias("payload"),
     )
-    outcomes = dated.withColumnRenamed("late_delivery_risk", "actual_late").select(*DELIVERY_OUTCOMES)
+    outcomes = dated.withColumnRenamed("late_delivery_risk", "actual_late").select(
+        *DELIVERY_OUTCOMES
+    )
     writes = [
         partial(write_table, messages, f"{output}/messages"),
         partial(write_table, outcomes, f"{output}/outcomes", outcomes_format),
@@ -115,5 +118,6 @@ def backtest(spark: SparkSession, order_lines: str, output: str, cutoff: datetim
     score_messages(messages, model_folder, live, StreamRun(f"{output}/checkpoint"))
     predictions = live.read_predictions(spark)
     _write_validation_reports(predictions, outcomes, f"{output}/reports")
-    scores = predictions.select("order_item_id", "late_prob", predicted_late().alias("predicted_late"))
+    decision = predicted_late().alias("predicted_late")
+    scores = predictions.select("order_item_id", "late_prob", decision)
     return outcomes.select("order_item_id", "market", "actual_late").join(scores, "order_item_id")

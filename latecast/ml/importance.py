@@ -29,7 +29,7 @@ def slot_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     importances = model.stages[-1].featureImportances.toArray().tolist()
     slots = vector_slots(model)
     if unnamed := range(len(slots), len(importances)):
-        logger.warning("%d of %d vector slots have no feature name.", len(unnamed), len(importances))
+        logger.warning("%d vector slots have no feature name.", len(unnamed))
         slots += [Slot(f"slot_{number}", "unnamed", None) for number in unnamed]
     rows = [(number, *slots[number], importance) for number, importance in enumerate(importances)]
     return literal_rows(spark, rows, SLOT_IMPORTANCES)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from latecast.errors import UntrainableDataError
 from latecast.operators.encoding import ONE_HOT_LIMIT
 from latecast.operators.frames import figures_per_column
-from latecast.operators.statistics import approximate_medians, estimated_distinct
+from latecast.operators.statistics import MAX_SKETCH_TASKS, approximate_medians, estimated_distinct
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from latecast.session import cached, concurrently
 
@@ -100,7 +100,7 @@ def _learn_indexes(lines: DataFrame, features: FeatureSet) -> _Indexing:
     if not features.categoricals:
         return _Indexing()
     figures = figures_per_column(
-        lines,
+        lines.coalesce(MAX_SKETCH_TASKS),
         features.categoricals,
         "feature",
         n_values=estimated_distinct("{column}"),

@@ -1,82 +1,50 @@
-"""Pearson correlations of many column pairs in one pass, each over the rows that have both.
+"""Pearson correlations of many column pairs in one pass, each over the rows that have both."""
 
-Dozens of ``corr`` aggregates are too wide for code generation, and they fail on a constant column
-in ANSI mode. Here numpy reduces each block of rows to a few moments per pair, and Spark pools
-them. Moments are taken around the mean, so values far from zero lose no precision.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.operators.frames import padded_with
-from latecast.schemas import ddl
+from latecast.operators.frames import literal_rows
 
-# Per pair: rows, means, summed products of the deviations from them, and ranges.
-_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "max_x", "min_y", "max_y")
+_PAIRS = {"pair": "int", "variable_a": "string", "variable_b": "string"}
 
 
-def _block_moments(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row of moments per block of rows and ``pair`` number that has any complete row there."""
+def _points(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row ``(pair, x, y)`` per input row and numbered pair of which it has both values."""
     columns = sorted({column for pair in pairs for column in pair})
-
-    def moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-        dx, dy = x - x.mean(), y - y.mean()
-        ranges = (x.min(), x.max(), y.min(), y.max())
-        return float(len(x)), x.mean(), y.mean(), dx @ dx, dy @ dy, dx @ dy, *ranges
-
-    def summarize(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            values = {name: block[name].to_numpy(zero_copy_only=False) for name in columns}
-            present = {name: ~np.isnan(column) for name, column in values.items()}
-            with np.errstate(invalid="ignore", over="ignore"):
-                rows = [
-                    (number, *moments(values[a][both], values[b][both]))
-                    for number, (a, b) in enumerate(pairs)
-                    if (both := present[a] & present[b]).any()
-                ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), ["pair", *_MOMENTS])
-
-    numbers = frame.selectExpr(*(f"double({column}) AS {column}" for column in columns))
-    schema = {"pair": "bigint"} | dict.fromkeys(_MOMENTS, "double")
-    return numbers.mapInArrow(summarize, ddl(schema))
-
-
-def _pooled(parts: DataFrame, *keys: str) -> DataFrame:
-    """Merge moments per key: the spread within the parts, plus the spread of their means."""
-    same_key = Window.partitionBy(*keys)
-    n = F.sum("n").over(same_key)
-    offsets = {
-        f"d{v}": F.col(f"mean_{v}") - F.sum(F.expr(f"n * mean_{v}")).over(same_key) / n
-        for v in "xy"
-    }
-    merged = [
-        "sum(n) AS n",
-        *(f"sum(n * mean_{v}) / sum(n) AS mean_{v}" for v in "xy"),
-        *(f"sum(s{u}{v} + n * d{u} * d{v}) AS s{u}{v}" for u, v in ("xx", "yy", "xy")),
-        *(f"{end}({end}_{v}) AS {end}_{v}" for v in "xy" for end in ("min", "max")),
-    ]
-    return parts.withColumns(offsets).groupBy(*keys).agg(*map(F.expr, merged))
+    x_places = F.lit([columns.index(first) for first, _ in pairs])
+    y_places = F.lit([columns.index(second) for _, second in pairs])
+    values = F.array(*(F.col(column).cast("double") for column in columns))
+    return (
+        frame.select(values.alias("values"))
+        .withColumn("pair", F.explode(F.lit(list(range(len(pairs))))))
+        .select(
+            "pair",
+            F.get("values", F.get(x_places, "pair")).alias("x"),
+            F.get("values", F.get(y_places, "pair")).alias("y"),
+        )
+        .dropna()
+    )
 
 
 def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """For each pair of columns, the ``n_lines`` that have both and the ``correlation`` on them.
 
     It is null for fewer than two rows, or if either column is constant on them.
+
+    Dozens of aggregates side by side are too wide for code generation, so the pairs are stacked
+    and grouped by number. Each task still sends only one row per pair.
     """
-    blocks = _block_moments(frame, pairs).withColumn("task", F.spark_partition_id())
-    per_task = _pooled(padded_with(blocks, "pair", range(len(pairs))), "pair", "task")
-    coefficient = F.try_divide("sxy", F.sqrt("sxx") * F.sqrt("syy"))
+    # The built-in corr fails on a constant column in ANSI mode.
+    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     # Rounding can push a perfect correlation just beyond 1, and give a constant some spread.
     within_range = coefficient / F.greatest(F.abs(coefficient), F.lit(1.0))
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs, strict=True))
-    return _pooled(per_task, "pair").select(
-        F.get(firsts, F.col("pair").cast("int")).alias("variable_a"),
-        F.get(seconds, F.col("pair").cast("int")).alias("variable_b"),
-        F.zeroifnull("n").cast("bigint").alias("n_lines"),
-        F.when(F.expr("min_x < max_x AND min_y < max_y"), within_range).alias("correlation"),
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    measured = (
+        _points(frame, pairs)
+        .groupBy("pair")
+        .agg(F.count("*").alias("n_lines"), F.when(both_vary, within_range).alias("correlation"))
     )
+    names = literal_rows(frame.sparkSession, [(n, *pair) for n, pair in enumerate(pairs)], _PAIRS)
+    return names.join(measured, "pair", "left").drop("pair").fillna({"n_lines": 0})

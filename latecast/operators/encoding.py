@@ -9,12 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from latecast.operators.frames import (
-    broadcast_if_small,
-    figures_per_column,
-    long_format,
-    padded_with,
-)
+from latecast.functions.numbers import sum_or_zero
+from latecast.operators.frames import broadcast_if_small, long_format, padded_with
 from latecast.operators.ordering import lower_medians, with_rank
 from latecast.operators.statistics import approximate_medians
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SAFE_FEATURES
@@ -39,12 +35,10 @@ def category_counts(
     features: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES
 ) -> DataFrame:
     """Lines per feature and value as text. Each feature has a row for null, even with no lines."""
-    values = long_format(features, columns, "feature", "category_value", "string")
-    return (
-        padded_with(values.withColumn("line", F.lit(True)), "feature", columns)
-        .groupBy("feature", "category_value")
-        .agg(F.count("line").alias("n_lines"))
-    )
+    key = ("feature", "category_value")
+    counts = long_format(features, columns, *key, "string").groupBy(*key).count()
+    n_lines = sum_or_zero("count").alias("n_lines")
+    return padded_with(counts, "feature", columns).groupBy(*key).agg(n_lines)
 
 
 def encoding_plan(counts: DataFrame, one_hot_limit: int = ONE_HOT_LIMIT) -> DataFrame:

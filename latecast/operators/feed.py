@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from latecast.functions import measures
 from latecast.functions.times import seconds_between
-from latecast.operators.statistics import QUANTILE_ACCURACY
+from latecast.operators.frames import spread_if_small
+from latecast.operators.statistics import MAX_SKETCH_TASKS, QUANTILE_ACCURACY
 from latecast.schemas import EVENT_FIELDS
 from latecast.sources.event_json import parse_events, payload_keys, usable
 
@@ -20,11 +21,16 @@ def arrival_lag() -> Column:
     return seconds_between(F.col("event_time"), F.col("received_at")).cast("double")
 
 
+def _usable_events(messages: DataFrame, *columns: str) -> DataFrame:
+    return usable(parse_events(spread_if_small(messages, "message_id"), columns))
+
+
 def lag_quantiles(messages: DataFrame) -> DataFrame:
     """Arrival lag per market. Quantiles come from sketches that each task builds on its own."""
-    events = usable(parse_events(messages, ["market"])).withColumn("lag", arrival_lag())
+    events = _usable_events(messages, "market").select("market", arrival_lag().alias("lag"))
     quantiles = F.percentile_approx("lag", list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
-    return events.groupBy("market").agg(
+    markets = events.coalesce(MAX_SKETCH_TASKS).groupBy("market")
+    return markets.agg(
         F.count("*").alias("n_messages"),
         *(quantiles[i].alias(name) for i, name in enumerate(LAG_QUANTILES)),
         F.max("lag").alias("max_lag_seconds"),
@@ -35,7 +41,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Every key and JSON type that senders use, with when it first and last arrived."""
     declared = F.col("json_key").isin(*(key for key, _, _ in EVENT_FIELDS))
     return (
-        payload_keys(messages)
+        payload_keys(spread_if_small(messages, "message_id"))
         .groupBy("json_key", "json_type")
         .agg(
             declared.alias("is_declared"),
@@ -48,7 +54,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def ratio_mismatches(messages: DataFrame) -> DataFrame:
     """Usable messages whose discount ratio is not the one that training would compute."""
-    events = usable(parse_events(messages, ["item_price", "item_discount", "discount_ratio"]))
+    events = _usable_events(messages, "item_price", "item_discount", "discount_ratio")
     return events.select(
         "message_id",
         "item_price",

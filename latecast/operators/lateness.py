@@ -9,7 +9,7 @@ from latecast.functions import measures
 from latecast.functions.numbers import sum_or_zero
 from latecast.functions.risk import is_labelled
 from latecast.operators.features import labelled, with_derived_columns
-from latecast.operators.frames import grand_total, long_format, padded_with
+from latecast.operators.frames import grand_total, literal_rows, long_format
 from latecast.operators.ordering import roc_auc, with_rank, with_running_total
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TIME_FEATURES
 
@@ -132,8 +132,10 @@ def leakage_screen(lines: DataFrame) -> DataFrame:
     An area far from 0.5 on a column that is not ``is_safe`` shows that it gives the outcome away.
     """
     columns = NUMERIC_FEATURES + OUTCOME_MEASURES
-    values = padded_with(_labelled_values(lines, columns), "measure", columns)
-    is_safe = F.col("measure").isin(*NUMERIC_FEATURES)
-    return roc_auc(values, "value", "label", ["measure"]).select(
-        "measure", is_safe.alias("is_safe"), "n_late", "n_on_time", "auc"
+    areas = roc_auc(_labelled_values(lines, columns), "value", "label", ["measure"])
+    screened = literal_rows(
+        lines.sparkSession,
+        [(column, column in NUMERIC_FEATURES) for column in columns],
+        {"measure": "string", "is_safe": "boolean"},
     )
+    return screened.join(areas, "measure", "left").fillna(0, ["n_late", "n_on_time"])

@@ -108,4 +108,5 @@ def batch_audit(predictions: DataFrame) -> DataFrame:
     replayed = ranked.filter("surplus_rows > 0").selectExpr(
         "batch_id", "batch_id", "'replayed'", "surplus_rows"
     )
-    return missing.union(replayed).toDF("first_batch_id", "last_batch_id", "finding", "surplus_rows")
+    findings = missing.union(replayed)
+    return findings.toDF("first_batch_id", "last_batch_id", "finding", "surplus_rows")

@@ -12,8 +12,10 @@ from latecast.operators.frames import figures_per_column
 
 # Sketches of 2^14 registers have a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
-# Approximate quantiles lie within 1/10,000 of all positions of the exact ones.
-QUANTILE_ACCURACY = 10_000
+# Approximate quantiles lie within 1/4,000 of all positions of the exact ones.
+QUANTILE_ACCURACY = 4_000
+# One task merges the sketches of all others, so a large table is sketched in this many at most.
+MAX_SKETCH_TASKS = 10_000
 
 
 def missing_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,7 +61,7 @@ def describe(frame: DataFrame, columns: Sequence[str], name: str = "measure") ->
 def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, one of its values that lies at or very near the lower median."""
     return figures_per_column(
-        frame,
+        frame.coalesce(MAX_SKETCH_TASKS),
         columns,
         "feature",
         n_values="count({column})",
@@ -71,7 +73,7 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimated distinct values per column, shuffling only one small sketch per task and column."""
     return figures_per_column(
-        frame,
+        frame.coalesce(MAX_SKETCH_TASKS),
         columns,
         "column_name",
         n_present="count({column})",

@@ -35,7 +35,9 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run a named query on a folder of tables, and store its result if an output is given."""
     queries = named_queries()
     if name not in queries:

@@ -12,7 +12,7 @@ def _typed(column: str, kind: str) -> str:
     text = _TEXT[column]
     if kind == "string":
         return text
-    return f"CASE WHEN regexp_full_match({text}, '{_SHAPES[kind]}') THEN try_cast({text} AS {kind}) END"
+    return f"if(regexp_full_match({text}, '{_SHAPES[kind]}'), try_cast({text} AS {kind}), NULL)"
 
 
 _FIRST_BAD_NUMBER = " ".join(
@@ -29,7 +29,8 @@ tokens AS (
     FROM order_export_lines
     WHERE line_text <> '' AND NOT starts_with(line_text, 'Type,')),
 typed AS (
-    SELECT *, {", ".join(f"{_typed(column, kind)} AS {column}" for column, kind in ORDER_LINES.items())}
+    SELECT *,
+        {", ".join(f"{_typed(column, kind)} AS {column}" for column, kind in ORDER_LINES.items())}
     FROM tokens),
 faults AS (
     SELECT *, CASE {_FIRST_BAD_NUMBER} END AS bad_number,

@@ -25,14 +25,16 @@ QUALIFY position <= 100
 
 PREDICTION_RISK_TIERS = """
 SELECT DISTINCT message_id, order_item_id, late_prob, 1 - late_prob AS on_time_prob,
-    CASE WHEN late_prob > 0.7 THEN 'act' WHEN late_prob > 0.5 THEN 'monitor' ELSE 'normal' END AS tier,
+    CASE WHEN late_prob > 0.7 THEN 'act' WHEN late_prob > 0.5 THEN 'monitor'
+        ELSE 'normal' END AS tier,
     if(late_prob > 0.5, late_prob - 0.5, NULL) AS excess_risk
 FROM stream_predictions
 """
 
 ORDER_RISK_WATCHLIST = f"""
 WITH {NEWEST_PREDICTIONS}
-SELECT order_id, if(max(late_prob) > 0.7, 'act', 'monitor') AS tier, max(late_prob) AS max_late_prob,
+SELECT order_id, if(max(late_prob) > 0.7, 'act', 'monitor') AS tier,
+    max(late_prob) AS max_late_prob,
     first(order_item_id ORDER BY late_prob DESC, order_item_id) AS riskiest_item_id,
     count(*) AS n_lines, count(*) FILTER (late_prob > 0.5) AS n_risky_lines,
     sum({number("item_price")} * item_quantity) AS order_amount

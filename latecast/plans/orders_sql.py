@@ -22,7 +22,8 @@ WITH {FEATURES}
 SELECT order_item_id, order_amount, order_amount - item_discount AS net_amount,
     if(order_amount > 0, order_profit / order_amount, NULL) AS profit_ratio,
     if(item_discount_rate > 1, item_discount_rate / 100, item_discount_rate) AS discount_rate,
-    if(discount_ratio IS NULL, NULL, least(1, greatest(0, discount_ratio))) AS clamped_discount_ratio
+    if(discount_ratio IS NULL, NULL, least(1, greatest(0, discount_ratio)))
+        AS clamped_discount_ratio
 FROM features
 """
 
@@ -83,7 +84,7 @@ DELIVERY_STATUS_AUDIT = """
 SELECT delivery_status, count(*) AS n_lines,
     100 * count(*) / (SELECT count(*) FROM order_lines) AS pct,
     count(*) FILTER (late_delivery_risk = 1) AS n_late,
-    count(*) FILTER (late_delivery_risk IS NULL OR late_delivery_risk NOT IN (0, 1)) AS n_unlabelled,
+    count(*) - count(*) FILTER (late_delivery_risk IN (0, 1)) AS n_unlabelled,
     count(*) FILTER (late_delivery_risk = 0 AND delivery_status = 'Late delivery'
         OR late_delivery_risk = 1 AND delivery_status <> 'Late delivery') AS n_conflicts
 FROM order_lines GROUP BY delivery_status

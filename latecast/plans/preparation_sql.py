@@ -67,7 +67,8 @@ cells AS (
     SELECT order_item_id, slot, coalesce(value, median)
     FROM numeric_values JOIN slots USING (feature) JOIN medians USING (feature)),
 scales AS (
-    SELECT slot, if(min(cell) < max(cell), stddev_samp(cell), 0) AS stddev FROM cells GROUP BY slot)"""
+    SELECT slot, if(min(cell) < max(cell), stddev_samp(cell), 0) AS stddev
+    FROM cells GROUP BY slot)"""
 
 FEATURE_SLOT_SCALES = f"""
 WITH {_CELLS}

@@ -50,7 +50,9 @@ features AS (
         item_price * item_quantity AS order_amount
     FROM clean)"""
 
-_CATEGORY = "SELECT order_item_id, label, '{0}' AS feature, {0}::TEXT AS category_value FROM features"
+_CATEGORY = (
+    "SELECT order_item_id, label, '{0}' AS feature, {0}::TEXT AS category_value FROM features"
+)
 CATEGORY_VALUES = f"category_values AS ({stacked(_CATEGORY, CATEGORICAL_FEATURES)})"
 
 _NUMBER = "SELECT order_item_id, '{0}' AS feature, {0}::DOUBLE AS value FROM features"

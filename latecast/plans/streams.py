@@ -26,7 +26,9 @@ ROLLOVER_TIME = datetime(2025, 4, 1, 12)
 REPLAY_STRETCHES = 2
 
 
-def _new_run(spark: SparkSession, purpose: str, log_progress: bool = False) -> tuple[str, StreamRun]:
+def _new_run(
+    spark: SparkSession, purpose: str, log_progress: bool = False
+) -> tuple[str, StreamRun]:
     """A fresh output location, and the settings that work off a backlog into it."""
     folder = work_folder(spark, purpose)
     progress_log = f"{folder}/progress" if log_progress else None
@@ -103,7 +105,7 @@ def stream_score_market_windows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read, throughput, duration, state size and dropped rows of each batch of the live job."""
+    """Rows read, throughput, duration, state size and dropped rows per batch of the live job."""
     output, run = _new_run(spark, "live", log_progress=True)
     events, model = load(spark, data_dir, "order_events"), saved_standard_model(spark, data_dir)
     cuts = even_cuts(events, "received_at", REPLAY_STRETCHES)
@@ -123,7 +125,8 @@ def stream_model_rollover(
     tables, model_folder = live.LiveTables(output), work_folder(spark, "model")
     all_lines = load(spark, data_dir, "order_lines")
     older_lines, _ = split_by_order_time(all_lines, TRAINING_CUTOFF)
-    models = concurrently(spark, [partial(standard_model, lines) for lines in (older_lines, all_lines)])
+    fits = [partial(standard_model, lines) for lines in (older_lines, all_lines)]
+    models = concurrently(spark, fits)
     events, cuts = load(spark, data_dir, "order_events"), [time_literal(rollover_time)]
     arrivals = replay(events, "received_at", cuts, work_folder(spark, "inbox"))
     for model, messages in zip(models, arrivals, strict=True):

@@ -92,7 +92,9 @@ def validation_replay_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.outcomes.join(messages, "order_item_id")
 
 
-def replay_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def replay_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Live scores and true outcomes of the newer orders, from a model of the older ones."""
     order_lines = table_path(data_dir, "order_lines")
     return validate.backtest(spark, order_lines, work_folder(spark, "backtest"), cutoff)

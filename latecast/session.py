@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -14,15 +14,26 @@ from latecast.errors import LatecastError
 
 T = TypeVar("T")
 
+# What suits unattended jobs. No result depends on these, so any other session works as well.
+STANDARD_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Forests shuffle one object per tree node, which Java serialization is slow at.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Streams run in copies of the session, which can then share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
-def get_session(app_name: str = "latecast") -> SparkSession:
-    """A session for the command line; master, memory and folders come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+
+def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the standard settings, or ``settings`` in their place.
+
+    Master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``.
+    """
+    chosen = STANDARD_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -19,11 +19,13 @@ SENT_RATIO_DECIMALS = 4
 
 
 def _with_typed_object(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add ``typed``: the fields of a payload that is one flat object without any fault, else null."""
+    """Add ``typed``: the fields of a payload that is one flat, faultless object, else null."""
     options = strict_json.STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_fault"}
     parsed = F.from_json("payload", ddl({**types, "_fault": "string"}), options)
     # If the first closing brace ends the text, nothing can follow the object.
-    is_flat = F.expr("startswith(payload, '{') AND instr(payload, '}') = length(payload)")
+    text = F.col("payload")
+    all_but_last_byte = F.expr("string(substr(binary(payload), 1, octet_length(payload) - 1))")
+    is_flat = text.startswith("{") & text.endswith("}") & ~all_but_last_byte.contains("}")
     attempted = with_column_once(messages, "typed", F.when(is_flat, parsed))
     return attempted.withColumn("typed", F.expr("if(typed._fault IS NULL, typed, NULL)"))
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.operators.frames import with_column_once
+from latecast.operators.frames import spread_if_small, with_column_once
 from latecast.schemas import EXPORT_FIELDS, ORDER_LINES, ddl
 
 HEADER_START = "Type,"
@@ -50,7 +50,8 @@ def _records(lines: DataFrame) -> DataFrame:
     as_declared = F.transform("field_order", lambda place: F.element_at(as_found, place))
     can_reorder = F.isnotnull("field_order") & text.rlike(_WHOLE_RECORD)
     record = F.when(can_reorder, F.array_join(as_declared, ",")).otherwise(text)
-    return lines.filter((text != "") & ~text.startswith(HEADER_START)).withColumn("record", record)
+    records = lines.filter((text != "") & ~text.startswith(HEADER_START))
+    return spread_if_small(records, "line_id").withColumn("record", record)
 
 
 def _with_fields(records: DataFrame, wanted: Column, schema: Mapping[str, str]) -> DataFrame:
@@ -71,7 +72,7 @@ def as_number(text: str, kind: str) -> str:
 
 
 def _with_fault(records: DataFrame) -> DataFrame:
-    """Add ``fault``, null for a good record: a ``reason`` and the first ``bad_column`` to have it."""
+    """Add ``fault``: null for a good record, else a ``reason`` and the first ``bad_column``."""
 
     def fault_if(condition: str, reason: str, column: str | None = None) -> str:
         bad_column = f"'{column}'" if column else "string(NULL)"

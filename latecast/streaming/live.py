@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.ml.scoring import with_prediction
 from latecast.ml.store import SavedModel, load_model
+from latecast.operators.frames import spread_if_small
 from latecast.schemas import RISK_WINDOW_LOG, STREAM_PREDICTIONS
 from latecast.session import cached
 from latecast.sources import folders
@@ -64,9 +65,10 @@ def _scoring_stream(messages: DataFrame, model_folder: str, tables: LiveTables)
     folders.make_folder(spark, tables.predictions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_events(batch)) as events:
+        with cached(parse_events(spread_if_small(batch, "message_id"))) as events:
             append_batch(unusable(events), batch_id, tables.quarantine)
-            append_batch(score_events(events, model), batch_id, tables.predictions, "ingest_batch_id")
+            scored = score_events(events, model)
+            append_batch(scored, batch_id, tables.predictions, "ingest_batch_id")
 
     return Stream("scoring", messages.writeStream.foreachBatch(write), tables.predictions)
 

@@ -83,20 +83,23 @@ def _log_accuracy(batch: DataFrame, batch_id: int, outcomes: Location, table: st
         lowest, highest = per_line.select(F.min("order_item_id"), F.max("order_item_id")).first()
         stored = known_outcomes(read_table(batch.sparkSession, outcomes, DELIVERY_OUTCOMES))
         known = outcome_per_line(stored.filter(F.col("order_item_id").between(lowest, highest)))
+        n_correct = F.expr("if(actual_late = 1, n_predicted_late, n - n_predicted_late)")
         sums = (
             per_line.join(known, "order_item_id")
             .groupBy("hour_start", "market")
             .agg(
                 F.sum("n").alias("n_predictions"),
-                F.expr("sum(if(actual_late = 1, n_predicted_late, n - n_predicted_late)) n_correct"),
-                F.expr("sum(n * actual_late) n_actual_late"),
+                F.sum(n_correct).alias("n_correct"),
+                F.sum(F.col("n") * F.col("actual_late")).alias("n_actual_late"),
                 F.sum("late_prob_sum").alias("late_prob_sum"),
             )
         )
         append_batch(sums, batch_id, table)
 
 
-def monitor_accuracy(predictions: DataFrame, outcomes: Location, table: str, run: StreamRun) -> None:
+def monitor_accuracy(
+    predictions: DataFrame, outcomes: Location, table: str, run: StreamRun
+) -> None:
     """Compare each scored message once with its line's outcome, if that is known on arrival."""
     timed = with_column_once(predictions, "event_time", parse_iso_time("event_ts"))
     comparable = timed.select("message_id", "order_item_id", "event_time", "market", "late_prob")
@@ -104,7 +107,8 @@ def monitor_accuracy(predictions: DataFrame, outcomes: Location, table: str, run
     writer = unique.writeStream.foreachBatch(
         lambda batch, batch_id: _log_accuracy(batch, batch_id, outcomes, table)
     )
-    run_streams(predictions.sparkSession, run, Stream("accuracy", writer, table, state_on_disk=True))
+    stream = Stream("accuracy", writer, table, state_on_disk=True)
+    run_streams(predictions.sparkSession, run, stream)
 
 
 def read_accuracy(spark: SparkSession, table: str) -> DataFrame:

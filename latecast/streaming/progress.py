@@ -75,7 +75,8 @@ class ProgressLog:
             return
         if dropped := sum(map(_dropped, batches)):
             logger.warning("Stream %s dropped %d late rows.", stream, dropped)
-        rows = literal_rows(self._spark, [_as_row(stream, batch) for batch in batches], PROGRESS_LOG)
+        figures = [_as_row(stream, batch) for batch in batches]
+        rows = literal_rows(self._spark, figures, PROGRESS_LOG)
         rows.coalesce(1).write.mode("append").parquet(self._folder)
         self._last_recorded[stream] = batches[-1].batchId
 

@@ -69,7 +69,9 @@ def _start(spark: SparkSession, stream: Stream, run: StreamRun) -> StreamingQuer
     if stream.output and not folders.exists(spark, checkpoint):
         # A new checkpoint numbers batches from 0 again, and they would pass for written already.
         if folders.names_in(spark, stream.output):
-            raise LatecastError(f"{stream.output} was not written from the checkpoint {checkpoint}.")
+            raise LatecastError(
+                f"{stream.output} was not written from the checkpoint {checkpoint}."
+            )
         folders.make_folder(spark, stream.output)
     # Stateful queries keep their first partition count for good; one per core is the default.
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

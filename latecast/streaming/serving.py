@@ -49,7 +49,8 @@ def deliver_predictions(predictions: DataFrame, table: Location, run: StreamRun)
     else:
         folder, write = table, append_batch
     writer = unique.writeStream.foreachBatch(partial(write, table=table, id_column="sink_batch_id"))
-    run_streams(predictions.sparkSession, run, Stream("delivery", writer, folder, state_on_disk=True))
+    stream = Stream("delivery", writer, folder, state_on_disk=True)
+    run_streams(predictions.sparkSession, run, stream)
 
 
 def read_window_states(
@@ -57,7 +58,8 @@ def read_window_states(
 ) -> DataFrame:
     """The current row of each window and market, for all days or the given ISO dates."""
     names = folders.names_in(spark, table, "day=*") if days is None else (f"day={d}" for d in days)
-    versions = {f"{table}/{name}": folders.latest_version(spark, f"{table}/{name}") for name in names}
+    day_folders = [f"{table}/{name}" for name in names]
+    versions = {folder: folders.latest_version(spark, folder) for folder in day_folders}
     paths = [folders.version_path(day, version) for day, version in versions.items() if version]
     if not paths:
         return literal_rows(spark, [], WINDOW_STATES)

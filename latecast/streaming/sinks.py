@@ -52,7 +52,7 @@ def to_batch_log(
     output_mode: str,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
 ) -> DataStreamWriter:
-    """Log each batch's output rows under its ``batch_id``, after passing them through ``prepare``."""
+    """Log each batch's output rows under its ``batch_id``, as ``prepare`` returns them."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(prepare(batch, batch_id), batch_id, table)

@@ -27,7 +27,7 @@ def market_windows(predictions: DataFrame, lateness: str | None = None) -> DataF
     minute and market. With it, windows that old are forgotten and their late rows dropped.
     """
     instant = to_instant(parse_iso_time("event_ts"))
-    timed = with_column_once(predictions, "event_instant", instant).filter("event_instant IS NOT NULL")
+    timed = with_column_once(predictions, "event_instant", instant).dropna(subset="event_instant")
     timed = timed.select("event_instant", "market", "late_prob")
     if lateness is not None:
         timed = timed.withWatermark("event_instant", lateness)

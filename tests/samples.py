@@ -235,7 +235,8 @@ def _odd_events(rng: random.Random) -> list[dict]:
         {"Order Item Product Price": "30.0", "Order Item Discount": None},
         {"discount_ratio": 0.5},
     ]
-    broken = [None, "", "keepalive", "503", "[1, 2]", "null", "{}", payload()[:70], payload() + " x"]
+    broken = [None, "", "keepalive", "503", "[1, 2]", "null", "{}"]
+    broken += [payload()[:70], payload() + " x"]
     texts = broken + [payload(_iso_time(rng), rng.choice(changes)) for _ in range(120)]
     arrivals = [NOON - timedelta(minutes=minutes) for minutes in (0, 1, 10, 700)]
     return [

@@ -28,7 +28,8 @@ def test_the_median_of_an_even_count_is_the_lower_value(spark):
 
 def test_medians_hold_their_error_bound_over_many_partitions(spark):
     n = 400_000
-    values = spark.range(n, numPartitions=97).selectExpr("id AS sorted", f"id * 7919 % {n} AS mixed")
+    ids = spark.range(n, numPartitions=97)
+    values = ids.selectExpr("id AS sorted", f"id * 7919 % {n} AS mixed")
     for row in statistics.approximate_medians(values, values.columns).collect():
         assert abs(row.median + 1 - n / 2) <= n / 1000
 
@@ -71,7 +72,8 @@ def test_cardinality_of_a_large_column(spark):
 
 def test_arrival_lag_quantiles(spark, data_dir):
     lags = defaultdict(list)
-    for market, lag in duckdb_query(data_dir, f"WITH {EVENTS} SELECT market, lag FROM usable").fetchall():
+    every_lag = duckdb_query(data_dir, f"WITH {EVENTS} SELECT market, lag FROM usable")
+    for market, lag in every_lag.fetchall():
         lags[market].append(lag)
     markets = by_key(monitoring.arrival_lag_quantiles(spark, data_dir), "market")
     assert set(markets) == set(lags)
@@ -84,7 +86,10 @@ def test_arrival_lag_quantiles(spark, data_dir):
 
 def test_correlation_is_accurate_far_from_zero_and_null_for_a_constant(spark):
     points = spark.range(30_000, numPartitions=7).selectExpr(
-        "1e9 + id % 2 AS far", "id % 4 AS near", "0.1D AS constant", "if(id % 2 = 0, id, NULL) AS gaps"
+        "1e9 + id % 2 AS far",
+        "id % 4 AS near",
+        "0.1D AS constant",
+        "if(id % 2 = 0, id, NULL) AS gaps",
     )
     pairs = [("far", "near"), ("near", "constant"), ("far", "gaps")]
     found = by_key(correlations(points, pairs), "variable_b")

@@ -24,19 +24,18 @@ def _parsed(spark, payloads, *columns) -> dict:
 
 def test_only_one_whole_object_with_a_readable_time_is_usable(spark):
     good = f"{{{TIME}}}"
-    malformed = [None, "", " ", "null", "503", '"text"', "keepalive", f"[{good}]", good[:-1], good[:-3]]
+    malformed = [None, "", " ", "null", "503", '"text"', "keepalive"]
+    malformed += [f"[{good}]", good[:-1], good[:-3]]
     malformed += [f"{good} x", good * 2, f"{good},{good}", f"{good}]", good.replace('"', "'")]
     malformed += [f"{{{TIME},}}", f'{{{TIME}, "a": NaN}}', f'{{{TIME}, "a": 01}}']
     malformed += [f'{{{TIME}, "Market": "\\q"}}', f'{good},{{"event_ts":"end"}}]']
     missing = ["{}", '{"event_ts": null}', good.upper(), f'{{"inner": {good}}}']
     missing += [f'{{{TIME}, "event_ts": null}}']
-    bad = ['{"event_ts": ""}', '{"event_ts": 5}', '{"event_ts": {}}', payload("2025-02-30T10:00:00")]
+    bad = ['{"event_ts": ""}', '{"event_ts": 5}', '{"event_ts": {}}']
+    bad += [payload("2025-02-30T10:00:00")]
     fine = [good, f" \n{good}\t", f'{{"event_ts": 1, {TIME}}}', f'{{{TIME}, "Latitude": "north"}}']
-    expected = {
-        text: (reason,)
-        for reason, texts in zip(("malformed", "missing_time", "bad_time", None), (malformed, missing, bad, fine))
-        for text in texts
-    }
+    by_reason = {"malformed": malformed, "missing_time": missing, "bad_time": bad, None: fine}
+    expected = {text: (reason,) for reason, texts in by_reason.items() for text in texts}
     assert _parsed(spark, expected, "reason") == expected
 
 
@@ -56,7 +55,8 @@ def test_a_wrongly_typed_number_becomes_null_and_spares_the_other_fields(spark):
         '"category id": "2", "box": {"Latitude": "x"}': (None, None, False),
     }
     expected = {f"{{{fields}, {TIME}}}": (*values, None) for fields, values in cases.items()}
-    assert _parsed(spark, expected, "category_id", "latitude", "has_type_error", "reason") == expected
+    columns = ("category_id", "latitude", "has_type_error", "reason")
+    assert _parsed(spark, expected, *columns) == expected
 
 
 def test_text_comes_out_as_it_was_sent(spark):
@@ -68,7 +68,8 @@ def test_text_comes_out_as_it_was_sent(spark):
 
 
 def test_keys_are_typed_by_their_last_value(spark):
-    text = """{"a": 1, "b": "1", "c": 2.0, "d": 1e2, "e": -123456789012345678901234567890, "f": null,
+    text = """{"a": 1, "b": "1", "c": 2.0, "d": 1e2,
+        "e": -123456789012345678901234567890, "f": null,
         "g": "true", "h": false, "i": "[]", "j": [], "k": {"a": 1, "a": 2}, "": "", "a": null}"""
     keys = by_key(payload_keys(_messages(spark, [text, "[1]", None])), "json_key")
     assert {key: row.json_type for key, row in keys.items()} == {
@@ -81,7 +82,8 @@ def test_keys_are_typed_by_their_last_value(spark):
 
 def test_a_line_is_rendered_with_exactly_the_event_fields(spark):
     line = order_line(1, item_price=30.0, latitude=NAN, longitude=float("inf"), market=None)
-    rendered = frame(spark, ORDER_LINES, [line]).select(event_payload(parse_order_time("order_date")))
+    as_event = event_payload(parse_order_time("order_date"))
+    rendered = frame(spark, ORDER_LINES, [line]).select(as_event)
     event = json.loads(rendered.first()[0])
     assert list(event) == [key for key, _, _ in EVENT_FIELDS]
     assert (event["event_ts"], event["discount_ratio"]) == ("2023-01-31T22:56:00", 0.3333)

@@ -89,7 +89,8 @@ def test_discount_ratios(spark, price, discount, feature, audited, clamped):
 
 
 def test_decisions_on_their_limits(spark):
-    scores = frame(spark, {"late_prob": "double"}, [{"late_prob": p} for p in (0.5, 0.7, 0.75, None)])
+    rows = [{"late_prob": score} for score in (0.5, 0.7, 0.75, None)]
+    scores = frame(spark, {"late_prob": "double"}, rows)
     decided = scores.select(risk.model_class(), risk.predicted_late(), risk.risk_tier())
     assert [tuple(row) for row in decided.collect()] == [
         (0, 1, "normal"),

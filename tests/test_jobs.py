@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, by_key, duckdb_query, pairwise_auc,
 @pytest.fixture
 def run(spark, monkeypatch):
     """Runs a command in the test session and returns its exit status."""
-    monkeypatch.setattr(cli, "get_session", lambda name: spark)
+    monkeypatch.setattr(cli, "get_session", lambda name, settings: spark)
 
     def run_command(command: str, *flags: str, **options) -> int:
         named = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
@@ -46,7 +46,8 @@ def test_from_csv_files_to_a_monitored_service(spark, run, tmp_path, model_folde
     lines = samples.planted_lines(400)
     exports = tmp_path / "exports"
     exports.mkdir()
-    (exports / "orders.csv").write_text("\n".join([samples.HEADER, *map(samples.csv_record, lines)]))
+    records = [samples.HEADER, *map(samples.csv_record, lines)]
+    (exports / "orders.csv").write_text("\n".join(records))
     assert run("load-exports", exports=exports, output=tmp_path) == 0
     assert "example.invalid" not in capsys.readouterr().out
     order_lines, replay, live = tmp_path / "order_lines", tmp_path / "replay", tmp_path / "live"
@@ -56,7 +57,8 @@ def test_from_csv_files_to_a_monitored_service(spark, run, tmp_path, model_folde
 
     stored = {"predictions": live / "predictions", "output": tmp_path / "reports"}
     assert run("validate", outcomes=replay / "outcomes", outcomes_format="csv", **stored) == 0
-    assert run("health", window_log=live / "window_log", as_of="2024-06-01T02:00+02:00", **stored) == 0
+    as_of = "2024-06-01T02:00+02:00"
+    assert run("health", window_log=live / "window_log", as_of=as_of, **stored) == 0
     assert run("drift", order_lines=order_lines, **stored) == 0
     assert run("dashboard", window_log=live / "window_log", output=tmp_path / "panels") == 0
 
@@ -72,7 +74,8 @@ def test_from_csv_files_to_a_monitored_service(spark, run, tmp_path, model_folde
 def test_events_can_be_read_as_json_lines(spark, run, tmp_path, model_folder):
     source, live = tmp_path / "events", tmp_path / "live"
     source.mkdir()
-    (source / "events.jsonl").write_text("\n".join([samples.payload(), samples.payload(), "{cut off"]))
+    events = [samples.payload(), samples.payload(), "{cut off"]
+    (source / "events.jsonl").write_text("\n".join(events))
     locations = {"source": source, "output": live, "checkpoint": tmp_path / "checkpoint"}
     assert run("live", "--json-lines", model_folder=model_folder, **locations) == 0
     assert len(by_key(spark.read.parquet(str(live / "predictions")), "message_id")) == 2
@@ -106,7 +109,8 @@ def test_database_options_come_from_a_file(tmp_path):
 
 
 def test_health_problems_are_signalled(spark, tmp_path, empty_tables, caplog):
-    predictions, log = (table_path(empty_tables, name) for name in ("stream_predictions", "risk_window_log"))
+    predictions = table_path(empty_tables, "stream_predictions")
+    log = table_path(empty_tables, "risk_window_log")
     with pytest.raises(MissingInputError):
         monitor.report_health(spark, str(tmp_path / "absent"), log, str(tmp_path), NOON)
     for _ in range(2):
@@ -130,7 +134,8 @@ def test_validation_names_a_missing_input(spark, tmp_path, odd_tables):
 
 
 def test_replayed_messages_carry_their_lines(spark, odd_tables):
-    fields = [(key, column) for key, column, _ in EVENT_FIELDS if key not in ("event_ts", "discount_ratio")]
+    derived = ("event_ts", "discount_ratio")
+    fields = [(key, column) for key, column, _ in EVENT_FIELDS if key not in derived]
     expected = f"""
         WITH {FEATURES}
         SELECT order_item_id, order_id, label, nullif(market, ''), nullif(delivery_status, ''),
@@ -157,7 +162,10 @@ def test_the_backtest_scores_exactly_the_later_lines(spark, tmp_path, planted_hi
         (row[:3] for row in scored.values()),
         ((line["order_item_id"], line["market"], line["late_delivery_risk"]) for line in later),
     )
-    by_rule = pairwise_auc((PLANTED_RULE[x["shipping_mode"]][1], x["late_delivery_risk"]) for x in later)
-    assert pairwise_auc((row.late_prob, row.actual_late) for row in scored.values()) > by_rule - 0.02
+    by_rule = pairwise_auc(
+        (PLANTED_RULE[line["shipping_mode"]][1], line["late_delivery_risk"]) for line in later
+    )
+    by_model = pairwise_auc((row.late_prob, row.actual_late) for row in scored.values())
+    assert by_model > by_rule - 0.02
     (summary,) = _report(next(tmp_path.rglob("reports/summary")))
     assert summary["n_pairs"] == len(later)

@@ -44,13 +44,14 @@ def test_records_survive_the_trip_through_a_file(spark, tmp_path, line_end):
 
 def test_each_fault_is_named(spark):
     whole = csv_record(order_line(1))
+    keyless = order_line(1, order_item_id=None, days_real="x")
     expected = {
         whole[:50]: ("bad_shape", None),
         whole + ",": ("bad_shape", None),
         whole.replace("Standard", '"Standard'): ("bad_shape", None),
         " ": ("bad_shape", None),
         "," * 51: ("missing_key", "order_id"),
-        csv_record(order_line(1, order_item_id=None, days_real="x")): ("missing_key", "order_item_id"),
+        csv_record(keyless): ("missing_key", "order_item_id"),
         csv_record(order_line(1, days_real="2.0", latitude="x")): ("bad_number", "days_real"),
         csv_record(order_line(1, days_real=2**31)): ("bad_number", "days_real"),
         csv_record(order_line(1, order_id=" 5")): ("bad_number", "order_id"),
@@ -93,12 +94,14 @@ def test_fields_are_assigned_by_the_header_of_their_file(spark, tmp_path):
 
 
 def _export(spark, day: int, *lines: dict):
-    rows = export_file(f"{day}.csv", datetime(2025, 1, day), 100 - day * 10, list(map(csv_record, lines)))
+    records = list(map(csv_record, lines))
+    rows = export_file(f"{day}.csv", datetime(2025, 1, day), 100 - day * 10, records)
     return with_field_order(frame(spark, ORDER_EXPORT_LINES, rows))
 
 
 def _merged(table: OrderTable) -> list:
-    return sorted(table.read().select("order_item_id", "market", "source_file", "merge_action").collect())
+    rows = table.read().select("order_item_id", "market", "source_file", "merge_action")
+    return sorted(rows.collect())
 
 
 def test_merging_gives_the_same_table_in_any_order_twice_and_after_compaction(spark, tmp_path):
@@ -111,7 +114,11 @@ def test_merging_gives_the_same_table_in_any_order_twice_and_after_compaction(sp
         order_line(2, market=None),
         order_line(3, market="late"),
     )
-    expected = [(1, "Europe", None, "kept"), (2, None, "2.csv", "updated"), (3, "late", "2.csv", "inserted")]
+    expected = [
+        (1, "Europe", None, "kept"),
+        (2, None, "2.csv", "updated"),
+        (3, "late", "2.csv", "inserted"),
+    ]
     for number, (first, second) in enumerate(permutations([early, late])):
         table = OrderTable(spark, str(tmp_path / str(number)))
         table.create(frame(spark, ORDER_LINES, [order_line(1), order_line(2)]))
@@ -140,7 +147,8 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
 def test_the_merge_job_prefers_the_newer_file_and_feeds_other_jobs(spark, tmp_path):
     history = write_parquet(tmp_path / "history.parquet", ORDER_LINES, [order_line(1)])
     for name, changed_at in (("a.csv", 2000), ("b.csv", 1000)):
-        folder = _write_csv(tmp_path / "in" / name, [HEADER, csv_record(order_line(1, market=name))])
+        texts = [HEADER, csv_record(order_line(1, market=name))]
+        folder = _write_csv(tmp_path / "in" / name, texts)
         os.utime(tmp_path / "in" / name, (changed_at, changed_at))
     table = str(tmp_path / "orders")
     with pytest.raises(MissingInputError):

@@ -55,12 +55,16 @@ def test_ranks(values, groups):
 def test_running_totals_without_groups(values, groups):
     totals = ordering.with_running_total(values.groupBy("value").count(), [], ["value"], "count")
     everything = [row["value"] for rows in groups.values() for row in rows]
-    expected = [(v, sum(other < v for other in everything), len(everything)) for v in set(everything)]
+    expected = [
+        (value, sum(other < value for other in everything), len(everything))
+        for value in set(everything)
+    ]
     assert_same_rows(totals.drop("count").collect(), expected)
 
 
 def test_lower_medians(values, groups):
-    medians = ordering.lower_medians(values.groupBy("grp", "value").count(), "grp", "value", "count")
+    histogram = values.groupBy("grp", "value").count()
+    medians = ordering.lower_medians(histogram, "grp", "value", "count")
     assert dict(medians.collect()) == {
         name: statistics.median_low(row["value"] for row in rows) for name, rows in groups.items()
     }

@@ -9,12 +9,13 @@ from latecast.plans.catalog import named_queries
 from tests.support import assert_same_rows, duckdb_query
 
 
-def _equivalent_sql(query) -> str | None:
+def equivalent_sql(query) -> str | None:
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    statements = vars(import_module(module)) if find_spec(module) else {}
+    return statements.get(query.__name__.upper())
 
 
-STATED_IN_SQL = {name: query for name, query in named_queries().items() if _equivalent_sql(query)}
+STATED_IN_SQL = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
 
 @pytest.mark.parametrize("tables", ["generated_tables", "odd_tables", "empty_tables"])
@@ -22,6 +23,6 @@ STATED_IN_SQL = {name: query for name, query in named_queries().items() if _equi
 def test_query_equals_its_sql(spark, request, name, tables):
     data_dir, query = request.getfixturevalue(tables), STATED_IN_SQL[name]
     result = query(spark, data_dir)
-    expected = duckdb_query(data_dir, _equivalent_sql(query))
+    expected = duckdb_query(data_dir, equivalent_sql(query))
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(result.collect(), expected.fetchall())

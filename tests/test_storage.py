@@ -24,7 +24,8 @@ def test_a_new_version_replaces_the_old_one_without_disturbing_its_readers(spark
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     write_table(spark.range(2), str(tmp_path))
-    failing = spark.range(9, numPartitions=3).selectExpr("if(id = 8, raise_error('lost'), id) AS id")
+    ids = spark.range(9, numPartitions=3)
+    failing = ids.selectExpr("if(id = 8, raise_error('lost'), id) AS id")
     with pytest.raises(Exception, match="lost"):
         write_table(failing, str(tmp_path))
     assert read_table(spark, str(tmp_path), IDS).count() == 2
@@ -42,7 +43,8 @@ def test_a_writer_that_is_overtaken_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
-    texts = [" padded ", 'a "b", c', "two\nlines", "back\\slash\\", "#hash", "Zürich 🚚", "null", None]
+    texts = [" padded ", 'a "b", c', "two\nlines", "back\\slash\\", "#hash", "Zürich 🚚"]
+    texts += ["null", None]
     rows = [{"id": i, "text": text, "number": i / 3} for i, text in enumerate(texts)]
     written = frame(spark, IDS | {"text": "string", "number": "double"}, rows)
     assert_same_rows(write_table(written, str(tmp_path), file_format).collect(), written.collect())
@@ -64,14 +66,17 @@ def test_missing_tables_are_reported_by_name(spark, tmp_path):
 
 def test_a_database_table_does_not_print_its_credentials():
     # The address and the password are made up for the test.
-    table = DatabaseTable("jdbc:example://db.invalid?password=sesame", "scores", {"password": "sesame"})
+    url = "jdbc:example://db.invalid?password=sesame"
+    table = DatabaseTable(url, "scores", {"password": "sesame"})
     assert table.connection_options()["dbtable"] == "scores"
     assert "sesame" not in repr(table)
 
 
 def _session(master: str, settings: dict) -> SimpleNamespace:
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings, chosen=chosen)
 
 

@@ -102,12 +102,14 @@ def test_copies_stay_suppressed(spark, tmp_path, odd_tables):
 
 def test_lag_figures(spark, tmp_path, odd_tables):
     feed = _run_roughly(spark, tmp_path, "order_events", monitors.monitor_lag)
-    _assert_equals_sql(monitors.read_lag(spark, feed.output), odd_tables, streams_sql.STREAM_LAG_MONITOR)
+    figures = monitors.read_lag(spark, feed.output)
+    _assert_equals_sql(figures, odd_tables, streams_sql.STREAM_LAG_MONITOR)
 
 
 def test_accuracy(spark, tmp_path, odd_tables):
     def job(predictions, table, run):
-        monitors.monitor_accuracy(predictions, table_path(odd_tables, "delivery_outcomes"), table, run)
+        outcomes = table_path(odd_tables, "delivery_outcomes")
+        monitors.monitor_accuracy(predictions, outcomes, table, run)
 
     feed = _run_roughly(spark, tmp_path, "stream_predictions", job)
     figures = monitors.read_accuracy(spark, feed.output)
@@ -155,7 +157,7 @@ class FlakyDatabase(DatabaseTable):
 def test_a_half_written_database_batch_is_completed_on_restart(spark, tmp_path):
     feed, database = Feed(spark, tmp_path, STREAM_PREDICTIONS), FlakyDatabase("jdbc:none", "served")
     with pytest.raises(StreamingQueryException, match="connection lost"):
-        serving.deliver_predictions(feed.send([prediction(i) for i in range(6)]), database, feed.run)
+        serving.deliver_predictions(feed.send(list(map(prediction, range(6)))), database, feed.run)
     serving.deliver_predictions(feed.send([prediction(5), prediction(6)]), database, feed.run)
     stored = sorted((row["message_id"], row["sink_batch_id"]) for row in database.rows)
     assert stored == [(i, 0) for i in range(6)] + [(6, 1)]
@@ -187,7 +189,8 @@ def test_windows_close_after_the_allowed_lateness(spark, tmp_path, caplog):
     assert closed_after(_at(1, "02:00:10"), _at(2, "02:10:59.999")) == []
     assert closed_after(_at(3, "02:00:59.9995"), _at(4, "02:11:00")) == [("02:00", 2)]
     feed.crash_before_commit()
-    assert closed_after(_at(5, "02:00:30"), _at(6, "03:00:00")) == [("02:00", 2), ("02:10", 1), ("02:11", 1)]
+    closed = closed_after(_at(5, "02:00:30"), _at(6, "03:00:00"))
+    assert closed == [("02:00", 2), ("02:10", 1), ("02:11", 1)]
     progress = read_progress(spark, feed.run.progress_log).orderBy("batch_id").collect()
     assert sum(row.rows_read for row in progress) == 6
     assert sum(row.dropped_late_rows for row in progress) == 1 and "dropped 1 late" in caplog.text
@@ -201,7 +204,8 @@ def test_a_replay_drops_none_but_late_rows(spark, request, tables):
         WITH {SCORED},
         timed AS (
             SELECT *, date_trunc('minute', event_time) AS minute,
-                max(event_time) OVER (ORDER BY ingest_batch_id) AS seen, max(event_time) OVER () AS last
+                max(event_time) OVER (ORDER BY ingest_batch_id) AS seen,
+                max(event_time) OVER () AS last
             FROM scored WHERE event_time IS NOT NULL)
         SELECT minute, market, count(*) FILTER (event_time >= seen - INTERVAL 10 MINUTE), count(*)
         FROM timed WHERE minute + INTERVAL 11 MINUTE <= last GROUP BY ALL"""
@@ -218,7 +222,8 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     for rows in (first, [log_row(3, 4, "2025-04-02T10:00:00")], []):
         serving.upsert_window_states(frame(spark, RISK_WINDOW_LOG, rows), str(tmp_path))
     assert [len(list(day.glob("v*"))) for day in sorted(tmp_path.iterdir())] == [1, 2]
-    assert sorted(row.log_id for row in serving.read_window_states(spark, str(tmp_path)).collect()) == [1, 2]
+    states = serving.read_window_states(spark, str(tmp_path))
+    assert sorted(row.log_id for row in states.collect()) == [1, 2]
 
 
 def test_a_new_checkpoint_is_refused_for_a_table_in_use(spark, tmp_path):
@@ -242,12 +247,15 @@ def test_the_live_job_scores_like_the_batch_model(spark, tmp_path, model_folder)
     sent, predictions = samples.odd_tables()["order_events"], tables.read_predictions(spark)
     expected = _batch_scores(spark, sent, store.load_model(spark, model_folder).pipeline)
     assert_same_rows(predictions.select("message_id", "late_prob").collect(), expected.items())
-    assert read_table(spark, tables.quarantine, intake.QUARANTINE).count() == len(sent) - len(expected)
+    quarantined = read_table(spark, tables.quarantine, intake.QUARANTINE)
+    assert quarantined.count() == len(sent) - len(expected)
     logged = window_states(tables.read_window_log(spark)).select(*windows.MARKET_WINDOWS)
     assert_same_rows(logged.collect(), windows.market_windows(predictions).collect())
 
 
-def test_a_restart_picks_up_the_new_model_and_scores_nothing_again(spark, tmp_path, planted_history, model_folder):
+def test_a_restart_picks_up_the_new_model_and_scores_nothing_again(
+    spark, tmp_path, planted_history, model_folder
+):
     feed, folder = Feed(spark, tmp_path, ORDER_EVENTS), str(tmp_path / "model")
     tables = live.LiveTables(feed.output)
     with pytest.raises(MissingInputError):
@@ -279,7 +287,8 @@ def test_the_live_job_keeps_running_until_it_is_stopped(spark, tmp_path, model_f
         pytest.fail(f"The window never reached {total} events.")
 
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(live.run_live_job, feed.send([message(1, payload())]), model_folder, tables, run)
+        messages = feed.send([message(1, payload())])
+        job = pool.submit(live.run_live_job, messages, model_folder, tables, run)
         try:
             wait_for_total(1)
             feed.send([message(2, payload())])
@@ -288,4 +297,5 @@ def test_the_live_job_keeps_running_until_it_is_stopped(spark, tmp_path, model_f
             stop.set()
             job.result()
     assert not spark.streams.active
-    assert {row.stream for row in read_progress(spark, run.progress_log).collect()} == {"scoring", "window_updates"}
+    progress = read_progress(spark, run.progress_log)
+    assert {row.stream for row in progress.collect()} == {"scoring", "window_updates"}
