@@ -66,6 +66,7 @@ OPTION_HELP = {
     "fail_on_empty_log": "end with an error if the aggregate log is empty",
     "features": "the columns to use; the 17 known at order time by default",
     "history": "order lines to start a new table from",
+    "horizon": "how long an event is remembered, e.g. '12 hours'; for good by default",
     "json_lines": "the source holds text files with one JSON event per line",
     "lateness": "how long a window waits for late events, e.g. '10 minutes'",
     "model_folder": "folder of the saved model and its versions",

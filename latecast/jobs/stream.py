@@ -56,9 +56,11 @@ def archive_events(
     intake.archive_messages(_messages(spark, source, json_lines), output, run)
 
 
-def deduplicate_events(spark: SparkSession, source: str, output: str, run: StreamRun) -> None:
+def deduplicate_events(
+    spark: SparkSession, source: str, output: str, run: StreamRun, horizon: str | None = None
+) -> None:
     """Pass on each usable event once, however often it is sent."""
-    intake.suppress_resent(stream_table(spark, source, ORDER_EVENTS), output, run)
+    intake.suppress_resent(stream_table(spark, source, ORDER_EVENTS), output, run, horizon)
 
 
 def monitor_lag(

@@ -1,4 +1,4 @@
-"""Checks on the raw message feed: lateness, schema drift and wrongly sent ratios."""
+"""Checks on the raw message feed: lateness, copies, schema drift and wrongly sent ratios."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,16 @@ from latecast.functions.times import seconds_between
 from latecast.operators.frames import spread_if_small
 from latecast.operators.statistics import MAX_SKETCH_TASKS, QUANTILE_ACCURACY
 from latecast.schemas import EVENT_FIELDS
-from latecast.sources.event_json import parse_events, payload_keys, usable
+from latecast.sources.event_json import event_identity, parse_events, payload_keys, usable
 
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A sent ratio may be off by this much, since senders give only four decimals.
 SENT_RATIO_TOLERANCE = 1e-4
 
+# The delay of a copy is rounded up to a multiple of this many minutes.
+RESEND_STEP_MINUTES = 10
+
 
 def arrival_lag() -> Column:
     """Seconds from event to arrival; negative if the sender's clock runs ahead."""
@@ -37,6 +40,20 @@ def lag_quantiles(messages: DataFrame) -> DataFrame:
     )
 
 
+def resend_delays(messages: DataFrame, step_minutes: int = RESEND_STEP_MINUTES) -> DataFrame:
+    """Re-sent events and their copies, by the minutes within which the last copy had arrived."""
+    delay = seconds_between(F.min("received_at"), F.max("received_at"))
+    within_minutes = step_minutes * F.ceil(delay / (60 * step_minutes)).cast("bigint")
+    return (
+        _usable_events(messages)
+        .groupBy(event_identity())
+        .agg((F.count("*") - 1).alias("n_copies"), within_minutes.alias("within_minutes"))
+        .filter("n_copies > 0")
+        .groupBy("within_minutes")
+        .agg(F.count("*").alias("n_events"), F.sum("n_copies").alias("n_copies"))
+    )
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every key and JSON type that senders use, with when it first and last arrived."""
     declared = F.col("json_key").isin(*(key for key, _, _ in EVENT_FIELDS))

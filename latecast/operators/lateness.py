@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.functions import measures
@@ -22,6 +22,9 @@ OUTCOME_MEASURES = (
     "shipping_delay_days",
 )
 
+# A delivery promise is dependable if it holds for this percentage of the lines.
+DEPENDABLE_PCT = 90
+
 
 def class_balance(lines: DataFrame) -> DataFrame:
     """Lines and share per label value, null and invalid labels included."""
@@ -126,6 +129,32 @@ def late_rate_by_customer(lines: DataFrame) -> DataFrame:
     )
 
 
+def shipping_promises(lines: DataFrame, dependable_pct: int = DEPENDABLE_PCT) -> DataFrame:
+    """Per shipping mode and promised days: how often the promise broke, and what would have held.
+
+    ``dependable_days`` is the shortest promise that ``dependable_pct`` percent of the lines met.
+    """
+    promise = ("shipping_mode", "days_scheduled")
+    timed = lines.dropna(subset=["days_scheduled", "days_real"])
+    histogram = timed.groupBy(*promise, "days_real").agg(F.count("*").alias("n"))
+    # The windows hold one row per number of days.
+    same_promise = Window.partitionBy(*promise)
+    delivered_by_then = F.sum("n").over(same_promise.orderBy("days_real"))
+    enough = 100 * delivered_by_then >= dependable_pct * F.sum("n").over(same_promise)
+    days, n_lines = F.col("days_real"), F.sum("n")
+    n_broken = sum_or_zero(F.when(days > F.col("days_scheduled"), F.col("n")))
+    return (
+        histogram.withColumn("enough", enough)
+        .groupBy(*promise)
+        .agg(
+            n_lines.alias("n_lines"),
+            (n_broken / n_lines).alias("broken_share"),
+            (F.sum(days * F.col("n")) / n_lines).alias("mean_days_real"),
+            F.min(F.when(F.col("enough"), days)).alias("dependable_days"),
+        )
+    )
+
+
 def leakage_screen(lines: DataFrame) -> DataFrame:
     """How well each numeric column alone ranks late above on-time lines.
 

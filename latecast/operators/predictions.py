@@ -14,6 +14,9 @@ from latecast.operators.ordering import with_rank
 
 LATEST_PREDICTIONS = 100
 
+# Of two predictions for a line, the newer one is the greater in these columns.
+SCORING_ORDER = ("ingest_batch_id", "message_id")
+
 
 def distinct_messages(predictions: DataFrame, *columns: str) -> DataFrame:
     """``message_id`` and the given columns, with copies counted once."""
@@ -22,9 +25,9 @@ def distinct_messages(predictions: DataFrame, *columns: str) -> DataFrame:
 
 def newest_per_line(predictions: DataFrame, *columns: str) -> DataFrame:
     """Each known line's newest prediction, by batch and then message, with the given columns."""
-    order = ["ingest_batch_id", "message_id"]
     keyed = predictions.filter(F.isnotnull("order_item_id"))
-    return newest_per_key(keyed.select("order_item_id", *order, *columns), ["order_item_id"], order)
+    scores = keyed.select("order_item_id", *SCORING_ORDER, *columns)
+    return newest_per_key(scores, ["order_item_id"], SCORING_ORDER)
 
 
 def _time_reached_by(timed: DataFrame, n: int) -> Column:
@@ -92,6 +95,23 @@ def order_watchlist(predictions: DataFrame) -> DataFrame:
     return orders.filter("n_risky_lines > 0").select("order_id", tier, *orders.columns[1:])
 
 
+def conflicting_advice(predictions: DataFrame) -> DataFrame:
+    """Lines that were scored several times and not always into the same tier."""
+    scores = distinct_messages(predictions, "order_item_id", "ingest_batch_id", "late_prob")
+    lines = (
+        scores.filter(F.isnotnull("order_item_id"))
+        .groupBy("order_item_id")
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.min("late_prob").alias("min_late_prob"),
+            F.max("late_prob").alias("max_late_prob"),
+            F.max_by("late_prob", F.struct(*SCORING_ORDER)).alias("newest_late_prob"),
+        )
+    )
+    conflicts = lines.filter(risk.risk_tier("min_late_prob") != risk.risk_tier("max_late_prob"))
+    return conflicts.withColumn("newest_tier", risk.risk_tier("newest_late_prob"))
+
+
 def batch_audit(predictions: DataFrame) -> DataFrame:
     """Runs of batch ids that are 'missing' from the table, and batches that were 'replayed'."""
     batches = predictions.groupBy(F.col("ingest_batch_id").alias("batch_id")).agg(

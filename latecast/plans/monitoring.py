@@ -33,6 +33,11 @@ def order_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.order_watchlist(load(spark, data_dir, "stream_predictions"))
 
 
+def conflicting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose repeated scores recommended different handling, with the advice that stands."""
+    return predictions.conflicting_advice(load(spark, data_dir, "stream_predictions"))
+
+
 def batch_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that the prediction sink has lost or written twice."""
     return predictions.batch_audit(load(spark, data_dir, "stream_predictions"))
@@ -81,6 +86,11 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.lag_quantiles(load(spark, data_dir, "order_events"))
 
 
+def event_resend_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long copies of an event keep arriving, for choosing the horizon of deduplication."""
+    return feed.resend_delays(load(spark, data_dir, "order_events"))
+
+
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that senders really use, which shows new, renamed and retyped fields."""
     return feed.schema_drift(load(spark, data_dir, "order_events"))

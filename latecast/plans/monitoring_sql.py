@@ -166,3 +166,27 @@ NUMERIC_FEATURE_DRIFT = f"""
 WITH {FEATURES}, live AS (SELECT DISTINCT * FROM stream_predictions)
 {stacked(_DRIFT, NUMERIC_FEATURES)}
 """
+
+CONFLICTING_PREDICTIONS = """
+WITH advised AS (
+    SELECT DISTINCT order_item_id, ingest_batch_id, message_id, late_prob,
+        CASE WHEN late_prob > 0.7 THEN 'act' WHEN late_prob > 0.5 THEN 'monitor'
+            ELSE 'normal' END AS tier
+    FROM stream_predictions WHERE order_item_id IS NOT NULL)
+SELECT order_item_id, count(*) AS n_scores,
+    min(late_prob) AS min_late_prob, max(late_prob) AS max_late_prob,
+    last(late_prob ORDER BY ingest_batch_id, message_id) AS newest_late_prob,
+    last(tier ORDER BY ingest_batch_id, message_id) AS newest_tier
+FROM advised GROUP BY order_item_id HAVING count(DISTINCT tier) > 1
+"""
+
+EVENT_RESEND_DELAYS = f"""
+WITH {EVENTS},
+resent AS (
+    SELECT count(*) - 1 AS n_copies,
+        (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 60e6 AS minutes
+    FROM usable GROUP BY order_item_id, payload HAVING count(*) > 1)
+SELECT 10 * ceil(minutes / 10)::BIGINT AS within_minutes, count(*) AS n_events,
+    sum(n_copies)::BIGINT AS n_copies
+FROM resent GROUP BY ALL
+"""

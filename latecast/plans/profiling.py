@@ -65,6 +65,11 @@ def late_rate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_rate_by_customer(load(spark, data_dir, "order_lines"))
 
 
+def shipping_promise_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each shipping mode breaks its promised days, and which promise would hold."""
+    return lateness.shipping_promises(load(spark, data_dir, "order_lines"))
+
+
 def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric column alone predicts lateness, which exposes those that leak it."""
     return lateness.leakage_screen(load(spark, data_dir, "order_lines"))

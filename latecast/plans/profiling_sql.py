@@ -145,3 +145,15 @@ FROM unnest({list(NUMERIC_FEATURES + OUTCOME_MEASURES)}) AS names(measure)
 LEFT JOIN ranked USING (measure)
 GROUP BY measure
 """
+
+SHIPPING_PROMISE_AUDIT = """
+WITH placed AS (
+    SELECT shipping_mode, days_scheduled, days_real,
+        row_number() OVER (promise ORDER BY days_real) AS place, count(*) OVER promise AS n
+    FROM order_lines WHERE days_scheduled IS NOT NULL AND days_real IS NOT NULL
+    WINDOW promise AS (PARTITION BY shipping_mode, days_scheduled))
+SELECT shipping_mode, days_scheduled, count(*) AS n_lines,
+    avg((days_real > days_scheduled)::INT) AS broken_share, avg(days_real) AS mean_days_real,
+    min(days_real) FILTER (10 * place >= 9 * n) AS dependable_days
+FROM placed GROUP BY ALL
+"""

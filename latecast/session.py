@@ -19,7 +19,8 @@ STANDARD_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Forests shuffle one object per tree node, which Java serialization is slow at.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    # Streams run in copies of the session, which can then share their generated code.
+    # Generated code is kept for later batches, and shared with the sessions that streams run in.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -86,6 +86,11 @@ def unusable(events: DataFrame) -> DataFrame:
     return broken.select("message_id", "received_at", "order_item_id", "reason", "payload")
 
 
+def event_identity() -> Column:
+    """A digest that only copies share: messages with equal line keys and equal payloads."""
+    return F.expr("unhex(sha2(coalesce(string(order_item_id), '') || ':' || payload, 256))")
+
+
 def payload_keys(messages: DataFrame) -> DataFrame:
     """One row per message and top-level ``json_key``, with the ``json_type`` of its last value."""
     last_of_each_key = """

@@ -1,18 +1,22 @@
-"""Suppressing copies in a stream without letting a flood of one message swamp a single task."""
+"""Suppressing copies in a stream without letting a flood of one message swamp a single task.
+
+The state has one small entry per key: start such a query with ``state_on_disk``.
+"""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from latecast.functions.times import to_instant
 
-def without_copies(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each non-null ``key``, however late its copies come and across restarts.
 
-    Streaming deduplication shuffles every row to the task that holds its key, with no combining
-    step. So each task first drops the copies within every block of rows that it has read.
-    The state has one small entry per key: start the query with ``state_on_disk``.
+def _thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies within every block of rows, in the task that has read it.
+
+    Streaming deduplication has no such combining step: it shuffles every row to its key's task.
     """
 
     def first_in_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -20,4 +24,20 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
             keys = block.column(key)
             yield block.take(pc.index_in(pc.unique(keys), value_set=keys))
 
-    return stream.mapInArrow(first_in_block, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(first_in_block, stream.schema)
+
+
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each non-null ``key``, however late its copies come and across restarts."""
+    return _thinned(stream, key).dropDuplicates([key])
+
+
+def without_recent_copies(stream: DataFrame, key: str, arrival: str, horizon: str) -> DataFrame:
+    """Like ``without_copies``, but a key is forgotten ``horizon`` after its ``arrival`` time.
+
+    That bounds the state. In return a later copy may pass, and a row that is read more than
+    ``horizon`` out of its order of arrival is dropped as late.
+    """
+    timed = _thinned(stream, key).withColumn("arrival_instant", to_instant(F.col(arrival)))
+    unique = timed.withWatermark("arrival_instant", horizon).dropDuplicatesWithinWatermark([key])
+    return unique.drop("arrival_instant")

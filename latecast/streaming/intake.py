@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from latecast.schemas import EVENT_FIELDS, ORDER_EVENTS, TIME_FEATURES
 from latecast.session import cached
-from latecast.sources.event_json import parse_events, unusable, usable
-from latecast.streaming.copies import without_copies
+from latecast.sources.event_json import event_identity, parse_events, unusable, usable
+from latecast.streaming.copies import without_copies, without_recent_copies
 from latecast.streaming.runner import Stream, StreamRun, run_streams
 from latecast.streaming.sinks import append_batch, to_files
 
@@ -53,13 +53,20 @@ def archive_messages(messages: DataFrame, table: str, run: StreamRun) -> None:
     run_streams(messages.sparkSession, run, Stream("archive", writer, table))
 
 
-def suppress_resent(messages: DataFrame, table: str, run: StreamRun) -> None:
+def suppress_resent(
+    messages: DataFrame, table: str, run: StreamRun, horizon: str | None = None
+) -> None:
     """Append each usable event once; copies have the same line key and the very same payload.
 
-    The table can be the source of the live scorer. A digest stands for the payload in the state.
+    The table can be the source of the live scorer. Events are remembered for good or, to bound the
+    state, for a ``horizon`` such as '12 hours'; ``feed.resend_delays`` shows which one is enough.
     """
-    identity = F.expr("unhex(sha2(coalesce(string(order_item_id), '') || ':' || payload, 256))")
-    events = usable(parse_events(messages, columns=())).select(*UNIQUE_EVENTS)
-    unique = without_copies(events.withColumn("identity", identity), "identity").drop("identity")
-    stream = Stream("deduplication", to_files(unique, table), table, state_on_disk=True)
+    events = usable(parse_events(messages, columns=()))
+    identified = events.select(*UNIQUE_EVENTS, event_identity().alias("identity"))
+    if horizon is None:
+        unique = without_copies(identified, "identity")
+    else:
+        unique = without_recent_copies(identified, "identity", "received_at", horizon)
+    writer = to_files(unique.drop("identity"), table)
+    stream = Stream("deduplication", writer, table, state_on_disk=True)
     run_streams(messages.sparkSession, run, stream)

@@ -4,27 +4,28 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from latecast.jobs.train import train_model
-from latecast.schemas import ORDER_LINES, TABLES
+from latecast.schemas import TABLES
+from latecast.session import get_session
+from latecast.sources.tables import table_path
 from tests import samples
 from tests.support import write_parquet
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows any time that passes through the session's zone.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # The tables are too small to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows any time that passes through the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = get_session("latecast tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -51,10 +52,15 @@ def empty_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def planted_history(tmp_path_factory) -> str:
-    """Order lines whose lateness follows a known rule."""
-    path = tmp_path_factory.mktemp("planted") / "order_lines.parquet"
-    return write_parquet(path, ORDER_LINES, samples.planted_lines())
+def planted_tables(tmp_path_factory) -> str:
+    """The odd tables, but with order lines whose lateness follows a known rule."""
+    rows = samples.odd_tables() | {"order_lines": samples.planted_lines()}
+    return _folder_of_tables(tmp_path_factory.mktemp("planted"), rows)
+
+
+@pytest.fixture(scope="session")
+def planted_history(planted_tables) -> str:
+    return table_path(planted_tables, "order_lines")
 
 
 @pytest.fixture(scope="session")

@@ -267,6 +267,20 @@ def _odd_predictions(rng: random.Random) -> list[dict]:
     return rows + rows[:20] + rows[:1] * 150
 
 
+def _odd_requests(rng: random.Random) -> list[dict]:
+    choices = {
+        "shipping_mode": [*PLANTED_RULE, "Carrier pigeon", None],
+        "market": _MARKETS,
+        "days_scheduled": [None, 0, 1, 4, 10, 11],
+        "item_price": [None, 0.0, 20.0, 10000.0, -1.0],
+        "item_discount": [None, 5.0],
+    }
+    return [
+        {"request_id": key} | {column: rng.choice(values) for column, values in choices.items()}
+        for key in range(60)
+    ]
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """All tables, full of nulls, NaN, ties, copies, hot keys, limits and broken text."""
     rng = random.Random(7)
@@ -294,5 +308,6 @@ def odd_tables() -> dict[str, list[dict]]:
         "stream_predictions": _odd_predictions(rng),
         "delivery_outcomes": outcomes + outcomes[:30],
         "risk_window_log": log,
+        "scoring_requests": _odd_requests(rng),
         "allowed_values": [{"field_name": f, "allowed_value": value} for f, value in vocabulary],
     }

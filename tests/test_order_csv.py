@@ -74,9 +74,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     try:
         lines = read_export_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 10
-        rows = by_key(lines, "line_id").values()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # A new scan would cut the files differently by now, as it does when executors come or go.
+    rows = by_key(lines.select("line_id", "line_no", "line_text"), "line_id").values()
     assert len(rows) == sum(sizes.values())
     assert all(row.line_text == f"line {row.line_no}" for row in rows)
 
@@ -93,6 +94,18 @@ def test_fields_are_assigned_by_the_header_of_their_file(spark, tmp_path):
     ]
 
 
+def test_sales_are_summarized_without_typing_the_records(spark, tmp_path):
+    lines = [
+        order_line(1, sales_amount="10", days_real="broken"),
+        order_line(2, sales_amount="3e1", order_id=None),
+        order_line(3, sales_amount="N/A"),
+        order_line(4, sales_amount="129,90", market="Zürich"),
+    ]
+    folder = _write_csv(tmp_path / "in" / "orders.csv", [HEADER, *map(csv_record, lines), "cut"])
+    sales = ingest.summarize_sales(spark, folder, str(tmp_path / "out"))
+    assert sorted(sales.collect()) == [("Europe", 20.0, 2), ("Zürich", None, 1)]
+
+
 def _export(spark, day: int, *lines: dict):
     records = list(map(csv_record, lines))
     rows = export_file(f"{day}.csv", datetime(2025, 1, day), 100 - day * 10, records)

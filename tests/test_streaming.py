@@ -28,6 +28,15 @@ from tests.samples import log_row, message, payload, prediction
 from tests.support import assert_same_rows, by_key, duckdb_query, frame, write_parquet
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    """Every batch commits each partition of its state, however few rows there are."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 class Feed:
     """A source folder that a test adds files to, with the locations of the job that reads it."""
 
@@ -100,6 +109,17 @@ def test_copies_stay_suppressed(spark, tmp_path, odd_tables):
     _assert_equals_sql(streams.stream_event_dedup(spark, odd_tables), odd_tables, distinct)
 
 
+def test_a_horizon_suppresses_recent_copies_and_forgets_old_events(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ORDER_EVENTS)
+    # Line key and hour of arrival; equal keys are copies.
+    for message_id, (key, hour) in enumerate([(1, 10), (1, 11), (2, 20), (1, 21)]):
+        sent = message(message_id, payload(), order_item_id=key)
+        stream = feed.send([sent | {"received_at": datetime(2025, 4, 1, hour)}])
+        intake.suppress_resent(stream, feed.output, feed.run, horizon="2 hours")
+    stored = read_table(spark, feed.output, intake.UNIQUE_EVENTS)
+    assert sorted(by_key(stored, "message_id")) == [0, 2, 3]
+
+
 def test_lag_figures(spark, tmp_path, odd_tables):
     feed = _run_roughly(spark, tmp_path, "order_events", monitors.monitor_lag)
     figures = monitors.read_lag(spark, feed.output)
