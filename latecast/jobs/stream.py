@@ -86,7 +86,11 @@ def deliver_predictions(
 
 
 def publish_window_updates(
-    spark: SparkSession, predictions: str, output: str, run: StreamRun, lateness: str | None = None
+    spark: SparkSession,
+    predictions: str,
+    output: Location,
+    run: StreamRun,
+    lateness: str | None = None,
 ) -> None:
     """Log every change of the running averages per minute and market."""
     scored = stream_table(spark, predictions, STREAM_PREDICTIONS)

@@ -112,8 +112,13 @@ def backtest(spark: SparkSession, order_lines: str, output: str, cutoff: datetim
     """
     earlier, later = split_by_order_time(read_order_lines(spark, order_lines), cutoff)
     model_folder, live = f"{output}/model", LiveTables(f"{output}/live")
-    save_model(spark, standard_model(earlier, train_share=1.0), model_folder)
-    outcomes = _write_replay(later, output, "parquet").outcomes
+    _, outcomes = concurrently(
+        spark,
+        [
+            lambda: save_model(spark, standard_model(earlier, train_share=1.0), model_folder),
+            lambda: _write_replay(later, output, "parquet").outcomes,
+        ],
+    )
     messages = stream_table(spark, f"{output}/messages", ORDER_EVENTS)
     score_messages(messages, model_folder, live, StreamRun(f"{output}/checkpoint"))
     predictions = live.read_predictions(spark)

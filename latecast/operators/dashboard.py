@@ -29,11 +29,18 @@ def window_states(log: DataFrame) -> DataFrame:
     return newest.withColumn("window_end", parse_iso_time("window_end"))
 
 
+def _states_of_newest_windows(log: DataFrame, n_windows: int) -> DataFrame:
+    """The ``window_states`` of the last ``n_windows`` starts, without sorting the whole log."""
+    starts = log.select(parse_iso_time("window_start").alias("start")).distinct()
+    newest = starts.orderBy(F.desc_nulls_last("start")).limit(n_windows)
+    earliest_text = newest.select(iso_text(F.min("start"))).scalar()
+    # Readable times sort like their text, so the other windows are skipped in the scan.
+    return window_states(log.filter(F.col("window_start") >= earliest_text))
+
+
 def latest_window(log: DataFrame) -> DataFrame:
     """The current state of each market in the newest window of the log."""
-    newest_start = log.select(iso_text(F.max(parse_iso_time("window_start")))).scalar()
-    # Readable times sort like their text, so the other windows are skipped in the scan.
-    states = window_states(log.filter(F.col("window_start") >= newest_start))
+    states = _states_of_newest_windows(log, 1)
     return states.select("market", "window_start", "avg_late_prob", "event_count", "batch_id")
 
 
@@ -56,13 +63,13 @@ def risk_trend(log: DataFrame) -> DataFrame:
 def panels(log: DataFrame, loaded: int = LOADED_STATES, recent: int = RECENT_STATES) -> DataFrame:
     """The 'recent', 'latest' and 'trend' panels over the ``loaded`` newest window states.
 
-    Each loaded state emits its rows for all three panels, so the log is read once and the panels
-    always show the same moment.
+    The states are loaded once and each emits its rows for all three panels, so the panels always
+    show the same moment.
     """
     order = [F.desc("window_start"), F.asc_nulls_last("market")]
     newest_first, same_start = Window.orderBy(*order), Window.partitionBy("window_start")
     states = (
-        window_states(log)
+        _states_of_newest_windows(log, loaded)
         .orderBy(*order)
         .limit(loaded)
         .withColumns(

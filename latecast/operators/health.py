@@ -77,6 +77,21 @@ def market_health(predictions: DataFrame, log: DataFrame, as_of: datetime) -> Da
     )
 
 
+def _count_changes(
+    timed: DataFrame, first_check: Column, expiry: Column, recent: str, total: str
+) -> DataFrame:
+    """By how much the ``recent`` and the ``total`` count of rows change at each ``check_no``.
+
+    A row adds 1 to both at its ``first_check``, and leaves the recent ones at its ``expiry``.
+    """
+    spans = timed.groupBy(first_check.alias("seen"), expiry.alias("expired")).agg(
+        F.count("time").alias("n")
+    )
+    return spans.selectExpr(
+        f"stack(2, bigint(seen), n, n, bigint(expired), -n, 0L) AS (check_no, {recent}, {total})"
+    )
+
+
 def health_history(
     predictions: DataFrame,
     log: DataFrame,
@@ -86,36 +101,36 @@ def health_history(
 ) -> DataFrame:
     """The checks from ``first`` to ``last``, each seeing only the rows timed up to itself.
 
-    A row adds 1 to a count at the first check that sees it and takes it away at the first for
-    which it is too old. Running totals of these changes give every check without a range join.
+    Running totals of the changes from one check to the next give them all without a range join.
     """
     step, n_checks = int(every.total_seconds()), (last - first) // every + 1
 
-    def checks_since_first(lifetime: timedelta = timedelta(0)) -> Column:
-        return seconds_between(time_literal(first - lifetime), F.col("time")) / step
+    def checks_until_aged(age: timedelta) -> Column:
+        return seconds_between(time_literal(first - age), F.col("time")) / step
 
-    def changes(table: DataFrame, text: str, expiry: Column, recent: str, totalled: bool):
-        spans = (
-            table.select(parse_iso_time(text).alias("time"))
-            .groupBy(F.ceil(checks_since_first()).alias("seen"), expiry.alias("expired"))
-            .agg(F.count("time").alias("n"))
-        )
-        total = "n" if totalled else "0L"
-        return spans.selectExpr(
-            f"stack(2, bigint(seen), n, {total}, bigint(expired), -n, 0L)"
-            f" AS (check_no, {recent}, total_aggregates)"
-        )
-
-    # A prediction of exactly its lifetime's age is stale already; an aggregate is not yet.
-    prediction_expiry = F.ceil(checks_since_first(PREDICTION_FRESHNESS))
-    aggregate_expiry = F.floor(checks_since_first(AGGREGATE_FRESHNESS)) + 1
+    first_check = F.ceil(checks_until_aged(timedelta(0)))
     candidates = predictions.filter(_not_before("event_ts", first - PREDICTION_FRESHNESS))
+    # A prediction of exactly its lifetime's age is stale already; an aggregate is not yet.
+    prediction_changes = _count_changes(
+        candidates.select(parse_iso_time("event_ts").alias("time")),
+        first_check,
+        expiry=F.ceil(checks_until_aged(PREDICTION_FRESHNESS)),
+        recent="recent_predictions",
+        total="total_predictions",
+    )
+    aggregate_changes = _count_changes(
+        log.select(parse_iso_time("window_start").alias("time")),
+        first_check,
+        expiry=F.floor(checks_until_aged(AGGREGATE_FRESHNESS)) + 1,
+        recent="recent_aggregates",
+        total="total_aggregates",
+    )
     counts = ("recent_predictions", "total_aggregates", "recent_aggregates")
     per_check = (
         log.sparkSession.range(n_checks, numPartitions=1)
         .toDF("check_no")
-        .unionByName(changes(candidates, "event_ts", prediction_expiry, counts[0], False), True)
-        .unionByName(changes(log, "window_start", aggregate_expiry, counts[2], True), True)
+        .unionByName(prediction_changes, allowMissingColumns=True)
+        .unionByName(aggregate_changes, allowMissingColumns=True)
         .groupBy(F.greatest("check_no", F.lit(0)).alias("check_no"))
         .agg(*(sum_or_zero(count).alias(count) for count in counts))
         .filter(F.col("check_no") < n_checks)

@@ -1,5 +1,7 @@
 """Running figures on the live service: the state of its feed and the accuracy of its scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from latecast.sources.event_json import parse_events
 from latecast.sources.tables import Location, read_table
 from latecast.streaming.copies import without_copies
 from latecast.streaming.runner import Stream, StreamRun, run_streams
-from latecast.streaming.sinks import append_batch, to_batch_log
+from latecast.streaming.sinks import append_batch
 
 LAG_PERIOD = "10 minutes"
 LATE_AFTER_SECONDS = 600
@@ -58,7 +60,8 @@ def lag_figures(messages: DataFrame) -> DataFrame:
 
 def monitor_lag(messages: DataFrame, table: str, run: StreamRun) -> None:
     """Log the figures of every period that a batch changes. The state has one entry per period."""
-    writer = to_batch_log(lag_figures(messages), table, "update")
+    changes = lag_figures(messages).writeStream.outputMode("update")
+    writer = changes.foreachBatch(partial(append_batch, table=table))
     run_streams(messages.sparkSession, run, Stream("lag", writer, table))
 
 
@@ -104,9 +107,7 @@ def monitor_accuracy(
     timed = with_column_once(predictions, "event_time", parse_iso_time("event_ts"))
     comparable = timed.select("message_id", "order_item_id", "event_time", "market", "late_prob")
     unique = without_copies(comparable.dropna(subset=["order_item_id", "event_time"]), "message_id")
-    writer = unique.writeStream.foreachBatch(
-        lambda batch, batch_id: _log_accuracy(batch, batch_id, outcomes, table)
-    )
+    writer = unique.writeStream.foreachBatch(partial(_log_accuracy, outcomes=outcomes, table=table))
     stream = Stream("accuracy", writer, table, state_on_disk=True)
     run_streams(predictions.sparkSession, run, stream)
 

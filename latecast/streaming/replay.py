@@ -15,12 +15,15 @@ from latecast.streaming.sinks import append_batch
 
 # A stretch is one micro-batch, since its own files have no order.
 _ALL_FILES = 2**31 - 1
+# Cuts may be off by one row in this many, which keeps their sketch small.
+_CUT_ACCURACY = 100
 
 
 def even_cuts(table: DataFrame, arrival: str, parts: int) -> list[Column]:
     """Values of the ``arrival`` column that divide the table into about equal parts."""
     shares = [number / parts for number in range(1, parts)]
-    (cuts,) = table.select(F.percentile_approx(arrival, shares).cast("array<string>")).first()
+    quantiles = F.percentile_approx(arrival, shares, _CUT_ACCURACY)
+    (cuts,) = table.select(quantiles.cast("array<string>")).first()
     return [F.lit(cut).cast(dict(table.dtypes)[arrival]) for cut in dict.fromkeys(cuts or ())]
 
 

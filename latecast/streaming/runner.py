@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from latecast.errors import LatecastError
 from latecast.sources import folders
+from latecast.sources.tables import Location
 from latecast.streaming.progress import ProgressLog
 
 POLL_SECONDS = 5
@@ -42,11 +43,11 @@ class StreamRun:
 
 @dataclass(frozen=True)
 class Stream:
-    """One query of a job, ready to start. ``output`` is the folder that it fills batch by batch."""
+    """One query of a job, ready to start. ``output`` is the table that it fills batch by batch."""
 
     name: str
     writer: DataStreamWriter
-    output: str | None = None
+    output: Location | None = None
     state_on_disk: bool = False
 
 
@@ -64,15 +65,20 @@ def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(key)
 
 
+def _claim_folder(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Make the output folder for a new checkpoint, refusing one that already holds something.
+
+    A new checkpoint numbers its batches from 0, and they would pass for written already.
+    """
+    if folders.names_in(spark, output):
+        raise LatecastError(f"{output} was not written from the checkpoint {checkpoint}.")
+    folders.make_folder(spark, output)
+
+
 def _start(spark: SparkSession, stream: Stream, run: StreamRun) -> StreamingQuery:
     checkpoint = f"{run.checkpoint}/{stream.name}"
-    if stream.output and not folders.exists(spark, checkpoint):
-        # A new checkpoint numbers batches from 0 again, and they would pass for written already.
-        if folders.names_in(spark, stream.output):
-            raise LatecastError(
-                f"{stream.output} was not written from the checkpoint {checkpoint}."
-            )
-        folders.make_folder(spark, stream.output)
+    if isinstance(stream.output, str) and not folders.exists(spark, checkpoint):
+        _claim_folder(spark, stream.output, checkpoint)
     # Stateful queries keep their first partition count for good; one per core is the default.
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     if stream.state_on_disk:

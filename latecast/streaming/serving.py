@@ -12,11 +12,10 @@ from latecast.operators.frames import literal_rows, newest_per_key
 from latecast.schemas import FEATURE_TYPES, ddl
 from latecast.session import cached
 from latecast.sources import folders
-from latecast.sources.database import DatabaseTable
 from latecast.sources.tables import Location
 from latecast.streaming.copies import without_copies
 from latecast.streaming.runner import Stream, StreamRun, run_streams
-from latecast.streaming.sinks import append_batch, insert_batch
+from latecast.streaming.sinks import write_batch
 
 _SERVED_COLUMNS = {
     "message_id": "bigint",
@@ -44,12 +43,8 @@ def deliver_predictions(predictions: DataFrame, table: Location, run: StreamRun)
     """Store every scored message once, with ``sink_batch_id``, in a folder or a database table."""
     timed = predictions.withColumn("event_time", parse_iso_time("event_ts"))
     unique = without_copies(timed.selectExpr(*_SERVED_COLUMNS), "message_id")
-    if isinstance(table, DatabaseTable):
-        folder, write = None, partial(insert_batch, key="message_id")
-    else:
-        folder, write = table, append_batch
-    writer = unique.writeStream.foreachBatch(partial(write, table=table, id_column="sink_batch_id"))
-    stream = Stream("delivery", writer, folder, state_on_disk=True)
+    write = partial(write_batch, table=table, key="message_id", id_column="sink_batch_id")
+    stream = Stream("delivery", unique.writeStream.foreachBatch(write), table, state_on_disk=True)
     run_streams(predictions.sparkSession, run, stream)
 
 

@@ -3,7 +3,6 @@
 No sink catches an error: a failed write stops the job, and the restart writes the batch again.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from latecast.session import cached
 from latecast.sources import folders
 from latecast.sources.database import DatabaseTable
-from latecast.sources.tables import write_files
+from latecast.sources.tables import Location, write_files
 
 
 def append_batch(batch: DataFrame, batch_id: int, table: str, id_column: str = "batch_id") -> None:
@@ -41,20 +40,16 @@ def insert_batch(
         table.append(rows.join(stored, key, "left_anti"))
 
 
+def write_batch(
+    batch: DataFrame, batch_id: int, table: Location, key: str, id_column: str = "batch_id"
+) -> None:
+    """Write a batch with its id to a folder or a database table; ``key`` is unique within it."""
+    if isinstance(table, DatabaseTable):
+        insert_batch(batch, batch_id, table, key, id_column)
+    else:
+        append_batch(batch, batch_id, table, id_column)
+
+
 def to_files(stream: DataFrame, table: str) -> DataStreamWriter:
     """Append to a Parquet table with Spark's file sink, whose own log makes it exactly-once."""
     return stream.writeStream.format("parquet").outputMode("append").option("path", table)
-
-
-def to_batch_log(
-    stream: DataFrame,
-    table: str,
-    output_mode: str,
-    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
-) -> DataStreamWriter:
-    """Log each batch's output rows under its ``batch_id``, as ``prepare`` returns them."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(prepare(batch, batch_id), batch_id, table)
-
-    return stream.writeStream.outputMode(output_mode).foreachBatch(write)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from latecast.functions.times import from_instant, iso_text, parse_iso_time, to_instant
 from latecast.operators.frames import with_column_once
+from latecast.sources.tables import Location
 from latecast.streaming.runner import Stream, StreamRun, run_streams
-from latecast.streaming.sinks import to_batch_log, to_files
+from latecast.streaming.sinks import to_files, write_batch
 
 WINDOW_LENGTH = "1 minute"
 ALLOWED_LATENESS = "10 minutes"
@@ -50,14 +51,18 @@ def _log_rows(changed: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def window_log_stream(predictions: DataFrame, log: str, lateness: str | None = None) -> Stream:
+def window_log_stream(predictions: DataFrame, log: Location, lateness: str | None = None) -> Stream:
     """A query that logs the windows changed by each batch, laid out as ``risk_window_log``."""
-    writer = to_batch_log(market_windows(predictions, lateness), log, "update", _log_rows)
-    return Stream("window_updates", writer, log)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_batch(_log_rows(changed, batch_id), batch_id, log, key="log_id")
+
+    changes = market_windows(predictions, lateness).writeStream.outputMode("update")
+    return Stream("window_updates", changes.foreachBatch(write), log)
 
 
 def publish_window_updates(
-    predictions: DataFrame, log: str, run: StreamRun, lateness: str | None = None
+    predictions: DataFrame, log: Location, run: StreamRun, lateness: str | None = None
 ) -> None:
     """Keep running averages and log every change; ``window_states`` reads the newest ones."""
     run_streams(predictions.sparkSession, run, window_log_stream(predictions, log, lateness))

@@ -101,3 +101,11 @@ def is_near_quantile(value: float, values: Iterable[float], quantile: float) ->
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop what a lost executor takes with it: all shuffle output and all cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latecast.operators import ordering
-from tests.support import assert_same_rows, frame, pairwise_auc
+from tests.support import assert_same_rows, frame, lose_executor_data, pairwise_auc
 
 SCHEMA = {"id": "int", "grp": "string", "value": "double", "label": "int"}
 
@@ -83,3 +83,11 @@ def test_area_under_the_curve_depends_only_on_the_order_of_scores(values):
     squeezed = values.withColumn("value", F.col("value") * 1e-9)
     areas = [ordering.roc_auc(rows, "value", "label").first() for rows in (values, squeezed)]
     assert areas[0] == areas[1]
+
+
+def test_results_are_recomputed_alike_after_an_executor_is_lost(spark, values):
+    ranks = ordering.with_rank(values, ["grp"], ["value", "id"], "rank", 1)
+    for result in (ranks, ordering.roc_auc(values, "value", "label", ["grp"])):
+        before = result.collect()
+        lose_executor_data(spark)
+        assert_same_rows(result.collect(), before)

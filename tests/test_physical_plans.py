@@ -48,7 +48,7 @@ def test_the_label_filter_reaches_the_scan(spark, empty_tables):
         profiling.correlation_matrix,
         profiling.leakage_screen,
         profiling.numeric_summary,
-        monitoring.dashboard_refresh,
+        monitoring.risk_trend,
         monitoring.event_schema_drift,
     ],
 )
@@ -58,6 +58,14 @@ def test_many_figures_come_from_one_scan_without_python(spark, empty_tables, que
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_dashboard_loads_only_the_newest_states_and_only_once(spark, empty_tables):
+    plan = _unnumbered(physical_plan(monitoring.dashboard_refresh(spark, empty_tables)))
+    # The subquery for the bound runs once, but is printed wherever it is used.
+    *bounds, states = sorted(re.findall(r"FileScan parquet \[(.*?)]", plan), key=len)
+    assert set(bounds) == {"window_start"} and "avg_late_prob" in states
+    assert "window_start >= Subquery" in plan
+
+
 def test_a_large_customer_is_summed_per_order_first(spark, empty_tables):
     plan = physical_plan(profiling.late_rate_by_customer(spark, empty_tables))
     assert _shuffles(plan) == ["customer_id", "customer_id, order_id"]

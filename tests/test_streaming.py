@@ -161,12 +161,14 @@ def test_predictions_are_served_once(spark, tmp_path, odd_tables):
 class FlakyDatabase(DatabaseTable):
     """Stands in for a database whose connection breaks halfway through the first insert."""
 
+    schema: dict[str, str] = field(default_factory=dict)
     rows: list[dict] = field(default_factory=list)
 
     def read(self, spark):
-        return frame(spark, serving.SERVED_PREDICTIONS, self.rows)
+        return frame(spark, self.schema, self.rows)
 
     def append(self, rows) -> None:
+        self.schema.update(rows.dtypes)
         new = [row.asDict() for row in rows.collect()]
         if new and not self.rows:
             self.rows.extend(new[::2])
@@ -198,6 +200,20 @@ def test_a_batch_logs_only_the_windows_that_it_changed(spark, tmp_path):
     assert len(by_key(log, "log_id")) == 3
 
 
+def test_window_totals_reach_a_database_once_despite_a_failed_write(spark, tmp_path):
+    feed, database = Feed(spark, tmp_path, STREAM_PREDICTIONS), FlakyDatabase("jdbc:none", "log")
+    first = feed.send([_at(1, "02:00:10"), _at(2, "02:01:10")])
+    with pytest.raises(StreamingQueryException, match="connection lost"):
+        windows.publish_window_updates(first, database, feed.run)
+    windows.publish_window_updates(feed.send([_at(3, "02:00:20")]), database, feed.run)
+    logged = database.read(spark).select("batch_id", "window_start", "event_count")
+    assert sorted(logged.collect()) == [
+        (0, "2025-03-09T02:00:00", 1),
+        (0, "2025-03-09T02:01:00", 1),
+        (1, "2025-03-09T02:00:00", 2),
+    ]
+
+
 def test_windows_close_after_the_allowed_lateness(spark, tmp_path, caplog):
     feed = Feed(spark, tmp_path, STREAM_PREDICTIONS)
 
