@@ -1,5 +1,7 @@
 """Arithmetic that gives a defined answer for missing values and zero denominators."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,9 @@ def ratio_or_zero(numerator: str | Column, denominator: str | Column) -> Column:
 def sum_or_zero(value: str | Column) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def number_array(values: Iterable[float], kind: str) -> Column:
+    """A constant array of the given element type, in one JVM call instead of one per element."""
+    elements = ", ".join(f"{kind}('{value}')" for value in values)
+    return F.expr(f"array({elements})")

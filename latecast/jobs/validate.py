@@ -14,8 +14,8 @@ from latecast.jobs.ingest import read_order_lines
 from latecast.ml.store import save_model
 from latecast.ml.training import standard_model
 from latecast.operators import audits, metrics, validation
-from latecast.operators.features import labelled, split_by_order_time
-from latecast.operators.frames import spread_if_small, with_column_once
+from latecast.operators.features import labelled, split_by_order_time, spread_lines
+from latecast.operators.frames import with_column_once
 from latecast.operators.predictions import latest
 from latecast.schemas import DELIVERY_OUTCOMES, ORDER_EVENTS, STREAM_PREDICTIONS
 from latecast.session import concurrently
@@ -69,7 +69,7 @@ def validate_predictions(
 
 def _write_replay(lines: DataFrame, output: str, outcomes_format: str) -> Replay:
     """Store labelled, dated lines as events at their order time, and their outcomes apart."""
-    known = spread_if_small(labelled(lines), "order_item_id")
+    known = spread_lines(labelled(lines))
     timed = with_column_once(known, "order_time", parse_order_time("order_date"))
     dated = timed.filter(F.isnotnull("order_time"))
     messages = dated.select(

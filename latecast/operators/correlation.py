@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latecast.functions.numbers import number_array
 from latecast.operators.frames import literal_rows
 
 _PAIRS = {"pair": "int", "variable_a": "string", "variable_b": "string"}
@@ -13,12 +14,12 @@ _PAIRS = {"pair": "int", "variable_a": "string", "variable_b": "string"}
 def _points(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row ``(pair, x, y)`` per input row and numbered pair of which it has both values."""
     columns = sorted({column for pair in pairs for column in pair})
-    x_places = F.lit([columns.index(first) for first, _ in pairs])
-    y_places = F.lit([columns.index(second) for _, second in pairs])
+    x_places = number_array((columns.index(first) for first, _ in pairs), "int")
+    y_places = number_array((columns.index(second) for _, second in pairs), "int")
     values = F.array(*(F.col(column).cast("double") for column in columns))
     return (
         frame.select(values.alias("values"))
-        .withColumn("pair", F.explode(F.lit(list(range(len(pairs))))))
+        .withColumn("pair", F.explode(number_array(range(len(pairs)), "int")))
         .select(
             "pair",
             F.get("values", F.get(x_places, "pair")).alias("x"),

@@ -5,11 +5,12 @@ work for vocabularies of any size.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from latecast.functions.numbers import sum_or_zero
+from latecast.functions.numbers import number_array, sum_or_zero
 from latecast.operators.frames import broadcast_if_small, long_format, padded_with
 from latecast.operators.ordering import lower_medians, with_rank
 from latecast.operators.statistics import approximate_medians
@@ -84,15 +85,18 @@ def _categorical_slots(index: DataFrame) -> DataFrame:
         F.max(position).alias("fill"),
         F.collect_list(leading_value).alias("leading_values"),
     )
-    one_hot = (
-        features.filter("one_hot")
-        .select("feature", "n_all", F.inline("leading_values"))
-        .withColumns({"kind": F.lit("one_hot"), "stddev": _stddev_from_sums("n_lines", "n_lines")})
+    one_hot = F.col("one_hot")
+    # A one-hot feature gets a slot per value, and any other a single slot without a value.
+    values = F.when(one_hot, F.col("leading_values")).otherwise(F.array(F.lit(None)))
+    slots = features.select("*", F.inline(values))
+    of_indicator = _stddev_from_sums("n_lines", "n_lines")
+    of_index = _stddev_from_sums("total", "squares")
+    return slots.withColumns(
+        {
+            "kind": F.when(one_hot, "one_hot").otherwise("index"),
+            "stddev": F.when(one_hot, of_indicator).otherwise(of_index),
+        }
     )
-    indexed = features.filter("NOT one_hot").withColumns(
-        {"kind": F.lit("index"), "stddev": _stddev_from_sums("total", "squares")}
-    )
-    return one_hot.unionByName(indexed, allowMissingColumns=True)
 
 
 def _numeric_slots(features: DataFrame) -> DataFrame:
@@ -123,7 +127,10 @@ def _index_and_slots(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The category index, and the slots with their ``stddev`` and the ``fill`` for null."""
     index, numeric = concurrently(
         features.sparkSession,
-        [lambda: category_index(category_counts(features)), lambda: _numeric_slots(features)],
+        [
+            lambda: checkpointed(category_index(category_counts(features))),
+            lambda: checkpointed(_numeric_slots(features)),
+        ],
     )
     slots = _categorical_slots(index).unionByName(numeric, allowMissingColumns=True)
     # The window holds one row per slot, at most ONE_HOT_LIMIT for a feature.
@@ -143,14 +150,16 @@ def slot_scales(features: DataFrame) -> DataFrame:
 
 
 def _vector_entry(feature: str, slots: Sequence[Row]) -> tuple[Column, Column]:
-    """The one slot that a feature fills for a line, and its unscaled value."""
+    """The one of its ``slots`` that a feature fills for a line, and the scaled value or null."""
     first = slots[0]
     if first.kind == "one_hot":
         values = F.lit([slot.category_value for slot in slots])
-        position = F.nullifzero(F.array_position(values, F.col(feature).cast("string")))
-        return (position + (first.slot - 1)).cast("int"), F.lit(1.0)
+        place = F.nullifzero(F.array_position(values, F.col(feature).cast("string"))).cast("int")
+        scaled = number_array((1 / slot.stddev if slot.stddev else 0 for slot in slots), "double")
+        return place + (first.slot - 1), F.element_at(scaled, place)
     source = f"{feature}_index" if first.kind == "index" else feature
-    return F.lit(first.slot), F.coalesce(F.col(source).cast("double"), F.lit(first.fill))
+    value = F.coalesce(F.col(source).cast("double"), F.lit(first.fill))
+    return F.lit(first.slot), F.try_divide(value, F.lit(first.stddev))
 
 
 def _with_indexes(features: DataFrame, index: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -172,16 +181,10 @@ def scaled_vectors(features: DataFrame) -> DataFrame:
     """
     index, slot_table = _index_and_slots(features)
     slots = sorted(slot_table.collect())
-    by_feature: dict[str, list[Row]] = {}
-    for slot in slots:
-        by_feature.setdefault(slot.feature, []).append(slot)
-
-    stddevs = F.lit([slot.stddev for slot in slots])
+    by_feature = {name: list(own) for name, own in groupby(slots, lambda slot: slot.feature)}
     entries = {}
-    for feature, own_slots in by_feature.items():
-        slot, value = _vector_entry(feature, own_slots)
-        entries[f"{feature}_slot"] = slot
-        entries[f"{feature}_scaled"] = F.try_divide(value, F.get(stddevs, slot))
+    for name, own_slots in by_feature.items():
+        entries[f"{name}_slot"], entries[f"{name}_scaled"] = _vector_entry(name, own_slots)
 
     filled_slots = ", ".join(f"if({name}_scaled != 0, {name}_slot, -1)" for name in by_feature)
     values = ", ".join(f"coalesce({name}_scaled, 0D)" for name in by_feature)

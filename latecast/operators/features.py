@@ -10,7 +10,7 @@ from latecast.errors import LeakageError
 from latecast.functions import measures
 from latecast.functions.risk import is_labelled
 from latecast.functions.times import parse_order_time, time_features, time_literal
-from latecast.operators.frames import nans_as_nulls
+from latecast.operators.frames import nans_as_nulls, spread_if_small
 from latecast.schemas import (
     DERIVED_OUTCOME_COLUMNS,
     OUTCOME_COLUMNS,
@@ -63,6 +63,11 @@ def with_derived_columns(lines: DataFrame) -> DataFrame:
     return nans_as_nulls(lines).withColumns(derived).withColumns(time_features("order_time"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Order lines on all cores, for an operator that does much work on each."""
+    return spread_if_small(lines, "order_item_id")
+
+
 def safe_features(lines: DataFrame, features: Sequence[str] = SAFE_FEATURES) -> DataFrame:
     """The training table: line key, label and the requested features, checked for leakage."""
     check_no_leakage(features)

@@ -94,13 +94,14 @@ def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
     """Share the rows of a small input among the cores, ahead of costly work on each row.
 
     A Parquet row group is read by a single task, so a few files can leave most cores idle. An input
-    that is large enough to keep them busy is not shuffled. ``key`` must be unique.
+    with enough bytes or files to keep them busy is not shuffled. ``key`` must be unique.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = min(cores, estimated_bytes // SMALLEST_TASK_BYTES)
-    worth_spreading = tasks > 1 and estimated_bytes < cores * BUSY_CORE_BYTES
-    return frame.repartition(tasks, key) if worth_spreading else frame
+    if tasks < 2 or estimated_bytes >= cores * BUSY_CORE_BYTES or len(frame.inputFiles()) >= tasks:
+        return frame
+    return frame.repartition(tasks, key)
 
 
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:

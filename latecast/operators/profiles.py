@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from latecast.functions.risk import is_labelled
 from latecast.operators import statistics
 from latecast.operators.correlation import correlations
-from latecast.operators.features import with_derived_columns
+from latecast.operators.features import spread_lines, with_derived_columns
 from latecast.operators.frames import long_format, nans_as_nulls
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ORDER_LINES, SAFE_FEATURES
 
@@ -50,7 +50,7 @@ def _with_outcome(lines: DataFrame) -> DataFrame:
 
 def correlation_matrix(lines: DataFrame) -> DataFrame:
     """The correlations of the numeric features with each other and with the label."""
-    numbers = _with_outcome(lines).selectExpr(*NUMERIC_FEATURES, "is_late AS label")
+    numbers = _with_outcome(spread_lines(lines)).selectExpr(*NUMERIC_FEATURES, "is_late AS label")
     return correlations(numbers, list(combinations(numbers.columns, 2)))
 
 

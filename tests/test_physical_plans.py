@@ -6,6 +6,7 @@ import pytest
 
 from latecast.operators import frames
 from latecast.plans import monitoring, orders, profiling, validation
+from latecast.sources.tables import write_table
 from tests.support import physical_plan
 
 
@@ -87,3 +88,12 @@ def test_only_a_small_lookup_table_is_broadcast(spark):
 @pytest.mark.parametrize("n_rows", [10, 10**12])
 def test_neither_a_tiny_nor_a_large_input_is_spread(spark, n_rows):
     assert not _shuffles(physical_plan(frames.spread_if_small(spark.range(n_rows), "id")))
+
+
+def test_a_small_input_is_spread_only_if_it_has_too_few_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for n_files in {1, cores}:
+        rows = spark.range(100_000, numPartitions=n_files).selectExpr("xxhash64(id) AS id")
+        stored = write_table(rows, str(tmp_path))
+        plan = physical_plan(frames.spread_if_small(stored, "id"))
+        assert bool(_shuffles(plan)) == (n_files < cores)
