@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 
 class LoadedExports(NamedTuple):
+    """The accepted and the rejected records of a load, as read back from their tables."""
+
     order_lines: DataFrame
     quarantine: DataFrame
 

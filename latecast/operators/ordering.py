@@ -9,9 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latecast.functions.numbers import sum_or_zero
+from latecast.functions.numbers import ratio_or_zero, sum_or_zero
+from latecast.operators.frames import broadcast_if_small
 from latecast.session import checkpointed
 
+# An estimated ROC area counts the scores in this many bins of equal width.
+SCORE_BINS = 2**16
+
 _SLICE = "_slice"
 
 
@@ -100,3 +104,49 @@ def roc_auc(
     per_group = combine(combine(ties, [*groups, _SLICE], score), groups, _SLICE)
     auc = F.try_divide("wins", late * on_time)
     return per_group.select(*groups, *counted, auc.alias("auc"))
+
+
+def _binned_roc_auc(frame: DataFrame, score: str, label: str, groups: Sequence[str]) -> DataFrame:
+    """The area if all scores of a bin were equal, and the ``max_error`` that this can cause."""
+    per_bin = frame.groupBy(*groups, F.floor(F.col(score) * SCORE_BINS).alias("bin")).agg(
+        F.count_if(F.col(label) == 1).alias("late"),
+        F.count_if(F.col(label) == 0).alias("on_time"),
+        (F.min(score) < F.max(score)).alias("mixed"),
+    )
+    late = F.col("late").cast("double")
+    half_of_own_pairs = late * F.col("on_time") / 2
+    n_pairs = F.sum(late) * F.sum("on_time")
+    in_doubt = sum_or_zero(F.when(F.col("mixed"), half_of_own_pairs))
+    # The window holds one row per bin.
+    wins = late * _sum_before("on_time", groups, ["bin"]) + half_of_own_pairs
+    return (
+        per_bin.withColumn("wins", wins)
+        .groupBy(*groups)
+        .agg(
+            F.sum("late").alias("n_late"),
+            F.sum("on_time").alias("n_on_time"),
+            F.try_divide(F.sum("wins"), n_pairs).alias("auc"),
+            ratio_or_zero(in_doubt, n_pairs).alias("max_error"),
+        )
+    )
+
+
+def estimated_roc_auc(
+    frame: DataFrame, score: str, label: str, groups: Sequence[str], tolerance: float
+) -> DataFrame:
+    """``roc_auc`` of scores from 0 to 1, to within ``tolerance`` and mostly without sorting them.
+
+    Scores are counted in narrow bins. Only a group in which too many pairs share a bin, as happens
+    with very few rows or tightly packed scores, is computed exactly.
+    """
+    estimates = checkpointed(_binned_roc_auc(frame, score, label, groups))
+    close_enough = F.col("max_error") <= tolerance
+    areas = estimates.filter(close_enough).drop("max_error")
+    # Null is a group too, and inside a struct it matches.
+    group = F.struct(*groups)
+    blurred = estimates.filter(~close_enough).select(group.alias("blurred_group"))
+    if n_blurred := blurred.count():
+        lookup = broadcast_if_small(blurred, n_blurred)
+        rows = frame.join(lookup, group == F.col("blurred_group"), "left_semi")
+        areas = areas.unionByName(roc_auc(rows, score, label, groups))
+    return areas

@@ -13,10 +13,11 @@ from latecast.functions.numbers import ratio_or_zero
 from latecast.functions.risk import is_labelled, predicted_late
 from latecast.operators import metrics
 from latecast.operators.frames import long_format
-from latecast.operators.ordering import roc_auc
+from latecast.operators.ordering import estimated_roc_auc
 from latecast.operators.predictions import distinct_messages, newest_per_line
 
 SEGMENTS = ("market", "shipping_mode")
+SEGMENT_AUC_TOLERANCE = 0.004
 RATE_DECIMALS = 3
 
 
@@ -116,11 +117,8 @@ def market_gap(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
 def auc_by_segment(
     predictions: DataFrame, outcomes: DataFrame, segments: Sequence[str] = SEGMENTS
 ) -> DataFrame:
-    """The area under the ROC curve for each value of each segment column.
-
-    Scores are not binned: fixed bins would blur small segments and tightly packed scores.
-    """
+    """The area under the ROC curve, within a tolerance, for each value of each segment column."""
     matched = pairs(predictions, outcomes, "late_prob", *segments)
     groups = ["feature", "category_value"]
     values = long_format(matched, segments, *groups, "string", keep=["late_prob", "actual_late"])
-    return roc_auc(values, "late_prob", "actual_late", groups)
+    return estimated_roc_auc(values, "late_prob", "actual_late", groups, SEGMENT_AUC_TOLERANCE)

@@ -63,8 +63,8 @@ def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(pairs, "late_prob", "actual_late")
 
 
-def roc_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area under the ROC curve per market and shipping mode, to find where ranking is poor."""
+def roc_auc_by_segment_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated ROC area per market and shipping mode, to find where ranking is poor."""
     return validation.auc_by_segment(*_both_sides(spark, data_dir))
 
 

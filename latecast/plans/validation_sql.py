@@ -122,7 +122,7 @@ FROM ({_AUC_PER_SEGMENT} GROUP BY feature, category_value)
 """
 
 _SEGMENT = "SELECT *, '{0}' AS feature, {0} AS category_value FROM pairs"
-ROC_AUC_BY_SEGMENT = f"""
+EXACT_ROC_AUC_BY_SEGMENT = f"""
 WITH {_PAIRS}, segments AS ({stacked(_SEGMENT, ("market", "shipping_mode"))})
 {_AUC_PER_SEGMENT} GROUP BY feature, category_value
 """

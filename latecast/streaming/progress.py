@@ -82,4 +82,5 @@ class ProgressLog:
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per batch that has been recorded in ``folder``."""
     return read_table(spark, folder, PROGRESS_LOG)

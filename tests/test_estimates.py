@@ -9,8 +9,10 @@ from latecast.operators import encoding, statistics
 from latecast.operators.correlation import correlations
 from latecast.operators.features import safe_features
 from latecast.operators.profiles import CARDINALITY_COLUMNS
-from latecast.plans import monitoring, preparation, profiling
+from latecast.operators.validation import SEGMENT_AUC_TOLERANCE
+from latecast.plans import monitoring, preparation, profiling, validation
 from latecast.plans.shared_sql import EVENTS
+from latecast.plans.validation_sql import EXACT_ROC_AUC_BY_SEGMENT
 from latecast.schemas import NUMERIC_FEATURES
 from latecast.sources.tables import load
 from tests.support import by_key, duckdb_query, frame, is_near_quantile
@@ -84,6 +86,13 @@ def test_arrival_lag_quantiles(spark, data_dir):
             assert is_near_quantile(value, lags[market], quantile)
 
 
+def test_roc_areas_per_segment(spark, data_dir):
+    exact = {row[:4]: row[4] for row in duckdb_query(data_dir, EXACT_ROC_AUC_BY_SEGMENT).fetchall()}
+    rows = validation.roc_auc_by_segment_approx(spark, data_dir).collect()
+    assert len(rows) == len(exact)
+    assert {row[:4]: row.auc for row in rows} == pytest.approx(exact, abs=SEGMENT_AUC_TOLERANCE)
+
+
 def test_correlation_is_accurate_far_from_zero_and_null_for_a_constant(spark):
     points = spark.range(30_000, numPartitions=7).selectExpr(
         "1e9 + id % 2 AS far",

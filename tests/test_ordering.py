@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latecast.operators import ordering
-from tests.support import assert_same_rows, frame, lose_executor_data, pairwise_auc
+from tests.support import assert_same_rows, by_key, frame, lose_executor_data, pairwise_auc
 
 SCHEMA = {"id": "int", "grp": "string", "value": "double", "label": "int"}
 
@@ -85,6 +85,20 @@ def test_area_under_the_curve_depends_only_on_the_order_of_scores(values):
     assert areas[0] == areas[1]
 
 
+@pytest.mark.parametrize("width", [1.0, 1e-3, 1e-9])
+def test_estimated_areas_hold_their_tolerance_however_close_the_scores(values, groups, width):
+    scored = values.withColumns(
+        {"grp": F.nullif("grp", F.lit("hot")), "value": (F.col("value") + 5) / 10 * width}
+    )
+    areas = ordering.estimated_roc_auc(scored, "value", "label", ["grp"], tolerance=0.001)
+    expected = {
+        None if name == "hot" else name: pairwise_auc((row["value"], row["label"]) for row in rows)
+        for name, rows in groups.items()
+    }
+    found = {name: row.auc for name, row in by_key(areas, "grp").items()}
+    assert found == pytest.approx(expected, abs=0.001)
+
+
 def test_results_are_recomputed_alike_after_an_executor_is_lost(spark, values):
     ranks = ordering.with_rank(values, ["grp"], ["value", "id"], "rank", 1)
     for result in (ranks, ordering.roc_auc(values, "value", "label", ["grp"])):
