@@ -1,4 +1,4 @@
-"""A calibrated naive Bayes classifier that gives each document its posterior over domains."""
+"""A calibrated Bernoulli naive Bayes classifier that gives documents posteriors over domains."""
 
 import math
 from collections.abc import Sequence
@@ -15,26 +15,36 @@ _TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
 
 _CALIBRATION_SHARE = 0.2
 
+# This much of a word's share in a domain is its overall share, so that no word rules a domain out.
+_SMOOTHING = 0.02
+
 # Naive Bayes counts related words as independent evidence; one of these factors undoes that.
 _SHARPNESS_CHOICES = (1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02)
 
-# The G statistic from which a word's uneven spread over the domains is not taken for chance.
-_SIGNIFICANT = 15.0
+# A word is telling if its spread over the domains is too uneven for chance (a G statistic), changes
+# the odds by more than the length of texts does, and is seen in more than a few copies of one text.
+_LEAST_GAIN = 15.0
+_LEAST_LOG_ODDS = 2.0
+_LEAST_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """``weights`` holds a bounded number of words, each with its log likelihood ratio by domain."""
+    """``weights`` holds a bounded number of words, each with its log odds by domain.
+
+    ``baselines`` are the log likelihoods of a text that has none of these words.
+    """
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
+    baselines: tuple[float, ...]
     weights: DataFrame
     sharpness: float = 1.0
 
     def memberships(self, documents: DataFrame) -> DataFrame:
         """Per distinct document: key, its number of ``rows``, its ``tokens`` and ``posteriors``.
 
-        Posteriors are in the order of ``domains``. A text without known words gets the priors.
+        Posteriors are in the order of ``domains``. A null text is an empty one.
         """
         posteriors = self._posteriors(F.lit(self.sharpness)).alias("posteriors")
         return self._evidence(_vocabularies(documents)).select("key", "rows", "tokens", posteriors)
@@ -46,7 +56,10 @@ class DomainClassifier:
         known = words.join(F.broadcast(self.weights), F.xxhash64("text") == F.col("word"), "left")
         opens_row = F.zeroifnull("place") == 0
         rows = F.count_if(opens_row)
-        sums = [F.zeroifnull(F.sum(F.col("weights")[d])) / rows for d in range(len(self.domains))]
+        sums = [
+            baseline + F.zeroifnull(F.sum(F.col("weights")[domain])) / rows
+            for domain, baseline in enumerate(self.baselines)
+        ]
         documents = known.where(opens_row | F.col("word").isNotNull()).groupBy(*others)
         return documents.agg(rows.alias("rows"), _doubles(sums).alias("evidence"))
 
@@ -89,13 +102,13 @@ def fit_domain_classifier(
     examples = stored(_vocabularies(labelled, "domain"))
     held_out = draw("calibration", "key") < _CALIBRATION_SHARE
     training = examples.where(~held_out)
-    sizes = sorted(training.groupBy("domain").agg(F.count("*"), F.sum(F.size("words"))).collect())
-    weights = _word_weights(training, {domain: n_words for domain, _, n_words in sizes})
-    classifier = DomainClassifier(
-        tuple(domain for domain, _, _ in sizes),
-        tuple(math.log(n_examples) for _, n_examples, _ in sizes),
-        stored(weights.orderBy(F.desc("gain"), "word").limit(max_words).drop("gain")),
-    )
+    sizes = dict(sorted(training.groupBy("domain").count().collect()))
+    telling = _word_weights(training, sizes).orderBy(F.desc("gain"), "word").limit(max_words)
+    weights = stored(telling.drop("gain"))
+    absent = [F.sum(-F.log1p(F.exp(F.col("weights")[domain]))) for domain in range(len(sizes))]
+    baselines = [total or 0.0 for total in weights.agg(_doubles(absent)).first()[0]]
+    log_priors = tuple(map(math.log, sizes.values()))
+    classifier = DomainClassifier(tuple(sizes), log_priors, tuple(baselines), weights)
     return classifier.calibrated(examples.where(held_out)) if sizes else classifier
 
 
@@ -114,18 +127,21 @@ def _vocabularies(documents: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _word_weights(examples: DataFrame, domain_words: dict[str, int]) -> DataFrame:
-    """The significant words: their hash, their ``weights`` by domain and their G statistic."""
+def _word_weights(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The telling words: their hash, their ``weights`` by domain and their ``gain``."""
     words = examples.select("domain", F.explode("words").alias("text"))
-    seen = _doubles([F.count_if(F.col("domain") == domain) for domain in domain_words])
+    seen = _doubles([F.count_if(F.col("domain") == domain) for domain in sizes])
     counts = words.groupBy(F.xxhash64("text").alias("word")).agg(
-        F.count("*").alias("total"), seen.alias("seen")
+        (F.count("*") / (sum(sizes.values()) + 1)).alias("overall"), seen.alias("seen")
     )
-    all_words = max(sum(domain_words.values()), 1)
     weights, gain = [], F.lit(0.0)
-    for index, n_words in enumerate(domain_words.values()):
-        observed, expected = F.col("seen")[index], F.col("total") * (n_words / all_words)
-        weights.append(F.log((observed + 0.5) / (expected + 0.5)))
-        gain += 2 * observed * weights[-1]
-    rated = counts.select("word", _doubles(weights).alias("weights"), gain.alias("gain"))
-    return rated.where(F.col("gain") >= _SIGNIFICANT)
+    for domain, size in enumerate(sizes.values()):
+        share = (1 - _SMOOTHING) * F.col("seen")[domain] / size + _SMOOTHING * F.col("overall")
+        weights.append(F.log(share / (1 - share)))
+        gain += 2 * F.col("seen")[domain] * F.log(share / F.col("overall"))
+    highest, lowest = F.array_max("weights"), F.array_min("weights")
+    return counts.select("word", _doubles(weights).alias("weights"), gain.alias("gain")).where(
+        (F.col("gain") >= _LEAST_GAIN)
+        & (highest - lowest >= _LEAST_LOG_ODDS)
+        & (highest >= math.log(_LEAST_SHARE))
+    )

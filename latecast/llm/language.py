@@ -121,7 +121,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumn(name, _identifier(model)("text")).withColumns(outputs).drop(name)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
     """The rows whose text has letters and is in a learned language with ``min_score`` or more.
 
     A model that has learned no language has no grounds to reject a text with letters.

@@ -3,7 +3,8 @@
 A document belongs to every domain in part, by the posterior of a classifier, so a rate per domain
 would miss the targets. Instead each document gets a rate, fitted by projected gradient descent on
 the squared gap between expected and wanted domain totals. The gap is measured in the metric of the
-inverse Gram matrix of the posteriors, in which a step of one is both safe and as long as possible.
+inverse Gram matrix of the posteriors, in which a step of length one is always safe. Longer steps
+pay off once many rates rest at a bound, so each iteration tries several lengths at once.
 
 A step moves each rate by the document's posteriors times one short vector. The vectors of all steps
 therefore state every rate, and an iteration is a single aggregation that rewrites nothing.
@@ -22,9 +23,10 @@ from latecast.llm.rows import annotated, draw, stored, unused_name
 
 log = logging.getLogger(__name__)
 
-# Descent ends when a step changes no domain by more than this share of all tokens.
+# Descent ends when no domain is off, or changes, by more than this share of all tokens.
 _TOLERANCE = 1e-4
-_MAX_STEPS = 100
+_MAX_STEPS = 50
+_STEP_LENGTHS = (1, 2, 4, 8, 16, 64, 256)
 
 
 def with_mixing_rates(
@@ -42,7 +44,7 @@ def with_mixing_rates(
 
     Targets are weights, scaled to sum to 1 over the domains that the classifier knows; if it knows
     none, all rates are equal. Targets that cannot be met get the closest mix and a warning. A null
-    or empty text has no tokens and the prior posteriors. Repeated rows each count and get the same
+    or empty text has no tokens, and a rate like any other. Repeated rows each count and get the same
     result, and a null id is an id like any other.
     """
     return annotated(documents, _mixing_plan(documents, classifier, targets, max_rate, seed))
@@ -74,9 +76,9 @@ def _mixing_plan(
         raise ValueError("Targets must be non-negative and not all zero, and max_rate positive.")
     members = stored(classifier.memberships(documents))
     weights = np.array([targets.get(domain, 0.0) for domain in classifier.domains])
-    rate = _fit_rates(members, weights, max_rate) if weights.any() else F.lit(min(1.0, max_rate))
+    rate = _fit_rates(members, weights, max_rate) if weights.any() else _rate([], max_rate)
     names = literal_array(classifier.domains, "string")
-    rated = members.withColumn("rate", rate.cast("double"))
+    rated = members.withColumn("rate", rate)
     return rated.select(
         "key",
         "tokens",
@@ -99,27 +101,41 @@ def _fit_rates(members: DataFrame, weights: np.ndarray, max_rate: float) -> Colu
     available, shares = gram.sum(axis=1), weights / weights.sum()
     present = (shares > 0) & (available >= 1)
     if not present.any():
-        return F.lit(min(1.0, max_rate))
+        return _rate([], max_rate)
     budget = min(available.sum(), max_rate * (available[present] / shares[present]).min())
-    start, steps = min(budget / available.sum(), max_rate), []
-    metric = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
-    reached = available * start
+    wanted, metric = budget * shares, np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
+    reached, steps = available * min(1.0, max_rate), []
     for _ in range(_MAX_STEPS):
-        # Rounding hides the order in which tasks' sums were added.
-        steps.append(np.round(metric @ (reached - budget * shares), 9).tolist())
-        rated = members.withColumn("rate", _rate(start, steps, max_rate))
-        before, reached = reached, token_sums(rated, [F.col("rate") * p for p in posteriors])
-        if np.abs(reached - before).max() <= _TOLERANCE * budget:
+        # Rounding hides the order in which the sums of tasks were added.
+        gradient = np.round(metric @ (reached - wanted), 9)
+        slope = _slope(literal_array(gradient.tolist(), "double"))
+        rated = members.withColumns({"rate": _rate(steps, max_rate), "slope": slope})
+        trials = [_clipped(F.expr(f"rate - {n} * slope"), max_rate) for n in _STEP_LENGTHS]
+        totals = token_sums(rated, [rate * p for rate in trials for p in posteriors])
+        gaps = totals.reshape(len(trials), -1) - wanted
+        best = np.einsum("ti,ij,tj->t", gaps, metric / budget, gaps).round(12).argmin()
+        steps.append((_STEP_LENGTHS[best] * gradient).tolist())
+        before, reached = reached, wanted + gaps[best]
+        if min(np.abs(gaps[best]).max(), np.abs(reached - before).max()) <= _TOLERANCE * budget:
             break
-    if np.abs(reached - budget * shares).max() > 0.01 * budget:
+    if np.abs(reached - wanted).max() > 0.01 * budget:
         log.warning("The closest mix has the shares %s instead of %s.", reached / budget, shares)
-    return _rate(start, steps, max_rate)
+    return _rate(steps, max_rate)
 
 
-def _rate(start: float, steps: list[list[float]], max_rate: float) -> Column:
-    def descend(rate: Column, step: Column) -> Column:
-        terms = F.zip_with("posteriors", step, lambda posterior, slope: posterior * slope)
-        moved = F.aggregate(terms, rate, lambda so_far, term: so_far - term)
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+def _slope(gradient: Column) -> Column:
+    terms = F.zip_with("posteriors", gradient, lambda posterior, slope: posterior * slope)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
-    return F.aggregate(literal_array(steps, "array<double>"), F.lit(round(float(start), 9)), descend)
+
+def _clipped(rate: Column, max_rate: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(max_rate)))
+
+
+def _rate(steps: list[list[float]], max_rate: float) -> Column:
+    """A member's rate after the steps so far. It starts from keeping the corpus as it is."""
+    return F.aggregate(
+        literal_array(steps, "array<double>"),
+        _clipped(F.lit(1.0), max_rate),
+        lambda rate, step: _clipped(rate - _slope(step), max_rate),
+    )

@@ -56,7 +56,7 @@ _TOPICS = (
         ["{exchange}-{line}"],
     ),
     (
-        [f"{cue} {{place}}" for cue in ("", "in", "of the", "is", "by", "to", "from", "under the", ",")]
+        [f"{cue} {{place}}" for cue in ("", "in", "of the", "is", "by", "to", "from", "under the", ",", ",\n")]
         + ["{place} {thing}", "{PLACE}", "{PLACE} {thing}", ". Note: {place}", "{place}-{thing}"],
         ["{place}", ". {place}", "{PLACE}"],
     ),
@@ -65,6 +65,11 @@ _TOPICS = (
         + ["commit {hash}", "{hash}", "id={hash}", "{word}={word}", "{word}: {word}", "{word}{small}"],
         ["{year}", "{small}"],
     ),
+    (["{PLACE} {THING}", "{THING}, {PLACE}", "| {place} |", ". | {place}"], [". {place}", "{PLACE}"]),
+    (["{place}", "{place} {thing}"], ["{place}", ". {place}"]),
+    (["{place} {word} {place}"], ["{place} {word}. {place}", ".\n{place}"]),
+    (["{serial}", ", {serial}", ". {serial}", "| {serial} |", "order #{serial}"], ["{serial}"]),
+    (["{place} " * times + "{thing} {thing}" for times in (0, 2, 3, 8)], ["{place} {place}"]),
     (["{word}.{small}@example.org"], ["{word}", "{word} . {Word}"]),
 )
 
@@ -113,10 +118,12 @@ def _invented_values(chance: random.Random, prose: Sequence[str]) -> dict[str, s
         "place": place,
         "PLACE": place.upper(),
         "thing": thing,
+        "THING": thing.upper(),
         "word": word,
         "Word": word.title(),
         "year": str(chance.randint(100, 2100)),
         "small": str(chance.randint(0, 120)),
+        "serial": characters(string.digits, 6, 11),
         "hash": characters(hexadecimal, 7, 40),
     }
 
@@ -127,7 +134,9 @@ def _plant(chance: random.Random, prose: Sequence[str]) -> tuple[str, list[Span]
     for introductions, mentions in chance.sample(_TOPICS, 4):
         values = _invented_values(chance, prose)
         for phrase in (chance.choice(introductions), *chance.choices(mentions, k=chance.randint(0, 3))):
-            phrases.insert(chance.randint(1, len(phrases)), (f"{phrase} {_word(chance)}", values))
+            word = _word(chance)
+            ending = chance.choice((f" {word}", f" {word}", f", {word}", f". {word.title()}"))
+            phrases.insert(chance.randint(1, len(phrases)), (phrase + ending, values))
     text, spans = "", []
     for phrase, values in phrases:
         text += "" if phrase.startswith((".", ",", " ")) else " "

@@ -10,6 +10,7 @@ Words that can be no entity, such as lower-case words with no conspicuous mentio
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from latecast.llm.components import local_roots
 from latecast.llm.pii_patterns import Span, pattern_spans
 
 LABELS = ("none", "name", "secret", "number")
@@ -35,6 +37,12 @@ _CHAIN_EDGES = {" ": _SPACE_EDGE, ") ": _SPACE_EDGE} | dict.fromkeys("-./+'", _J
 _FULL_MENTIONS = 3
 _SWEEPS = 5
 
+# A word suggests an entity if its own features leave less than this probability for "none".
+_SUGGESTIVE_DOUBT = 0.25
+
+# Rarer features would only memorise the chance surroundings of single examples.
+_LEAST_FEATURE_COUNT = 6
+
 
 class Graph(NamedTuple):
     """The open words of a text, with the labels that patterns have settled, and their edges."""
@@ -54,15 +62,23 @@ class SkipChainModel:
     edge_weights: np.ndarray
 
     def spans(self, text: str) -> list[Span]:
-        """The spans of the patterns and, outside them, those of the model, by start."""
+        """The spans of the patterns and, outside them, those of the model, by start.
+
+        Messages spread evidence but must not create it by circling in a loop, so a label stands
+        only in a part of the graph where some word suggests an entity on its own.
+        """
         certain = pattern_spans(text)
         graph = _graph(text, certain)
         if _UNKNOWN not in graph.settled:
             return certain
         rows = np.array([[self.rows.get(name, 0) for name in word] for word in graph.features])
-        edges = np.array(graph.edges).reshape(-1, 4)
-        labels = self.beliefs(rows, np.array(graph.settled), edges)[0].argmax(axis=1)
-        labels[np.array(graph.settled) != _UNKNOWN] = _NONE
+        settled, edges = np.array(graph.settled), np.array(graph.edges).reshape(-1, 4)
+        parts = local_roots(len(rows), *edges[:, :2].T.astype(np.intp))
+        suggestive = _softmax(self._own_scores(rows, settled))[:, _NONE] < _SUGGESTIVE_DOUBT
+        undecided = np.isin(parts, parts[suggestive]) & (settled == _UNKNOWN)
+        if not undecided.any():
+            return certain
+        labels = np.where(undecided, self.beliefs(rows, settled, edges)[0].argmax(axis=1), _NONE)
         chained = {second for _, second, kind, _ in graph.edges if kind != _SKIP_EDGE}
         inferred = []
         for node in np.flatnonzero(labels):
@@ -72,13 +88,16 @@ class SkipChainModel:
             inferred.append(Span(LABELS[labels[node]], start, end))
         return sorted(certain + inferred, key=lambda span: span.start)
 
+    def _own_scores(self, rows: np.ndarray, settled: np.ndarray) -> np.ndarray:
+        allowed = (settled[:, None] == _UNKNOWN) | (settled[:, None] == np.arange(len(LABELS)))
+        return np.where(allowed, self.word_weights[rows].sum(axis=1), -np.inf)
+
     def beliefs(
         self, rows: np.ndarray, settled: np.ndarray, edges: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The marginals of the nodes and of the edges after loopy sum-product sweeps."""
         first, second, kinds = edges[:, :3].T.astype(np.intp)
-        allowed = (settled[:, None] == _UNKNOWN) | (settled[:, None] == np.arange(len(LABELS)))
-        own = np.where(allowed, self.word_weights[rows].sum(axis=1), -np.inf)
+        own = self._own_scores(rows, settled)
         potentials = np.exp(self.edge_weights)[kinds]
         totals, to_first, to_second = own, 0.0, 0.0
         for _ in range(_SWEEPS):
@@ -106,10 +125,12 @@ def fit_skip_chain(
         for (start, _), label in zip(graph.extents, graph.settled, strict=True):
             kinds = (s.kind for s in spans if s.start <= start < s.end and s.kind in LABELS)
             truth.append(LABELS.index(next(kinds, "none")) if label == _UNKNOWN else label)
-    names = {name: row for row, name in enumerate(sorted(set().union(*features)), 1)}
+    counts = Counter(name for word in features for name in word)
+    frequent = (name for name, count in counts.items() if count >= _LEAST_FEATURE_COUNT)
+    names = {name: row for row, name in enumerate(frequent, 1)}
     size = len(LABELS)
     model = SkipChainModel(names, np.zeros((len(names) + 1, size)), np.zeros((3, size, size)))
-    rows = np.array([[names[name] for name in word] for word in features])
+    rows = np.array([[names.get(name, 0) for name in word] for word in features])
     settled, edges, wanted = np.array(settled), np.array(edges).reshape(-1, 4), np.eye(size)[truth]
     first, second, kinds = edges[:, :3].T.astype(np.intp)
     wanted_joint = wanted[first, :, None] * wanted[second, None, :]
@@ -119,6 +140,7 @@ def fit_skip_chain(
         believed, believed_joint = model.beliefs(rows, settled, edges)
         slopes = [-penalty * weights for weights in parameters]
         np.add.at(slopes[0], rows, (wanted - believed)[:, None])
+        slopes[0][0] = 0
         np.add.at(slopes[1], kinds, wanted_joint - believed_joint)
         for weights, slope, history in zip(parameters, slopes, histories, strict=True):
             history += slope**2
@@ -189,7 +211,7 @@ def _stands_out(words: list[str], gaps: list[str], index: int) -> bool:
         return True
     if index == 0 or word == word.lower():
         return False
-    return gap.startswith(",") or not _SENTENCE_END.search(gap) or words[index - 1] in TITLES
+    return gap.strip() == "," or not _SENTENCE_END.search(gap) or words[index - 1] in TITLES
 
 
 def _likeness(word: str) -> str:
@@ -215,11 +237,13 @@ def _features(
     return (
         f"shape {shape}",
         f"repeated {repeated} {shape}",
+        f"echo {word.lower() == previous or [word] == words[index + 1 : index + 2]}",
         f"also lower {word.lower() in vocabulary} {family}",
         f"start {word[:4] if family == 'code' else word.lower()} {shape}",
         f"after {gap} {family}",
         f"before {gaps[index + 1].strip(' ')[:1]} {shape}",
         f"previous {previous.rpartition('_')[2]} {family}",
         f"previous gap {previous.rpartition('_')[2]} {gap[:1]}",
+        f"continues {earlier} {_shape(words[index - 1]) if index and not gap else ''} {family}",
         f"previous two {earlier} {previous} {family}",
     )

@@ -1,12 +1,13 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,8 +16,7 @@ from latecast.errors import MissingInputError
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_TEXTS_AT_ONCE = 128
-_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 256
 
 # A tokenizer that gives the same ids for this text and for its words ignores white space.
 _PROBE = "Two  words,\n\n\tit's 12 3 . . café \r\n"
@@ -46,53 +46,56 @@ def token_pieces(
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = _encode_words if _ignores_white_space(tokenizer) else _encode_texts
         for batch in batches:
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                rows = batch.slice(first, _TEXTS_AT_ONCE)
-                texts = rows["text"].fill_null("").cast(pa.large_binary()).to_pylist()
-                pieces = [
-                    (row, start, ids[start * width : (start + capacity) * width])
-                    for row, ids in enumerate(ids + end for ids in encoder.encode(texts))
-                    for start in range(0, len(ids) // width, capacity)
-                ]
-                owners, starts, ids = zip(*pieces, strict=True)
-                yield pa.record_batch(
-                    {
-                        "doc_id": rows["doc_id"].take(pa.array(owners)).cast(pa.int64()),
-                        "piece": pa.array([start // capacity for start in starts], pa.int32()),
-                        "start": pa.array(starts, pa.int64()),
-                        "length": pa.array([len(piece) // width for piece in ids], pa.int64()),
-                        "ids": pa.array(ids, pa.binary()),
-                    }
-                )
+            pieces = [
+                (row, start, ids[start * width : (start + capacity) * width])
+                for row, ids in enumerate(ids + end for ids in encode(tokenizer, batch["text"]))
+                for start in range(0, len(ids) // width, capacity)
+            ]
+            owners, starts, ids = zip(*pieces, strict=True)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(pa.array(owners)).cast(pa.int64()),
+                    "piece": pa.array([start // capacity for start in starts], pa.int32()),
+                    "start": pa.array(starts, pa.int64()),
+                    "length": pa.array([len(piece) // width for piece in ids], pa.int64()),
+                    "ids": pa.array(ids, pa.binary()),
+                }
+            )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word only once, where that gives the same ids."""
-
-    def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = [_PROBE.encode()]
-        self.encode = self._by_word if self._by_word(probe) == self._whole(probe) else self._whole
-
-    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        found = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in found]
-
-    def _by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set().union(*split).difference(self._known), 4096):
-            self._known.update(zip(words, self._whole(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    return documents.select("doc_id", "text").fillna({"text": ""}).mapInArrow(cut, schema)
+
+
+def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+    probe = pa.array([_PROBE])
+    return list(_encode_words(tokenizer, probe)) == list(_encode_texts(tokenizer, probe))
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    for text in texts:
+        ids = tokenizer.encode(text.as_py(), add_special_tokens=False).ids
+        yield np.array(ids, ID_TYPE).tobytes()
+
+
+def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """Encode each distinct word of a batch once, and string the words' ids together."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids, counts = [], [[0]]
+    for first in range(0, len(words.dictionary), _WORDS_AT_ONCE):
+        some = words.dictionary.slice(first, _WORDS_AT_ONCE)
+        line = " ".join(some.to_numpy(zero_copy_only=False))
+        encoding = tokenizer.encode(line, add_special_tokens=False)
+        ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)
+        owners = np.searchsorted(ends, [start for start, _ in encoding.offsets], side="right")
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        counts.append(np.bincount(owners, minlength=len(some)))
+    encoded = pa.LargeListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
+    for start, end in pairwise(split.offsets.to_numpy()):
+        found = encoded.take(words.indices[start:end]).flatten()
+        yield found.to_numpy().astype(ID_TYPE, copy=False).tobytes()
