@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,11 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _WORDS_AT_ONCE = 256
 
-# A tokenizer that gives the same ids for this text and for its words ignores white space.
-_PROBE = "Two  words,\n\n\tit's 12 3 . . café \r\n"
+# A word of Latin letters, perhaps with a comma or full stop.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?$"
+
+# Encoding word by word is used only for a tokenizer with which it reproduces the ids of this text.
+_PROBE = "Two  WORDS, Été.\n\n\tit's 12 3 . . café \r\n"
 
 
 def default_tokenizer_file() -> str:
@@ -49,7 +52,7 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_words if _ignores_white_space(tokenizer) else _encode_texts
+        encode = _encode_words if _works_by_word(tokenizer) else _encode_texts
         for batch in batches:
             pieces = [
                 (row, start, ids[start * width : (start + capacity) * width])
@@ -71,7 +74,7 @@ def token_pieces(
     return documents.select("doc_id", "text").fillna({"text": ""}).mapInArrow(cut, schema)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+def _works_by_word(tokenizer: Tokenizer) -> bool:
     probe = pa.array([_PROBE])
     return list(_encode_words(tokenizer, probe)) == list(_encode_texts(tokenizer, probe))
 
@@ -83,19 +86,37 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
 
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
-    """Encode each distinct word of a batch once, and string the words' ids together."""
+    """Encode each distinct word of a batch once, and string the words' ids together.
+
+    Plain words that differ only in case or in their closing mark share the encoding of their stem.
+    """
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    ids, counts = [], [[0]]
-    for first in range(0, len(words.dictionary), _WORDS_AT_ONCE):
-        some = words.dictionary.slice(first, _WORDS_AT_ONCE)
-        line = " ".join(some.to_numpy(zero_copy_only=False))
-        encoding = tokenizer.encode(line, add_special_tokens=False)
-        ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)
-        owners = np.searchsorted(ends, [start for start, _ in encoding.offsets], side="right")
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        counts.append(np.bincount(owners, minlength=len(some)))
-    encoded = pa.LargeListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
-    for start, end in pairwise(split.offsets.to_numpy()):
-        found = encoded.take(words.indices[start:end]).flatten()
-        yield found.to_numpy().astype(ID_TYPE, copy=False).tobytes()
+    spelled = words.dictionary.cast(pa.string())
+    plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
+    stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(spelled, ",.")), spelled)
+    is_marked = pc.less(pc.binary_length(stems), pc.binary_length(spelled))
+    marks = pc.if_else(is_marked, pc.utf8_slice_codeunits(spelled, -1), "")
+    parts = (_encode_each(tokenizer, part) for part in (stems, marks))
+    encoded = pc.binary_join_element_wise(*parts, b"").take(words.indices)
+    return (ids.as_py() for ids in pc.binary_join(pa.ListArray.from_arrays(split.offsets, encoded), b""))
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. A run of a-z needs no normalising, and goes straight to the model."""
+    words = words.dictionary_encode()
+    is_bare = pc.ascii_is_alpha(words.dictionary).to_numpy(zero_copy_only=False)
+    spelled, tokenize = words.dictionary.to_numpy(zero_copy_only=False), tokenizer.model.tokenize
+    ids, ends = [], [0]
+    for word in spelled[is_bare]:
+        ids += [token.id for token in tokenize(word)]
+        ends.append(len(ids))
+    for some in batched(spelled[~is_bare], _WORDS_AT_ONCE):
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        limits = np.cumsum([len(word) + 1 for word in some])
+        ends += (len(ids) + np.searchsorted([at for at, _ in encoding.offsets], limits)).tolist()
+        ids += encoding.ids
+    buffers = (np.array(ends, np.int32) * ID_TYPE.itemsize, np.array(ids, ID_TYPE))
+    encoded = pa.Array.from_buffers(pa.binary(), len(spelled), [None, *map(pa.py_buffer, buffers)])
+    places = np.argsort(np.argsort(~is_bare, kind="stable"))
+    return encoded.take(places[words.indices.to_numpy()])
