@@ -43,7 +43,7 @@ def drop_recurring_lines(
     if the template's documents have no other.
     """
     enough = F.col("support") >= min_documents
-    lines = _parsed_lines(documents, leading_tokens, max_fields, min_characters)
+    lines = stored(_parsed_lines(documents, leading_tokens, max_fields, min_characters))
     crowded = with_group_totals(lines, ["leaf"], "key", having=enough, support=F.count("*"))
     lines = stored(crowded.drop("support")).withColumn("shape", F.xxhash64("leaf", "fields"))
     templated = lines.join(_templates(lines, enough, min_constant_share), "shape", "left").select(
