@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Each training text also gives an excerpt of this length, so that short texts are learned too.
 _EXCERPT_CHARACTERS = 40
 _EPOCHS = 6
+_TEXTS_AT_ONCE = 128
 
 # Turns margins into odds: a text on the margin of a machine is about 95 percent sure.
 _ODDS_PER_MARGIN = 3.0
@@ -163,7 +165,8 @@ def _examples(usable: DataFrame, counts: dict[str, int], max_examples: int) -> D
     drawn = usable.withColumn("ticket", ticket).where(F.col("ticket") < 1).distinct()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        starts = ((batch, at) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
+        for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole, at in starts):
             texts = batch["text"].to_pylist()
             excerpts = [text[len(text) // 2 :][:_EXCERPT_CHARACTERS] for text in texts]
             for shift, versions in enumerate((texts, excerpts)):
@@ -183,19 +186,16 @@ def _examples(usable: DataFrame, counts: dict[str, int], max_examples: int) -> D
 
 def _fit_machine(lessons: pa.Table) -> pa.Table:
     """A linear machine with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    lessons = lessons.sort_by([("ticket", "ascending"), ("lang", "ascending")])
-    slots = [row.values.to_numpy().astype(np.intp) for row in lessons["slots"]]
-    values = [
-        row.values.to_numpy() * (1 if positive.as_py() else -1)
-        for row, positive in zip(lessons["values"], lessons["positive"], strict=True)
-    ]
-    weights, duals = np.zeros(2**_FEATURE_BITS, np.float32), [0.0] * len(slots)
-    softness, order = 0.5, np.random.default_rng(0)
+    order = pc.sort_indices(lessons, [("ticket", "ascending"), ("lang", "ascending")]).to_numpy()
+    slots, values = ([row.values.to_numpy() for row in lessons[n]] for n in ("slots", "values"))
+    signs = [1 if positive else -1 for positive in lessons["positive"].to_pylist()]
+    weights, duals = np.zeros(2**_FEATURE_BITS, np.float32), [0.0] * len(signs)
+    softness, chance = 0.5, np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        for row in order.permutation(len(slots)):
-            slope = float(weights[slots[row]] @ values[row]) - 1 + softness * duals[row]
-            change = max(-slope / (1 + softness), -duals[row])
+        for row in chance.permutation(order):
+            margin = signs[row] * float(weights.take(slots[row]) @ values[row])
+            change = max((1 - margin - softness * duals[row]) / (1 + softness), -duals[row])
             if change:
                 duals[row] += change
-                weights[slots[row]] += change * values[row]
+                weights[slots[row]] += signs[row] * change * values[row]
     return pa.table({"machine": lessons["machine"][:1], "w": [weights]})

@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
@@ -17,6 +18,7 @@ ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _WORDS_AT_ONCE = 256
+_ROWS_AT_ONCE = 512
 
 # A word of Latin letters, perhaps with a comma or full stop.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?$"
@@ -53,22 +55,28 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _encode_words if _works_by_word(tokenizer) else _encode_texts
-        for batch in batches:
-            pieces = [
-                (row, start, ids[start * width : (start + capacity) * width])
-                for row, ids in enumerate(ids + end for ids in encode(tokenizer, batch["text"]))
-                for start in range(0, len(ids) // width, capacity)
-            ]
-            owners, starts, ids = zip(*pieces, strict=True)
+        pieces = (
+            (doc_id, start, ids[start * width : (start + capacity) * width])
+            for batch in batches
+            for doc_id, text_ids in zip(
+                batch["doc_id"].to_pylist(), encode(tokenizer, batch["text"]), strict=True
+            )
+            for ids in [text_ids + end]
+            for start in range(0, len(ids) // width, capacity)
+        )
+        for some in batched(pieces, _ROWS_AT_ONCE):
+            doc_ids, starts, ids = zip(*some, strict=True)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(pa.array(owners)).cast(pa.int64()),
+                    "doc_id": pa.array(doc_ids, pa.int64()),
                     "piece": pa.array([start // capacity for start in starts], pa.int32()),
                     "start": pa.array(starts, pa.int64()),
                     "length": pa.array([len(piece) // width for piece in ids], pa.int64()),
                     "ids": pa.array(ids, pa.binary()),
                 }
             )
+        # Spark keeps the worker for later tasks, and it would hold on to these pages meanwhile.
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return documents.select("doc_id", "text").fillna({"text": ""}).mapInArrow(cut, schema)
@@ -90,16 +98,26 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
 
     Plain words that differ only in case or in their closing mark share the encoding of their stem.
     """
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
+    words, offsets = _words(texts)
     spelled = words.dictionary.cast(pa.string())
     plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
     stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(spelled, ",.")), spelled)
     is_marked = pc.less(pc.binary_length(stems), pc.binary_length(spelled))
     marks = pc.if_else(is_marked, pc.utf8_slice_codeunits(spelled, -1), "")
     parts = (_encode_each(tokenizer, part) for part in (stems, marks))
-    encoded = pc.binary_join_element_wise(*parts, b"").take(words.indices)
-    return (ids.as_py() for ids in pc.binary_join(pa.ListArray.from_arrays(split.offsets, encoded), b""))
+    encoded = pc.binary_join_element_wise(*parts, b"")
+    for first in range(0, len(texts), _ROWS_AT_ONCE):
+        bounds = offsets[first : first + _ROWS_AT_ONCE + 1]
+        spelled_out = encoded.take(words.indices[bounds[0] : bounds[-1]])
+        by_text = pa.ListArray.from_arrays(bounds - bounds[0], spelled_out)
+        yield from pc.binary_join(by_text, b"").to_pylist()
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words in a row, and where those of each text start."""
+    split = pc.ascii_split_whitespace(texts, memory_pool=pa.system_memory_pool())
+    words = pc.dictionary_encode(split.flatten(), memory_pool=pa.system_memory_pool())
+    return words, split.offsets.to_numpy()
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
@@ -107,15 +125,15 @@ def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     words = words.dictionary_encode()
     is_bare = pc.ascii_is_alpha(words.dictionary).to_numpy(zero_copy_only=False)
     spelled, tokenize = words.dictionary.to_numpy(zero_copy_only=False), tokenizer.model.tokenize
-    ids, ends = [], [0]
+    ids, ends = array("I"), array("i", [0])
     for word in spelled[is_bare]:
-        ids += [token.id for token in tokenize(word)]
+        ids.extend([token.id for token in tokenize(word)])
         ends.append(len(ids))
     for some in batched(spelled[~is_bare], _WORDS_AT_ONCE):
         encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
         limits = np.cumsum([len(word) + 1 for word in some])
-        ends += (len(ids) + np.searchsorted([at for at, _ in encoding.offsets], limits)).tolist()
-        ids += encoding.ids
+        ends.extend(len(ids) + np.searchsorted([at for at, _ in encoding.offsets], limits))
+        ids.extend(encoding.ids)
     buffers = (np.array(ends, np.int32) * ID_TYPE.itemsize, np.array(ids, ID_TYPE))
     encoded = pa.Array.from_buffers(pa.binary(), len(spelled), [None, *map(pa.py_buffer, buffers)])
     places = np.argsort(np.argsort(~is_bare, kind="stable"))
