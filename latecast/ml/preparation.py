@@ -2,6 +2,7 @@
 
 Missing numbers get the median. Categories are indexed by frequency, with one extra index for null
 and unseen values, and one-hot encoded if there are few. All slots are scaled to unit variance.
+Only the few values of one-hot features are part of a stage; the others stay in a table.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -14,21 +15,18 @@ from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
-    StringIndexer,
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from latecast.errors import UntrainableDataError
-from latecast.operators.encoding import ONE_HOT_LIMIT
-from latecast.operators.frames import figures_per_column
-from latecast.operators.statistics import MAX_SKETCH_TASKS, approximate_medians, estimated_distinct
+from latecast.ml.category_index import INDEX_TABLE, CategoryIndex
+from latecast.operators.encoding import ONE_HOT_LIMIT, category_index
+from latecast.operators.frames import long_format
+from latecast.operators.statistics import approximate_medians
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from latecast.session import cached, concurrently
-
-# A model carries its vocabularies to every task, so their total size is checked.
-MAX_CATEGORY_VALUES = 1_000_000
+from latecast.session import cached, checkpointed, concurrently
 
 # MLlib names one-hot slots after their values and refuses an empty name, so values get a prefix.
 _VALUE_PREFIX = "="
@@ -63,11 +61,10 @@ class Slot(NamedTuple):
 
 
 class _Indexing(NamedTuple):
-    """The fitted indexer, and which of its features get one-hot slots and which a single one."""
+    """The ordered values of the one-hot features, and the index of those that get a single slot."""
 
-    indexer: StringIndexerModel | None = None
-    one_hot: Sequence[str] = ()
-    index_only: Sequence[str] = ()
+    one_hot: Mapping[str, Sequence[str]]
+    index: CategoryIndex | None
 
 
 def _column(feature: str, kind: str) -> str:
@@ -95,36 +92,48 @@ def _as_text(features: Iterable[str]) -> list[str]:
     return [f"'{_VALUE_PREFIX}' || string({name}) AS {_column(name, 'text')}" for name in features]
 
 
-def _learn_indexes(lines: DataFrame, features: FeatureSet) -> _Indexing:
-    """Index the categorical features and choose their encoding; one without values is left out."""
+def count_categories(lines: DataFrame, features: FeatureSet) -> DataFrame | None:
+    """Lines per category value and, if they have one, per fold: one pass for every vocabulary."""
     if not features.categoricals:
-        return _Indexing()
-    figures = figures_per_column(
-        lines.coalesce(MAX_SKETCH_TASKS),
-        features.categoricals,
-        "feature",
-        n_values=estimated_distinct("{column}"),
-        has_value="count({column}) > 0",
-        has_null="count({column}) < count(*)",
+        return None
+    folds = ["fold"] if "fold" in lines.columns else []
+    values = long_format(lines, features.categoricals, "feature", "category_value", "string", folds)
+    return checkpointed(values.groupBy(*values.columns).count())
+
+
+def _learn_indexes(counts: DataFrame, features: FeatureSet) -> _Indexing:
+    """Index the categorical features and choose their encoding; one without values is left out."""
+    totals = counts.groupBy("feature", "category_value").agg(F.sum("count").alias("n_lines"))
+    index = checkpointed(category_index(totals))
+    leads = F.isnotnull("category_value") & (F.col("value_index") < features.one_hot_limit)
+    summaries = index.groupBy("feature").agg(
+        F.count("category_value").alias("n_values"),
+        (F.count("*") <= features.one_hot_limit).alias("is_one_hot"),
+        F.collect_list(F.when(leads, F.struct("value_index", "category_value"))).alias("leading"),
     )
-    present = {row.feature: row for row in figures.collect() if row.has_value}
-    if not present:
-        return _Indexing()
-    if sum(row.n_values for row in present.values()) > MAX_CATEGORY_VALUES:
-        raise UntrainableDataError(
-            f"The categorical features have over {MAX_CATEGORY_VALUES:,} distinct values."
-        )
-    indexer = StringIndexer(
-        inputCols=_columns(present, "text"),
-        outputCols=_columns(present, "index"),
-        handleInvalid="keep",
-    ).fit(lines.selectExpr(*_as_text(present)))
-    one_hot = [
-        feature
-        for feature, labels in zip(present, indexer.labelsArray, strict=True)
-        if len(labels) + present[feature].has_null <= features.one_hot_limit
-    ]
-    return _Indexing(indexer, one_hot, [feature for feature in present if feature not in one_hot])
+    found = {row.feature: row for row in summaries.collect() if row.n_values}
+    present = [found[feature] for feature in features.categoricals if feature in found]
+    one_hot = {
+        row.feature: [_VALUE_PREFIX + value for _, value in sorted(row.leading)]
+        for row in present
+        if row.is_one_hot
+    }
+    sizes = {row.feature: row.n_values for row in present if not row.is_one_hot}
+    table = index.filter(F.col("feature").isin(*sizes)).dropna().select(*INDEX_TABLE)
+    return _Indexing(one_hot, CategoryIndex(table, sizes) if sizes else None)
+
+
+def _indexer(spark: SparkSession, vocabularies: Mapping[str, Sequence[str]]) -> StringIndexerModel:
+    """One stage for all features. ``from_arrays_of_labels`` would pad short lists with nulls."""
+    gateway = spark.sparkContext._gateway
+    text = gateway.jvm.java.lang.String
+    labels = gateway.new_array(text, len(vocabularies), 0)
+    for place, values in enumerate(vocabularies.values()):
+        labels[place] = StringIndexerModel._new_java_array(list(values), text)
+    model = StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(labels))
+    model.setInputCols(_columns(vocabularies, "text"))
+    model.setOutputCols(_columns(vocabularies, "index"))
+    return model.setHandleInvalid("keep")
 
 
 def _cleaner(medians: Mapping[str, float], categoricals: Iterable[str]) -> SQLTransformer:
@@ -133,42 +142,59 @@ def _cleaner(medians: Mapping[str, float], categoricals: Iterable[str]) -> SQLTr
         f"coalesce({_finite(name)}, {median!r}D) AS {_column(name, 'numeric')}"
         for name, median in medians.items()
     ]
-    added = ", ".join(numbers + _as_text(categoricals))
-    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+    columns = ", ".join(["*", *numbers, *_as_text(categoricals)])
+    return SQLTransformer(statement=f"SELECT {columns} FROM __THIS__")
+
 
+def _fit_encoding(
+    lines: DataFrame, features: FeatureSet, counts: DataFrame | None
+) -> tuple[PipelineModel, bool]:
+    """The stages up to the vector ``unscaled``, and whether they shuffle the lines."""
+
+    def learn_indexes() -> _Indexing:
+        if not features.categoricals:
+            return _Indexing({}, None)
+        return _learn_indexes(
+            count_categories(lines, features) if counts is None else counts, features
+        )
 
-def _fit_encoding(lines: DataFrame, features: FeatureSet) -> PipelineModel:
-    """The stages up to the vector ``unscaled``. Each covers all its columns at once."""
-    medians, (indexer, one_hot, index_only) = concurrently(
-        lines.sparkSession,
-        [lambda: _learn_medians(lines, features), lambda: _learn_indexes(lines, features)],
+    medians, (one_hot, index) = concurrently(
+        lines.sparkSession, [lambda: _learn_medians(lines, features), learn_indexes]
     )
-    stages = [_cleaner(medians, [*one_hot, *index_only])]
-    if indexer is not None:
-        stages.append(indexer)
-    vectors = _columns(one_hot, "one_hot")
+    stages = [*([index] if index else []), _cleaner(medians, one_hot)]
+    vectors, indexes = _columns(one_hot, "one_hot"), _columns(one_hot, "index")
     if one_hot:
+        stages.append(_indexer(lines.sparkSession, one_hot))
         # Dropping the last category drops exactly the extra index: null and unseen are all zeros.
-        indexes = _columns(one_hot, "index")
         stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True))
-    slots = vectors + _columns(index_only, "index") + _columns(medians, "numeric")
+    slots = vectors + _columns(index.sizes if index else (), "index") + _columns(medians, "numeric")
     stages.append(VectorAssembler(inputCols=slots, outputCol="unscaled"))
-    return Pipeline(stages=stages).fit(lines)
+    return Pipeline(stages=stages).fit(lines), index is not None and index.shuffles
 
 
 @contextmanager
 def prepared(
-    lines: DataFrame, features: FeatureSet, learn_from: Column | str = "true"
+    lines: DataFrame,
+    features: FeatureSet,
+    learn_from: Column | str = "true",
+    counts: DataFrame | None = None,
 ) -> Iterator[tuple[PipelineModel, DataFrame]]:
     """Fit the preparation; yields it and the ``features`` vectors of all lines, cached meanwhile.
 
-    Medians, indexes and scales are learned only from the lines that meet ``learn_from``. Scaling
-    also drops the slot metadata, which makes the forest treat an index as an ordered number
-    however many values it has.
+    Medians, indexes and scales are learned only from the lines that meet ``learn_from``, which must
+    be a condition on the fold if the ``count_categories`` of the lines are passed in. Scaling also
+    drops the slot metadata, which makes the forest treat an index as an ordered number however many
+    values it has.
     """
-    encoding = _fit_encoding(lines.filter(learn_from), features)
+    learned = None if counts is None else counts.filter(learn_from)
+    encoding, shuffles = _fit_encoding(lines.filter(learn_from), features, learned)
+    encoded = encoding.transform(lines)
+    if shuffles:
+        # Bagging draws by partition and position, so the lines go back to where they were.
+        spread = encoded.repartition(lines.rdd.getNumPartitions(), "order_item_id")
+        encoded = spread.sortWithinPartitions("order_item_id")
     kept = [column for column in _TRAINING_COLUMNS if column in lines.columns]
-    with cached(encoding.transform(lines).select("unscaled", *kept)) as unscaled:
+    with cached(encoded.select("unscaled", *kept)) as unscaled:
         scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False)
         scaling = scaler.fit(unscaled.filter(learn_from))
         vectors = scaling.transform(unscaled).drop("unscaled").withMetadata("label", _TWO_CLASSES)

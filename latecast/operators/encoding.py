@@ -162,7 +162,7 @@ def _vector_entry(feature: str, slots: Sequence[Row]) -> tuple[Column, Column]:
     return F.lit(first.slot), F.try_divide(value, F.lit(first.stddev))
 
 
-def _with_indexes(features: DataFrame, index: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+def with_indexes(features: DataFrame, index: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Join ``<feature>_index`` to the lines; ``sizes`` gives each feature's number of values."""
     for feature, n_values in sizes.items():
         key = f"{feature}_text"
@@ -191,7 +191,7 @@ def scaled_vectors(features: DataFrame) -> DataFrame:
     # The index that fills in for null equals the number of known values.
     sizes = {slot.feature: int(slot.fill) for slot in slots if slot.kind == "index"}
     return (
-        _with_indexes(features, index, sizes)
+        with_indexes(features, index, sizes)
         .withColumns(entries)
         .selectExpr(
             "order_item_id",
