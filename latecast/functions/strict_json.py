@@ -41,6 +41,12 @@ def value_text(marked: Column) -> Column:
     return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2))).otherwise(nested)
 
 
+def value_number(marked: Column, kind: str) -> Column:
+    """A marked value that is a JSON number of the type ``kind``; null for anything else."""
+    # The parser hands over a number beyond the range of doubles as a quoted, unmarked "Infinity".
+    return F.btrim(marked, F.lit('"')).try_cast(kind)
+
+
 def value_type(marked: Column) -> Column:
     """The JSON type of a marked value; a number with a fraction or an exponent is a 'float'."""
     return (

@@ -1,21 +1,29 @@
 """Getting order CSV exports into tables."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from latecast.operators.frames import broadcast_if_small
 from latecast.operators.sales import sales_by_market
-from latecast.schemas import ORDER_LINES
-from latecast.session import concurrently
-from latecast.sources import order_csv
-from latecast.sources.export_files import read_export_lines
+from latecast.schemas import ORDER_LINES, Schema
+from latecast.session import cached, concurrently
+from latecast.sources import folders, order_csv
+from latecast.sources.batch_table import BatchTable
+from latecast.sources.export_files import numbered, scan_exports
 from latecast.sources.order_table import OrderTable
 from latecast.sources.tables import CATALOG_PREFIX, read_table, write_table
+from latecast.streaming.sinks import append_batch
 
 logger = logging.getLogger(__name__)
 
+_SEEN_FILES = {"digest": "bigint", "exported_at": "timestamp_ntz"}
+
 
 class LoadedExports(NamedTuple):
     """The accepted and the rejected records of a load, as read back from their tables."""
@@ -34,35 +42,74 @@ def read_order_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def summarize_sales(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Write mean sales and order counts per market, reading the CSV files as plain text."""
-    return write_table(sales_by_market(read_export_lines(spark, exports)), output)
+    return write_table(sales_by_market(scan_exports(spark, exports)), output)
+
+
+def _add_unseen(rows: DataFrame, table: str, schema: Schema, key: list[str]) -> int:
+    """Append the rows whose key ``table`` does not hold yet, and return their number."""
+    spark = rows.sparkSession
+    folders.make_folder(spark, table)
+    with cached(rows.join(read_table(spark, table, schema), key, "left_anti")) as unseen:
+        if n_rows := unseen.count():
+            append_batch(unseen.select(*schema), BatchTable(spark, table).next_id(), table)
+    return n_rows
+
+
+def quarantine_rejects(rejects: DataFrame, output: str) -> DataFrame:
+    """Add rejected records to ``output/quarantine``, each once, and return all that it holds."""
+    table, schema = f"{output}/quarantine", order_csv.REJECTS
+    if n_rejected := _add_unseen(rejects, table, schema, ["file_name", "line_no", "line_text"]):
+        logger.warning("Rejected %d records; see %s.", n_rejected, table)
+    return read_table(rejects.sparkSession, table, schema).select(*schema)
 
 
-def quarantine_rejects(export_lines: DataFrame, output: str) -> DataFrame:
-    """Publish the records that cannot be loaded, with their raw text, in ``output/quarantine``."""
-    quarantine = write_table(order_csv.rejected(export_lines), f"{output}/quarantine")
-    if n_rejected := quarantine.count():
-        logger.warning("Rejected %d records; see %s/quarantine.", n_rejected, output)
-    return quarantine
+@contextmanager
+def _screened_once(lines: DataFrame, parent: str) -> Iterator[tuple[DataFrame, str]]:
+    """Screen lines into a hidden folder with a part per outcome, for the length of the block."""
+    screened = order_csv.screened(lines)
+    with folders.staging(lines.sparkSession, parent) as path:
+        screened.write.partitionBy("outcome").parquet(path)
+        yield lines.sparkSession.read.schema(screened.schema).parquet(path), path
 
 
 def load_exports(spark: SparkSession, exports: str, output: str) -> LoadedExports:
     """Load a folder of Latin-1 order CSV files into a typed table, setting bad records aside.
 
-    The tables are ``output/order_lines`` and ``output/quarantine``. Repeated records all stay.
+    ``output/order_lines`` gets a new version in which repeated records all stay, and
+    ``output/quarantine`` gains the rejected records that it does not hold yet.
     """
-    lines = read_export_lines(spark, exports)
-    writes = [
-        partial(write_table, order_csv.accepted(lines), f"{output}/order_lines"),
-        partial(quarantine_rejects, lines, output),
-    ]
-    return LoadedExports(*concurrently(spark, writes))
+    table = f"{output}/order_lines"
+    with _screened_once(scan_exports(spark, exports), output) as (lines, path):
+        rejects = numbered(lines.filter(F.col("outcome") == "rejected"), lines)
+        quarantine = quarantine_rejects(order_csv.rejects_among(rejects), output)
+        # The accepted records are already written, and only need their name.
+        good = f"{path}/outcome=accepted"
+        folders.make_folder(spark, good)
+        folders.move_folder(spark, good, folders.next_version_path(spark, table))
+    return LoadedExports(read_table(spark, table, ORDER_LINES), quarantine)
+
+
+def _upsert_screened(table: OrderTable, lines: DataFrame) -> None:
+    records = order_csv.records_among(lines, "exported_at", "line_id", "file_name AS source_file")
+    quarantine = partial(quarantine_rejects, order_csv.rejects_among(lines), table.folder)
+    concurrently(table.spark, [partial(table.upsert, records), quarantine])
 
 
 def upsert_export_lines(table: OrderTable, export_lines: DataFrame) -> None:
-    """Upsert the good records among raw export lines; the others are kept beside the table."""
-    records = order_csv.accepted(export_lines, "exported_at", "line_id", "file_name AS source_file")
-    quarantine = partial(quarantine_rejects, export_lines, table.folder)
-    concurrently(table.spark, [partial(table.upsert, records), quarantine])
+    """Upsert the good records among numbered export lines; the others are kept beside the table."""
+    with cached(order_csv.screened(export_lines)) as lines:
+        _upsert_screened(table, lines)
+
+
+def _with_first_export_times(lines: DataFrame, seen_files: str) -> DataFrame:
+    """Date each file by the first delivery of its content, so that a fresh copy is no newer."""
+    digest = F.bit_xor(F.xxhash64("line_no", "line_hash")).alias("digest")
+    files = lines.groupBy("file_name", "exported_at").agg(digest)
+    firsts = files.groupBy("digest").agg(F.min("exported_at").alias("exported_at"))
+    _add_unseen(firsts, seen_files, _SEEN_FILES, ["digest"])
+    seen = read_table(lines.sparkSession, seen_files, _SEEN_FILES)
+    times = files.drop("exported_at").join(seen, "digest").select("file_name", "exported_at")
+    return lines.drop("exported_at").join(broadcast_if_small(times, files.count()), "file_name")
 
 
 def merge_exports(
@@ -70,12 +117,16 @@ def merge_exports(
 ) -> DataFrame:
     """Upsert a folder of order CSV files into an order table; a stopped run can be repeated.
 
-    If the table does not exist yet, it is started from the order lines in ``history``.
+    If the table does not exist yet, it is started from the order lines in ``history``. A file is as
+    old as it was when its content was first merged, so delivering it again changes nothing.
     """
     target = OrderTable(spark, table)
     if history is not None and not target.exists():
         target.create(read_order_lines(spark, history))
-    upsert_export_lines(target, read_export_lines(spark, exports))
+    target.require()
+    with _screened_once(scan_exports(spark, exports), table) as (lines, _):
+        dated = _with_first_export_times(numbered(lines, lines), f"{table}/seen_files")
+        _upsert_screened(target, dated)
     if compact:
         target.compact()
     return target.read()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.jobs import ingest
 from latecast.operators import sales
 from latecast.session import work_folder
+from latecast.sources import order_csv
 from latecast.sources.export_files import with_field_order
 from latecast.sources.order_table import OrderTable
 from latecast.sources.tables import load
@@ -24,7 +25,8 @@ def sales_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that cannot be loaded, with its place and fault, for the exporter to repair."""
-    return ingest.quarantine_rejects(_export_lines(spark, data_dir), work_folder(spark, "rejects"))
+    rejects = order_csv.rejected(_export_lines(spark, data_dir))
+    return ingest.quarantine_rejects(rejects, work_folder(spark, "rejects"))
 
 
 def order_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# The SQLSTATE codes by which common databases, and Spark on their behalf, report an unknown table.
+_UNKNOWN_TABLE_STATES = {"42P01", "42S02", "42S04", "42704", "42X05", "S0002"}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -26,6 +31,23 @@ class DatabaseTable:
         """The table; filters and column selections are pushed down to the database."""
         return spark.read.format("jdbc").options(**self.connection_options()).load()
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the database knows the table. Any other failure is raised."""
+        try:
+            self.read(spark)
+        except (AnalysisException, Py4JJavaError) as error:
+            if _sql_state(error) not in _UNKNOWN_TABLE_STATES:
+                raise
+            return False
+        return True
+
     def append(self, rows: DataFrame) -> None:
         """Insert ``rows`` from the executors, creating the table if it does not exist."""
         rows.write.format("jdbc").options(**self.connection_options()).mode("append").save()
+
+
+def _sql_state(error: AnalysisException | Py4JJavaError) -> str | None:
+    if isinstance(error, AnalysisException):
+        return error.getSqlState()
+    cause = error.java_exception
+    return cause.getSQLState() if "getSQLState" in dir(cause) else None

@@ -37,6 +37,28 @@ def _with_marked_object(messages: DataFrame, payload: Column, object_type: str)
     return parsed.withColumn("marked", strict_json.only_object(F.col("marked"), "event_ts"))
 
 
+def with_marked_values(
+    messages: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add ``marked``, null unless the payload is one object, and return its value for each key."""
+    parsed = _with_marked_object(
+        messages, F.col("payload"), f"struct<{ddl(dict.fromkeys(keys, 'string'))}>"
+    )
+    # Keys may differ only in case, which field names cannot.
+    places = {f"key_{place}": "string" for place in range(len(keys))}
+    renamed = parsed.withColumn("marked", F.col("marked").cast(f"struct<{ddl(places)}>"))
+    return renamed, {key: F.col("marked")[place] for key, place in zip(keys, places, strict=True)}
+
+
+def reason_to_refuse(malformed: Column) -> Column:
+    """Why a message with ``event_ts`` and ``event_time`` is unusable; null if it is usable."""
+    return (
+        F.when(malformed, "malformed")
+        .when(F.isnull("event_ts"), "missing_time")
+        .when(F.isnull("event_time"), "bad_time")
+    )
+
+
 def parse_events(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add the typed event fields to messages, in a batch or a stream. No payload raises an error.
 
@@ -63,13 +85,9 @@ def parse_events(messages: DataFrame, columns: Sequence[str] | None = None) -> D
         if kind == "string":
             values[column] = F.coalesce(typed, strict_json.value_text(F.col(marked)))
         else:
-            values[column] = F.expr(f"coalesce({typed}, try_cast({marked} AS {kind}))")
+            values[column] = F.coalesce(typed, strict_json.value_number(F.col(marked), kind))
             type_errors.append(f"{marked} IS NOT NULL AND {column} IS NULL")
-    reason = (
-        F.when(F.isnull("typed") & F.isnull("marked"), "malformed")
-        .when(F.isnull("event_ts"), "missing_time")
-        .when(F.isnull("event_time"), "bad_time")
-    )
+    reason = reason_to_refuse(F.isnull("typed") & F.isnull("marked"))
     timed = with_column_once(parsed.withColumns(values), "event_time", parse_iso_time("event_ts"))
     verdicts = {"has_type_error": F.expr(" OR ".join(type_errors)), "reason": reason}
     return timed.withColumns(time_features("event_time") | verdicts).drop("typed", "marked")
@@ -108,10 +126,12 @@ def payload_keys(messages: DataFrame) -> DataFrame:
 
 def event_payload(event_time: Column) -> Column:
     """An order line as one line of JSON that holds the event fields and nothing else."""
-    derived = {
-        "event_ts": iso_text(event_time),
-        "discount_ratio": F.bround(measures.discount_ratio(), SENT_RATIO_DECIMALS),
-    }
+    ratio = F.bround(measures.discount_ratio(), SENT_RATIO_DECIMALS)
+    return payload_of(event_ts=iso_text(event_time), discount_ratio=ratio)
+
+
+def payload_of(**derived: Column) -> Column:
+    """The JSON object of the event fields, each from ``derived`` or else from its column."""
     values = []
     for key, column, kind in EVENT_FIELDS:
         value = derived[column] if column in derived else F.col(column)

@@ -1,8 +1,8 @@
-"""Order CSV exports as numbered raw lines, so that a bad record keeps its exact text and place.
+"""Order CSV exports as raw lines, so that a bad record keeps its exact text and place.
 
-The lines come from Latin-1 files or from the ``order_export_lines`` table. Either way they have
-that table's columns and ``field_order``, which is null unless the header of their file lists the
-known fields in another order than the declared one.
+The lines come from Latin-1 files or from the ``order_export_lines`` table. Either way they have a
+``field_order``: null for the declared order of fields, the places of the declared fields if the
+file's header lists them in another order, and empty if the header does not name just these fields.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -12,75 +12,84 @@ from pyspark.sql import functions as F
 
 from latecast.functions.times import from_instant
 from latecast.operators.frames import broadcast_if_small
-from latecast.schemas import EXPORT_FIELDS, ORDER_EXPORT_LINES
+from latecast.schemas import EXPORT_FIELDS
 from latecast.session import checkpointed
+from latecast.sources import folders
 from latecast.sources.tables import require_table
 
 ENCODING = "ISO-8859-1"
 
-_BLOCK = ["file_path", "file_block_start"]
+# A first line that holds this many field names is a header, and no record.
+_TELLING_NAMES = 3
 
+_BLOCK = ["file_name", "block_start"]
 
-def field_order(header: Column) -> Column:
-    """Where each declared field stands in a header line, from 1, ignoring blanks and case.
 
-    Null, which means the declared order, also stands for a line that does not name all fields.
-    """
-    names = F.split(F.translate(F.trim(header), ascii_uppercase, ascii_lowercase), " *, *")
+def field_order(header: Column) -> Column:
+    """The ``field_order`` of a file with this first line, ignoring blanks, quotes and case."""
+    plain = F.translate(F.trim(header), f'{ascii_uppercase}"', ascii_lowercase)
+    names = F.split(plain, " *, *")
     declared = F.split(F.lit(",".join(name.lower() for name, _, _ in EXPORT_FIELDS)), ",")
-    reordered = (names != declared) & (F.sort_array(names) == F.sort_array(declared))
     places = F.transform(declared, lambda name: F.array_position(names, name).cast("int"))
-    return F.when(reordered, places)
+    is_header = (names[0] == declared[0]) | (
+        F.size(F.array_intersect(names, declared)) >= _TELLING_NAMES
+    )
+    return (
+        F.when((names == declared) | ~is_header, None)
+        .when(F.sort_array(names) == F.sort_array(declared), places)
+        .otherwise(F.array().cast("array<int>"))
+    )
 
 
-def with_field_order(lines: DataFrame) -> DataFrame:
-    """Add ``field_order`` to rows of ``order_export_lines``, by the first line of their file."""
-    reordered_files = (
-        lines.filter(F.col("line_no") == 1)
-        .groupBy("file_name")
-        .agg(F.min(field_order(F.col("line_text"))).alias("field_order"))
-        .dropna()
-    )
-    if n_files := reordered_files.count():
-        return lines.join(broadcast_if_small(reordered_files, n_files), "file_name", "left")
+def with_field_order(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+    """Add ``field_order`` by the ``first_lines`` of the files; by default those numbered 1."""
+    if first_lines is None:
+        first_lines = lines.filter(F.col("line_no") == 1)
+    order = F.min(field_order(F.col("line_text"))).alias("field_order")
+    unusual_files = checkpointed(first_lines.groupBy("file_name").agg(order).dropna())
+    if n_files := unusual_files.count():
+        return lines.join(broadcast_if_small(unusual_files, n_files), "file_name", "left")
     return lines.withColumn("field_order", F.lit(None).cast("array<int>"))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded lines with their file and block. Within a block, ``position`` counts up by one."""
+def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in and below ``folder``, which are read in parallel blocks.
+
+    ``file_name`` is the path below ``folder``, and ``exported_at`` the file's last change. Within
+    the block at ``block_start``, ``line_id`` counts up by one; ``numbered`` makes it final.
+    """
+    require_table(spark, folder)
+    above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folders.depth(spark, folder)}}}/(.+)"
+    encoded = F.regexp_extract("_metadata.file_path", above, 1)
+    below = F.nullif(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(""))
     # The text reader hands the bytes over unchanged, whatever their encoding.
-    content = F.expr(r"substr(binary(value), 1, octet_length(value) - int(endswith(value, '\r')))")
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        *(f"_metadata.{column}" for column in (*_BLOCK, "file_name")),
+    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.coalesce(below, "_metadata.file_name").alias("file_name"),
         from_instant(F.col("_metadata.file_modification_time")).alias("exported_at"),
-        F.monotonically_increasing_id().alias("position"),
-        F.decode(content, ENCODING).alias("line_text"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_id"),
+        "value",
     )
+    content = F.expr(r"substr(binary(value), 1, octet_length(value) - int(endswith(value, '\r')))")
+    text = F.decode(content, ENCODING).alias("line_text")
+    first_blocks = raw.filter(F.col("block_start") == 0).groupBy("file_name")
+    headers = first_blocks.agg(F.first("value").alias("value")).select("file_name", text)
+    return with_field_order(raw.select("*", text).drop("value"), headers)
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in and below ``folder``; ``exported_at`` is a file's last change.
+def numbered(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Give stored lines of a scan their ``line_no``, and a ``line_id`` that all scans agree on.
 
-    A large file is still read in parallel blocks. One summary row per block then gives the header
-    of its file and the number of its first line.
+    How a scan cuts files into blocks depends on the executors at hand, so the blocks are counted
+    in ``all_lines`` as they were stored from the same scan.
     """
-    require_table(spark, folder)
-    # How a scan cuts files into blocks depends on the executors at hand, so there is only one scan.
-    lines = checkpointed(_scan(spark, folder))
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("n_lines"),
-        F.max("position").alias("last_position"),
-        F.min_by("line_text", "position").alias("first_line"),
+    blocks = all_lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("n_lines"), F.max("line_id").alias("last_id")
     )
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    shift = F.sum("n_lines").over(so_far) - F.col("last_position")
-    order = F.first(field_order(F.col("first_line"))).over(so_far)
-    layout = checkpointed(blocks.select(*_BLOCK, shift.alias("shift"), order.alias("field_order")))
-    line_no = F.col("position") + F.col("shift")
-    # The id depends on file name and line number alone, so it is the same in every run.
+    so_far = Window.partitionBy("file_name").orderBy("block_start")
+    shift = F.sum("n_lines").over(so_far) - F.col("last_id")
+    layout = checkpointed(blocks.select(*_BLOCK, shift.alias("shift")))
+    line_no = F.col("line_id") + F.col("shift")
     line_id = F.shiftleft(F.crc32(F.col("file_name").cast("binary")), 31) + line_no
-    return (
-        lines.join(broadcast_if_small(layout, layout.count()), _BLOCK)
-        .withColumns({"line_id": line_id, "line_no": line_no.cast("int")})
-        .select(*ORDER_EXPORT_LINES, "field_order")
-    )
+    placed = lines.join(broadcast_if_small(layout, layout.count()), _BLOCK)
+    return placed.withColumns({"line_id": line_id, "line_no": line_no.cast("int")}).drop("shift")

@@ -2,17 +2,32 @@
 
 Output is written under a hidden name and renamed when it is complete, so a stopped job never
 leaves a half-written table in sight. Replacing a table or model adds a numbered version beside
-the old one, which running readers can finish with. No data is ever deleted.
+the old one, which running readers can finish with. A folder is deleted only by the process that
+made it, so no mistaken location can cost data.
 """
 
+import re
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from latecast.errors import LatecastError
 
 _VERSION_DIGITS = 8
+# Spark's readers pass over names that start with an underscore.
+_STAGING_PREFIX = "_staging-"
+
+_made_here: set[str] = set()
+
+
+class Usage(NamedTuple):
+    n_files: int
+    n_bytes: int
 
 
 def _locate(spark: SparkSession, location: str):
@@ -36,6 +51,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of names in the absolute path of a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
+def usage(spark: SparkSession, folder: str) -> Usage:
+    file_system, path = _locate(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     """The entries of ``folder`` that match a glob pattern, sorted by name."""
     if not is_folder(spark, folder):
@@ -58,18 +85,60 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
     # A rename that loses a race for the name ends up inside the winner's folder.
     if not moved or exists(spark, f"{target}/{source_path.getName()}"):
         raise LatecastError(f"Could not commit {target}; is another job writing there?")
-
-
-def _staging_path(parent: str) -> str:
-    """A new name that Spark's readers pass over, because it starts with an underscore."""
-    return f"{parent}/_staging-{uuid.uuid4().hex}"
+    if source_path.toString() in _made_here:
+        _made_here.remove(source_path.toString())
+        _made_here.add(target_path.toString())
+
+
+def remove_own(spark: SparkSession, locations: Iterable[str]) -> list[str]:
+    """Delete those of the folders that this process has made, and return the others."""
+    others = []
+    for location in locations:
+        file_system, path = _locate(spark, location)
+        if path.toString() in _made_here:
+            file_system.delete(path, True)
+            _made_here.discard(path.toString())
+        else:
+            others.append(location)
+    return others
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, hidden location in ``parent``. What is not moved away from it goes with the block."""
+    location = f"{parent}/{_STAGING_PREFIX}{uuid.uuid4().hex}"
+    _made_here.add(_locate(spark, location)[1].toString())
+    try:
+        yield location
+    finally:
+        remove_own(spark, [location])
+
+
+def abandoned_writes(spark: SparkSession, folder: str, idle: timedelta) -> list[str]:
+    """The staging folders that killed jobs have left in ``folder`` at least ``idle`` ago."""
+    before = (time.time() - idle.total_seconds()) * 1000
+    found = _matches(spark, folder, f"{_STAGING_PREFIX}*")
+    return [f"{folder}/{s.getPath().getName()}" for s in found if s.getModificationTime() < before]
 
 
 def commit_folder(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:
     """Let ``write`` fill a hidden folder, then give that folder the name ``target``."""
-    staging = _staging_path(target.rsplit("/", 1)[0])
-    write(staging)
-    move_folder(spark, staging, target)
+    with staging(spark, target.rsplit("/", 1)[0]) as location:
+        write(location)
+        move_folder(spark, location, target)
+
+
+def date_in_order(spark: SparkSession, folder: str, milliseconds: Iterator[int]) -> None:
+    """Give the files that Spark has written to ``folder`` rising times, in the order of rows."""
+
+    def place(status) -> list[int]:
+        return list(
+            map(int, re.match(r"part-(\d+).*c(\d+)\.", status.getPath().getName()).groups())
+        )
+
+    file_system, _ = _locate(spark, folder)
+    for status in sorted(_matches(spark, folder, "part-*"), key=place):
+        file_system.setTimes(status.getPath(), next(milliseconds), -1)
 
 
 def latest_version(spark: SparkSession, folder: str) -> int:
@@ -97,19 +166,3 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], object]) ->
     target = next_version_path(spark, folder)
     commit_folder(spark, target, write)
     return target
-
-
-def publish_parts(
-    spark: SparkSession, folder: str, pattern: str, write: Callable[[str], object]
-) -> None:
-    """Commit each subfolder that ``write`` produces as the next version of its namesake.
-
-    One write thus renews some parts of a table, named by ``pattern``, and leaves the others alone.
-    """
-    staging = _staging_path(folder)
-    write(staging)
-    for part in names_in(spark, staging, pattern):
-        move_folder(spark, f"{staging}/{part}", next_version_path(spark, f"{folder}/{part}"))
-    # The staging folder was made by this call, and all its data has been moved out.
-    file_system, emptied = _locate(spark, staging)
-    file_system.delete(emptied, True)

@@ -1,5 +1,7 @@
 """Other sources of order events, brought into the layout of the ``order_events`` table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from latecast.sources.tables import batch_size_options, require_table
 # A Kafka message id holds the offset in this many low bits, and the partition above them.
 _OFFSET_BITS = 48
 
+# A new checkpoint starts with all that the topic holds, and works it off in steps.
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000000"}
+
 
 def stream_json_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -36,3 +41,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").try_cast("bigint").alias("order_item_id"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The topic that ``options`` subscribe to. This needs Spark's Kafka connector."""
+    reader = spark.readStream.format("kafka").options(**_KAFKA_DEFAULTS | dict(options))
+    return from_kafka_records(reader.load())

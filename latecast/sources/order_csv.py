@@ -14,7 +14,14 @@ from latecast.schemas import EXPORT_FIELDS, ORDER_LINES, ddl
 
 HEADER_START = "Type,"
 KEY_COLUMNS = ("order_id", "order_item_id")
-REJECT_COLUMNS = ("line_id", "file_name", "line_no", "line_text", "reason", "bad_column")
+REJECTS = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "line_no": "int",
+    "line_text": "string",
+    "reason": "string",
+    "bad_column": "string",
+}
 
 _FILE_SCHEMA = {column: kind for _, column, kind in EXPORT_FIELDS}
 _TEXT_SCHEMA = dict.fromkeys(_FILE_SCHEMA, "string")
@@ -43,15 +50,18 @@ def _good_field(column: str, kind: str) -> str:
 _GOOD_RECORD = r"\A" + ",".join(_good_field(*field) for field in _FILE_SCHEMA.items()) + r"\z"
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Skip headers and empty lines, and add ``record``: the text with its fields as declared."""
+def _is_record() -> Column:
+    return (F.col("line_text") != "") & ~F.col("line_text").startswith(HEADER_START)
+
+
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Add ``record``: the text with its fields as declared, or none under an unknown header."""
     text = F.col("line_text")
     as_found = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     as_declared = F.transform("field_order", lambda place: F.element_at(as_found, place))
     can_reorder = F.isnotnull("field_order") & text.rlike(_WHOLE_RECORD)
     record = F.when(can_reorder, F.array_join(as_declared, ",")).otherwise(text)
-    records = lines.filter((text != "") & ~text.startswith(HEADER_START))
-    return spread_if_small(records, "line_id").withColumn("record", record)
+    return spread_if_small(lines, "line_id").withColumn("record", record)
 
 
 def _with_fields(records: DataFrame, wanted: Column, schema: Mapping[str, str]) -> DataFrame:
@@ -62,7 +72,8 @@ def _with_fields(records: DataFrame, wanted: Column, schema: Mapping[str, str])
 
 def text_records(lines: DataFrame) -> DataFrame:
     """The records whose quotes close and that have the right number of fields, all as text."""
-    split = _with_fields(_records(lines), F.col("record").rlike(_WHOLE_RECORD), _TEXT_SCHEMA)
+    records = _with_record(lines.filter(_is_record()))
+    split = _with_fields(records, F.col("record").rlike(_WHOLE_RECORD), _TEXT_SCHEMA)
     return split.filter(F.isnotnull("fields")).select("fields.*")
 
 
@@ -78,7 +89,9 @@ def _with_fault(records: DataFrame) -> DataFrame:
         bad_column = f"'{column}'" if column else "string(NULL)"
         return f"WHEN {condition} THEN struct('{reason}' AS reason, {bad_column} AS bad_column)"
 
-    faults = [fault_if("fields IS NULL", "bad_shape")]
+    faults = [
+        fault_if("size(field_order) = 0", "bad_header"), fault_if("fields IS NULL", "bad_shape")
+    ]
     faults += [fault_if(f"fields.{key} IS NULL", "missing_key", key) for key in KEY_COLUMNS]
     for column, kind in _FILE_SCHEMA.items():
         if kind != "string":
@@ -92,17 +105,36 @@ def _with_fault(records: DataFrame) -> DataFrame:
     return with_column_once(_with_fields(screened, to_examine, _TEXT_SCHEMA), "fault", fault)
 
 
-def accepted(lines: DataFrame, *extra: str) -> DataFrame:
-    """The good records as typed order lines, with any ``extra`` columns of their raw line."""
-    good = _with_fault(_records(lines)).filter(F.isnull("fault"))
-    typed = _with_fields(good, F.lit(True), _FILE_SCHEMA)
-    return typed.selectExpr(*(f"fields.{column}" for column in ORDER_LINES), *extra)
+def screened(lines: DataFrame) -> DataFrame:
+    """Every line with its ``outcome`` and a ``line_hash``, from one look at its text.
 
+    An 'accepted' line has the columns of an order line. A 'rejected' one keeps its ``line_text``
+    and has a ``reason``: 'bad_header', 'bad_shape', or 'missing_key' or 'bad_number' with the
+    ``bad_column``. Headers and empty lines are 'skipped'.
+    """
+    good, bad = _is_record() & F.isnull("fault"), _is_record() & F.isnotnull("fault")
+    typed = _with_fields(_with_fault(_with_record(lines)), good, _FILE_SCHEMA)
+    return typed.select(
+        *(column for column in lines.columns if column not in ("line_text", "field_order")),
+        F.xxhash64("line_text").alias("line_hash"),
+        F.when(bad, F.col("line_text")).alias("line_text"),
+        "fault.*",
+        "fields.*",
+        F.when(good, "accepted").when(bad, "rejected").otherwise("skipped").alias("outcome"),
+    )
 
-def rejected(lines: DataFrame) -> DataFrame:
-    """The other records with their place, raw text and first fault.
 
-    ``reason`` is 'bad_shape', 'missing_key' or 'bad_number'; ``bad_column`` names the field.
-    """
-    faulty = _with_fault(_records(lines)).filter(F.isnotnull("fault"))
-    return faulty.select("*", "fault.*").select(*REJECT_COLUMNS)
+def records_among(screened_lines: DataFrame, *extra: str) -> DataFrame:
+    """The accepted ones of ``screened`` lines as order lines, with any ``extra`` columns."""
+    return screened_lines.filter(F.col("outcome") == "accepted").selectExpr(*ORDER_LINES, *extra)
+
+
+def rejects_among(screened_lines: DataFrame) -> DataFrame:
+    """The rejected ones of ``screened`` lines with their place, raw text and first fault."""
+    return screened_lines.filter(F.col("outcome") == "rejected").select(*REJECTS)
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """What ``rejects_among`` would find in raw lines, without parsing the good records."""
+    faulty = _with_fault(_with_record(lines.filter(_is_record()))).filter(F.isnotnull("fault"))
+    return faulty.select("*", "fault.*").select(*REJECTS)

@@ -4,6 +4,7 @@ A location is a Parquet file or folder, a folder of versions written by ``write_
 ``catalog:<name>`` for a table in Spark's catalog, or a ``DatabaseTable``.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -13,8 +14,11 @@ from latecast.errors import MissingInputError
 from latecast.schemas import TABLES, Schema, ddl
 from latecast.session import concurrently
 from latecast.sources import folders
+from latecast.sources.batch_table import BatchTable
 from latecast.sources.database import DatabaseTable
 
+logger = logging.getLogger(__name__)
+
 Location = str | DatabaseTable
 
 CATALOG_PREFIX = "catalog:"
@@ -41,9 +45,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def require_table(spark: SparkSession, location: str) -> None:
+def require_table(spark: SparkSession, location: Location) -> None:
     """Stop with a clear message unless there is a table at ``location``."""
-    if location.startswith(CATALOG_PREFIX):
+    if isinstance(location, DatabaseTable):
+        found = location.exists(spark)
+    elif location.startswith(CATALOG_PREFIX):
         found = spark.catalog.tableExists(location.removeprefix(CATALOG_PREFIX))
     else:
         found = folders.exists(spark, location)
@@ -55,12 +61,15 @@ def read_table(
     spark: SparkSession, location: Location, schema: Schema, file_format: str = "parquet"
 ) -> DataFrame:
     """The current content of a table. Catalog and database tables bring their own schema."""
+    require_table(spark, location)
     if isinstance(location, DatabaseTable):
         return location.read(spark)
-    require_table(spark, location)
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    return _read_files(spark, folders.current_path(spark, location), schema, file_format)
+    path = folders.current_path(spark, location)
+    if file_format == "parquet" and folders.is_folder(spark, path):
+        return BatchTable(spark, path).read(schema)
+    return _read_files(spark, path, schema, file_format)
 
 
 def stream_table(
@@ -75,6 +84,8 @@ def stream_table(
     if not folders.is_folder(spark, path):
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
+    elif (last := BatchTable(spark, path).last_merged()) >= 0:
+        logger.warning("A stream may miss batches up to %d of %s, which are merged.", last, path)
     return reader.schema(ddl(schema)).parquet(path)
 
 

@@ -1,6 +1,5 @@
 """Jobs that keep the tables of downstream readers free of copies and outdated versions."""
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,8 @@ from pyspark.sql import functions as F
 
 from latecast.functions.times import parse_iso_time
 from latecast.operators.dashboard import STATE_KEY, STATE_ORDER, window_states
-from latecast.operators.frames import literal_rows, newest_per_key
-from latecast.schemas import FEATURE_TYPES, ddl
-from latecast.session import cached
-from latecast.sources import folders
+from latecast.schemas import FEATURE_TYPES
+from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.tables import Location
 from latecast.streaming.copies import without_copies
 from latecast.streaming.runner import Stream, StreamRun, run_streams
@@ -48,32 +45,21 @@ def deliver_predictions(predictions: DataFrame, table: Location, run: StreamRun)
     run_streams(predictions.sparkSession, run, stream)
 
 
-def read_window_states(
-    spark: SparkSession, table: str, days: Iterable[str] | None = None
-) -> DataFrame:
-    """The current row of each window and market, for all days or the given ISO dates."""
-    names = folders.names_in(spark, table, "day=*") if days is None else (f"day={d}" for d in days)
-    day_folders = [f"{table}/{name}" for name in names]
-    versions = {folder: folders.latest_version(spark, folder) for folder in day_folders}
-    paths = [folders.version_path(day, version) for day, version in versions.items() if version]
-    if not paths:
-        return literal_rows(spark, [], WINDOW_STATES)
-    return spark.read.schema(ddl(WINDOW_STATES)).parquet(*paths)
+def window_state_table(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, table, WINDOW_STATES, STATE_KEY, STATE_ORDER)
+
+
+def read_window_states(spark: SparkSession, table: str) -> DataFrame:
+    """The current row of each window and market."""
+    return window_state_table(spark, table).read()
 
 
 def upsert_window_states(log_rows: DataFrame, table: str) -> None:
-    """Merge rows of the aggregate log into the table of current states.
+    """Merge rows of the aggregate log into the table of current states, writing only the changes.
 
-    The table has a versioned folder per day, and only the days that the rows touch are read and
-    rewritten. The newest version of a window always wins, so repeating or reordering is harmless.
+    The newest version of a window always wins, so repeating or reordering is harmless.
     """
-    spark = log_rows.sparkSession
-    day = F.col("window_start").cast("date").cast("string").alias("day")
-    with cached(window_states(log_rows)) as incoming:
-        days = [row.day for row in incoming.select(day).distinct().collect()]
-        candidates = read_window_states(spark, table, days).unionByName(incoming)
-        merged = newest_per_key(candidates, STATE_KEY, STATE_ORDER).select("*", day)
-        folders.publish_parts(spark, table, "day=*", merged.write.partitionBy("day").parquet)
+    window_state_table(log_rows.sparkSession, table).upsert(window_states(log_rows))
 
 
 def maintain_window_states(log: DataFrame, table: str, run: StreamRun) -> None:

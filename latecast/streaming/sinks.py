@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from latecast.session import cached
 from latecast.sources import folders
+from latecast.sources.batch_table import BatchTable
 from latecast.sources.database import DatabaseTable
 from latecast.sources.tables import Location, write_files
 
@@ -19,7 +20,7 @@ def append_batch(batch: DataFrame, batch_id: int, table: str, id_column: str = "
     """Commit a batch as the partition ``<id_column>=<batch_id>`` of a table, unless it is there."""
     spark = batch.sparkSession
     partition = f"{table}/{id_column}={batch_id}"
-    if folders.exists(spark, partition):
+    if folders.exists(spark, partition) or batch_id <= BatchTable(spark, table).last_merged():
         # The batch must still be computed, or the state that it updates would not advance.
         batch.write.format("noop").mode("append").save()
     else:

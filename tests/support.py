@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -99,6 +100,23 @@ def is_near_quantile(value: float, values: Iterable[float], quantile: float) ->
     return first <= last and first - slack <= target <= last + slack
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Change a setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def use_tiny_batches(monkeypatch, rows: int) -> None:
+    """Make every micro-batch of a replay a single file of at most ``rows`` rows."""
+    monkeypatch.setattr("latecast.streaming.replay.ROWS_PER_FILE", rows)
+    monkeypatch.setattr("latecast.sources.tables.BATCH_BYTES_PER_CORE", 1)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

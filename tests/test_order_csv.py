@@ -1,6 +1,7 @@
 """Loading and merging order CSV files. The records and their faults are made up for the tests."""
 
 import os
+from collections import Counter
 from datetime import datetime
 from itertools import permutations
 
@@ -8,12 +9,14 @@ import pytest
 
 from latecast.errors import MissingInputError
 from latecast.jobs import ingest
+from latecast.plans import exports
 from latecast.schemas import EXPORT_FIELDS, ORDER_EXPORT_LINES, ORDER_LINES
 from latecast.sources import order_csv
-from latecast.sources.export_files import read_export_lines, with_field_order
+from latecast.sources.export_files import with_field_order
 from latecast.sources.order_table import OrderTable
+from latecast.sources.tables import load, read_table
 from tests.samples import HEADER, csv_record, export_file, order_line
-from tests.support import assert_same_rows, by_key, frame, write_parquet
+from tests.support import assert_same_rows, by_key, frame, setting, write_parquet
 
 
 def _write_csv(path, texts, line_end="\n") -> str:
@@ -63,23 +66,36 @@ def test_each_fault_is_named(spark):
     records = with_field_order(frame(spark, ORDER_EXPORT_LINES, lines))
     rejects = order_csv.rejected(records).collect()
     assert {row.line_text: (row.reason, row.bad_column) for row in rejects} == expected
-    assert order_csv.accepted(records).count() == 1
+    screened = order_csv.screened(records)
+    assert sorted(order_csv.rejects_among(screened).collect()) == sorted(rejects)
+    outcomes = dict(screened.groupBy("outcome").count().collect())
+    assert outcomes == {"skipped": 1, "accepted": 1, "rejected": len(expected)}
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    sizes = {"long.csv": 3000, "short.csv": 5}
+def test_lines_are_numbered_across_blocks_and_told_apart_across_folders(spark, tmp_path):
+    sizes, inbox = {"long.csv": 3000, "01/orders.csv": 5, "0 2+/orders.csv": 5}, tmp_path / "in box"
     for name, size in sizes.items():
-        _write_csv(tmp_path / name, [f"line {number}" for number in range(1, size + 1)])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        lines = read_export_lines(spark, str(tmp_path))
-        assert lines.rdd.getNumPartitions() > 10
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    # A new scan would cut the files differently by now, as it does when executors come or go.
-    rows = by_key(lines.select("line_id", "line_no", "line_text"), "line_id").values()
-    assert len(rows) == sum(sizes.values())
+        _write_csv(inbox / name, [f"line {number}" for number in range(1, size + 1)])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        loaded = ingest.load_exports(spark, str(inbox), str(tmp_path / "out"))
+    rows = by_key(loaded.quarantine, "line_id").values()
+    assert Counter(row.file_name for row in rows) == sizes
     assert all(row.line_text == f"line {row.line_no}" for row in rows)
+    assert loaded.order_lines.isEmpty()
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == [
+        "order_lines", "quarantine"
+    ]
+
+
+def test_a_partly_unknown_header_puts_no_value_into_a_wrong_column(spark, tmp_path):
+    header = HEADER.replace("Latitude,Longitude", "Longitude,Latitude").replace(
+        "Order City", "Town"
+    )
+    folder = _write_csv(tmp_path / "in" / "orders.csv", [header, csv_record(order_line(1))])
+    loaded = ingest.load_exports(spark, folder, str(tmp_path / "out"))
+    assert loaded.order_lines.isEmpty()
+    assert loaded.quarantine.select("line_no", "reason").collect() == [(2, "bad_header")]
+    assert ingest.summarize_sales(spark, folder, str(tmp_path / "sales")).isEmpty()
 
 
 def test_fields_are_assigned_by_the_header_of_their_file(spark, tmp_path):
@@ -169,3 +185,25 @@ def test_the_merge_job_prefers_the_newer_file_and_feeds_other_jobs(spark, tmp_pa
     ingest.merge_exports(spark, folder, table, history)
     current = ingest.read_order_lines(spark, table).collect()
     assert_same_rows(current, [_as_row(order_line(1, market="a.csv"))])
+    # A fresh copy of the older file is still the older export.
+    again = _write_csv(
+        tmp_path / "again" / "b.csv", [HEADER, csv_record(order_line(1, market="b.csv"))]
+    )
+    assert ingest.merge_exports(spark, again, table).first().market == "a.csv"
+
+
+def test_rejects_accumulate_and_a_repeated_merge_writes_nothing(spark, tmp_path, generated_tables):
+    lines = with_field_order(load(spark, generated_tables, "order_export_lines"))
+    table = OrderTable(spark, str(tmp_path))
+    table.create(load(spark, generated_tables, "order_lines"))
+    for half in (0, 1):
+        ingest.upsert_export_lines(table, lines.filter(f"line_id % 2 = {half}"))
+    files = sorted(tmp_path.rglob("*"))
+    ingest.upsert_export_lines(table, lines)
+    assert sorted(tmp_path.rglob("*")) == files
+    stored = read_table(spark, f"{tmp_path}/quarantine", order_csv.REJECTS).select(
+        *order_csv.REJECTS
+    )
+    assert_same_rows(
+        stored.collect(), exports.export_reject_report(spark, generated_tables).collect()
+    )

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from latecast.errors import LatecastError, MissingInputError
 from latecast.session import shared_folder, work_folder
@@ -72,6 +73,18 @@ def test_a_database_table_does_not_print_its_credentials():
     assert "sesame" not in repr(table)
 
 
+@pytest.mark.parametrize(
+    ("state", "error"), [("42P01", MissingInputError), ("28000", Py4JJavaError)]
+)
+def test_only_an_unknown_database_table_is_reported_as_missing(spark, state, error):
+    class Refusing(DatabaseTable):
+        def read(self, spark):
+            raise Py4JJavaError("load", spark._jvm.java.sql.SQLException("refused", state))
+
+    with pytest.raises(error):
+        read_table(spark, Refusing("jdbc:none", "scores"), IDS)
+
+
 def _session(master: str, settings: dict) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
