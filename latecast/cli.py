@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from latecast.errors import LatecastError
-from latecast.jobs import explore, ingest, monitor, score, stream, train, validate
+from latecast.jobs import clean, explore, ingest, monitor, promote, score, stream, train, validate
 from latecast.plans.catalog import run_query
 from latecast.schemas import PERSONAL_COLUMNS
 from latecast.session import get_session
@@ -30,6 +30,7 @@ COMMANDS: Mapping[str, Callable] = {
     "build-features": explore.build_feature_table,
     "train": train.train_model,
     "train-prototype": train.train_prototype,
+    "promote": promote.promote_model,
     "model-info": train.training_records,
     "explain": train.explain_model,
     "score-requests": score.score_requests,
@@ -45,43 +46,64 @@ COMMANDS: Mapping[str, Callable] = {
     "event-features": stream.extract_event_features,
     "quarantine": stream.quarantine_events,
     "archive": stream.archive_events,
+    "upgrade": stream.upgrade_events,
     "deduplicate": stream.deduplicate_events,
     "monitor-lag": stream.monitor_lag,
     "monitor-accuracy": stream.monitor_accuracy,
+    "settle": stream.settle_predictions,
     "deliver": stream.deliver_predictions,
     "window-updates": stream.publish_window_updates,
     "closed-windows": stream.publish_closed_windows,
     "window-states": stream.maintain_window_states,
+    "clean": clean.clean_stores,
     "query": run_query,
 }
 
 # A parameter means the same in every job that has it.
 OPTION_HELP = {
     "as_of": "the ISO time to check; now by default",
-    "compact": "fold all changes into a new base afterwards",
+    "batch_tables": "folders that streams append to, such as served predictions",
+    "candidate_folder": "folder of the retrained model",
+    "compact": "fold all changes into the history afterwards",
     "cross_validate": "measure the forest on three folds before refitting it",
     "cutoff": "the ISO time from which orders are replayed and not learned from",
     "data_dir": "folder with one <table>.parquet per table",
+    "database_predictions": "database:<file> of a table that also gets the predictions",
+    "database_window_log": "database:<file> of a table that gets the window log",
     "exports": "folder of order CSV files",
     "fail_on_empty_log": "end with an error if the aggregate log is empty",
     "features": "the columns to use; the 17 known at order time by default",
+    "held_out": "table of order lines that neither model has learned from",
     "history": "order lines to start a new table from",
     "horizon": "how long an event is remembered, e.g. '12 hours'; for good by default",
     "json_lines": "the source holds text files with one JSON event per line",
     "lateness": "how long a window waits for late events, e.g. '10 minutes'",
+    "ledger": "folder of the settled and waiting predictions",
     "model_folder": "folder of the saved model and its versions",
     "name": "name of the query",
     "order_lines": "table of order lines",
+    "order_table": "folder of the order table that exports are merged into",
     "outcomes": "table of delivery outcomes",
     "outcomes_format": "parquet, json or csv",
     "output": "where to write the result",
     "predictions": "table of stored predictions",
     "requests": "table of orders to score",
     "sample_fraction": "share of the training lines to use, for quick experiments",
-    "source": "folder that messages arrive in",
+    "source": "folder that messages arrive in, or kafka:<file> with the source's options",
+    "spare_batches": "how many of the newest batches stay as they are, for streams that follow",
     "table": "folder of the order table to upsert into",
     "tune": "compare four forest sizes and keep the best",
     "window_log": "the aggregate log of the live job",
+    "window_states": "folder of the current window states",
+}
+
+# The options of every streaming job, by their field in ``StreamRun``.
+RUN_OPTIONS = {
+    "checkpoint": {"required": True, "help": "shared folder to resume from"},
+    "interval": {"help": "keep running, e.g. every '10 seconds'"},
+    "progress_log": {"help": "folder in which every batch of this job is recorded"},
+    "state_partitions": {"type": int, "help": "partitions of the state, fixed by the first start"},
+    "keep_batches": {"type": int, "help": "merge all but so many batch folders while running"},
 }
 
 DATABASE_PREFIX = "database:"
@@ -94,6 +116,10 @@ def parse_location(text: str) -> Location:
     """``database:<file>`` names a JSON file of JDBC options, so no password stands in a command."""
     if not text.startswith(DATABASE_PREFIX):
         return text
+    return parse_database_table(text)
+
+
+def parse_database_table(text: str) -> DatabaseTable:
     options = json.loads(Path(text.removeprefix(DATABASE_PREFIX)).read_text())
     return DatabaseTable(options.pop("url"), options.pop("dbtable"), options)
 
@@ -113,7 +139,9 @@ def parse_setting(text: str) -> tuple[str, str]:
 # How an option is read, by the type of its parameter; any other is plain text.
 _OPTION_SETTINGS = {
     bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
     float: {"type": float},
+    DatabaseTable | None: {"type": parse_database_table},
     datetime: {"type": parse_utc_time},
     datetime | None: {"type": parse_utc_time},
     Location: {"type": parse_location},
@@ -126,9 +154,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         if parameter.annotation is StreamRun:
-            command.add_argument("--checkpoint", required=True, help="shared folder to resume from")
-            command.add_argument("--interval", help="keep running, e.g. every '10 seconds'")
-            command.add_argument("--progress-log", help="folder in which every batch is recorded")
+            for name, settings in RUN_OPTIONS.items():
+                command.add_argument(f"--{name.replace('_', '-')}", **settings)
         else:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -170,7 +197,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     job, settings = options.pop("job"), dict(options.pop("conf") or ())
     if "checkpoint" in options:
-        options["run"] = StreamRun(*map(options.pop, ("checkpoint", "interval", "progress_log")))
+        options["run"] = StreamRun(**{name: options.pop(name) for name in RUN_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("latecast").setLevel(logging.INFO)
     try:

@@ -1,20 +1,30 @@
 """The streaming jobs, reading their source from a location.
 
 A source of messages is a table in the layout of ``order_events`` that grows by new files or,
-with ``json_lines``, a folder of text files with one event per line. For any other source, such as
-Kafka, pass its DataFrame to the functions in ``latecast.streaming``.
+with ``json_lines``, a folder of text files with one event per line. ``kafka:<file>`` names a
+JSON file with the options of Spark's Kafka source. For any other source, pass its DataFrame to the
+functions in ``latecast.streaming``.
 """
 
+import json
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.schemas import ORDER_EVENTS, RISK_WINDOW_LOG, STREAM_PREDICTIONS
-from latecast.sources.messages import stream_json_lines
+from latecast.jobs.ingest import read_order_lines
+from latecast.schemas import DELIVERY_OUTCOMES, ORDER_EVENTS, RISK_WINDOW_LOG, STREAM_PREDICTIONS
+from latecast.sources.database import DatabaseTable
+from latecast.sources.messages import stream_json_lines, stream_kafka
 from latecast.sources.tables import Location, stream_table
-from latecast.streaming import intake, live, monitors, serving, windows
+from latecast.streaming import intake, live, monitors, serving, settlement, upgrade, windows
 from latecast.streaming.runner import StreamRun
 
+KAFKA_PREFIX = "kafka:"
+
 
 def _messages(spark: SparkSession, source: str, json_lines: bool) -> DataFrame:
+    if source.startswith(KAFKA_PREFIX):
+        return stream_kafka(spark, json.loads(Path(source.removeprefix(KAFKA_PREFIX)).read_text()))
     if json_lines:
         return stream_json_lines(spark, source)
     return stream_table(spark, source, ORDER_EVENTS)
@@ -28,10 +38,35 @@ def score_live(
     run: StreamRun,
     json_lines: bool = False,
     lateness: str | None = None,
+    database_predictions: DatabaseTable | None = None,
+    database_window_log: DatabaseTable | None = None,
 ) -> None:
     """Score order events, quarantine broken ones, and log the mean risk per minute and market."""
     messages = _messages(spark, source, json_lines)
-    live.run_live_job(messages, model_folder, live.LiveTables(output), run, lateness)
+    tables = live.LiveTables(output, database_predictions, database_window_log)
+    live.run_live_job(messages, model_folder, tables, run, lateness)
+
+
+def upgrade_events(
+    spark: SparkSession,
+    source: str,
+    order_lines: str,
+    output: str,
+    run: StreamRun,
+    json_lines: bool = False,
+) -> None:
+    """Rewrite messages of other layouts in the current event schema, for the live job to read."""
+    messages = _messages(spark, source, json_lines)
+    upgrade.upgrade_messages(messages, read_order_lines(spark, order_lines), output, run)
+
+
+def settle_predictions(
+    spark: SparkSession, predictions: str, outcomes: str, ledger: str, run: StreamRun
+) -> DataFrame:
+    """Settle each prediction when its outcome arrives, however much later, and report accuracy."""
+    scored = stream_table(spark, predictions, STREAM_PREDICTIONS)
+    delivered = stream_table(spark, outcomes, DELIVERY_OUTCOMES)
+    return settlement.settle_predictions(scored, delivered, settlement.Ledger(spark, ledger), run)
 
 
 def extract_event_features(
@@ -60,7 +95,7 @@ def deduplicate_events(
     spark: SparkSession, source: str, output: str, run: StreamRun, horizon: str | None = None
 ) -> None:
     """Pass on each usable event once, however often it is sent."""
-    intake.suppress_resent(stream_table(spark, source, ORDER_EVENTS), output, run, horizon)
+    intake.suppress_resent(_messages(spark, source, json_lines=False), output, run, horizon)
 
 
 def monitor_lag(

@@ -1,5 +1,6 @@
 """Validating predictions against deliveries, and replaying history through the live scorer."""
 
+import logging
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from latecast.sources.tables import Location, read_table, stream_table, write_re
 from latecast.streaming.live import LiveTables, score_messages
 from latecast.streaming.runner import StreamRun
 
+logger = logging.getLogger(__name__)
+
 # The validation report lists this many of the latest predictions.
 LISTED_PREDICTIONS = 10
 
@@ -46,6 +49,8 @@ def _write_validation_reports(
         },
         output,
     )
+    if not reports["summary"].first().n_predictions:
+        logger.warning("No prediction was found to validate; is the live job running?")
     classes = metrics.classification_report(reports["summary"])
     return reports | write_reports({"classes": classes}, output)
 

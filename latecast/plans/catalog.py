@@ -13,6 +13,7 @@ from latecast.plans import (
     orders,
     preparation,
     profiling,
+    stores,
     streams,
     validation,
 )
@@ -20,7 +21,17 @@ from latecast.sources.tables import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (exports, orders, profiling, preparation, models, validation, monitoring, streams)
+_MODULES = (
+    exports,
+    orders,
+    profiling,
+    preparation,
+    models,
+    validation,
+    monitoring,
+    streams,
+    stores,
+)
 
 
 def named_queries() -> dict[str, Query]:

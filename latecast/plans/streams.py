@@ -2,10 +2,12 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from latecast.functions.times import time_literal
+from latecast.functions.times import parse_iso_time, time_literal
 from latecast.ml.store import save_model
 from latecast.ml.training import standard_model
 from latecast.operators.dashboard import window_states
@@ -14,16 +16,21 @@ from latecast.plans.models import saved_standard_model
 from latecast.plans.validation import TRAINING_CUTOFF
 from latecast.schemas import RISK_WINDOW_LOG
 from latecast.session import concurrently, work_folder
-from latecast.sources.tables import load, load_stream, read_table, table_path
-from latecast.streaming import intake, live, monitors, serving, windows
+from latecast.sources import folders
+from latecast.sources.tables import load, load_stream, read_table, stream_table, table_path
+from latecast.streaming import intake, live, monitors, serving, settlement, upgrade, windows
 from latecast.streaming.progress import read_progress
 from latecast.streaming.replay import even_cuts, replay
 from latecast.streaming.runner import StreamRun
 
 # When the retrained model takes over.
 ROLLOVER_TIME = datetime(2025, 4, 1, 12)
-# In how many stretches a table is replayed where its order of arrival matters.
+# In how many runs of its job a table is replayed; each takes as many micro-batches as it needs.
 REPLAY_STRETCHES = 2
+# How long the bounded deduplication remembers an event.
+RESEND_HORIZON = "1 hour"
+# The predictions before this time reach the ledger ahead of all outcomes.
+FIRST_SETTLEMENT_TIME = datetime(2025, 4, 1, 12)
 
 
 def _new_run(
@@ -67,6 +74,46 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("order_item_id", "payload", "event_time", "message_id")
 
 
+def stream_event_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable messages that are no copy of one let through within an hour of their arrival."""
+    table, run = _new_run(spark, "recent-events")
+    events = load(spark, data_dir, "order_events")
+    cuts = even_cuts(events, "received_at", REPLAY_STRETCHES)
+    for messages in replay(events, "received_at", cuts, work_folder(spark, "inbox")):
+        intake.suppress_resent(messages, table, run, RESEND_HORIZON)
+    return read_table(spark, table, intake.UNIQUE_EVENTS).select(*intake.UNIQUE_EVENTS)
+
+
+def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable message in the current schema, with renamed and mistyped values recovered."""
+    output, run = _new_run(spark, "upgrade")
+    messages = load_stream(spark, data_dir, "order_events")
+    upgrade.upgrade_messages(messages, load(spark, data_dir, "order_lines"), output, run)
+    stored = read_table(spark, f"{output}/messages", upgrade.UPGRADED_EVENTS)
+    return stored.drop("received_at", "payload", "batch_id")
+
+
+def stream_outcome_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after three runs: the early predictions, all outcomes, the other predictions."""
+    output, run = _new_run(spark, "settlement")
+    ledger, inbox = settlement.Ledger(spark, output), work_folder(spark, "inbox")
+    scored = load(spark, data_dir, "stream_predictions").select(
+        "message_id", "order_item_id", "market", "late_prob", "event_ts"
+    )
+    outcomes = load(spark, data_dir, "delivery_outcomes").select("order_item_id", "actual_late")
+    before = parse_iso_time("event_ts") < time_literal(FIRST_SETTLEMENT_TIME)
+    early = F.coalesce(before, F.lit(False))
+    sides = {f"{inbox}/predictions": scored, f"{inbox}/outcomes": outcomes}
+    for folder in sides:
+        folders.make_folder(spark, folder)
+    streams = [stream_table(spark, folder, dict(side.dtypes)) for folder, side in sides.items()]
+    arrivals = (scored.filter(early), outcomes, scored.filter(~early))
+    for rows, folder in zip(arrivals, cycle(sides), strict=False):
+        rows.write.mode("append").parquet(folder)
+        settlement.settle_predictions(*streams, ledger, run)
+    return ledger.entries.read()
+
+
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, broken messages and arrival lag of the feed in ten-minute periods."""
     table, run = _new_run(spark, "lag")

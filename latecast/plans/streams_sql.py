@@ -63,3 +63,16 @@ WINDOW_STATE_UPSERT = f"""
 WITH {WINDOW_STATES}
 SELECT window_start, market, window_end, avg_late_prob, event_count, batch_id, log_id FROM states
 """
+
+STREAM_OUTCOME_SETTLEMENT = f"""
+WITH {SCORED},
+delivered AS (
+    SELECT DISTINCT order_item_id, actual_late FROM delivery_outcomes WHERE actual_late IN (0, 1))
+SELECT DISTINCT message_id, order_item_id, market, late_prob,
+    CASE WHEN order_item_id IS NULL THEN 'no_key'
+         WHEN actual_late IS NULL THEN 'waiting' ELSE 'settled' END AS status,
+    actual_late, (late_prob >= 0.5) = (actual_late = 1) AS is_correct,
+    CASE WHEN actual_late IS NULL THEN NULL
+         WHEN event_time < TIMESTAMP '2025-04-01 12:00:00' THEN 2 ELSE 3 END AS settled_run
+FROM scored LEFT JOIN delivered USING (order_item_id)
+"""

@@ -1,16 +1,18 @@
-"""Suppressing copies in a stream without letting a flood of one message swamp a single task.
-
-The state has one small entry per key: start such a query with ``state_on_disk``.
-"""
+"""Suppressing copies in a stream without letting a flood of one message swamp a single task."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.times import to_instant
+from latecast.functions.times import time_literal
+from latecast.schemas import Schema
+from latecast.session import cached
+from latecast.sources.tables import read_table
+from latecast.streaming.sinks import append_batch
 
 
 def _thinned(stream: DataFrame, key: str) -> DataFrame:
@@ -28,16 +30,47 @@ def _thinned(stream: DataFrame, key: str) -> DataFrame:
 
 
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each non-null ``key``, however late its copies come and across restarts."""
+    """The first row of each non-null ``key``, however late its copies come and across restarts.
+
+    The state has one small entry per key: start such a query with ``state_on_disk``.
+    """
     return _thinned(stream, key).dropDuplicates([key])
 
 
-def without_recent_copies(stream: DataFrame, key: str, arrival: str, horizon: str) -> DataFrame:
-    """Like ``without_copies``, but a key is forgotten ``horizon`` after its ``arrival`` time.
+class RecentCopyFilter:
+    """A batch sink that appends a row unless ``table`` has its key within a horizon of its arrival.
 
-    That bounds the state. In return a later copy may pass, and a row that is read more than
-    ``horizon`` out of its order of arrival is dropped as late.
+    There is no state store and no watermark, so no row can be late. Each batch is compared with the
+    stored rows of its own period, which for a stream in order lie in the last few batches alone.
     """
-    timed = _thinned(stream, key).withColumn("arrival_instant", to_instant(F.col(arrival)))
-    unique = timed.withWatermark("arrival_instant", horizon).dropDuplicatesWithinWatermark([key])
-    return unique.drop("arrival_instant")
+
+    def __init__(self, table: str, schema: Schema, key: str, arrival: str, horizon: str) -> None:
+        self._table, self._schema = table, schema | {"batch_id": "bigint"}
+        self._key, self._arrival = key, arrival
+        self._horizon = F.lit(horizon).cast("interval")
+        # Batch ids, each with a time that no row up to that batch arrived after.
+        self._marks: list[tuple[int, datetime]] = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        arrival = F.col(self._arrival)
+        earliest = F.min_by(F.struct(*batch.columns), arrival).alias("row")
+        with cached(batch.groupBy(self._key).agg(earliest).select("row.*")) as firsts:
+            since, until = firsts.select(F.min(arrival) - self._horizon, F.max(arrival)).first()
+            if since is not None:
+                passed = self._passed_since(firsts, batch_id, since)
+                near = F.col("passed_at").between(arrival - self._horizon, arrival + self._horizon)
+                is_copy = (F.col(self._key) == F.col("passed_key")) & near
+                append_batch(firsts.join(passed, is_copy, "left_anti"), batch_id, self._table)
+                self._marks.append((batch_id, max(until, self._marks[-1][1])))
+
+    def _passed_since(self, batch: DataFrame, batch_id: int, since: datetime) -> DataFrame:
+        stored = read_table(batch.sparkSession, self._table, self._schema)
+        if not self._marks:
+            (newest,) = stored.select(F.max(self._arrival)).first()
+            self._marks.append((batch_id - 1, newest or datetime.min))
+        outdated = [number for number, newest in self._marks if newest < since]
+        del self._marks[: max(len(outdated) - 1, 0)]
+        recent = stored.filter(F.col("batch_id") > max(outdated, default=-1))
+        return recent.filter(F.col(self._arrival) >= time_literal(since)).select(
+            F.col(self._key).alias("passed_key"), F.col(self._arrival).alias("passed_at")
+        )

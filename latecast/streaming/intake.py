@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from latecast.schemas import EVENT_FIELDS, ORDER_EVENTS, TIME_FEATURES
 from latecast.session import cached
 from latecast.sources.event_json import event_identity, parse_events, unusable, usable
-from latecast.streaming.copies import without_copies, without_recent_copies
+from latecast.streaming.copies import RecentCopyFilter, without_copies
 from latecast.streaming.runner import Stream, StreamRun, run_streams
 from latecast.streaming.sinks import append_batch, to_files
 
@@ -42,7 +42,8 @@ def quarantine_broken(messages: DataFrame, accepted: str, quarantine: str, run:
 
     checked = parse_events(messages, columns=()).select(*ORDER_EVENTS, "reason")
     writer = checked.writeStream.foreachBatch(write)
-    run_streams(messages.sparkSession, run, Stream("quarantine", writer, quarantine))
+    stream = Stream("quarantine", writer, quarantine, side_outputs=[accepted])
+    run_streams(messages.sparkSession, run, stream)
 
 
 def archive_messages(messages: DataFrame, table: str, run: StreamRun) -> None:
@@ -58,15 +59,16 @@ def suppress_resent(
 ) -> None:
     """Append each usable event once; copies have the same line key and the very same payload.
 
-    The table can be the source of the live scorer. Events are remembered for good or, to bound the
-    state, for a ``horizon`` such as '12 hours'; ``feed.resend_delays`` shows which one is enough.
+    The table can be the source of the live scorer. Events are remembered for good or, so that no
+    state builds up, for a ``horizon`` of arrival time such as '12 hours'; ``feed.resend_delays``
+    shows which one is enough. Either way a new event passes, however far out of order it is read.
     """
     events = usable(parse_events(messages, columns=()))
     identified = events.select(*UNIQUE_EVENTS, event_identity().alias("identity"))
     if horizon is None:
-        unique = without_copies(identified, "identity")
+        writer = to_files(without_copies(identified, "identity").drop("identity"), table)
     else:
-        unique = without_recent_copies(identified, "identity", "received_at", horizon)
-    writer = to_files(unique.drop("identity"), table)
+        sink = RecentCopyFilter(table, dict(identified.dtypes), "identity", "received_at", horizon)
+        writer = identified.writeStream.foreachBatch(sink)
     stream = Stream("deduplication", writer, table, state_on_disk=True)
     run_streams(messages.sparkSession, run, stream)

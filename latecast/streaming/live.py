@@ -1,8 +1,10 @@
 """The live job: order events in; predictions, quarantined messages and market windows out."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from latecast.ml.scoring import with_prediction
 from latecast.ml.store import SavedModel, load_model
@@ -10,21 +12,31 @@ from latecast.operators.frames import spread_if_small
 from latecast.schemas import RISK_WINDOW_LOG, STREAM_PREDICTIONS
 from latecast.session import cached
 from latecast.sources import folders
+from latecast.sources.database import DatabaseTable
 from latecast.sources.event_json import parse_events, unusable, usable
-from latecast.sources.tables import read_table, stream_table
+from latecast.sources.tables import Location, read_table, stream_table
 from latecast.streaming.runner import Stream, StreamRun, run_streams
-from latecast.streaming.sinks import append_batch
+from latecast.streaming.sinks import append_batch, insert_batch
 from latecast.streaming.windows import window_log_stream
 
 # The standard prediction table and two more columns, so every monitoring query can read it.
 LIVE_PREDICTIONS = {"event_time": "timestamp_ntz", "model_version": "int"} | STREAM_PREDICTIONS
 
+_BATCH_ID = "ingest_batch_id"
+_HANDED_OVER = {name: LIVE_PREDICTIONS[name] for name in ("event_ts", "market", "late_prob")}
+
 
 @dataclass(frozen=True)
 class LiveTables:
-    """The tables that the live job keeps in its output folder."""
+    """The tables that the live job keeps in its output folder.
+
+    Predictions are also written to ``database_predictions``, and the window log goes to
+    ``database_window_log`` in place of the folder, if these are given.
+    """
 
     folder: str
+    database_predictions: DatabaseTable | None = None
+    database_window_log: DatabaseTable | None = None
 
     @property
     def predictions(self) -> str:
@@ -35,8 +47,8 @@ class LiveTables:
         return f"{self.folder}/quarantine"
 
     @property
-    def window_log(self) -> str:
-        return f"{self.folder}/window_log"
+    def window_log(self) -> Location:
+        return self.database_window_log or f"{self.folder}/window_log"
 
     def read_predictions(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.predictions, LIVE_PREDICTIONS)
@@ -58,7 +70,17 @@ def score_events(events: DataFrame, model: SavedModel) -> DataFrame:
     )
 
 
-def _scoring_stream(messages: DataFrame, model_folder: str, tables: LiveTables) -> Stream:
+def _stored_batch(spark: SparkSession, tables: LiveTables, batch_id: int) -> DataFrame:
+    """A batch as it was committed, which after a restart need not be as it was just scored."""
+    partition = f"{tables.predictions}/{_BATCH_ID}={batch_id}"
+    if folders.exists(spark, partition):
+        return read_table(spark, partition, LIVE_PREDICTIONS).drop(_BATCH_ID)
+    return tables.read_predictions(spark).filter(F.col(_BATCH_ID) == batch_id).drop(_BATCH_ID)
+
+
+def _scoring_stream(
+    messages: DataFrame, model_folder: str, tables: LiveTables, handover: str | None = None
+) -> Stream:
     """Load the model in service; it scores every batch until the job is started again."""
     spark = messages.sparkSession
     model = load_model(spark, model_folder)
@@ -67,10 +89,32 @@ def _scoring_stream(messages: DataFrame, model_folder: str, tables: LiveTables)
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_events(spread_if_small(batch, "message_id"))) as events:
             append_batch(unusable(events), batch_id, tables.quarantine)
-            scored = score_events(events, model)
-            append_batch(scored, batch_id, tables.predictions, "ingest_batch_id")
+            append_batch(score_events(events, model), batch_id, tables.predictions, _BATCH_ID)
+        stored = _stored_batch(spark, tables, batch_id)
+        if tables.database_predictions is not None:
+            insert_batch(stored, batch_id, tables.database_predictions, "message_id", _BATCH_ID)
+        if handover is not None:
+            append_batch(stored.select(*_HANDED_OVER), batch_id, handover, _BATCH_ID)
 
-    return Stream("scoring", messages.writeStream.foreachBatch(write), tables.predictions)
+    writer = messages.writeStream.foreachBatch(write)
+    return Stream("scoring", writer, tables.predictions, side_outputs=[tables.quarantine])
+
+
+def _window_stream(
+    spark: SparkSession, handover: str, log: Location, lateness: str | None
+) -> Stream:
+    """Follow the hand-over folder, and clear the batches out of it that have been counted."""
+    folders.make_folder(spark, handover)
+    scores = stream_table(spark, handover, _HANDED_OVER | {_BATCH_ID: "bigint"})
+    watched = scores.observe("handover", F.max(_BATCH_ID).alias("reached"))
+
+    def clear(progress: StreamingQueryProgress) -> None:
+        (reached,) = progress.observedMetrics.get("handover", [None])
+        names = folders.names_in(spark, handover, f"{_BATCH_ID}=*")
+        counted = (name for name in names if int(name.split("=")[1]) < (reached or 0))
+        folders.remove_own(spark, (f"{handover}/{name}" for name in counted))
+
+    return replace(window_log_stream(watched, log, lateness), after_batch=clear)
 
 
 def score_messages(
@@ -90,9 +134,9 @@ def run_live_job(
     """Score messages as ``score_messages`` does, and log their mean risk per minute and market.
 
     The windows are computed from the stored predictions. Each event is thus scored only once, and
-    the two tables agree even if the model is replaced between a failure and the restart.
+    the two tables agree even if the model is replaced between a failure and the restart. The scores
+    pass through a small hand-over folder, so no trigger lists the whole prediction table.
     """
-    spark = messages.sparkSession
-    scoring = _scoring_stream(messages, model_folder, tables)
-    stored = stream_table(spark, tables.predictions, LIVE_PREDICTIONS)
-    run_streams(spark, run, scoring, window_log_stream(stored, tables.window_log, lateness))
+    spark, handover = messages.sparkSession, f"{run.checkpoint}/handover"
+    scoring = _scoring_stream(messages, model_folder, tables, handover)
+    run_streams(spark, run, scoring, _window_stream(spark, handover, tables.window_log, lateness))

@@ -1,20 +1,26 @@
 """A table of what every micro-batch of a streaming job did."""
 
+import json
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from latecast.operators.frames import literal_rows
-from latecast.sources import folders
+from latecast.functions.times import EPOCH
+from latecast.operators.frames import literal_rows, newest_per_key
+from latecast.sources.batch_table import BatchTable
 from latecast.sources.tables import read_table
+from latecast.streaming.sinks import append_batch
 
 logger = logging.getLogger(__name__)
 
-# Late rows are counted where they are dropped, which for a windowed average is after the batch's
-# rows have been summed up per window and market.
+# Rows are counted exactly for batches that touch up to three quarters of this many window ends.
+_TRACKED_WINDOW_ENDS = 2**19
+_WINDOW_ENDS = "window_ends"
+
 PROGRESS_LOG = {
     "stream": "string",
     "run_id": "string",
@@ -34,8 +40,23 @@ def _utc(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text.removesuffix("Z")) if text else None
 
 
+def counting_late_rows(rows: DataFrame, window_end: Column) -> DataFrame:
+    """Let the progress log see how many rows of each batch fall into windows that end when.
+
+    Spark's own count of dropped rows is taken after they have been summed up per window.
+    """
+    limit = F.lit(_TRACKED_WINDOW_ENDS)
+    counts = F.call_function("approx_top_k", F.unix_millis(window_end), limit, limit)
+    return rows.observe(_WINDOW_ENDS, F.to_json(counts).alias("counts"))
+
+
 def _dropped(progress: StreamingQueryProgress) -> int:
-    return sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    """The rows of a batch whose window had ended by its watermark."""
+    observed = progress.observedMetrics.get(_WINDOW_ENDS)
+    if observed is None:
+        return 0
+    watermark = (_utc(progress.eventTime["watermark"]) - EPOCH) // timedelta(milliseconds=1)
+    return sum(end["count"] for end in json.loads(observed.counts) if end["item"] <= watermark)
 
 
 def _as_row(stream: str, progress: StreamingQueryProgress) -> tuple:
@@ -54,33 +75,19 @@ def _as_row(stream: str, progress: StreamingQueryProgress) -> tuple:
     )
 
 
-class ProgressLog:
-    """Appends the finished batches of running queries to a table, each batch once."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        folders.make_folder(spark, folder)
-        self._spark = spark
-        self._folder = folder
-        self._last_recorded: dict[str, int] = {}
-
-    def record(self, stream: str, query: StreamingQuery) -> None:
-        """Store the batches that ``query`` has finished since the last call."""
-        batches = [
-            progress
-            for progress in query.recentProgress
-            if "addBatch" in progress.durationMs
-            and progress.batchId > self._last_recorded.get(stream, -1)
-        ]
-        if not batches:
-            return
-        if dropped := sum(map(_dropped, batches)):
-            logger.warning("Stream %s dropped %d late rows.", stream, dropped)
-        figures = [_as_row(stream, batch) for batch in batches]
-        rows = literal_rows(self._spark, figures, PROGRESS_LOG)
-        rows.coalesce(1).write.mode("append").parquet(self._folder)
-        self._last_recorded[stream] = batches[-1].batchId
+def record_progress(
+    spark: SparkSession, folder: str, stream: str, batches: Sequence[StreamingQueryProgress]
+) -> None:
+    """Append finished batches to the log in ``folder``."""
+    if dropped := sum(map(_dropped, batches)):
+        logger.warning("Stream %s dropped %d late rows.", stream, dropped)
+    rows = literal_rows(spark, [_as_row(stream, batch) for batch in batches], PROGRESS_LOG)
+    append_batch(rows.coalesce(1), BatchTable(spark, folder).next_id(), folder, "log_batch_id")
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per batch that has been recorded in ``folder``."""
-    return read_table(spark, folder, PROGRESS_LOG)
+    """One row per recorded batch; of one that was repeated after a failure, the fullest attempt."""
+    attempts = read_table(spark, folder, PROGRESS_LOG)
+    # A sink may skip a batch that it already holds, and that attempt reads nothing.
+    order = ["rows_read", "started_at"]
+    return newest_per_key(attempts, ["stream", "batch_id"], order).select(*PROGRESS_LOG)

@@ -1,20 +1,22 @@
 """Replaying a stored table through a streaming job in its order of arrival.
 
-A file stream takes files by age, which says nothing about the order of their rows. Jobs whose
-result depends on that order, such as those with a watermark, are given the table in stretches.
+A file stream takes files by age, which says nothing about the order of their rows. For jobs
+whose result depends on that order, such as those with a watermark, the table is sorted into small
+files that are dated in order. A micro-batch of any size then continues where the last one ended.
 """
 
+import time
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latecast.sources import folders
 from latecast.sources.tables import stream_table
-from latecast.streaming.sinks import append_batch
 
-# A stretch is one micro-batch, since its own files have no order.
-_ALL_FILES = 2**31 - 1
+# A micro-batch takes whole files, so they must be small against its budget.
+ROWS_PER_FILE = 500_000
 # Cuts may be off by one row in this many, which keeps their sketch small.
 _CUT_ACCURACY = 100
 
@@ -42,7 +44,13 @@ def replay(
     Run the job on every stream with the same checkpoint: it then resumes where it stopped and
     sees only the new stretch.
     """
+    spark, clock = table.sparkSession, count(time.time_ns() // 1_000_000)
     schema = dict(table.dtypes) | {"stretch": "int"}
     for number, stretch in enumerate(stretches(table, arrival, cuts)):
-        append_batch(stretch, number, inbox, "stretch")
-        yield stream_table(table.sparkSession, inbox, schema, _ALL_FILES).drop("stretch")
+        # The hash spreads a moment of arrival that very many rows share.
+        ordered = stretch.orderBy(arrival, F.xxhash64(*table.columns))
+        with folders.staging(spark, inbox) as path:
+            ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+            folders.date_in_order(spark, path, clock)
+            folders.move_folder(spark, path, f"{inbox}/stretch={number}")
+        yield stream_table(spark, inbox, schema).drop("stretch")

@@ -1,19 +1,26 @@
 """Starting the queries of a streaming job and waiting for them."""
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from latecast.errors import LatecastError
 from latecast.sources import folders
+from latecast.sources.batch_table import BatchTable
 from latecast.sources.tables import Location
-from latecast.streaming.progress import ProgressLog
+from latecast.streaming.progress import record_progress
 
-POLL_SECONDS = 5
+POLL_SECONDS = 1
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No query here chains stateful steps. A batch then drops late rows by the watermark it reports.
+_SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 # State with an entry per event outgrows the heap; RocksDB keeps it on disk and uploads changes.
 _DISK_STATE_SETTINGS = {
@@ -33,36 +40,52 @@ class StreamRun:
     ``checkpoint`` is the shared folder from which the job resumes. With an ``interval`` such as
     '10 seconds' it runs until it fails or ``stop`` is set; without one it works off what has
     arrived and returns. If ``progress_log`` names a folder, every batch is recorded there.
+
+    ``state_partitions`` is fixed for good by the first start. It defaults to the session's shuffle
+    partitions, never to the executors that happen to be up. With ``keep_batches``, older batch
+    folders of the outputs are merged as the job runs; streams that follow them must lag by less.
     """
 
     checkpoint: str
     interval: str | None = None
     progress_log: str | None = None
     stop: threading.Event = field(default_factory=threading.Event)
+    state_partitions: int | None = None
+    keep_batches: int | None = None
 
 
 @dataclass(frozen=True)
 class Stream:
-    """One query of a job, ready to start. ``output`` is the table that it fills batch by batch."""
+    """One query of a job, ready to start. ``output`` is the table that it fills batch by batch.
+
+    ``side_outputs`` are further such folders. ``after_batch`` hears of each committed batch.
+    """
 
     name: str
     writer: DataStreamWriter
     output: Location | None = None
     state_on_disk: bool = False
+    side_outputs: Sequence[str] = ()
+    after_batch: Callable[[StreamingQueryProgress], None] = lambda progress: None
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query copies them when it starts."""
+def _settings(
+    spark: SparkSession, defaults: Mapping[str, str], fixed: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply ``fixed``, and ``defaults`` where the session has none, for a query to copy."""
     with _settings_lock:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in {**defaults, **fixed}}
+        for key, value in before.items():
+            spark.conf.set(key, fixed.get(key) or value or defaults[key])
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def _claim_folder(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -79,34 +102,68 @@ def _start(spark: SparkSession, stream: Stream, run: StreamRun) -> StreamingQuer
     checkpoint = f"{run.checkpoint}/{stream.name}"
     if isinstance(stream.output, str) and not folders.exists(spark, checkpoint):
         _claim_folder(spark, stream.output, checkpoint)
-    # Stateful queries keep their first partition count for good; one per core is the default.
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if stream.state_on_disk:
-        settings |= _DISK_STATE_SETTINGS
+    defaults = dict(_DISK_STATE_SETTINGS) if stream.state_on_disk else {}
+    fixed = dict(_SINGLE_WATERMARK)
+    if run.state_partitions is not None:
+        fixed[_PARTITIONS] = str(run.state_partitions)
+    elif spark.sparkContext.master.partition("[")[0] == "local":
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    with _where_unset(spark, settings):
+    with _settings(spark, defaults, fixed):
         return stream.writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
-def _run_together(spark: SparkSession, streams: Sequence[Stream], run: StreamRun) -> None:
-    progress = ProgressLog(spark, run.progress_log) if run.progress_log else None
-    queries: dict[str, StreamingQuery] = {}
+@dataclass
+class _Running:
+    """A started query, and the last of its batches that has been attended to."""
+
+    stream: Stream
+    query: StreamingQuery
+    last_batch: int = -1
+
+    def attend(self, spark: SparkSession, run: StreamRun) -> None:
+        """Log the batches that have finished since the last call, and tidy up after them."""
+        latest = self.query.lastProgress
+        if latest is None:
+            return
+        # An idle query reports the id of the batch that it is waiting for.
+        finished = latest.batchId if "addBatch" in latest.durationMs else latest.batchId - 1
+        if finished <= self.last_batch:
+            return
+        batches = [
+            progress
+            for progress in self.query.recentProgress
+            if "addBatch" in progress.durationMs and progress.batchId > self.last_batch
+        ]
+        if not batches:
+            return
+        self.last_batch = batches[-1].batchId
+        if run.progress_log:
+            record_progress(spark, run.progress_log, self.stream.name, batches)
+        for progress in batches:
+            self.stream.after_batch(progress)
+        for table in (self.stream.output, *self.stream.side_outputs, run.progress_log):
+            if run.keep_batches is not None and isinstance(table, str):
+                BatchTable(spark, table).keep_tidy(run.keep_batches)
 
-    def record_progress() -> None:
-        for name, query in queries.items() if progress else ():
-            progress.record(name, query)
 
+def _run_together(spark: SparkSession, streams: Sequence[Stream], run: StreamRun) -> None:
+    if run.progress_log:
+        folders.make_folder(spark, run.progress_log)
+    started: list[_Running] = []
     try:
         for stream in streams:
-            queries[stream.name] = _start(spark, stream, run)
+            started.append(_Running(stream, _start(spark, stream, run)))
         while not run.stop.is_set():
-            if any(query.awaitTermination(POLL_SECONDS) for query in queries.values()):
+            if any(running.query.awaitTermination(POLL_SECONDS) for running in started):
                 break
-            record_progress()
+            for running in started:
+                running.attend(spark, run)
     finally:
-        for query in queries.values():
-            query.stop()
-        record_progress()
+        for running in started:
+            running.query.stop()
+        for running in started:
+            running.attend(spark, run)
 
 
 def run_streams(spark: SparkSession, run: StreamRun, *streams: Stream) -> None:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from latecast.functions.times import from_instant, iso_text, parse_iso_time, to_instant
 from latecast.operators.frames import with_column_once
 from latecast.sources.tables import Location
+from latecast.streaming.progress import counting_late_rows
 from latecast.streaming.runner import Stream, StreamRun, run_streams
 from latecast.streaming.sinks import to_files, write_batch
 
-WINDOW_LENGTH = "1 minute"
+WINDOW_SECONDS = 60
 ALLOWED_LATENESS = "10 minutes"
 
 MARKET_WINDOWS = {
@@ -31,9 +32,11 @@ def market_windows(predictions: DataFrame, lateness: str | None = None) -> DataF
     timed = with_column_once(predictions, "event_instant", instant).dropna(subset="event_instant")
     timed = timed.select("event_instant", "market", "late_prob")
     if lateness is not None:
-        timed = timed.withWatermark("event_instant", lateness)
+        number = F.floor(F.unix_seconds("event_instant") / WINDOW_SECONDS)
+        window_end = F.timestamp_seconds((number + 1) * WINDOW_SECONDS)
+        timed = counting_late_rows(timed, window_end).withWatermark("event_instant", lateness)
     return (
-        timed.groupBy(F.window("event_instant", WINDOW_LENGTH), "market")
+        timed.groupBy(F.window("event_instant", f"{WINDOW_SECONDS} seconds"), "market")
         .agg(F.avg("late_prob").alias("avg_late_prob"), F.count("*").alias("event_count"))
         .withColumn("window_start", from_instant(F.col("window.start")))
         .withColumn("window_end", from_instant(F.col("window.end")))

@@ -133,6 +133,11 @@ def test_validation_names_a_missing_input(spark, tmp_path, odd_tables):
         validate.validate_predictions(spark, predictions, f"{tmp_path}/outcomes.csv", str(tmp_path))
 
 
+def test_validation_warns_if_there_are_no_predictions(spark, empty_tables, caplog):
+    assert validation.prediction_validation_report(spark, empty_tables).first().n_predictions == 0
+    assert "No prediction was found" in caplog.text
+
+
 def test_replayed_messages_carry_their_lines(spark, odd_tables):
     derived = ("event_ts", "discount_ratio")
     fields = [(key, column) for key, column, _ in EVENT_FIELDS if key not in derived]

@@ -1,10 +1,13 @@
 """Streaming jobs across several batches, restarts, replayed batches and failed writes."""
 
+import json
 import threading
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -19,13 +22,20 @@ from latecast.plans.shared_sql import EVENTS, SCORED
 from latecast.schemas import ORDER_EVENTS, RISK_WINDOW_LOG, STREAM_PREDICTIONS, TABLES, Schema
 from latecast.sources.database import DatabaseTable
 from latecast.sources.event_json import parse_events, usable
-from latecast.sources.tables import read_table, stream_table, table_path
-from latecast.streaming import intake, live, monitors, serving, windows
+from latecast.sources.tables import load, read_table, stream_table, table_path
+from latecast.streaming import intake, live, monitors, serving, settlement, upgrade, windows
 from latecast.streaming.progress import read_progress
 from latecast.streaming.runner import StreamRun
 from tests import samples
-from tests.samples import log_row, message, payload, prediction
-from tests.support import assert_same_rows, by_key, duckdb_query, frame, write_parquet
+from tests.samples import log_row, message, order_line, outcome, payload, prediction
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    duckdb_query,
+    frame,
+    use_tiny_batches,
+    write_parquet,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -109,15 +119,15 @@ def test_copies_stay_suppressed(spark, tmp_path, odd_tables):
     _assert_equals_sql(streams.stream_event_dedup(spark, odd_tables), odd_tables, distinct)
 
 
-def test_a_horizon_suppresses_recent_copies_and_forgets_old_events(spark, tmp_path):
+def test_a_horizon_forgets_old_events_and_keeps_new_ones_out_of_order(spark, tmp_path):
     feed = Feed(spark, tmp_path, ORDER_EVENTS)
     # Line key and hour of arrival; equal keys are copies.
-    for message_id, (key, hour) in enumerate([(1, 10), (1, 11), (2, 20), (1, 21)]):
+    for message_id, (key, hour) in enumerate([(1, 10), (1, 11), (2, 20), (1, 21), (3, 1), (1, 12)]):
         sent = message(message_id, payload(), order_item_id=key)
         stream = feed.send([sent | {"received_at": datetime(2025, 4, 1, hour)}])
         intake.suppress_resent(stream, feed.output, feed.run, horizon="2 hours")
     stored = read_table(spark, feed.output, intake.UNIQUE_EVENTS)
-    assert sorted(by_key(stored, "message_id")) == [0, 2, 3]
+    assert sorted(by_key(stored, "message_id")) == [0, 2, 3, 4]
 
 
 def test_lag_figures(spark, tmp_path, odd_tables):
@@ -234,8 +244,9 @@ def test_windows_close_after_the_allowed_lateness(spark, tmp_path, caplog):
 
 
 @pytest.mark.parametrize("tables", ["generated_tables", "odd_tables"])
-def test_a_replay_drops_none_but_late_rows(spark, request, tables):
+def test_a_replay_in_many_batches_drops_none_but_late_rows(spark, request, tables, monkeypatch):
     data_dir = request.getfixturevalue(tables)
+    use_tiny_batches(monkeypatch, load(spark, data_dir, "stream_predictions").count() // 8)
     bounds = f"""
         WITH {SCORED},
         timed AS (
@@ -253,13 +264,37 @@ def test_a_replay_drops_none_but_late_rows(spark, request, tables):
     assert not published
 
 
-def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+def test_late_rows_are_counted_one_by_one_across_a_restart(spark, tmp_path):
+    feed = Feed(spark, tmp_path, STREAM_PREDICTIONS)
+    feed.send([_at(1, "02:00:10"), _at(2, "02:30:00")])
+    late = [_at(n, "02:00:30") for n in range(500)] + [_at(7, "02:19:59"), _at(8, "02:20:00")]
+    windows.publish_closed_windows(feed.send(late), feed.output, feed.run)
+    feed.crash_before_commit()
+    windows.publish_closed_windows(feed.send([_at(9, "02:31:00")]), feed.output, feed.run)
+    progress = read_progress(spark, feed.run.progress_log).collect()
+    published = read_table(spark, feed.output, windows.MARKET_WINDOWS).collect()
+    dropped, still_open = sum(row.dropped_late_rows for row in progress), 2
+    assert dropped == 501
+    assert dropped + sum(row.event_count for row in published) + still_open == 505
+    assert sum(row.rows_read for row in progress) == 505
+
+
+def test_an_upsert_writes_only_the_rows_that_win(spark, tmp_path):
     first = [log_row(1, 5, "2025-04-01T10:00:00"), log_row(2, 5, "2025-04-02T10:00:00")]
-    for rows in (first, [log_row(3, 4, "2025-04-02T10:00:00")], []):
+    second = [log_row(3, 4, "2025-04-02T10:00:00"), log_row(4, 6, "2025-04-01T10:00:00")]
+    for rows in (first, second, second, []):
         serving.upsert_window_states(frame(spark, RISK_WINDOW_LOG, rows), str(tmp_path))
-    assert [len(list(day.glob("v*"))) for day in sorted(tmp_path.iterdir())] == [1, 2]
+    assert [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.iterdir())] == [2, 1]
     states = serving.read_window_states(spark, str(tmp_path))
-    assert sorted(row.log_id for row in states.collect()) == [1, 2]
+    assert sorted(row.log_id for row in states.collect()) == [2, 4]
+
+
+def test_the_state_has_the_requested_number_of_partitions(spark, tmp_path):
+    feed = Feed(spark, tmp_path, STREAM_PREDICTIONS)
+    run = replace(feed.run, state_partitions=3)
+    windows.publish_window_updates(feed.send([_at(1, "02:00:10")]), feed.output, run)
+    assert len(list(Path(run.checkpoint).glob("*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
 def test_a_new_checkpoint_is_refused_for_a_table_in_use(spark, tmp_path):
@@ -335,3 +370,100 @@ def test_the_live_job_keeps_running_until_it_is_stopped(spark, tmp_path, model_f
     assert not spark.streams.active
     progress = read_progress(spark, run.progress_log)
     assert {row.stream for row in progress.collect()} == {"scoring", "window_updates"}
+
+
+def test_the_live_job_completes_failed_database_writes_once(spark, tmp_path, model_folder):
+    feed = Feed(spark, tmp_path, ORDER_EVENTS)
+    served, log = FlakyDatabase("jdbc:none", "served"), FlakyDatabase("jdbc:none", "log")
+    tables = live.LiveTables(feed.output, served, log)
+    sent = [message(n, payload(f"2025-04-01T10:0{n % 2}:00")) for n in range(5)]
+    messages = feed.send(sent[:4])
+    for _ in (served, log):
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            live.run_live_job(messages, model_folder, tables, feed.run)
+    live.run_live_job(feed.send(sent[4:]), model_folder, tables, feed.run)
+    assert sorted(row["message_id"] for row in served.rows) == list(range(5))
+    assert sorted((row["batch_id"], row["event_count"]) for row in log.rows) == [
+        (0, 2), (0, 2), (1, 3)
+    ]
+    assert [path.name for path in Path(feed.run.checkpoint, "handover").iterdir()] == [
+        "ingest_batch_id=1"
+    ]
+
+
+def test_bounded_deduplication_passes_every_event_and_no_near_copy(spark, odd_tables, monkeypatch):
+    use_tiny_batches(monkeypatch, 30)
+    passed = defaultdict(list)
+    for row in streams.stream_event_dedup_bounded(spark, odd_tables).collect():
+        passed[row.order_item_id, row.payload].append(row.received_at)
+    distinct = f"WITH {EVENTS} SELECT DISTINCT order_item_id, payload FROM usable"
+    assert set(passed) == set(duckdb_query(odd_tables, distinct).fetchall())
+    gaps = [b - a for times in passed.values() for a, b in pairwise(sorted(times))]
+    assert min(gaps) > timedelta(hours=1)
+
+
+def test_a_settled_prediction_keeps_its_run_when_either_side_comes_again(spark, tmp_path, caplog):
+    for name in ("scored", "delivered"):
+        (tmp_path / name).mkdir()
+    scored = Feed(spark, tmp_path / "scored", STREAM_PREDICTIONS)
+    delivered = Feed(spark, tmp_path / "delivered", TABLES["delivery_outcomes"])
+    ledger = settlement.Ledger(spark, scored.output)
+    first = (
+        [prediction(1, 0.5), prediction(2, 0.5)], [outcome(1, 1), outcome(3, 1), outcome(4, -1)]
+    )
+    later = (
+        [prediction(3, 0.4), prediction(4), prediction(5, order_item_id=None)], [outcome(2, 0)]
+    )
+    for predictions, outcomes in (([], []), first, later, first):
+        summary = settlement.settle_predictions(
+            scored.send(predictions), delivered.send(outcomes), ledger, scored.run
+        )
+        scored.crash_before_commit()
+    assert caplog.text.count("No prediction was found") == 1
+    assert [row[4:] for row in sorted(ledger.entries.read().collect())] == [
+        ("settled", 1, True, 2),
+        ("settled", 0, False, 3),
+        ("settled", 1, False, 3),
+        ("waiting", None, None, None),
+        ("no_key", None, None, None),
+    ]
+    assert summary.first() == (5, 3, 1, 1, 1 / 3)
+
+
+def test_upgraded_messages_reach_the_scorer_with_their_real_values(spark, tmp_path):
+    lines = [
+        order_line(n, department_name="Golf", department_id=number, category_name="Tees")
+        for n, number in enumerate([9, 9, 4, 4, 1, None, None, None])
+    ]
+    cases = [
+        ({"Market": None, "market": "LATAM"}, {"market": "LATAM"}),
+        ({"market": "LATAM", "Product Price": 5}, {"market": "Europe", "item_price": 30.0}),
+        ({"Order Item Quantity": 2.0, "Latitude": "1e1"}, {"item_quantity": 2, "latitude": 10.0}),
+        ({"Order Item Quantity": "3", "Latitude": " 1"}, {"item_quantity": 3, "latitude": None}),
+        (
+            {"Order Item Quantity": 2.5, "Latitude": "1e999"},
+            {"item_quantity": None, "latitude": None},
+        ),
+        ({"Department Id": 2**31, "Department Name": "Golf"}, {"department_id": 4}),
+        ({"Category Id": None, "Category Name": "tees"}, {"category_id": None}),
+        ({"Category Id": True, "Category Name": "Tees"}, {"category_id": 7}),
+        (
+            {"Order Item Product Price": None, "Product Price": "40", "discount_ratio": "n/a"},
+            {"item_price": 40.0, "discount_ratio": 0.25},
+        ),
+        ({"Order Item Product Price": "x", "Product Price": 5}, {"item_price": None}),
+    ]
+    feed = Feed(spark, tmp_path, ORDER_EVENTS)
+    sent = [message(n, payload(changes=changes)) for n, (changes, _) in enumerate(cases)]
+    messages = feed.send([*sent, message(98, "{cut"), message(99, payload("soon"))])
+    upgrade.upgrade_messages(
+        messages, frame(spark, TABLES["order_lines"], lines), feed.output, feed.run
+    )
+    reread = parse_events(read_table(spark, f"{feed.output}/messages", ORDER_EVENTS))
+    for event, (_, values) in zip(sorted(reread.collect()), cases, strict=True):
+        assert {name: event[name] for name in values} == values
+        assert not event.has_type_error and len(json.loads(event.payload)) == 15
+    quarantined = read_table(spark, f"{feed.output}/quarantine", intake.QUARANTINE)
+    assert sorted(quarantined.select("message_id", "reason").collect()) == [
+        (98, "malformed"), (99, "bad_time")
+    ]
