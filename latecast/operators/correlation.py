@@ -29,6 +29,16 @@ def _points(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     )
 
 
+def correlation(first: str, second: str) -> str:
+    """An SQL aggregate: the correlation on the rows that have both, null unless both vary."""
+    x, y = f"nvl2({second}, {first}, NULL)", f"nvl2({first}, {second}, NULL)"
+    # The built-in corr fails on a constant column in ANSI mode.
+    coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    # Rounding can push a perfect correlation just beyond 1, and give a constant some spread.
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return f"if({both_vary}, {coefficient} / greatest(abs({coefficient}), 1D), NULL)"
+
+
 def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """For each pair of columns, the ``n_lines`` that have both and the ``correlation`` on them.
 
@@ -37,15 +47,7 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     Dozens of aggregates side by side are too wide for code generation, so the pairs are stacked
     and grouped by number. Each task still sends only one row per pair.
     """
-    # The built-in corr fails on a constant column in ANSI mode.
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    # Rounding can push a perfect correlation just beyond 1, and give a constant some spread.
-    within_range = coefficient / F.greatest(F.abs(coefficient), F.lit(1.0))
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    measured = (
-        _points(frame, pairs)
-        .groupBy("pair")
-        .agg(F.count("*").alias("n_lines"), F.when(both_vary, within_range).alias("correlation"))
-    )
+    figures = (F.count("*").alias("n_lines"), F.expr(correlation("x", "y")).alias("correlation"))
+    measured = _points(frame, pairs).groupBy("pair").agg(*figures)
     names = literal_rows(frame.sparkSession, [(n, *pair) for n, pair in enumerate(pairs)], _PAIRS)
     return names.join(measured, "pair", "left").drop("pair").fillna({"n_lines": 0})

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from latecast.functions.risk import is_labelled
 from latecast.operators import statistics
-from latecast.operators.correlation import correlations
+from latecast.operators.correlation import correlation, correlations
 from latecast.operators.features import spread_lines, with_derived_columns
 from latecast.operators.frames import long_format, nans_as_nulls
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ORDER_LINES, SAFE_FEATURES
+from latecast.session import checkpointed
 
 # The reports list this many of the columns with the most missing values.
 TOP_MISSING_COLUMNS = 15
@@ -71,27 +72,37 @@ def _overall_sections(lines: DataFrame, **sections: Mapping[str, str]) -> DataFr
     return figures.withColumn("listed", listed).filter("listed").drop("listed")
 
 
-def _grouped_sections(lines: DataFrame, *rated_columns: str) -> DataFrame:
-    """The 'class_balance', and a section of late rates per value for each rated column."""
+def _counts_by_label(lines: DataFrame, *columns: str, **totals: str) -> DataFrame:
+    """The number ``n`` of lines per label and value of ``columns``, with additive ``totals``."""
+    figures = (F.expr(f"{sql} AS {name}") for name, sql in ({"n": "count(*)"} | totals).items())
+    return lines.groupBy("label", "is_late", *columns).agg(*figures)
+
+
+def _grouped_sections(counts: DataFrame, *rated_columns: str) -> DataFrame:
+    """From ``_counts_by_label``: the 'class_balance', and late rates for each rated column."""
     sections = ["class_balance", *rated_columns]
-    named = lines.withColumnRenamed("label", "class_balance")
-    figure = F.expr("if(section = 'class_balance', count(*), avg(is_late)) AS figure")
-    values = long_format(named, sections, "section", "item", "string", keep=["is_late"])
+    named = counts.withColumnRenamed("label", "class_balance")
+    late_rate = "sum(is_late * n) / sum(nvl2(is_late, n, NULL))"
+    figure = F.expr(f"if(section = 'class_balance', sum(n), {late_rate}) AS figure")
+    values = long_format(named, sections, "section", "item", "string", keep=["is_late", "n"])
     return values.groupBy("section", "item").agg(figure)
 
 
 def training_profile(lines: DataFrame) -> DataFrame:
     """What to know before modelling: size, class balance, nulls, correlations and late rates."""
-    derived = _with_outcome(lines)
+    derived, rated = _with_outcome(lines), ("shipping_mode", "order_region")
     nulls = _null_counts(["label", *SAFE_FEATURES])
+    totals = {f"no_{column}": sql for column, sql in nulls.items()}
+    counts = checkpointed(_counts_by_label(derived, *rated, **totals))
+    overall = _overall_sections(
+        counts,
+        rows={"all": "coalesce(sum(n), 0)"},
+        nulls={column: f"coalesce(sum(no_{column}), 0)" for column in nulls},
+    )
     with_label = correlations(derived, [(name, "is_late") for name in NUMERIC_FEATURES]).selectExpr(
         "'label_correlation' AS section", "variable_a AS item", "correlation AS figure"
     )
-    return (
-        _overall_sections(derived, rows={"all": "count(*)"}, nulls=nulls)
-        .unionByName(with_label)
-        .unionByName(_grouped_sections(derived, "shipping_mode", "order_region"))
-    )
+    return overall.unionByName(with_label).unionByName(_grouped_sections(counts, *rated))
 
 
 def outcome_profile(lines: DataFrame) -> DataFrame:
@@ -100,7 +111,10 @@ def outcome_profile(lines: DataFrame) -> DataFrame:
     overall = _overall_sections(
         derived,
         nulls=_null_counts(ORDER_LINES),
-        delay={"mean": "avg(shipping_delay_days)"},
+        delay={
+            "mean": "avg(shipping_delay_days)",
+            "discount_correlation": correlation("shipping_delay_days", "discount_ratio"),
+        },
         order_profit={
             "count": "count(order_profit)",
             "mean": "avg(order_profit)",
@@ -109,7 +123,4 @@ def outcome_profile(lines: DataFrame) -> DataFrame:
             "max": "max(order_profit)",
         },
     )
-    with_discount = correlations(derived, [("shipping_delay_days", "discount_ratio")]).selectExpr(
-        "'delay' AS section", "'discount_correlation' AS item", "correlation AS figure"
-    )
-    return overall.unionByName(with_discount).unionByName(_grouped_sections(derived))
+    return overall.unionByName(_grouped_sections(_counts_by_label(derived)))

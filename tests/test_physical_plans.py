@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from latecast.operators import frames
+from latecast.operators import frames, profiles
 from latecast.plans import monitoring, orders, profiling, validation
-from latecast.sources.tables import write_table
+from latecast.sources.tables import load, write_table
 from tests.support import physical_plan
 
 
@@ -97,3 +97,10 @@ def test_a_small_input_is_spread_only_if_it_has_too_few_files(spark, tmp_path):
         stored = write_table(rows, str(tmp_path))
         plan = physical_plan(frames.spread_if_small(stored, "id"))
         assert bool(_shuffles(plan)) == (n_files < cores)
+
+
+def test_the_profile_reports_scan_the_history_twice(spark, empty_tables):
+    lines = load(spark, empty_tables, "order_lines")
+    assert physical_plan(profiles.outcome_profile(lines)).count("FileScan") == 2
+    # The counts of this report come from one earlier scan, and only the correlations are left.
+    assert physical_plan(profiles.training_profile(lines)).count("FileScan") == 1
