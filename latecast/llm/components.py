@@ -31,7 +31,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a lower neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("n"), F.min("other").alias("low"))
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.count("*").alias("n"), F.min("other").alias("low"))
     return nodes.where((F.col("low") < F.col("node")) & (F.col("n") > 1)).count() == 0
 
 
@@ -39,7 +40,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the higher neighbours of each node to the lowest node of its neighbourhood."""
     around = with_group_totals(_both_ways(edges), ["node"], "other", low=F.min("other"))
     higher = around.where(F.col("other") > F.col("node"))
-    return higher.select(F.col("other").alias("node"), F.least("node", "low").alias("other")).distinct()
+    return higher.select(
+        F.col("other").alias("node"), F.least("node", "low").alias("other")
+    ).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -94,6 +94,7 @@ def _numbered(ordered: Column) -> Column:
 def _ordered_tuple(ring: Column, first: Column, size: int) -> Column:
     selected = F.array(*(F.get(ring, (first + step) % F.size(ring)) for step in range(size)))
     by_place = F.transform(
-        selected, lambda kmer: F.struct(_place(kmer).alias("place"), _content(kmer).alias("content"))
+        selected,
+        lambda kmer: F.struct(_place(kmer).alias("place"), _content(kmer).alias("content")),
     )
     return F.hash(F.sort_array(by_place)["content"])

@@ -105,7 +105,9 @@ def fit_language_model(
     )
     if counts:
         lessons = _examples(usable, counts, max_examples).join(F.broadcast(roles), "lang")
-        fitted = lessons.groupBy("machine").applyInArrow(_fit_machine, "machine int, w array<float>")
+        fitted = lessons.groupBy("machine").applyInArrow(
+            _fit_machine, "machine int, w array<float>"
+        )
         for machine, row in fitted.collect():
             weights[machine] = row
     return LanguageModel(groups, pairs, weights)
@@ -123,7 +125,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumn(name, _identifier(model)("text")).withColumns(outputs).drop(name)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.35
+) -> DataFrame:
     """The rows whose text has letters and is in a learned language with ``min_score`` or more.
 
     A model that has learned no language has no grounds to reject a text with letters.

@@ -67,10 +67,22 @@ _IDENTIFIERS = {
 # Sentences from the texts of the licences themselves.
 _WORDINGS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
     ("boost-1", "organization", "free of charge to any person or organization obtaining a copy"),
-    ("ofl", "font", "permission is hereby granted free of charge to any person obtaining a copy of the font"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    (
+        "ofl",
+        "font",
+        "permission is hereby granted free of charge to any person obtaining a copy of the font",
+    ),
+    (
+        "isc",
+        "fee",
+        "distribute this software for any purpose with or without fee is hereby granted",
+    ),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("bsd-3-clause", "endorse", r"neither the names? of (?:\S+ ){1,20}?used to endorse or promote"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
@@ -112,7 +124,13 @@ _ADDRESSES = (
 # Families with versions: label, keywords of the name, name, abbreviation and versions.
 _VERSIONED = (
     ("agpl", "affero", f"(?:gnu )?affero (?:general public {_LICENSE}|gpl)", "agpl", "1 3"),
-    ("lgpl", "lesser library", f"(?:gnu )?(?:lesser|library) (?:general public {_LICENSE}|gpl)", "lgpl", "2.1 2 3"),
+    (
+        "lgpl",
+        "lesser library",
+        f"(?:gnu )?(?:lesser|library) (?:general public {_LICENSE}|gpl)",
+        "lgpl",
+        "2.1 2 3",
+    ),
     ("gpl", "general", f"(?:gnu )?general public {_LICENSE}", "gpl", "1 2 3"),
     ("gfdl", "documentation", f"(?:gnu )?free documentation {_LICENSE}", "gfdl", "1.1 1.2 1.3"),
     ("mpl", "mozilla", f"mozilla public {_LICENSE}", "mpl", "1.1 1 2"),
@@ -141,7 +159,11 @@ _NAMES = (
     ("mit", "mit", f"(?:{_LICENSE}|licencia|licenza) mit|unter der mit lizenz"),
     ("apache-2", "apache", f"apache {_VERSION}2(?: 0)? (?:{_LICENSE}d?|lizenz)"),
     ("apache-2", "apache", f"(?:{_LICENSE}|licencia|under(?: the)?) apache {_VERSION}2(?: 0)?"),
-    ("bsd-2-clause", "bsd", f"bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd(?: {_LICENSE})?"),
+    (
+        "bsd-2-clause",
+        "bsd",
+        f"bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd(?: {_LICENSE})?",
+    ),
     ("bsd-2-clause", "freebsd", f"freebsd {_LICENSE}"),
     ("bsd-3-clause", "bsd", f"bsd (?:3|three) clause|(?:3|three) clause bsd(?: {_LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {_LICENSE}"),
@@ -189,7 +211,11 @@ _NAMES = (
     ("commons-clause", "commons", f"commons clause(?: {_LICENSE} condition)?"),
     ("polyform", "polyform", "polyform (?:non ?commercial|shield|strict|small business|perimeter)"),
     ("hippocratic", "hippocratic", f"hippocratic {_LICENSE}"),
-    ("openrail", "openrail rail", f"(?:creativeml|bigscience|bigcode) open ?rail|openrail {_LICENSE}"),
+    (
+        "openrail",
+        "openrail rail",
+        f"(?:creativeml|bigscience|bigcode) open ?rail|openrail {_LICENSE}",
+    ),
     ("odbl", "database odbl", f"open database {_LICENSE}|odbl"),
     ("odc-by", "commons", f"open data commons attribution {_LICENSE}"),
     ("pddl", "dedication", f"public domain dedication and {_LICENSE}"),
@@ -224,13 +250,37 @@ _NOTICES = (
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
     ("no-redistribution", "reproduced", r"no part of this \S+ may be reproduced"),
-    ("no-redistribution", "redistributed", "may not be published broadcast rewritten or redistributed"),
-    ("no-redistribution", "prohibited", r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,10}?prohibited"),
-    ("non-commercial", "commercial noncommercial", "for (?:personal )?non ?commercial (?:use|purposes) only"),
-    ("non-commercial", "commercial", "not for commercial use|commercial use is (?:prohibited|not permitted)"),
+    (
+        "no-redistribution",
+        "redistributed",
+        "may not be published broadcast rewritten or redistributed",
+    ),
+    (
+        "no-redistribution",
+        "prohibited",
+        r"unauthori[sz]ed (?:copying|reproduction) (?:\S+ ){0,10}?prohibited",
+    ),
+    (
+        "non-commercial",
+        "commercial noncommercial",
+        "for (?:personal )?non ?commercial (?:use|purposes) only",
+    ),
+    (
+        "non-commercial",
+        "commercial",
+        "not for commercial use|commercial use is (?:prohibited|not permitted)",
+    ),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("no-model-training", "train training", "(?:may|must) not be used (?:to train|for training) (?:ai|machine learning)"),
-    ("no-model-training", "mining", "text and data mining (?:rights )?(?:is|are) (?:reserved|prohibited)"),
+    (
+        "no-model-training",
+        "train training",
+        "(?:may|must) not be used (?:to train|for training) (?:ai|machine learning)",
+    ),
+    (
+        "no-model-training",
+        "mining",
+        "text and data mining (?:rights )?(?:is|are) (?:reserved|prohibited)",
+    ),
 )
 
 

@@ -16,15 +16,15 @@ from latecast.llm.rows import unused_name
 from latecast.operators.frames import with_column_once
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE = "struct<rule: int, label: string, keywords: array<string>, regex: string, confidence: double>"
+_RULE = "struct<rule int, label string, keywords array<string>, regex string, confidence double>"
 
 
 def with_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``documents`` with ``n_words``, ``detections``, ``licenses`` and ``license_score``.
 
     A detection has the ``start`` and exclusive ``end`` of a match in words from 0, the position of
-    its ``rule``, its ``label`` and ``confidence``, and whether it is ``suppressed``. That is so if a
-    longer match contains it, or else if it overlaps an uncontained match of an earlier rule.
+    its ``rule``, its ``label`` and ``confidence``, and whether it is ``suppressed``. That is so if
+    a longer match contains it, or else if it overlaps an uncontained match of an earlier rule.
     ``licenses`` are the sorted labels of the others, and the score is their highest confidence.
 
     A null or empty text has no words and the score 0. Texts are scanned whole and alone, so ids do
@@ -123,7 +123,9 @@ def _resolved(matches: Column) -> Column:
                 lambda m: m.withField("suppressed", m["suppressed"] | beaten(marked, m, outranks)),
             )
 
-        marked = F.transform(matches, lambda m: m.withField("suppressed", beaten(matches, m, contains)))
+        marked = F.transform(
+            matches, lambda m: m.withField("suppressed", beaten(matches, m, contains))
+        )
         return let(marked, by_priority)
 
     longest = F.array_max(F.transform(matches, length))

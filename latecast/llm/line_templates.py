@@ -106,14 +106,18 @@ def _parsed_lines(
 
 def _templates(lines: DataFrame, enough: Column, min_constant_share: float) -> DataFrame:
     """The template of each distinct masked line (shape) that is mostly constant."""
-    shapes = lines.groupBy("shape", "leaf", "fields").agg(F.count_distinct("key").alias("documents"))
+    shapes = lines.groupBy("shape", "leaf", "fields").agg(
+        F.count_distinct("key").alias("documents")
+    )
     cells = stored(shapes).select("*", F.posexplode("fields").alias("place", "content")).select(
         "shape",
         "documents",
         F.size("fields").alias("n_fields"),
         F.xxhash64("leaf", "place", "content").alias("cell"),
     )
-    constant = with_group_totals(cells, ["cell"], "shape", having=enough, support=F.sum("documents"))
+    constant = with_group_totals(
+        cells, ["cell"], "shape", having=enough, support=F.sum("documents")
+    )
     templates = constant.groupBy("shape", "n_fields").agg(
         F.count("*").alias("n_constant"), F.bit_xor("cell").alias("template")
     )

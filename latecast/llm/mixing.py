@@ -44,8 +44,8 @@ def with_mixing_rates(
 
     Targets are weights, scaled to sum to 1 over the domains that the classifier knows; if it knows
     none, all rates are equal. Targets that cannot be met get the closest mix and a warning. A null
-    or empty text has no tokens, and a rate like any other. Repeated rows each count and get the same
-    result, and a null id is an id like any other.
+    or empty text has no tokens, and a rate like any other. Repeated rows each count and get the
+    same result, and a null id is an id like any other.
     """
     return annotated(documents, _mixing_plan(documents, classifier, targets, max_rate, seed))
 

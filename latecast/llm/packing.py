@@ -15,15 +15,17 @@ from latecast.llm.arrays import literal_array
 from latecast.llm.rows import parallel_groups, stored
 from latecast.operators.frames import literal_rows
 
-_RUN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_RUN_COLUMNS = (
+    "length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"
+)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with their ``sequence_id`` and ``offset`` in it.
 
     Sequences are numbered from 0 and filled without gaps. Every row is placed once, also repeated
-    rows and those with a null id; rows equal in id, piece and length take their places in any order.
-    A length that is null or not between 1 and ``capacity`` is an error.
+    rows and those with a null id; rows equal in id, piece and length take their places in any
+    order. A length that is null or not between 1 and ``capacity`` is an error.
     """
     row = F.struct("*").alias("row")
     rows = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", row)
@@ -115,7 +117,9 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     salted = rows.withColumn("salt", salt)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     # At most one row per length and one per parallel group.
-    starts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("rank"))
+    starts = salted.groupBy("length", "salt").count().select(
+        "length", "salt", earlier.alias("rank")
+    )
     order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "serial")
     rank = F.col("rank") + F.row_number().over(order) - 1
     return salted.join(F.broadcast(starts), ["length", "salt"]).withColumn("rank", rank)

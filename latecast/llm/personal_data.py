@@ -34,9 +34,10 @@ def with_personal_data(documents: DataFrame, tagger: SkipChainModel) -> DataFram
     """``documents`` with the ``spans`` (kind, start, end) of personal data in each whole text.
 
     Spans are in code points, end exclusive, ordered by start. The kinds email, ip, card and phone
-    are validated patterns, which may overlap each other and which the tagger takes as given. It adds
-    name, secret and number, the last for digits such as a local phone number or a card's ending.
-    A null or empty text has no spans. Only the text matters, so repeated rows get equal spans.
+    are validated patterns, which may overlap each other and which the tagger takes as given. It
+    adds name, secret and number, the last for digits such as a local phone number or a card's
+    ending. A null or empty text has no spans. Only the text matters, so repeated rows get equal
+    spans.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")

@@ -31,8 +31,21 @@ _TOPICS = (
         [
             f"{cue} {name}"
             for cue in (
-                "my name is", ". Dear", ". Hello", ". Hi", ". Regards,", ". Sincerely,\n", ". Name:",
-                ". Author:", "signed by", "written by", "Herr", "Frau", "Madame", "Monsieur", "Señor",
+                "my name is",
+                ". Dear",
+                ". Hello",
+                ". Hi",
+                ". Regards,",
+                ". Sincerely,\n",
+                ". Name:",
+                ". Author:",
+                "signed by",
+                "written by",
+                "Herr",
+                "Frau",
+                "Madame",
+                "Monsieur",
+                "Señor",
                 "Señora", "ich heiße", "je m'appelle", "me llamo",
             )
             for name in ("{first}", "{first} {last}")
@@ -52,20 +65,36 @@ _TOPICS = (
     (["{key}"], ["{key}"]),
     (["+1 (212) {exchange}-{line}", "+44 20 {exchange} {line}"], ["{exchange}-{line}", "{line}"]),
     (
-        [f"{cue} {{exchange}}-{{line}}" for cue in ("phone", "Tel.", "tel:", "fax", "mobile", "call")],
+        [
+            f"{cue} {{exchange}}-{{line}}"
+            for cue in ("phone", "Tel.", "tel:", "fax", "mobile", "call")
+        ],
         ["{exchange}-{line}"],
     ),
     (
-        [f"{cue} {{place}}" for cue in ("", "in", "of the", "is", "by", "to", "from", "under the", ",", ",\n")]
+        [
+            f"{cue} {{place}}"
+            for cue in ("", "in", "of the", "is", "by", "to", "from", "under the", ",", ",\n")
+        ]
         + ["{place} {thing}", "{PLACE}", "{PLACE} {thing}", ". Note: {place}", "{place}-{thing}"],
         ["{place}", ". {place}", "{PLACE}"],
     ),
     (
         ["{year}", "version {small}.{small}", "pages {small}-{year}", "{year}-{small}-{small}"]
-        + ["commit {hash}", "{hash}", "id={hash}", "{word}={word}", "{word}: {word}", "{word}{small}"],
+        + [
+            "commit {hash}",
+            "{hash}",
+            "id={hash}",
+            "{word}={word}",
+            "{word}: {word}",
+            "{word}{small}",
+        ],
         ["{year}", "{small}"],
     ),
-    (["{PLACE} {THING}", "{THING}, {PLACE}", "| {place} |", ". | {place}"], [". {place}", "{PLACE}"]),
+    (
+        ["{PLACE} {THING}", "{THING}, {PLACE}", "| {place} |", ". | {place}"],
+        [". {place}", "{PLACE}"],
+    ),
     (["{place}", "{place} {thing}"], ["{place}", ". {place}"]),
     (["{place} {word} {place}"], ["{place} {word}. {place}", ".\n{place}"]),
     (["{serial}", ", {serial}", ". {serial}", "| {serial} |", "order #{serial}"], ["{serial}"]),
@@ -133,7 +162,9 @@ def _plant(chance: random.Random, prose: Sequence[str]) -> tuple[str, list[Span]
     phrases = [(word, {}) for word in prose]
     for introductions, mentions in chance.sample(_TOPICS, 4):
         values = _invented_values(chance, prose)
-        for phrase in (chance.choice(introductions), *chance.choices(mentions, k=chance.randint(0, 3))):
+        for phrase in (
+            chance.choice(introductions), *chance.choices(mentions, k=chance.randint(0, 3))
+        ):
             word = _word(chance)
             ending = chance.choice((f" {word}", f" {word}", f", {word}", f". {word.title()}"))
             phrases.insert(chance.randint(1, len(phrases)), (phrase + ending, values))

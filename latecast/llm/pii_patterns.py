@@ -32,7 +32,9 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_mail_addresses(text))
     checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checks:
-        spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
+        spans += [
+            Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])
+        ]
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -20,7 +20,7 @@ def id_bounds(documents: DataFrame) -> list[int]:
 
 
 def id_range(bounds: Sequence[int]) -> Column:
-    """The number of the range of ``doc_id``; a range ends with its bound, and null is in range 0."""
+    """The number of the range of ``doc_id``; a range ends with its bound, and null is in 0."""
     return count_below(literal_array(bounds, "long"), F.col("doc_id"))
 
 
@@ -29,9 +29,9 @@ def assign_shards(documents: DataFrame, n_shards: int = 8) -> DataFrame:
 
     Documents are laid end to end in the order of their ids. Each takes its UTF-8 bytes plus one for
     a separator, and goes to the shard in which its middle falls, so a shard misses the equal share
-    by less than the largest document. A null text takes one byte. Null ids come first, equal ids are
-    ordered by a hash of the text, and repeated rows take successive slots. A shard may stay empty
-    if documents are few or one is very long.
+    by less than the largest document. A null text takes one byte. Null ids come first, equal ids
+    are ordered by a hash of the text, and repeated rows take successive slots. A shard may stay
+    empty if documents are few or one is very long.
 
     Only a total per id range reaches the driver. Each range adds its own running sum to the total
     of the ranges before it, and the texts are shuffled once.

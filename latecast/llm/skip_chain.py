@@ -159,7 +159,8 @@ def _graph(text: str, certain: Sequence[Span]) -> Graph:
     conspicuous = [
         index
         for index, (gap, word) in enumerate(zip(gaps, words, strict=False))
-        if not (gap == " " and word.islower() and word.isalpha()) and _stands_out(words, gaps, index)
+        if not (gap == " " and word.islower() and word.isalpha())
+        and _stands_out(words, gaps, index)
     ]
     if not conspicuous and not certain:
         return Graph([], [], [], [])
@@ -168,9 +169,10 @@ def _graph(text: str, certain: Sequence[Span]) -> Graph:
     settled = {}
     for span in certain:
         at = text.index("@", span.start) if span.kind == "email" else 0
+        other_words = _NUMBER if span.kind in ("card", "phone") else _NONE
         for index in range(bisect_right(ends, span.start), bisect_left(starts, span.end)):
             is_name = starts[index] < at and words[index].isalpha()
-            settled[index] = _NAME if is_name else _NUMBER if span.kind in ("card", "phone") else _NONE
+            settled[index] = _NAME if is_name else other_words
     # Skip edges lead from a word's first telling mention to each of its others.
     hubs = {}
     telling = [index for index, label in settled.items() if label != _NONE]

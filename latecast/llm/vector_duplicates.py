@@ -61,7 +61,8 @@ def vector_duplicate_classes(
     located = stored(nodes.select("node", "label", "copies", "embedding", cells.alias("cells")))
     found = stored(_join_cells(located, threshold, block_size))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    classes = with_component_ids(nodes.drop("label", "embedding"), found).join(degrees, "node", "left")
+    classes = with_component_ids(nodes.drop("label", "embedding"), found)
+    classes = classes.join(degrees, "node", "left")
     rows = embeddings.select("vec_id", F.when(_comparable(), digest).alias("digest"))
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(classes, "digest", "left").select(

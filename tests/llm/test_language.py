@@ -29,7 +29,9 @@ def test_the_whole_text_decides(model):
 
 
 def test_foreign_scripts_and_texts_without_letters_are_rejected(spark, model):
-    texts = [prose(5000, 20, "es"), "это совсем другой язык и другое письмо", "12 + 34 ½ _", "", None]
+    texts = [
+        prose(5000, 20, "es"), "это совсем другой язык и другое письмо", "12 + 34 ½ _", "", None
+    ]
     kept = keep_identified(table(spark, enumerate(texts)), model)
     assert [row.doc_id for row in kept.collect()] == [0]
     assert {model.identify(text) for text in texts[2:]} == {("und", 0.0)}

@@ -15,9 +15,10 @@ STATEMENTS = {
     "SPDX-License-Identifier: MIT-0": ["mit-0"],
     "the GNU Lesser General Public License, version 2.1": ["lgpl-2.1"],
     "GNU Affero General Public License v3": ["agpl-3"],
-    "GNU General Public License as published by the Free\n * Software Foundation; either version 2": [
-        "gpl-2"
-    ],
+    (
+        "GNU General Public License as published by the Free\n"
+        " * Software Foundation; either version 2"
+    ): ["gpl-2"],
     "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
     "see https://creativecommons.org/licenses/by/4.0/": ["cc-by"],
     "Dual: GPLv3 or the MIT licence. All rights reserved.": ["all-rights-reserved", "gpl-3", "mit"],

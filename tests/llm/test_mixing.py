@@ -30,7 +30,10 @@ def classifier(spark, corpus):
 
 def shares(rows, weight: str) -> dict[str, float]:
     total = sum(row[weight] * row.tokens for row in rows)
-    return {d: sum(row[weight] * row.tokens * row.posteriors[d] for row in rows) / total for d in TARGETS}
+    return {
+        d: sum(row[weight] * row.tokens * row.posteriors[d] for row in rows) / total
+        for d in TARGETS
+    }
 
 
 def test_expected_token_totals_meet_the_targets(corpus, classifier):
@@ -58,12 +61,16 @@ def test_odd_rows_all_get_a_rate(spark, classifier):
     rated = with_mixing_rates(odd_documents(spark), classifier, TARGETS)
     rows = rated.collect()
     assert len(rows) == len(odd_rows())
-    assert all(0 <= row.rate <= 4 and sum(row.posteriors.values()) == pytest.approx(1) for row in rows)
+    assert all(
+        0 <= row.rate <= 4 and sum(row.posteriors.values()) == pytest.approx(1) for row in rows
+    )
     assert {row.tokens for row in rows if not (row.text or "").strip()} == {0}
     assert_extras_survive(rated, {"tokens", "posteriors", "rate", "copies"})
 
 
 def test_without_labels_the_corpus_stays_as_it_is(spark):
     documents, labels = odd_documents(spark), table(spark, [], "doc_id long, domain string")
-    mixed = mix_documents(documents, fit_domain_classifier(documents, labels, list(TARGETS)), TARGETS)
+    mixed = mix_documents(
+        documents, fit_domain_classifier(documents, labels, list(TARGETS)), TARGETS
+    )
     assert sorted(mixed.collect(), key=str) == sorted(documents.collect(), key=str)

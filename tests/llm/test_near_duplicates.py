@@ -81,8 +81,12 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 0)]
-    alike = [(30, [1.0, 0.0], 0), (30, [1.0, -0.0], 0), (None, [1e300, 1.0], 0), (31, [1e-300, 0.0], 0)]
-    frame = table(spark, rows + alike, VECTORS).selectExpr("*", "1 AS node", "1 AS digest", "1 AS kept")
+    alike = [
+        (30, [1.0, 0.0], 0), (30, [1.0, -0.0], 0), (None, [1e300, 1.0], 0), (31, [1e-300, 0.0], 0)
+    ]
+    frame = table(spark, rows + alike, VECTORS).selectExpr(
+        "*", "1 AS node", "1 AS digest", "1 AS kept"
+    )
     expected = [(n, 0, n, True) for n, _, _ in rows] + [(n, 3, 30, n == 30) for n, _, _ in alike]
     found = map(tuple, vector_duplicate_classes(frame).collect())
     assert sorted(found, key=str) == sorted(expected, key=str)

@@ -36,7 +36,9 @@ def test_sequences_hold_exactly_the_tokenizer_ids(spark, name):
         assert piece.start == len(restored[piece.doc_id]) == 64 * piece.piece
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
     tokenizer = Tokenizer.from_file(path)
-    assert restored == [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    assert restored == [
+        tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts
+    ]
     total = sum(map(len, restored))
     assert sum(map(len, sequences.values())) == total and max(map(len, sequences.values())) <= 64
     assert len(sequences) <= 1.03 * total / 64
@@ -49,7 +51,9 @@ def test_each_sequence_is_the_fullest_around_its_longest_piece(lengths):
     for pattern, repeats in plan_sequences(Counter(lengths), 30):
         for _ in range(repeats):
             longest, *others = sorted(left.elements(), reverse=True)
-            sums = [longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n)]
+            sums = [
+                longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n)
+            ]
             assert pattern <= left
             assert sum(pattern.elements()) == max(total for total in sums if total <= 30)
             left -= pattern

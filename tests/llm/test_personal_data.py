@@ -20,7 +20,10 @@ from tests.llm.corpus import assert_extras_survive, odd_documents, odd_rows, pro
 @pytest.fixture(scope="module")
 def tagger(spark):
     texts = [(n, f"{prose(n, 12)}. {prose(-n, 25).capitalize()}.") for n in range(60)]
-    marked = [(f"ask colleague {name} now", [("name", 14, 19)]) for name in map("Zob{}a".format, "bcdfghklmnpr")]
+    marked = [
+        (f"ask colleague {name} now", [("name", 14, 19)])
+        for name in map("Zob{}a".format, "bcdfghklmnpr")
+    ]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     return fit_tagger(table(spark, texts), spark.createDataFrame(marked, schema))
 
@@ -38,7 +41,9 @@ def plain_spans(text: str) -> list[tuple]:
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: is_card(re.sub(r"\D", "", match))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(re.sub(r"\D", "", match)) <= 15),
+        "phone": (
+            r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(re.sub(r"\D", "", match)) <= 15
+        ),
     }
     spans = [
         (kind, *match.span())
@@ -64,7 +69,8 @@ def test_long_runs_do_not_stall_the_patterns(unit):
 
 
 def test_a_label_travels_to_distant_mentions(tagger):
-    text = f"We met Dr. Quillon at noon. {prose(1, 500)}. Quillon left, so we thank Quillon in Paris."
+    between = prose(1, 500)
+    text = f"We met Dr. Quillon at noon. {between}. Quillon left, so we thank Quillon in Paris."
     assert found(tagger, text) == [("name", "Quillon")] * 3
     assert found(tagger, text.replace("Dr. ", "")) == []
     unlinked = SkipChainModel(tagger.rows, tagger.word_weights, tagger.edge_weights * 0)
@@ -93,7 +99,9 @@ def test_beliefs_on_a_tree_equal_enumeration():
     model = SkipChainModel({}, chance.normal(size=(3, 4)), chance.normal(size=(3, 4, 4)))
     edges = np.array([(0, 1, 0, 1.0), (1, 2, 1, 1.0)])
     nodes, _ = model.beliefs(np.arange(3)[:, None], np.full(3, -1), edges)
-    joint = np.einsum("a,b,c,ab,bc->abc", *np.exp(model.word_weights), *np.exp(model.edge_weights[:2]))
+    joint = np.einsum(
+        "a,b,c,ab,bc->abc", *np.exp(model.word_weights), *np.exp(model.edge_weights[:2])
+    )
     expected = [joint.sum(axis=others) / joint.sum() for others in ((1, 2), (0, 2), (0, 1))]
     assert np.allclose(nodes, expected)
 
