@@ -292,7 +292,8 @@ def _versioned_rules() -> Iterator[tuple[str, str, str]]:
             foundation = "(?: as published by the free software foundation(?: either)?)?"
             yield label, keywords, f"{name}(?: {short})?{foundation} {_VERSION}{number}"
             yield label, keywords, f"version {number} of the {name}"
-            yield label, f"{short} {short}v{major} {short}{major}", f"{short}(?: {_VERSION}|v)?{number}"
+            spellings = f"{short} {short}v{major} {short}{major}"
+            yield label, spellings, f"{short}(?: {_VERSION}|v)?{number}"
 
 
 def _unversioned_rules() -> Iterator[tuple[str, str, str]]:
