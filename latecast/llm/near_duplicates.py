@@ -31,6 +31,8 @@ from latecast.llm.tiles import Tile, as_batches, gather_tiles, place_in_tiles, r
 # A document counts once more towards the size of a tile for every so many shingles.
 _SHINGLES_PER_WEIGHT = 2000
 
+_MEMBERS_PER_CENTRE_COPY = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -183,8 +185,14 @@ def _links_to_centres(candidates: DataFrame, texts: DataFrame, similarity: Simil
     led = with_group_totals(_prefix_postings(candidates), ["group"], "node", centre=F.max("rank"))
     pairs = led.groupBy("node").agg(F.max("centre")["node"].alias("other"))
     full = candidates.join(texts, "node").select("node", "signature", "text")
-    met = pairs.where(F.col("node") != F.col("other")).join(full, "node")
-    met = met.join(full.toDF("other", "other_signature", "other_text"), "other")
+    pairs = stored(pairs.where(F.col("node") != F.col("other")))
+    # A centre is sent to as many tasks as its members need.
+    salt = F.pmod(F.hash("node"), F.ceil(F.col("n_members") / _MEMBERS_PER_CENTRE_COPY))
+    sized = with_group_totals(pairs, ["other"], "node", n_members=F.count("*"))
+    salted = sized.select("node", "other", salt.alias("salt"))
+    centres = salted.select("other", "salt").distinct()
+    centres = centres.join(full.toDF("other", "other_signature", "other_text"), "other")
+    met = salted.join(full, "node").join(centres, ["other", "salt"])
     collisions = F.size(F.array_intersect("signature", "other_signature"))
     likely = met.where(collisions >= similarity.matches())
     return likely.where(similar("text", "other_text")).select("node", "other")
