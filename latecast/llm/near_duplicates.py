@@ -32,6 +32,7 @@ from latecast.llm.tiles import Tile, as_batches, gather_tiles, place_in_tiles, r
 _SHINGLES_PER_WEIGHT = 2000
 
 _MEMBERS_PER_CENTRE_COPY = 32
+_PROBES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -238,20 +239,24 @@ def _colliding(tile: Tile, matches: int, similarity: Similarity) -> pa.RecordBat
 
     A pair that shares several prefix lists is taken up only in that of the lowest coordinate.
     """
-    probes, targets = tile.probes[:, None], tile.targets
-    star, size = tile.column("star"), tile.column("n_shingles")
+    star, size, targets = tile.column("star"), tile.column("n_shingles"), tile.targets
     sketch, posted = tile.matrix("sketch"), tile.matrix("posted").astype(bool)
-    equal = sketch[probes] == sketch[targets]
-    likely = (star[probes] != star[targets]) & (np.count_nonzero(equal, axis=2) >= matches)
-    if not likely.any():
-        return None
-    earlier = slice(tile.name["group"]["coordinate"].as_py())
-    likely &= ~(equal[..., earlier] & posted[probes, earlier] & posted[targets, earlier]).any(axis=2)
-    likely &= similarity.reached(
-        np.minimum(size[probes], size[targets]), np.maximum(size[probes], size[targets])
-    )
-    if not likely.any():
+    posted[:, tile.name["group"]["coordinate"].as_py() :] = False
+
+    def likely_for(probes: np.ndarray) -> np.ndarray:
+        equal = sketch[probes] == sketch[targets]
+        found = (star[probes] != star[targets]) & (np.count_nonzero(equal, axis=2) >= matches)
+        if found.any():
+            sizes = size[probes], size[targets]
+            found &= similarity.reached(np.minimum(*sizes), np.maximum(*sizes))
+            found &= ~(equal & posted[probes] & posted[targets]).any(axis=2)
+        return found
+
+    starts = range(0, len(tile.probes), _PROBES_AT_ONCE)
+    strips = [likely_for(tile.probes[at : at + _PROBES_AT_ONCE, None]) for at in starts]
+    if not any(strip.any() for strip in strips):
         return None
+    likely = np.vstack(strips)
     is_probe, is_target = np.zeros((2, len(star)), bool)
     is_probe[tile.probes], is_target[targets] = likely.any(axis=1), likely.any(axis=0)
     seated = is_probe | is_target
