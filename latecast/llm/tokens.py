@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import ctypes
 import os
+import platform
 from array import array
 from collections.abc import Iterator
 from itertools import batched
@@ -75,13 +77,20 @@ def token_pieces(
                     "ids": pa.array(ids, pa.binary()),
                 }
             )
-        # Spark keeps the worker for later tasks, and it would hold on to these pages meanwhile.
-        pa.default_memory_pool().release_unused()
+        del tokenizer
+        _release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return documents.select("doc_id", "text").fillna({"text": ""}).mapInArrow(cut, schema)
 
 
+def _release_memory() -> None:
+    """Give freed pages back: Spark keeps a worker for later tasks, and it would hold on to them."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _works_by_word(tokenizer: Tokenizer) -> bool:
     probe = pa.array([_PROBE])
     return list(_encode_words(tokenizer, probe)) == list(_encode_texts(tokenizer, probe))
