@@ -86,6 +86,6 @@ def with_group_totals(
     )
     if having is not None:
         groups = groups.where(having)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-    copies = groups.withColumn("salt", every_salt).where(F.getbit("salts", "salt") == 1)
-    return salted.join(copies.drop("salts"), [*keys, "salt"]).drop("salt")
+    present = F.expr(f"filter(sequence(0, {_SALTS - 1}), bit -> getbit(salts, bit) = 1)")
+    copies = groups.withColumn("salt", F.explode(present)).drop("salts")
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
