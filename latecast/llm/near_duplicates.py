@@ -71,7 +71,9 @@ class Similarity:
         return shared * exact.denominator >= union * exact.numerator
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
     ``component_id`` is the least id that the document reaches over links, and ``kept`` marks the
@@ -156,7 +158,9 @@ def _prefixes(nodes: DataFrame, matches: int) -> DataFrame:
         F.sum("length").alias("centrality"),
     )
     prefix = F.slice("lists.coordinate", 1, F.size("lists") - matches + 1)
-    return lists.where(F.size("lists") >= matches).select("node", "centrality", prefix.alias("prefix"))
+    return lists.where(F.size("lists") >= matches).select(
+        "node", "centrality", prefix.alias("prefix")
+    )
 
 
 def _prefix_postings(candidates: DataFrame) -> DataFrame:
