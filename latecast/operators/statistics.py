@@ -5,7 +5,7 @@ Callers turn NaN into null first; nulls are then ignored column by column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.operators.frames import figures_per_column
@@ -14,8 +14,11 @@ from latecast.operators.frames import figures_per_column
 SKETCH_PRECISION = 14
 # Approximate quantiles lie within 1/4,000 of all positions of the exact ones.
 QUANTILE_ACCURACY = 4_000
-# One task merges the sketches of all others, so a large table is sketched in this many at most.
+# Quantile sketches cannot be merged in steps: one task merges those of all others. So all rows of
+# a large table are read by this many tasks at most.
 MAX_SKETCH_TASKS = 10_000
+# Sketches of distinct values are first merged in groups of this many tasks.
+SKETCHES_PER_MERGE = 1_000
 
 
 def missing_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,12 +41,6 @@ def stddev(column: str) -> str:
     return f"if(count({column}) > 1 AND min({column}) = max({column}), 0D, stddev({column}))"
 
 
-def estimated_distinct(column: str) -> str:
-    """An SQL aggregate: about how many distinct values there are, null counting as one."""
-    # The sketch skips nulls and empty text; hashing first makes both count as values.
-    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), {SKETCH_PRECISION}))"
-
-
 def describe(frame: DataFrame, columns: Sequence[str], name: str = "measure") -> DataFrame:
     """Count, mean, sample standard deviation and range of each column."""
     return figures_per_column(
@@ -71,11 +68,23 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimated distinct values per column, shuffling only one small sketch per task and column."""
+    """Estimated distinct values per column, null counting as one.
+
+    Each task sends one small sketch per column. These are merged in two levels, so the scan keeps
+    all its tasks and no task has to merge the sketches of all others.
+    """
+
+    def summary(column: str) -> Column:
+        # The sketch skips nulls and empty text; hashing first makes both count as values.
+        sketch = F.hll_sketch_agg(F.xxhash64(column), SKETCH_PRECISION)
+        return F.struct(F.count(column).alias("n_present"), sketch.alias("sketch")).alias(column)
+
+    merge_group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group")
+    groups = frame.select(merge_group, *columns).groupBy("merge_group")
     return figures_per_column(
-        frame.coalesce(MAX_SKETCH_TASKS),
+        groups.agg(*map(summary, columns)),
         columns,
         "column_name",
-        n_present="count({column})",
-        approx_distinct=estimated_distinct("{column}"),
+        n_present="zeroifnull(sum({column}.n_present))",
+        approx_distinct="hll_sketch_estimate(hll_union_agg({column}.sketch))",
     )

@@ -72,6 +72,14 @@ def test_cardinality_of_a_large_column(spark):
     assert estimate.approx_distinct == pytest.approx(2_000_000, rel=0.03)
 
 
+def test_values_that_several_merge_groups_share_count_once(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "SKETCHES_PER_MERGE", 3)
+    values = spark.range(200_000, numPartitions=20).selectExpr("nullif(id % 50000, 0) AS x")
+    estimate = statistics.approximate_cardinalities(values, ["x"]).first()
+    assert estimate.n_present == 199_996
+    assert estimate.approx_distinct == pytest.approx(50_000, rel=0.03)
+
+
 def test_arrival_lag_quantiles(spark, data_dir):
     lags = defaultdict(list)
     every_lag = duckdb_query(data_dir, f"WITH {EVENTS} SELECT market, lag FROM usable")
