@@ -96,14 +96,21 @@ def discount_verdicts(lines: DataFrame) -> DataFrame:
 
 def delivery_status_audit(lines: DataFrame, label: str = "late_delivery_risk") -> DataFrame:
     """Lines per delivery status, and how many carry no label or one that contradicts the status."""
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    # The statuses and their total both read these counts, so Spark scans the lines once.
+    known = F.when(is_labelled(label), F.col(label)).alias("label")
+    cells = lines.groupBy("delivery_status", known).count()
     expected = (F.col("delivery_status") == LATE_STATUS).cast("int")
-    counts = lines.groupBy("delivery_status").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col(label) == 1).alias("n_late"),
-        (F.count("*") - F.count_if(is_labelled(label))).alias("n_unlabelled"),
-        F.count_if(is_labelled(label) & (F.col(label) != expected)).alias("n_conflicts"),
+    counts = cells.groupBy("delivery_status").agg(
+        F.sum("count").alias("n_lines"),
+        lines_where(F.col("label") == 1).alias("n_late"),
+        lines_where(F.isnull("label")).alias("n_unlabelled"),
+        lines_where(F.col("label") != expected).alias("n_conflicts"),
     )
-    pct = 100 * F.col("n_lines") / grand_total(counts, "n_lines")
+    pct = 100 * F.col("n_lines") / grand_total(cells, "count")
     return counts.select(
         "delivery_status", "n_lines", pct.alias("pct"), "n_late", "n_unlabelled", "n_conflicts"
     )

@@ -104,3 +104,9 @@ def test_the_profile_reports_scan_the_history_twice(spark, empty_tables):
     assert physical_plan(profiles.outcome_profile(lines)).count("FileScan") == 2
     # The counts of this report come from one earlier scan, and only the correlations are left.
     assert physical_plan(profiles.training_profile(lines)).count("FileScan") == 1
+
+
+def test_the_status_audit_and_its_total_share_one_scan(spark, odd_tables):
+    audit = orders.delivery_status_audit(spark, odd_tables)
+    audit.collect()
+    assert "ReusedExchange" in physical_plan(audit)
