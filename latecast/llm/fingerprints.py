@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from latecast.llm.arrays import count_below, let, literal_array
 
-# Words, or single characters of the scripts that are written without spaces.
-_WORD = r"[^\s฀-໿⺀-鿿]+|\S"
+# Words, or single characters of the scripts that are written without spaces: Thai, Lao and CJK.
+# Java 17 matches this intersection many times faster than one negated class of several ranges.
+_WORD = r"[\S&&[^\u0E00-\u0EFF]&&[^\u2E80-\u9FFF]]+|\S"
 
 # A k-mer is one long, so that it sorts cheaply: its hash above, its place in the text below.
 _PLACE_BITS = 30

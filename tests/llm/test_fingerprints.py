@@ -53,6 +53,13 @@ def test_likeness_estimates_the_chance_of_equal_ordered_tuples(spark):
     assert found[3] < 0.6 and found[4] < 0.4
 
 
+def test_each_character_is_a_word_only_in_scripts_without_spaces(spark):
+    pairs = [("ab中文cd", "ab 中 文 cd"), ("ไทย", "ไ ท ย"), ("дом", "д о м"), ("😀😀😀", "😀 😀 😀")]
+    equal = order_minhash(F.col("joined")) == order_minhash(F.col("spaced"))
+    rows = table(spark, pairs, "joined string, spaced string").where(equal).collect()
+    assert {row.joined for row in rows} == {"ab中文cd", "ไทย"}
+
+
 def test_odd_rows_get_fingerprints_that_depend_on_their_words_alone(spark):
     marked = with_fingerprint(odd_documents(spark))
     rows = marked.select("text", as_hex(F.col("fingerprint"))).collect()
