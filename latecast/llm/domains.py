@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from latecast.llm.arrays import let
 from latecast.llm.rows import bounded_sample, document_key, draw, stored
 
-# Words, and runs of ASCII punctuation.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# Words, and runs of ASCII punctuation. The characters are listed one by one, because Java 17 is
+# many times slower at a negated class of several ranges.
+_NOT_IN_WORDS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_TOKEN = rf"[^{_NOT_IN_WORDS}]+|\p{{Punct}}+"
 
 _CALIBRATION_SHARE = 0.2
 

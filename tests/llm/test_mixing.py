@@ -57,6 +57,12 @@ def test_without_repeats_the_scarce_domain_stays_and_an_unwanted_one_goes(corpus
     assert 100 < domains.count("news") < 180
 
 
+def test_tokens_are_words_and_runs_of_punctuation(spark, classifier):
+    counts = {"It's 12...": 5, "a_b\x00c\x7fd\te": 6, "été 中文😀": 2, "/09:@AZ[`az{": 7}
+    rated = with_mixing_rates(table(spark, enumerate(counts)), classifier, TARGETS)
+    assert {row.text: row.tokens for row in rated.collect()} == counts
+
+
 def test_odd_rows_all_get_a_rate(spark, classifier):
     rated = with_mixing_rates(odd_documents(spark), classifier, TARGETS)
     rows = rated.collect()
