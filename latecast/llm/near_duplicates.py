@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from latecast.llm import shingles
 from latecast.llm.components import local_roots, with_component_ids
-from latecast.llm.rows import annotated, document_key, stored, unused_name, with_group_totals
+from latecast.llm.rows import document_key, stored, unused_name, with_group_totals
 from latecast.llm.tiles import Tile, as_batches, gather_tiles, place_in_tiles, read_tiles
 
 # A document counts once more towards the size of a tile for every so many shingles.
@@ -90,10 +90,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows that ``near_duplicate_classes`` keeps; of rows equal in id and text, any one."""
     classes = _classes(documents, similarity)
     kept = stored(classes.where("doc_id <=> component_id").select("key").distinct())
-    key, place = unused_name(documents, "kept_key"), unused_name(documents, "place")
-    survivors = annotated(documents, kept.withColumn(key, F.col("key")), "inner")
+    key, place = unused_name(documents, "key"), unused_name(documents, "place")
     copy = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    return survivors.withColumn(place, copy).where(F.col(place) == 1).drop(key, place)
+    # Each task thins out repeated rows before the shuffle, which then serves the join as well.
+    numbered = documents.withColumn(key, document_key()).withColumn(place, copy)
+    firsts = numbered.where(F.col(place) == 1)
+    return firsts.join(kept.toDF(key).hint("shuffle_hash"), key).drop(key, place)
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,7 +9,14 @@ import pytest
 
 from latecast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from latecast.llm.vector_duplicates import vector_duplicate_classes
-from tests.llm.corpus import assert_extras_survive, odd_documents, prose, table, with_changed_words
+from tests.llm.corpus import (
+    assert_extras_survive,
+    odd_documents,
+    plan_of,
+    prose,
+    table,
+    with_changed_words,
+)
 from tests.llm.test_components import smallest_reachable
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -54,6 +61,16 @@ def test_one_of_each_group_of_odd_rows_stays(spark):
     assert_extras_survive(kept, set())
 
 
+def test_a_flood_of_one_row_is_thinned_before_texts_are_shuffled_once(spark):
+    rows = [(0, prose(0, 30))] * 600 + [(n, prose(n, 30)) for n in range(1, 10)]
+    kept = drop_near_duplicates(table(spark, rows))
+    plan = plan_of(kept)
+    # One shuffle moves the texts, and one the keys that stay.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+    assert sorted(kept.collect()) == sorted(set(rows))
+
+
 def test_the_demanded_collisions_follow_the_miss_rate():
     assert Similarity(threshold=1.0).matches() == 64
     assert Similarity(miss_rate=1e-9).matches() < Similarity().matches() < 0.8 * 64
