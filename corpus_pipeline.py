@@ -18,6 +18,7 @@ from latecast.llm.mixing import mix_documents
 from latecast.llm.near_duplicates import drop_near_duplicates
 from latecast.llm.packing import assemble_sequences, pack_pieces
 from latecast.llm.queries import DOMAIN_TARGETS, quality_classifier
+from latecast.llm.rows import unused_name
 from latecast.llm.tables import load
 from latecast.llm.tokens import token_pieces
 from latecast.session import get_session, work_folder
@@ -30,13 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines and count ``n_chars`` anew; drop documents that had no other line."""
-    cleaned = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row, untouched = F.col("row"), F.size("dropped_lines") == 0
-    edited = row.withField("text", F.col("text"))
+    shielded = docs.withColumnRenamed("dropped_lines", unused_name(docs, "dropped_lines"))
+    cleaned, untouched = drop_recurring_lines(shielded), F.size("dropped_lines") == 0
     if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(untouched, F.col("n_chars")).otherwise(recounted)
+        cleaned = cleaned.withColumn("n_chars", n_chars)
     remaining = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return remaining.select(F.inline(F.array(F.when(untouched, row).otherwise(edited))))
+    return remaining.drop("dropped_lines").toDF(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
