@@ -1,8 +1,9 @@
 """Reading a JSON object exactly: nothing may follow it, and its values keep their JSON types.
 
-Left to itself, Spark's JSON parser ignores whatever follows the first object, and hands ``"2"`` and
-``2`` over as the same text. Two small edits make it exact: every string value gets a leading mark,
-and the text is put into an array before a closing object that must come out as the last of two.
+Left to itself, Spark's JSON parser ignores whatever follows the first object, hands ``"2"`` and
+``2`` over as the same text, and respells ``1.50`` as ``1.5``. Three small edits make it exact:
+every string value gets a leading mark, every float is put in quotes without one, and the text is
+put into an array before a closing object that must come out as the last of two.
 """
 
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ _END = "end"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
 
+_FLOAT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}\]])"
+_NEXT_FLOAT = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|(?!{_FLOAT})[\d-]++)*+)({_FLOAT})'
+_NEXT_QUOTED_FLOAT = (
+    rf'\G((?:[^"]++|"{_STRING_BODY}":|"{_STRING_MARK}{_STRING_BODY}")*+)"([^"]*+)"'
+)
+
 
 def marked_elements(text: Column, object_type: str, known_key: str) -> Column:
     """Parse ``text`` for ``only_object``.
@@ -25,7 +32,8 @@ def marked_elements(text: Column, object_type: str, known_key: str) -> Column:
     ``object_type`` is a struct or map of strings, and ``known_key`` any key that it can hold.
     """
     marked = F.regexp_replace(text, f'{_UP_TO_NEXT_VALUE}({_STRING_BODY}")', f"$1{_STRING_MARK}$2")
-    enclosed = F.concat(F.lit("["), marked, F.lit(f',{{"{known_key}":"{_END}"}}]'))
+    quoted = F.regexp_replace(marked, _NEXT_FLOAT, '$1"$2"')
+    enclosed = F.concat(F.lit("["), quoted, F.lit(f',{{"{known_key}":"{_END}"}}]'))
     return F.from_json(enclosed, f"array<{object_type}>", STRICT_OPTIONS)
 
 
@@ -37,14 +45,14 @@ def only_object(elements: Column, known_key: str) -> Column:
 
 def value_text(marked: Column) -> Column:
     """A marked value as text: a string's content, or the JSON text of anything else."""
-    nested = F.regexp_replace(marked, f'{_UP_TO_NEXT_VALUE}{_STRING_MARK}({_STRING_BODY}")', "$1$2")
+    bare = F.regexp_replace(marked, _NEXT_QUOTED_FLOAT, "$1$2")
+    nested = F.regexp_replace(bare, f'{_UP_TO_NEXT_VALUE}{_STRING_MARK}({_STRING_BODY}")', "$1$2")
     return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2))).otherwise(nested)
 
 
 def value_number(marked: Column, kind: str) -> Column:
     """A marked value that is a JSON number of the type ``kind``; null for anything else."""
-    # The parser hands over a number beyond the range of doubles as a quoted, unmarked "Infinity".
-    return F.btrim(marked, F.lit('"')).try_cast(kind)
+    return marked.try_cast(kind)
 
 
 def value_type(marked: Column) -> Column:

@@ -17,6 +17,9 @@ from latecast.schemas import EVENT_FIELDS, ddl
 # Senders give the discount ratio to this many decimals.
 SENT_RATIO_DECIMALS = 4
 
+# How text starts that the parser may have respelt: a number, an array, or an overflow in quotes.
+_RESPELT_STARTS = [ord(character) for character in '-0123456789["']
+
 
 def _with_typed_object(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add ``typed``: the fields of a payload that is one flat, faultless object, else null."""
@@ -27,7 +30,11 @@ def _with_typed_object(messages: DataFrame, types: Mapping[str, str]) -> DataFra
     all_but_last_byte = F.expr("string(substr(binary(payload), 1, octet_length(payload) - 1))")
     is_flat = text.startswith("{") & text.endswith("}") & ~all_but_last_byte.contains("}")
     attempted = with_column_once(messages, "typed", F.when(is_flat, parsed))
-    return attempted.withColumn("typed", F.expr("if(typed._fault IS NULL, typed, NULL)"))
+    trusted = F.isnull("typed._fault")
+    # A time always starts with a digit, and a number in its place is unreadable however spelt.
+    for key in (key for key, kind in types.items() if kind == "string" and key != "event_ts"):
+        trusted &= ~F.zeroifnull(F.ascii(F.col("typed")[key])).isin(_RESPELT_STARTS)
+    return attempted.withColumn("typed", F.when(trusted, F.col("typed")))
 
 
 def _with_marked_object(messages: DataFrame, payload: Column, object_type: str) -> DataFrame:

@@ -29,6 +29,8 @@ def test_only_one_whole_object_with_a_readable_time_is_usable(spark):
     malformed += [f"{good} x", good * 2, f"{good},{good}", f"{good}]", good.replace('"', "'")]
     malformed += [f"{{{TIME},}}", f'{{{TIME}, "a": NaN}}', f'{{{TIME}, "a": 01}}']
     malformed += [f'{{{TIME}, "Market": "\\q"}}', f'{good},{{"event_ts":"end"}}]']
+    bad_floats = ("01.5", "01.5e3", "1.", ".5", "+1.5", "--1.5", "1.5.3", "1e", "1.5 2.5")
+    malformed += [f'{{{TIME}, "a": {number}}}' for number in bad_floats] + [f"{{{TIME}, 1.5: 2}}"]
     missing = ["{}", '{"event_ts": null}', good.upper(), f'{{"inner": {good}}}']
     missing += [f'{{{TIME}, "event_ts": null}}']
     bad = ['{"event_ts": ""}', '{"event_ts": 5}', '{"event_ts": {}}']
@@ -67,6 +69,26 @@ def test_text_comes_out_as_it_was_sent(spark):
     assert _parsed(spark, expected, "market") == expected
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    values = ["1.50", "-0.0", "1e2", "12345678.90", "1e999", '[1.50,"2.50",{"3.50":4E-1,"s":"s"}]']
+    sent = {value: value for value in values} | {'"1.50, 2.50]"': "1.50, 2.50]"}
+    expected = {
+        f'{{"Market": {value}, "Latitude": 2.50, {TIME}{extra}}}': (text, 2.5, False, None)
+        for value, text in sent.items()
+        for extra in ("", ', "box": {"weight": 0.10}')
+    }
+    assert _parsed(spark, expected, "market", "latitude", "has_type_error", "reason") == expected
+
+
+def test_extra_fields_do_not_change_a_number(spark):
+    expected = {
+        f'{{"Latitude": {number}, {TIME}{extra}}}': (float(number), False)
+        for number in ("1e999", "-1e999", "1e-999", "0.1000000000000000055", "7")
+        for extra in ("", ', "box": {}')
+    }
+    assert _parsed(spark, expected, "latitude", "has_type_error") == expected
+
+
 def test_keys_are_typed_by_their_last_value(spark):
     text = """{"a": 1, "b": "1", "c": 2.0, "d": 1e2,
         "e": -123456789012345678901234567890, "f": null,
