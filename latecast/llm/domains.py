@@ -28,6 +28,9 @@ _SHARPNESS_CHOICES = (1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02)
 _LEAST_GAIN = 15.0
 _LEAST_LOG_ODDS = 2.0
 _LEAST_SHARE = 0.05
+# The marks of a smaller domain may be rarer, as they are in a language that few of its texts have.
+# Words that are this rare in the largest domain mostly stem from groups of copies.
+_LEAST_MINORITY_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -142,8 +145,11 @@ def _word_weights(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
         weights.append(F.log(share / (1 - share)))
         gain += 2 * F.col("seen")[domain] * F.log(share / F.col("overall"))
     highest, lowest = F.array_max("weights"), F.array_min("weights")
+    largest = max(range(len(sizes)), key=list(sizes.values()).__getitem__, default=0)
+    marks_minority = highest - F.get("weights", largest) >= _LEAST_LOG_ODDS
+    least_share = F.when(marks_minority, _LEAST_MINORITY_SHARE).otherwise(_LEAST_SHARE)
     return counts.select("word", _doubles(weights).alias("weights"), gain.alias("gain")).where(
         (F.col("gain") >= _LEAST_GAIN)
         & (highest - lowest >= _LEAST_LOG_ODDS)
-        & (highest >= math.log(_LEAST_SHARE))
+        & (highest >= F.log(least_share))
     )

@@ -57,6 +57,20 @@ def test_without_repeats_the_scarce_domain_stays_and_an_unwanted_one_goes(corpus
     assert 100 < domains.count("news") < 180
 
 
+def test_a_small_domain_is_recognised_by_words_that_few_of_its_texts_have(spark):
+    def text(n: int) -> str:
+        # Each of these thirty pairs of words is in a thirtieth of the legal texts.
+        marks = f" statute{n // 4 % 30} ruling{n // 4 % 30}" if n % 4 == 0 else ""
+        return prose(n, 8) + marks
+
+    documents = table(spark, [(n, text(n)) for n in range(9000)])
+    judged = [(n, "news" if n % 4 else "law") for n in range(8000)]
+    labels = table(spark, judged, "doc_id long, domain string")
+    classifier = fit_domain_classifier(documents, labels, ["law", "news"])
+    for row in classifier.memberships(documents.where("doc_id >= 8000")).collect():
+        assert (row.posteriors[0] > 0.5) == (row.key.doc_id % 4 == 0)
+
+
 def test_tokens_are_words_and_runs_of_punctuation(spark, classifier):
     counts = {"It's 12...": 5, "a_b\x00c\x7fd\te": 6, "été 中文😀": 2, "/09:@AZ[`az{": 7}
     rated = with_mixing_rates(table(spark, enumerate(counts)), classifier, TARGETS)
