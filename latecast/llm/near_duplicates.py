@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from latecast.llm import shingles
 from latecast.llm.components import local_roots, with_component_ids
-from latecast.llm.rows import document_key, stored, unused_name, with_group_totals
+from latecast.llm.rows import document_key, parallel_groups, stored, unused_name, with_group_totals
 from latecast.llm.tiles import Tile, as_batches, gather_tiles, place_in_tiles, read_tiles
 
 # A document counts once more towards the size of a tile for every so many shingles.
@@ -193,8 +193,10 @@ def _links_to_centres(candidates: DataFrame, texts: DataFrame, similarity: Simil
     pairs = led.groupBy("node").agg(F.max("centre")["node"].alias("other"))
     full = candidates.join(texts, "node").select("node", "signature", "text")
     pairs = stored(pairs.where(F.col("node") != F.col("other")))
-    # A centre is sent to as many tasks as its members need.
-    salt = F.pmod(F.hash("node"), F.ceil(F.col("n_members") / _MEMBERS_PER_CENTRE_COPY))
+    # A centre is sent to as many tasks as its members need. One task writes all its copies, so
+    # there are no more of them than it takes to fill the partitions evenly.
+    needed = F.ceil(F.col("n_members") / _MEMBERS_PER_CENTRE_COPY)
+    salt = F.pmod(F.hash("node"), F.least(needed, F.lit(parallel_groups(pairs))))
     sized = with_group_totals(pairs, ["other"], "node", n_members=F.count("*"))
     salted = sized.select("node", "other", salt.alias("salt"))
     centres = salted.select("other", "salt").distinct()

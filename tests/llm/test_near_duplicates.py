@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     with_changed_words,
 )
 from tests.llm.test_components import smallest_reachable
+from tests.support import setting
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -53,6 +54,13 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert classes[len(texts) - 3] == len(texts) - 4 and classes[len(texts) - 1] == len(texts) - 1
 
 
+def test_a_group_that_outgrows_the_copies_of_its_centre_stays_whole(spark):
+    rows = [(n, f"{prose(0, 100)} ending{n}") for n in range(700)] + [(700, prose(1, 100))]
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        found = near_duplicate_classes(table(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n // 700 * 700 for n, _ in rows}
+
+
 def test_one_of_each_group_of_odd_rows_stays(spark):
     kept = drop_near_duplicates(odd_documents(spark))
     ids = sorted(str(row.doc_id) for row in kept.select("doc_id").collect())
