@@ -22,6 +22,6 @@ def sum_or_zero(value: str | Column) -> Column:
 
 
 def number_array(values: Iterable[float], kind: str) -> Column:
-    """A constant array of the given element type, in one JVM call instead of one per element."""
-    elements = ", ".join(f"{kind}('{value}')" for value in values)
-    return F.expr(f"array({elements})")
+    """A constant array of the given element type, as one literal instead of one per element."""
+    listed = ",".join(map(str, values))
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast(f"array<{kind}>")

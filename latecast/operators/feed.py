@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latecast.functions import measures
 from latecast.functions.times import seconds_between
 from latecast.operators.frames import spread_if_small
-from latecast.operators.statistics import MAX_SKETCH_TASKS, QUANTILE_ACCURACY
+from latecast.operators.statistics import merge_group, merged_quantiles, quantile_summary
 from latecast.schemas import EVENT_FIELDS
 from latecast.sources.event_json import event_identity, parse_events, payload_keys, usable
 
@@ -31,12 +31,13 @@ def _usable_events(messages: DataFrame, *columns: str) -> DataFrame:
 def lag_quantiles(messages: DataFrame) -> DataFrame:
     """Arrival lag per market. Quantiles come from sketches that each task builds on its own."""
     events = _usable_events(messages, "market").select("market", arrival_lag().alias("lag"))
-    quantiles = F.percentile_approx("lag", list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
-    markets = events.coalesce(MAX_SKETCH_TASKS).groupBy("market")
-    return markets.agg(
-        F.count("*").alias("n_messages"),
-        *(quantiles[i].alias(name) for i, name in enumerate(LAG_QUANTILES)),
-        F.max("lag").alias("max_lag_seconds"),
+    groups = events.select("*", merge_group()).groupBy("market", "merge_group")
+    summaries = groups.agg(quantile_summary("lag").alias("lags")).select("market", "lags.*")
+    return merged_quantiles(summaries, "market", LAG_QUANTILES).select(
+        "market",
+        (F.col("n_values") + F.col("n_missing")).alias("n_messages"),
+        *LAG_QUANTILES,
+        F.col("max_value").alias("max_lag_seconds"),
     )
 
 

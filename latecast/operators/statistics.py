@@ -3,21 +3,20 @@
 Callers turn NaN into null first; nulls are then ignored column by column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latecast.operators.frames import figures_per_column
+from latecast.functions.numbers import number_array, sum_or_zero
+from latecast.operators.frames import figures_per_column, padded_with
 
 # Sketches of 2^14 registers have a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
-# Approximate quantiles lie within 1/4,000 of all positions of the exact ones.
+# A quantile is off by at most 1/4,000 of all positions for its sketch, and 1/2,000 for its ladder.
 QUANTILE_ACCURACY = 4_000
-# Quantile sketches cannot be merged in steps: one task merges those of all others. So all rows of
-# a large table are read by this many tasks at most.
-MAX_SKETCH_TASKS = 10_000
-# Sketches of distinct values are first merged in groups of this many tasks.
+LADDER_RUNGS = 2_000
+# Sketches are first merged in groups of this many tasks.
 SKETCHES_PER_MERGE = 1_000
 
 
@@ -55,16 +54,55 @@ def describe(frame: DataFrame, columns: Sequence[str], name: str = "measure") ->
     )
 
 
+def merge_group() -> Column:
+    """The group of tasks whose sketches are merged first, so that no task merges them all."""
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group")
+
+
+def quantile_summary(column: str) -> Column:
+    """An aggregate: ``n_values``, ``n_missing``, ``max_value`` and a ``ladder`` of quantiles.
+
+    The rungs of the ladder are evenly spaced, so each stands for an equal share of the values.
+    """
+    values = F.col(column).cast("double")
+    shares = number_array(((rung + 1) / LADDER_RUNGS for rung in range(LADDER_RUNGS)), "double")
+    return F.struct(
+        F.count(values).alias("n_values"),
+        (F.count("*") - F.count(values)).alias("n_missing"),
+        F.max(values).alias("max_value"),
+        F.percentile_approx(values, shares, QUANTILE_ACCURACY).alias("ladder"),
+    )
+
+
+def merged_quantiles(summaries: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per key, the counts, maximum and named quantiles of all its ``quantile_summary`` rows.
+
+    A quantile is the lowest rung that reaches its share of the weight, and thus a value that
+    occurs. Unlike Spark's mergeable KLL sketches, ladders draw no random numbers, so a model that
+    is trained again learns the same medians. A window holds one ladder per merge group.
+    """
+    rungs = summaries.select("*", F.posexplode_outer("ladder").alias("rung", "value"))
+    of_key = Window.partitionBy(key)
+    weighed = rungs.drop("ladder").select(
+        "*",
+        F.sum("n_values").over(of_key.orderBy("value")).alias("reached"),
+        F.sum("n_values").over(of_key).alias("weight"),
+    )
+    share, opens_ladder = F.try_divide("reached", "weight"), F.zeroifnull("rung") == 0
+    return weighed.groupBy(key).agg(
+        *(sum_or_zero(F.when(opens_ladder, F.col(n))).alias(n) for n in ("n_values", "n_missing")),
+        F.max("max_value").alias("max_value"),
+        *(F.min(F.when(share >= q, F.col("value"))).alias(name) for name, q in quantiles.items()),
+    )
+
+
 def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, one of its values that lies at or very near the lower median."""
-    return figures_per_column(
-        frame.coalesce(MAX_SKETCH_TASKS),
-        columns,
-        "feature",
-        n_values="count({column})",
-        n_missing="count(*) - count({column})",
-        median=f"double(percentile_approx({{column}}, 0.5, {QUANTILE_ACCURACY}))",
-    )
+    groups = frame.select(merge_group(), *columns).groupBy("merge_group")
+    wide = groups.agg(*(quantile_summary(column).alias(column) for column in columns))
+    summaries = wide.unpivot([], list(columns), "feature", "summary").select("feature", "summary.*")
+    every_feature = padded_with(summaries, "feature", columns)
+    return merged_quantiles(every_feature, "feature", {"median": 0.5}).drop("max_value")
 
 
 def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,8 +117,7 @@ def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataF
         sketch = F.hll_sketch_agg(F.xxhash64(column), SKETCH_PRECISION)
         return F.struct(F.count(column).alias("n_present"), sketch.alias("sketch")).alias(column)
 
-    merge_group = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_group")
-    groups = frame.select(merge_group, *columns).groupBy("merge_group")
+    groups = frame.select(merge_group(), *columns).groupBy("merge_group")
     return figures_per_column(
         groups.agg(*map(summary, columns)),
         columns,

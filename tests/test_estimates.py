@@ -15,7 +15,7 @@ from latecast.plans.shared_sql import EVENTS
 from latecast.plans.validation_sql import EXACT_ROC_AUC_BY_SEGMENT
 from latecast.schemas import NUMERIC_FEATURES
 from latecast.sources.tables import load
-from tests.support import by_key, duckdb_query, frame, is_near_quantile
+from tests.support import by_key, duckdb_query, frame, is_near_quantile, physical_plan
 
 
 @pytest.fixture(params=["generated_tables", "odd_tables", "empty_tables"])
@@ -36,6 +36,36 @@ def test_medians_hold_their_error_bound_over_many_partitions(spark):
         assert abs(row.median + 1 - n / 2) <= n / 1000
 
 
+def test_medians_of_unequal_merge_groups_are_weighed_by_their_sizes(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "SKETCHES_PER_MERGE", 3)
+    n = 200_000
+    values = spark.range(n, numPartitions=20).selectExpr(
+        "if(id < 30000 OR id % 50 = 0, id, NULL) AS thinning",
+        "if(id % 3 = 0, 7, id) AS hot",
+        "if(id > 199996, id, NULL) AS few",
+    )
+    expected = {
+        "thinning": [i for i in range(n) if i < 30_000 or i % 50 == 0],
+        "hot": [i if i % 3 else 7 for i in range(n)],
+        "few": range(199_997, n),
+    }
+    medians = statistics.approximate_medians(values, values.columns)
+    assert "Coalesce" not in physical_plan(medians)
+    found = by_key(medians, "feature")
+    for name, present in expected.items():
+        assert found[name][1:3] == (len(present), n - len(present))
+        assert is_near_quantile(found[name].median, present, 0.5)
+
+
+def test_tail_quantiles_hold_their_error_bound_over_many_merge_groups(spark):
+    values = spark.range(150_000).selectExpr("'all' AS key", "int(log2(id + 1)) AS part", "id")
+    summaries = values.groupBy("key", "part").agg(statistics.quantile_summary("id").alias("ids"))
+    quantiles = {"p01": 0.01, "p95": 0.95, "p99": 0.99}
+    row = statistics.merged_quantiles(summaries.select("key", "ids.*"), "key", quantiles).first()
+    assert (row.n_values, row.n_missing, row.max_value) == (150_000, 0, 149_999)
+    assert all(is_near_quantile(row[name], range(150_000), q) for name, q in quantiles.items())
+
+
 def test_medians_and_imputation(spark, data_dir):
     features = by_key(safe_features(load(spark, data_dir, "order_lines")), "order_item_id")
     medians = by_key(preparation.feature_medians(spark, data_dir), "feature")
