@@ -80,12 +80,13 @@ def _finite(column: str) -> str:
 
 
 def _learn_medians(lines: DataFrame, features: FeatureSet) -> dict[str, float]:
-    """Each numeric feature's median; 0 for a feature without any value."""
+    """Each numeric feature's median, in the order of its slot; 0 for a feature without any value."""
     if not features.numerics:
         return {}
     finite = lines.selectExpr(*(f"{_finite(column)} AS {column}" for column in features.numerics))
-    rows = approximate_medians(finite, features.numerics).collect()
-    return {row.feature: row.median or 0.0 for row in rows}
+    found = approximate_medians(finite, features.numerics).select("feature", "median")
+    medians = dict(found.collect())
+    return {feature: medians[feature] or 0.0 for feature in features.numerics}
 
 
 def _as_text(features: Iterable[str]) -> list[str]:
