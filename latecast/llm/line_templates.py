@@ -1,10 +1,15 @@
 """Removing boilerplate lines with a fixed-depth template tree, as log parsers use one.
 
 Tokens that look like values are masked, and a line goes to the leaf of its token count and leading
-tokens. The rest of the line is divided into fields. Within a leaf, a field is constant if enough
-documents have the same content in the same place, and variable otherwise. A line's template is its
-leaf with its constant fields. The tree exists only as grouping keys, so that no leaf, however
-large, is ever in one task, and the result does not depend on the order of lines.
+tokens. The rest of the line is divided into fields. Which of them are constant is judged against
+the other lines of the leaf, in two ways, so that a value may recur any number of times:
+
+- Lines whose most widespread fields are the same have one template, whatever their other fields.
+- Each recurring field names one of its lines as a centre, and those of its lines that agree with
+  the centre in enough fields have one template. This finds a rare template beside a common one.
+
+The tree exists only as grouping keys, so that no leaf, however large, is ever in one task, and the
+result does not depend on the order of lines.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +40,10 @@ def drop_recurring_lines(
     document of least id keeps its lines, so a text that was copied often is not lost altogether.
 
     A field is one token, or an equal share of the tokens where a line has more than ``max_fields``.
-    A line with less than ``min_constant_share`` of constant fields matches only lines that equal it
-    after masking. Blank lines and those under ``min_characters``, such as "Yes.", always stay.
+    A line fits a template if it has ``min_constant_share`` of its fields in common with it. A line
+    that fits several recurring templates is kept only if its document is the first of them all.
+
+    Blank lines and those under ``min_characters``, such as "Yes.", always stay.
 
     Every row is returned. A null text stays null, and a text that loses all lines becomes empty.
     Rows equal in id and text count as one document and are treated alike. A null id is first only
@@ -46,9 +53,12 @@ def drop_recurring_lines(
     lines = stored(_parsed_lines(documents, leading_tokens, max_fields, min_characters))
     crowded = with_group_totals(lines, ["leaf"], "key", having=enough, support=F.count("*"))
     lines = stored(crowded.drop("support")).withColumn("shape", F.xxhash64("leaf", "fields"))
-    templated = lines.join(_templates(lines, enough, min_constant_share), "shape", "left").select(
-        "key", "line_no", F.coalesce("template", "shape").alias("template")
+    shapes = lines.groupBy("shape", "leaf", "fields").agg(
+        F.count_distinct("key").alias("documents")
     )
+    templates = _templates(stored(shapes), enough, min_constant_share)
+    template = F.explode(F.coalesce("templates", F.array("shape"))).alias("template")
+    templated = lines.join(templates, "shape", "left").select("key", "line_no", template)
     recurring = with_group_totals(
         stored(templated),
         ["template"],
@@ -104,25 +114,41 @@ def _parsed_lines(
     return tokenised.select("key", "line_no", leaf.alias("leaf"), fields.alias("fields"))
 
 
-def _templates(lines: DataFrame, enough: Column, min_constant_share: float) -> DataFrame:
-    """The template of each distinct masked line (shape) that is mostly constant."""
-    shapes = lines.groupBy("shape", "leaf", "fields").agg(
-        F.count_distinct("key").alias("documents")
+def _templates(shapes: DataFrame, enough: Column, min_constant_share: float) -> DataFrame:
+    """The ``templates`` of each distinct masked line (shape) whose fields mostly recur."""
+    n_fields = F.size("fields")
+    # Rounding keeps a product such as 0.56 * 25 from landing just above a whole number.
+    needed = F.ceil(F.round(n_fields * min_constant_share, 9)).cast("int").alias("needed")
+    cells = shapes.select("*", needed).select("*", F.posexplode("fields").alias("place", "content"))
+    cells = cells.select(
+        "shape", "documents", "needed", F.xxhash64("leaf", "place", "content").alias("cell")
     )
-    cells = stored(shapes).select("*", F.posexplode("fields").alias("place", "content")).select(
-        "shape",
-        "documents",
-        F.size("fields").alias("n_fields"),
-        F.xxhash64("leaf", "place", "content").alias("cell"),
+    support = F.sum("documents")
+    shared = with_group_totals(
+        cells, ["cell"], "shape", having=enough, support=support, centre=F.min("shape")
     )
-    constant = with_group_totals(
-        cells, ["cell"], "shape", having=enough, support=F.sum("documents")
+    ranked = shared.groupBy("shape", "needed").agg(
+        F.sort_array(F.collect_list(F.struct("support", "cell", "centre")), False).alias("cells")
     )
-    templates = constant.groupBy("shape", "n_fields").agg(
-        F.count("*").alias("n_constant"), F.bit_xor("cell").alias("template")
+    candidates = ranked.where(F.size("cells") >= F.col("needed")).select(
+        "shape",
+        "needed",
+        F.xxhash64(F.slice("cells.cell", 1, F.greatest("needed", F.lit(1)))).alias("template"),
+        F.array_distinct("cells.centre").alias("centres"),
+    )
+    candidates = stored(candidates.join(shapes, "shape"))
+    met = with_group_totals(
+        candidates.withColumn("centre", F.explode("centres")),
+        ["centre"],
+        "shape",
+        having=enough & F.col("pattern").isNotNull(),
+        support=support,
+        pattern=F.first(F.when(F.col("shape") == F.col("centre"), F.col("fields")), True),
     )
-    mostly_constant = F.col("n_constant") / F.col("n_fields") >= min_constant_share
-    return templates.where(mostly_constant).select("shape", "template")
+    agreeing = F.size(F.array_remove(F.zip_with("fields", "pattern", lambda a, b: a == b), False))
+    near = met.where(agreeing >= F.col("needed")).select("shape", F.col("centre").alias("template"))
+    found = candidates.select("shape", "template").unionByName(near)
+    return stored(found.groupBy("shape").agg(F.collect_set("template").alias("templates")))
 
 
 def _without_lines(numbers: Column) -> Column:

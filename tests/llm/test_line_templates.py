@@ -1,5 +1,9 @@
 """Planted boilerplate goes, and everything else stays as it is."""
 
+import random
+
+import pytest
+
 from latecast.llm.line_templates import drop_recurring_lines
 from tests.llm.corpus import assert_extras_survive, odd_documents, odd_rows, prose, table
 
@@ -9,6 +13,11 @@ def cleaned(spark, rows, **options) -> dict:
     return {row.doc_id: (row.text, row.dropped_lines) for row in result}
 
 
+def word(number: int) -> str:
+    """A made-up name for each number, without the digits that would get it masked."""
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+
+
 def test_lines_of_recurring_templates_go_except_in_their_first_document(spark):
     def lines(n: int) -> list[str]:
         return [
@@ -36,6 +45,23 @@ def test_recurrence_counts_documents_not_lines_or_repeated_rows(spark):
     assert cleaned(spark, rows, keep_first=False) == expected
 
 
+@pytest.mark.parametrize("size, users, boards", [(50, 1000, 100), (8000, 1000, 100), (200, 10, 1)])
+def test_a_template_goes_however_often_its_values_recur(spark, size, users, boards):
+    pick = random.Random(0).randrange
+    rows = [
+        (n, f"Posted by {word(pick(users))} in the {word(pick(boards))} forum") for n in range(size)
+    ]
+    assert [n for n, (text, _) in cleaned(spark, rows).items() if text] == [0]
+
+
+def test_a_rare_template_goes_beside_a_common_one_with_the_same_values(spark):
+    rows = [(n, f"Posted by {word(n % 11)} in the {word(n % 7)} forum") for n in range(300)]
+    rows += [(300 + n, f"Posted by {word(n)} on a {word(n)} blog") for n in range(6)]
+    rows += [(400 + n, f"Posted by {word(n)} in {prose(n, 3)}") for n in range(6)]
+    staying = {n for n, (text, _) in cleaned(spark, rows).items() if text}
+    assert staying == {0, 300, *range(400, 406)}
+
+
 def test_odd_rows_are_left_alone(spark):
     result = drop_recurring_lines(odd_documents(spark))
     texts = map(tuple, result.select("doc_id", "text").collect())
