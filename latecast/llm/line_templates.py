@@ -33,6 +33,7 @@ def drop_recurring_lines(
     max_fields: int = 12,
     min_constant_share: float = 0.6,
     min_characters: int = 8,
+    short_line_factor: int = 4,
 ) -> DataFrame:
     """``documents`` without the lines whose template occurs in ``min_documents`` or more of them.
 
@@ -43,7 +44,9 @@ def drop_recurring_lines(
     A line fits a template if it has ``min_constant_share`` of its fields in common with it. A line
     that fits several recurring templates is kept only if its document is the first of them all.
 
-    Blank lines and those under ``min_characters``, such as "Yes.", always stay.
+    A line of under ``min_characters`` non-blank characters matches only lines of the same unmasked
+    tokens. Such lines, like "Yes.", also repeat by chance, so they need ``short_line_factor`` times
+    as many documents. Blank lines always stay.
 
     Every row is returned. A null text stays null, and a text that loses all lines becomes empty.
     Rows equal in id and text count as one document and are treated alike. A null id is first only
@@ -58,12 +61,13 @@ def drop_recurring_lines(
     )
     templates = _templates(stored(shapes), enough, min_constant_share)
     template = F.explode(F.coalesce("templates", F.array("shape"))).alias("template")
-    templated = lines.join(templates, "shape", "left").select("key", "line_no", template)
+    templated = lines.join(templates, "shape", "left").select("key", "line_no", "short", template)
+    factor = F.when(F.col("short"), short_line_factor).otherwise(1)
     recurring = with_group_totals(
         stored(templated),
-        ["template"],
+        ["template", "short"],
         "key",
-        having=enough,
+        having=F.col("support") >= min_documents * factor,
         support=F.count_distinct("key"),
         first_id=F.min("key.doc_id"),
     )
@@ -83,7 +87,7 @@ def drop_recurring_lines(
 def _parsed_lines(
     documents: DataFrame, leading_tokens: int, max_fields: int, min_characters: int
 ) -> DataFrame:
-    """Per line that could be boilerplate: key, line_no, its leaf and the hashes of its fields."""
+    """Per non-blank line: key, line_no, if it is short, its leaf and the hashes of its fields."""
 
     def tokens_of(text: Column) -> Column:
         return F.array_remove(F.split(text, r"\s+"), "")
@@ -108,10 +112,14 @@ def _parsed_lines(
         start, end = F.floor(number * rest / n_fields), F.floor((number + 1) * rest / n_fields)
         return F.hash(F.slice(tokens, leading_tokens + start + 1, end - start))
 
-    fields = F.when(rest > 0, F.transform(F.sequence(F.lit(0), n_fields - 1), field))
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens))
-    tokenised = with_column_once(lines, "tokens", parsed).where(telling(tokens))
-    return tokenised.select("key", "line_no", leaf.alias("leaf"), fields.alias("fields"))
+    short = F.col("short")
+    fields = F.when(~short & (rest > 0), F.transform(F.sequence(F.lit(0), n_fields - 1), field))
+    leading = F.when(short, tokens).otherwise(F.slice(tokens, 1, leading_tokens))
+    leaf = F.xxhash64(F.size(tokens), leading)
+    tokenised = with_column_once(lines, "tokens", parsed).where(F.size(tokens) > 0)
+    return tokenised.withColumn("short", ~telling(tokens)).select(
+        "key", "line_no", "short", leaf.alias("leaf"), fields.alias("fields")
+    )
 
 
 def _templates(shapes: DataFrame, enough: Column, min_constant_share: float) -> DataFrame:

@@ -62,6 +62,15 @@ def test_a_rare_template_goes_beside_a_common_one_with_the_same_values(spark):
     assert staying == {0, 300, *range(400, 406)}
 
 
+def test_short_lines_go_by_exact_match_in_more_documents(spark):
+    def lines(n: int) -> list[str]:
+        return ["Home", f"Page {n}", " Log  in" if n % 2 else "Log in", " ", "Yes." if n else "No."]
+
+    found = cleaned(spark, [(n, "\n".join(lines(n))) for n in range(20)])
+    assert found.pop(0) == ("\n".join(lines(0)), [])
+    assert found == {n: (f"Page {n}\n \nYes.", [0, 2]) for n in range(1, 20)}
+
+
 def test_odd_rows_are_left_alone(spark):
     result = drop_recurring_lines(odd_documents(spark))
     texts = map(tuple, result.select("doc_id", "text").collect())
