@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.llm.arrays import let
-from latecast.llm.rows import bounded_sample, document_key, draw, stored
+from latecast.llm.rows import bounded_sample, document_key, draw, stored, with_group_totals
 
 # Words, and runs of ASCII punctuation. The characters are listed one by one, because Java 17 is
 # many times slower at a negated class of several ranges.
@@ -23,14 +23,14 @@ _SMOOTHING = 0.02
 # Naive Bayes counts related words as independent evidence; one of these factors undoes that.
 _SHARPNESS_CHOICES = (1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02)
 
-# A word is telling if its spread over the domains is too uneven for chance (a G statistic), changes
-# the odds by more than the length of texts does, and is seen in more than a few copies of one text.
+# A word is telling if its spread over the domains is too uneven for chance (a G statistic) and
+# changes the odds by more than the length of texts does.
 _LEAST_GAIN = 15.0
 _LEAST_LOG_ODDS = 2.0
-_LEAST_SHARE = 0.05
-# The marks of a smaller domain may be rarer, as they are in a language that few of its texts have.
-# Words that are this rare in the largest domain mostly stem from groups of copies.
-_LEAST_MINORITY_SHARE = 0.02
+
+# An example's sketch is the least hashes of its runs of distinct words. Copies share most of it.
+_SKETCH_SIZE = 32
+_RUN_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -99,12 +99,13 @@ def fit_domain_classifier(
     """Learn ``domains`` from the documents of at most ``max_examples`` labels (doc_id, domain).
 
     Labels with a null id or another domain are ignored, and a domain without an example is left
-    out. The model keeps the ``max_words`` most telling words, which bounds its broadcast.
+    out. Copies and near copies within a domain count as one example. The model keeps the
+    ``max_words`` most telling words, however rare they are, which bounds its broadcast.
     """
     usable = labels.select("doc_id", "domain").dropna().where(F.col("domain").isin(*domains))
     chosen = F.broadcast(bounded_sample(usable, max_examples, "doc_id"))
     labelled = documents.select("doc_id", "text").join(chosen, "doc_id").distinct()
-    examples = stored(_vocabularies(labelled, "domain"))
+    examples = stored(_without_copies(_vocabularies(labelled, "domain")))
     held_out = draw("calibration", "key") < _CALIBRATION_SHARE
     training = examples.where(~held_out)
     sizes = dict(sorted(training.groupBy("domain").count().collect()))
@@ -132,6 +133,20 @@ def _vocabularies(documents: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example of each group of copies, whose words would otherwise pass for a domain's own."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _RUN_WORDS + 1, F.lit(1)))
+    runs = F.transform(starts, lambda start: F.hash(F.slice("words", start, _RUN_WORDS)))
+    sketched = stored(examples.withColumn("sketch", F.slice(F.sort_array(runs), 1, _SKETCH_SIZE)))
+    postings = sketched.select("key", "domain", "sketch", F.explode("sketch").alias("run"))
+    first = F.min(F.struct("key", "sketch"))
+    met = with_group_totals(postings, ["domain", "run"], "key", first=first)
+    shared = F.size(F.array_intersect("sketch", "first.sketch"))
+    alike = 2 * shared > F.greatest(F.size("sketch"), F.size("first.sketch"))
+    copies = met.where((F.col("key") != F.col("first.key")) & alike).select("key", "domain")
+    return sketched.drop("sketch").join(copies.distinct(), ["key", "domain"], "left_anti")
+
+
 def _word_weights(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """The telling words: their hash, their ``weights`` by domain and their ``gain``."""
     words = examples.select("domain", F.explode("words").alias("text"))
@@ -145,11 +160,6 @@ def _word_weights(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
         weights.append(F.log(share / (1 - share)))
         gain += 2 * F.col("seen")[domain] * F.log(share / F.col("overall"))
     highest, lowest = F.array_max("weights"), F.array_min("weights")
-    largest = max(range(len(sizes)), key=list(sizes.values()).__getitem__, default=0)
-    marks_minority = highest - F.get("weights", largest) >= _LEAST_LOG_ODDS
-    least_share = F.when(marks_minority, _LEAST_MINORITY_SHARE).otherwise(_LEAST_SHARE)
     return counts.select("word", _doubles(weights).alias("weights"), gain.alias("gain")).where(
-        (F.col("gain") >= _LEAST_GAIN)
-        & (highest - lowest >= _LEAST_LOG_ODDS)
-        & (highest >= F.log(least_share))
+        (F.col("gain") >= _LEAST_GAIN) & (highest - lowest >= _LEAST_LOG_ODDS)
     )

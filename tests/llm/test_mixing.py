@@ -71,6 +71,31 @@ def test_a_small_domain_is_recognised_by_words_that_few_of_its_texts_have(spark)
         assert (row.posteriors[0] > 0.5) == (row.key.doc_id % 4 == 0)
 
 
+def test_a_significant_word_counts_however_small_its_share_of_the_domain(spark):
+    def text(n: int) -> str:
+        # One legal text in a hundred is in a second language, with marks of its own.
+        marks = "decreto ley" if n % 400 == 0 else "statute ruling" if n % 8 == 0 else ""
+        return f"{prose(n, 8)} {marks}"
+
+    documents = table(spark, [(n, text(n)) for n in range(9000)])
+    judged = [(n, "news" if n % 4 else "law") for n in range(8000)]
+    labels = table(spark, judged, "doc_id long, domain string")
+    classifier = fit_domain_classifier(documents, labels, ["law", "news"])
+    unseen = classifier.memberships(documents.where("doc_id >= 8000 AND doc_id % 400 = 0"))
+    assert [row.posteriors[0] > 0.9 for row in unseen.collect()] == [True] * 3
+
+
+def test_a_group_of_copies_does_not_make_its_words_marks_of_a_domain(spark):
+    copied = prose(0, 60, "fr")
+    rows = [(n, f"{prose(n, 20)} {MARKERS['news' if n % 4 else 'law']}") for n in range(400)]
+    rows += [(400 + n, f"{copied} {prose(n, n % 3, 'de')}") for n in range(40)]
+    judged = [(n, "news" if n < 400 and n % 4 else "law") for n, _ in rows]
+    labels = table(spark, judged, "doc_id long, domain string")
+    classifier = fit_domain_classifier(table(spark, rows), labels, ["law", "news"])
+    one, other = classifier.memberships(table(spark, enumerate([copied, ""]))).collect()
+    assert one.posteriors == pytest.approx(other.posteriors)
+
+
 def test_tokens_are_words_and_runs_of_punctuation(spark, classifier):
     counts = {"It's 12...": 5, "a_b\x00c\x7fd\te": 6, "été 中文😀": 2, "/09:@AZ[`az{": 7}
     rated = with_mixing_rates(table(spark, enumerate(counts)), classifier, TARGETS)
