@@ -1,8 +1,8 @@
 """Removing boilerplate lines with a fixed-depth template tree, as log parsers use one.
 
 Tokens that look like values are masked, and a line goes to the leaf of its token count and leading
-tokens. The rest of the line is divided into fields. Which of them are constant is judged against
-the other lines of the leaf, in two ways, so that a value may recur any number of times:
+tokens. Every further token is a field. Which of the fields are constant is judged against the other
+lines of the leaf, in two ways, so that a value may recur any number of times:
 
 - Lines whose most widespread fields are the same have one template, whatever their other fields.
 - Each recurring field names one of its lines as a centre, and those of its lines that agree with
@@ -30,7 +30,6 @@ def drop_recurring_lines(
     min_documents: int = 5,
     keep_first: bool = True,
     leading_tokens: int = 2,
-    max_fields: int = 12,
     min_constant_share: float = 0.6,
     min_characters: int = 8,
     short_line_factor: int = 4,
@@ -40,7 +39,6 @@ def drop_recurring_lines(
     ``dropped_lines`` lists the numbers of the removed lines, from 0. With ``keep_first``, the
     document of least id keeps its lines, so a text that was copied often is not lost altogether.
 
-    A field is one token, or an equal share of the tokens where a line has more than ``max_fields``.
     A line fits a template if it has ``min_constant_share`` of its fields in common with it. A line
     that fits several recurring templates is kept only if its document is the first of them all.
 
@@ -53,12 +51,16 @@ def drop_recurring_lines(
     if the template's documents have no other.
     """
     enough = F.col("support") >= min_documents
-    lines = stored(_parsed_lines(documents, leading_tokens, max_fields, min_characters))
-    crowded = with_group_totals(lines, ["leaf"], "key", having=enough, support=F.count("*"))
-    lines = stored(crowded.drop("support")).withColumn("shape", F.xxhash64("leaf", "fields"))
-    shapes = lines.groupBy("shape", "leaf", "fields").agg(
-        F.count_distinct("key").alias("documents")
+    crowded = with_group_totals(
+        stored(_parsed_lines(documents, leading_tokens, min_characters)),
+        ["leaf"],
+        "key",
+        having=enough,
+        support=F.count("*"),
+        varied=F.min("shape") != F.max("shape"),
     )
+    lines = stored(crowded.drop("support"))
+    shapes = _shapes(documents, lines.where("varied"), leading_tokens, min_characters)
     templates = _templates(stored(shapes), enough, min_constant_share)
     template = F.explode(F.coalesce("templates", F.array("shape"))).alias("template")
     templated = lines.join(templates, "shape", "left").select("key", "line_no", "short", template)
@@ -84,44 +86,63 @@ def drop_recurring_lines(
     )
 
 
-def _parsed_lines(
-    documents: DataFrame, leading_tokens: int, max_fields: int, min_characters: int
-) -> DataFrame:
-    """Per non-blank line: key, line_no, if it is short, its leaf and the hashes of its fields."""
+def _telling(tokens: Column, min_characters: int) -> Column:
+    return F.length(F.array_join(F.array_remove(tokens, _WILDCARD), "")) >= min_characters
+
 
+def _masked_tokens(line: Column, min_characters: int) -> Column:
     def tokens_of(text: Column) -> Column:
         return F.array_remove(F.split(text, r"\s+"), "")
 
-    def telling(tokens: Column) -> Column:
-        return F.length(F.array_join(F.array_remove(tokens, _WILDCARD), "")) >= min_characters
-
-    line, tokens = F.col("line"), F.col("tokens")
     # A line of nothing but values would match any other such line, so it is left unmasked.
     masked = let(
         tokens_of(F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD)),
-        lambda found: F.when(telling(found), found),
+        lambda found: F.when(_telling(found, min_characters), found),
     )
-    parsed = F.coalesce(F.when(line.rlike("[0-9@/]"), masked), tokens_of(line))
+    return F.coalesce(F.when(line.rlike("[0-9@/]"), masked), tokens_of(line))
+
+
+def _parsed_lines(documents: DataFrame, leading_tokens: int, min_characters: int) -> DataFrame:
+    """Per non-blank line: key, line_no, if it is short, its leaf and its masked hash (shape)."""
+    tokens, short = F.col("tokens"), F.col("short")
     lines = documents.select(
         document_key(), F.split("text", "\n").alias("lines")
     ).select("key", F.posexplode_outer("lines").alias("line_no", "line"))
-    rest = (F.size(tokens) - leading_tokens).cast("long")
-    n_fields = F.least(rest, F.lit(max_fields))
-
-    def field(number: Column) -> Column:
-        start, end = F.floor(number * rest / n_fields), F.floor((number + 1) * rest / n_fields)
-        return F.hash(F.slice(tokens, leading_tokens + start + 1, end - start))
-
-    short = F.col("short")
-    fields = F.when(~short & (rest > 0), F.transform(F.sequence(F.lit(0), n_fields - 1), field))
     leading = F.when(short, tokens).otherwise(F.slice(tokens, 1, leading_tokens))
     leaf = F.xxhash64(F.size(tokens), leading)
-    tokenised = with_column_once(lines, "tokens", parsed).where(F.size(tokens) > 0)
-    return tokenised.withColumn("short", ~telling(tokens)).select(
-        "key", "line_no", "short", leaf.alias("leaf"), fields.alias("fields")
+    return (
+        with_column_once(lines, "tokens", _masked_tokens(F.col("line"), min_characters))
+        .where(F.size(tokens) > 0)
+        .withColumn("short", ~_telling(tokens, min_characters))
+        .select("key", "line_no", "short", leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
     )
 
 
+def _shapes(
+    documents: DataFrame, lines: DataFrame, leading_tokens: int, min_characters: int
+) -> DataFrame:
+    """Per shape of ``lines``: its leaf, its number of documents and the hashes of its fields.
+
+    Fields take as much room as the text, so they are read only now, from one line of each shape.
+    """
+    shapes = lines.groupBy("shape", "leaf").agg(
+        F.count_distinct("key").alias("documents"), F.min(F.struct("key", "line_no")).alias("at")
+    )
+    samples = shapes.groupBy(F.col("at.key").alias("key")).agg(
+        F.collect_list(F.struct("shape", "leaf", "documents", "at.line_no")).alias("samples")
+    )
+
+    def with_text(texts: Column) -> Column:
+        return F.transform("samples", lambda one: one.withField("line", texts[one["line_no"]]))
+
+    holders = annotated(documents.select("doc_id", "text"), samples, "inner")
+    sampled = holders.select(F.inline(let(F.split("text", "\n"), with_text)))
+    tokenised = with_column_once(sampled, "tokens", _masked_tokens(F.col("line"), min_characters))
+    rest = F.slice("tokens", leading_tokens + 1, F.size("tokens"))
+    fields = F.transform(rest, lambda token: F.hash(token)).alias("fields")
+    return tokenised.select("shape", "leaf", "documents", fields).distinct()
+
+
 def _templates(shapes: DataFrame, enough: Column, min_constant_share: float) -> DataFrame:
     """The ``templates`` of each distinct masked line (shape) whose fields mostly recur."""
     n_fields = F.size("fields")

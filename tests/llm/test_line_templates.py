@@ -71,6 +71,21 @@ def test_short_lines_go_by_exact_match_in_more_documents(spark):
     assert found == {n: (f"Page {n}\n \nYes.", [0, 2]) for n in range(1, 20)}
 
 
+def test_the_constant_share_of_a_long_line_is_counted_in_tokens(spark):
+    def notice(seed: int, n: int, variable) -> str:
+        fields = [word(n) if at in variable else w for at, w in enumerate(prose(seed, 60).split())]
+        return " ".join(["Notice", word(seed), *fields])
+
+    two_in_five = [at for at in range(60) if at % 5 in (1, 3)]
+    variables = [range(2, 60, 12), two_in_five, [0, *two_in_five]]
+    rows = [
+        (n, "\n".join(notice(seed, n, places) for seed, places in enumerate(variables)))
+        for n in range(8)
+    ]
+    dropped = {n: numbers for n, (_, numbers) in cleaned(spark, rows + rows[:2]).items()}
+    assert dropped == {0: []} | dict.fromkeys(range(1, 8), [0, 1])
+
+
 def test_odd_rows_are_left_alone(spark):
     result = drop_recurring_lines(odd_documents(spark))
     texts = map(tuple, result.select("doc_id", "text").collect())
