@@ -78,17 +78,17 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     max_examples: int = 4000,
-    max_languages: int = 200,
+    min_examples_each: int = 20,
     families: Mapping[str, str] = FAMILIES,
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows where both are given.
+    """Learn every label of ``lang`` from a sample of the rows that have both it and a ``text``.
 
-    The sample is shared evenly among the ``max_languages`` most frequent labels. Each machine is
-    fitted in a task of its own.
+    The sample of at most ``max_examples`` rows is shared evenly among the labels, and grows where a
+    label's share would be under ``min_examples_each``. Each machine is fitted in a task of its own.
     """
     usable = labelled.select("lang", "text").dropna()
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    counts = dict(frequent.collect())
+    counts = dict(usable.groupBy("lang").count().collect())
+    sample_size = max(max_examples, min_examples_each * len(counts))
     family_of = {code: name for name, codes in families.items() for code in codes.split()}
     grouped = {}
     for language in sorted(counts):
@@ -104,7 +104,7 @@ def fit_language_model(
         {"machine": "int", "lang": "string", "positive": "boolean"},
     )
     if counts:
-        lessons = _examples(usable, counts, max_examples).join(F.broadcast(roles), "lang")
+        lessons = _examples(usable, counts, sample_size).join(F.broadcast(roles), "lang")
         fitted = lessons.groupBy("machine").applyInArrow(
             _fit_machine, "machine int, w array<float>"
         )

@@ -24,6 +24,16 @@ def test_relatives_are_told_apart_within_their_family(model):
             assert found == lang and 0.5 < score <= 1
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    def text(language: int, n: int) -> str:
+        # A made-up language, written in three letters of its own.
+        return "".join(chr(0x4E00 + 3 * language + (n + at) % 3) for at in range(12 + n))
+
+    rows = [(n, text(language, n), f"x{language}") for language in range(205) for n in range(2)]
+    model = fit_language_model(table(spark, rows, LABELLED), max_examples=100)
+    assert [model.identify(text(n, 2))[0] for n in range(205)] == [f"x{n}" for n in range(205)]
+
+
 def test_the_whole_text_decides(model):
     assert model.identify(f"{prose(1, 2000, 'fr')} {prose(2, 30_000, 'de')}")[0] == "de"
 
