@@ -12,7 +12,7 @@ from latecast.ml.scoring import with_late_prob
 from latecast.ml.tuning import FOLD_SCORES
 from latecast.operators.features import spread_lines
 from latecast.operators.frames import literal_rows
-from latecast.session import concurrently
+from latecast.session import checkpointed, concurrently
 from latecast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ def promote_if_better(held_out: DataFrame, model_folder: str, candidate_folder:
     and of the one that is in service afterwards.
     """
     spark = held_out.sparkSession
-    lines = training.split_features(spread_lines(held_out), train_share=0.0)
+    # The lines are read five times, and picking them can mean parsing every date of the history.
+    lines = checkpointed(training.split_features(spread_lines(held_out), train_share=0.0))
 
     def assess(folder: str) -> tuple:
         model = store.load_model(spark, folder)
