@@ -70,6 +70,12 @@ def score_events(events: DataFrame, model: SavedModel) -> DataFrame:
     )
 
 
+def _parsed_batch(batch: DataFrame) -> DataFrame:
+    """The events of a batch. Only the broken ones keep their payload, which the quarantine needs."""
+    events = parse_events(spread_if_small(batch, "message_id"))
+    return events.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+
+
 def _stored_batch(spark: SparkSession, tables: LiveTables, batch_id: int) -> DataFrame:
     """A batch as it was committed, which after a restart need not be as it was just scored."""
     partition = f"{tables.predictions}/{_BATCH_ID}={batch_id}"
@@ -87,7 +93,7 @@ def _scoring_stream(
     folders.make_folder(spark, tables.predictions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_events(spread_if_small(batch, "message_id"))) as events:
+        with cached(_parsed_batch(batch)) as events:
             append_batch(unusable(events), batch_id, tables.quarantine)
             append_batch(score_events(events, model), batch_id, tables.predictions, _BATCH_ID)
         stored = _stored_batch(spark, tables, batch_id)
