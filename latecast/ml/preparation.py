@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from latecast.ml.category_index import INDEX_TABLE, CategoryIndex
 from latecast.operators.encoding import ONE_HOT_LIMIT, category_index
 from latecast.operators.frames import long_format
-from latecast.operators.statistics import approximate_medians
+from latecast.operators.statistics import approximate_medians, tied_medians
 from latecast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from latecast.session import cached, checkpointed, concurrently
 
@@ -84,8 +84,9 @@ def _learn_medians(lines: DataFrame, features: FeatureSet) -> dict[str, float]:
     if not features.numerics:
         return {}
     finite = lines.selectExpr(*(f"{_finite(column)} AS {column}" for column in features.numerics))
-    found = approximate_medians(finite, features.numerics).select("feature", "median")
-    medians = dict(found.collect())
+    medians = tied_medians(finite, features.numerics)
+    if others := [feature for feature in features.numerics if feature not in medians]:
+        medians |= dict(approximate_medians(finite, others).select("feature", "median").collect())
     return {feature: medians[feature] or 0.0 for feature in features.numerics}
 
 

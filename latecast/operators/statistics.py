@@ -4,6 +4,7 @@ Callers turn NaN into null first; nulls are then ignored column by column.
 """
 
 from collections.abc import Mapping, Sequence
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ QUANTILE_ACCURACY = 4_000
 LADDER_RUNGS = 2_000
 # Sketches are first merged in groups of this many tasks.
 SKETCHES_PER_MERGE = 1_000
+# This many rows propose a median, which all rows then confirm or reject.
+PROPOSING_ROWS = 10_000
 
 
 def missing_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,6 +108,28 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return merged_quantiles(every_feature, "feature", {"median": 0.5}).drop("max_value")
 
 
+def tied_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The medians that lie well inside a run of equal values; other columns are left out.
+
+    Counting the values on either side of a proposal is far cheaper than sorting them into a sketch.
+    The run must cover twice the sketch's error, so ``approximate_medians`` gives the same value.
+    """
+    first_rows = frame.select(*columns).take(PROPOSING_ROWS)
+    seen = {c: [row[c] for row in first_rows if row[c] is not None] for c in columns}
+    proposals = {column: median_low(values) for column, values in seen.items() if values}
+    if not proposals:
+        return {}
+    side_share = 0.5 - 2 * (1 / QUANTILE_ACCURACY + 1 / LADDER_RUNGS)
+
+    def is_confirmed(column: str) -> Column:
+        values, proposal = F.col(column), proposals[column]
+        larger_side = F.greatest(F.count_if(values < proposal), F.count_if(values > proposal))
+        return (larger_side + 1 < side_share * F.count(values)).alias(column)
+
+    confirmed = frame.select(*map(is_confirmed, proposals)).first()
+    return {column: proposal for column, proposal in proposals.items() if confirmed[column]}
+
+
 def approximate_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimated distinct values per column, null counting as one.
 
