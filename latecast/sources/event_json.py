@@ -44,13 +44,25 @@ def _with_marked_object(messages: DataFrame, payload: Column, object_type: str)
     return parsed.withColumn("marked", strict_json.only_object(F.col("marked"), "event_ts"))
 
 
+def with_typed_event(messages: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Add ``typed``: the fields of a flat, faultless event with all ``required`` keys, or null."""
+    text, named = F.col("payload"), F.lit(True)
+    filled = parse_iso_time("typed.event_ts").isNotNull()
+    for key in required:
+        named &= text.contains(f'"{key}"')
+        filled &= F.col("typed")[key].isNotNull()
+    # A payload that does not even name the keys is not worth the attempt.
+    candidates = messages.withColumns({"sent": text, "payload": F.when(named, text)})
+    parsed = _with_typed_object(candidates, {key: kind for key, _, kind in EVENT_FIELDS})
+    complete = F.when(filled, F.col("typed"))
+    return parsed.withColumns({"payload": F.col("sent"), "typed": complete}).drop("sent")
+
+
 def with_marked_values(
-    messages: DataFrame, keys: Sequence[str]
+    messages: DataFrame, keys: Sequence[str], payload: Column
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Add ``marked``, null unless the payload is one object, and return its value for each key."""
-    parsed = _with_marked_object(
-        messages, F.col("payload"), f"struct<{ddl(dict.fromkeys(keys, 'string'))}>"
-    )
+    parsed = _with_marked_object(messages, payload, f"struct<{ddl(dict.fromkeys(keys, 'string'))}>")
     # Keys may differ only in case, which field names cannot.
     places = {f"key_{place}": "string" for place in range(len(keys))}
     renamed = parsed.withColumn("marked", F.col("marked").cast(f"struct<{ddl(places)}>"))

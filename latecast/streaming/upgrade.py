@@ -33,19 +33,37 @@ _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
 def usual_ids(order_lines: DataFrame) -> DataFrame:
-    """Per id column and name, the ``usual_id``: the most frequent one, and the lowest on ties."""
+    """Per name, each id column's ``usual_<column>``: the most frequent id, the lowest on ties."""
     pairs = ", ".join(f"'{column}', {name}, {column}" for column, (_, name) in NAMED_IDS.items())
     named = order_lines.selectExpr(f"stack({len(NAMED_IDS)}, {pairs}) AS (id_column, name, id)")
-    usual = F.min_by("id", F.struct(F.negative("count"), "id")).alias("usual_id")
-    return named.dropna().groupBy(*named.columns).count().groupBy("id_column", "name").agg(usual)
+    rank = F.struct(F.negative("count"), "id")
+    usual = [
+        F.min_by("id", F.when(F.col("id_column") == column, rank)).alias(f"usual_{column}")
+        for column in NAMED_IDS
+    ]
+    return named.dropna().groupBy(*named.columns).count().groupBy("name").agg(*usual)
 
 
-def _as_declared(marked: Column, kind: str) -> Column:
-    """A sent value in its declared type; a number of another type or in quotes must fit it."""
-    text = strict_json.value_text(marked)
+def _with_named_ids(events: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    """Fill missing ids with the usual ones; those that go by the same name share a join."""
+    for name in dict(NAMED_IDS.values()).values():
+        usual = {column: f"usual_{column}" for column, (_, by) in NAMED_IDS.items() if by == name}
+        lookup = ids.selectExpr(f"name AS {name}", *usual.values())
+        known = lookup.dropna(how="all", subset=list(usual.values()))
+        events = events.join(broadcast_if_small(known, n_ids), name, "left")
+        events = events.withColumns({column: F.coalesce(column, usual[column]) for column in usual})
+    return events
+
+
+def _any_number(marked: Column) -> Column:
+    """A sent value that is a JSON number, in quotes or not, as a double; else null."""
+    return F.regexp_extract(strict_json.value_text(marked), _JSON_NUMBER, 0).try_cast("double")
+
+
+def _as_declared(marked: Column, number: Column, kind: str) -> Column:
+    """A sent value in its declared type; a ``number`` of another type or in quotes must fit it."""
     if kind == "string":
-        return text
-    number = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+        return strict_json.value_text(marked)
     if kind == "int":
         return F.when(number == F.rint(number), number.try_cast("int"))
     finite = F.when(F.abs(number) < float("inf"), number)
@@ -56,22 +74,25 @@ def upgrade_events(messages: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame
     """Add the recovered event fields and the ``reason`` to messages; ``ids`` are ``usual_ids``."""
     keys = [key for key, _, _ in EVENT_FIELDS]
     keys += [*FORMER_KEYS.values(), *dict(NAMED_IDS.values())]
-    parsed, marked = event_json.with_marked_values(messages, keys)
-    values = {
-        column: _as_declared(F.coalesce(marked[key], marked[FORMER_KEYS.get(column, key)]), kind)
-        for key, column, kind in EVENT_FIELDS
-    }
+    replaceable = [key for key, column, _ in EVENT_FIELDS if column in FORMER_KEYS | NAMED_IDS]
+    # A faultless message with all of these has nothing to recover, and is spared the exact parser.
+    current = event_json.with_typed_event(messages, replaceable)
+    to_recover = F.when(F.isnull("typed"), F.col("payload"))
+    parsed, marked = event_json.with_marked_values(current, keys, to_recover)
+    numbers, values = {}, {}
+    for key, column, kind in EVENT_FIELDS:
+        sent = F.coalesce(marked[key], marked[FORMER_KEYS.get(column, key)])
+        if kind != "string":
+            numbers[column] = _any_number(sent)
+        values[column] = F.coalesce(F.col("typed")[key], _as_declared(sent, F.col(column), kind))
     names = {name: strict_json.value_text(marked[key]) for key, name in NAMED_IDS.values()}
-    events = with_column_once(
-        parsed.withColumns(values | names), "event_time", parse_iso_time("event_ts")
-    )
-    for column, (_, name) in NAMED_IDS.items():
-        lookup = ids.filter(F.col("id_column") == column).selectExpr(f"name AS {name}", "usual_id")
-        events = events.join(broadcast_if_small(lookup, n_ids), name, "left")
-        events = events.withColumn(column, F.coalesce(column, "usual_id")).drop("usual_id")
+    # Numbers are read in a step of their own, so that checking them does not read them again.
+    recovered = parsed.withColumns(numbers).withColumns(values | names)
+    events = with_column_once(recovered, "event_time", parse_iso_time("event_ts"))
+    events = _with_named_ids(events, ids, n_ids)
     completed = {
         "discount_ratio": F.coalesce("discount_ratio", measures.discount_ratio()),
-        "reason": event_json.reason_to_refuse(F.isnull("marked")),
+        "reason": event_json.reason_to_refuse(F.isnull("typed") & F.isnull("marked")),
     }
     return events.withColumns(completed).select(*UPGRADED_EVENTS, "event_ts", "reason")
 
@@ -88,7 +109,10 @@ def upgrade_messages(
     n_ids, table = ids.count(), f"{output}/messages"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(upgrade_events(spread_if_small(batch, "message_id"), ids, n_ids)) as events:
+        parsed = upgrade_events(spread_if_small(batch, "message_id"), ids, n_ids)
+        # Only the quarantine needs a payload as it was sent.
+        broken_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+        with cached(parsed.withColumn("payload", broken_payload)) as events:
             append_batch(event_json.unusable(events), batch_id, f"{output}/quarantine")
             upgraded = event_json.usable(events).withColumn("payload", event_json.payload_of())
             append_batch(upgraded.select(*UPGRADED_EVENTS), batch_id, table)
